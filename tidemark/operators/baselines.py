@@ -1,0 +1,67 @@
+"""Simple rules that a trained model must beat: predict the commoner label, overall or per category value."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions import metrics
+from tidemark.functions.literals import constant_array
+from tidemark.operators.preparation import Preparation
+from tidemark.operators.records import field_values
+from tidemark.schemas import CATEGORIES, CLASSES
+
+
+def report(complete: DataFrame, classes: tuple[str, str] = CLASSES) -> DataFrame:
+    """Confusion counts and hit summary of the majority rule and of one rule per category, from one scan.
+
+    Which class is the rarer, and so the positive one, shows only in the totals. The counts are therefore
+    made for both cases, and the right ones picked afterwards.
+    """
+    # On a tie the class that sorts first is the commoner.
+    first, second = sorted(classes)
+    values = field_values(complete.withColumn("majority", F.lit("")), ("majority", *CATEGORIES), "label")
+    cells = values.groupBy(F.col("field_name").alias("baseline"), "category").agg(
+        F.count_if(F.col("label") == first).alias("first"), F.count_if(F.col("label") == second).alias("second")
+    )
+
+    def counts(positives: Column, negatives: Column) -> Column:
+        says_positive = (positives > negatives).cast("int")
+        return F.struct(
+            F.sum(positives * says_positive).alias("tp"),
+            F.sum(negatives * says_positive).alias("fp"),
+            F.sum(positives * (1 - says_positive)).alias("fn"),
+            F.sum(negatives * (1 - says_positive)).alias("tn"),
+        )
+
+    chosen = F.when(F.sum("first") >= F.sum("second"), counts(F.col("second"), F.col("first"))).otherwise(
+        counts(F.col("first"), F.col("second"))
+    )
+    per_rule = cells.groupBy("baseline").agg(chosen.alias("counts")).select("baseline", "counts.*")
+    return per_rule.select("*", *metrics.hit_summary())
+
+
+@dataclass(frozen=True)
+class CategoryBaseline:
+    """Predicts the label index that is commoner among training records with the same value in one category.
+
+    It scores records as a :class:`Model` does, so the same jobs can run it as a yardstick.
+    """
+
+    preparation: Preparation
+    category: str
+    positive_values: list[str]
+    version: int | None = None
+
+    @classmethod
+    def fit(cls, complete: DataFrame, category: str) -> Self:
+        """Learn the rule; ties give index 0. Fitting the preparation first checks that the values are few."""
+        preparation = Preparation.fit(complete)
+        shares = preparation.transform(complete).groupBy(category).agg(F.avg("indexed_label").alias("share"))
+        return cls(preparation, category, [row[category] for row in shares.where(F.col("share") > 0.5).collect()])
+
+    def score(self, records: DataFrame) -> DataFrame:
+        """Add ``prediction``, ``predicted_label`` and the 0/1 flag ``matched``."""
+        is_positive = F.array_contains(constant_array(self.positive_values, "string"), F.col(self.category))
+        return self.preparation.with_predicted_label(records.withColumn("prediction", is_positive.cast("double")))

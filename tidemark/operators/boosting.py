@@ -1,0 +1,187 @@
+"""Fitting and cross-validating Spark ML's gradient-boosted trees on prepared records."""
+
+import dataclasses
+import math
+import statistics
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.metrics import confusion_counts, weighted_f1
+from tidemark.functions.splits import DEFAULT_SEED, random_fold
+from tidemark.sources.workspace import materialized
+
+FOLDS = 3
+METRIC = "f1"
+
+# Fits that run at once. One fit is hundreds of short jobs, which leave a cluster idle in between.
+CONCURRENT_FITS = 6
+
+# Every tree level is a job over all examples, so tasks must be large enough to be worth starting.
+_LEAST_EXAMPLES_PER_TASK = 15_000
+_MOST_EXAMPLES_PER_TASK = 500_000
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """The settings of one fit. The defaults are the standard model's."""
+
+    rounds: int = 120
+    max_depth: int = 5
+    max_bins: int = 83
+    step_size: float = 0.21
+    min_gain: float = 0.0001
+
+    def learner(self) -> GBTClassifier:
+        """The estimator for the columns of :func:`as_examples`."""
+        return GBTClassifier(
+            featuresCol="vector",
+            labelCol="indexed_label",
+            weightCol="weight",
+            maxIter=self.rounds,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            stepSize=self.step_size,
+            minInfoGain=self.min_gain,
+            seed=DEFAULT_SEED,
+        )
+
+
+STANDARD = TreeSettings()
+
+
+@dataclass(frozen=True)
+class GridPoint:
+    """Settings and the weighted F1 they reached on each held-out fold."""
+
+    settings: TreeSettings
+    fold_f1: list[float]
+
+    @property
+    def cv_f1(self) -> float:
+        """The plain mean over the folds."""
+        return statistics.fmean(self.fold_f1)
+
+
+def best_point(points: Sequence[GridPoint]) -> GridPoint:
+    """The point with the greatest score; ties go to fewer rounds, then to smaller depth."""
+    return min(points, key=lambda point: (-point.cv_f1, point.settings.rounds, point.settings.max_depth))
+
+
+def as_vectors(prepared: DataFrame, *carried: str) -> DataFrame:
+    """Prepared records as Spark ML takes them: ``vector`` and ``indexed_label``."""
+    return prepared.select(array_to_vector(F.col("norm_features")).alias("vector"), "indexed_label", *carried)
+
+
+def as_examples(prepared: DataFrame, *by: str) -> DataFrame:
+    """Prepared records as ``vector``, ``indexed_label`` and ``weight``, ready to be scanned many times.
+
+    Records that are equal, also in the columns ``by``, become one example of their combined weight. One
+    shuffle thus shrinks every later pass, and no group of copies burdens a task. The examples are written
+    out, so that a lost executor costs only a reread.
+    """
+    merged = prepared.groupBy("norm_features", "indexed_label", *by).agg(F.count("*").alias("weight"))
+    examples = materialized(merged, "examples")
+    size = examples.count()
+    cores = prepared.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, size // _LEAST_EXAMPLES_PER_TASK), math.ceil(size / _MOST_EXAMPLES_PER_TASK))
+    fitting = examples.coalesce(tasks) if tasks <= examples.rdd.getNumPartitions() else examples.repartition(tasks)
+    return as_vectors(fitting, "weight", *by)
+
+
+def side_by_side[Item, Result](spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """``work`` applied to each item, with several items' Spark jobs running at once."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
+
+
+def fit_trees(examples: DataFrame, settings: TreeSettings = STANDARD) -> GBTClassificationModel:
+    """Fit the trees. Spark cuts their lineage by checkpoints in the shared folder."""
+    if examples.isEmpty():
+        raise ValueError("There are no complete records to train on")
+    return settings.learner().fit(examples)
+
+
+def f1_score(trees: GBTClassificationModel, examples: DataFrame) -> float:
+    """The trees' weighted F1 on examples; 0 if there are none."""
+    counts = confusion_counts(F.col("indexed_label") == 1, F.col("prediction") == 1, weight=F.col("weight"))
+    return trees.transform(examples).agg(*counts).select(weighted_f1()).first()[0] or 0.0
+
+
+def fit_without_each_fold(examples: DataFrame, settings: TreeSettings, folds: int) -> list[GBTClassificationModel]:
+    """For each ``fold`` from 1 on, the trees fitted on the other folds."""
+    return side_by_side(
+        examples.sparkSession,
+        lambda fold: fit_trees(examples.where(F.col("fold") != fold), settings),
+        range(1, folds + 1),
+    )
+
+
+def with_folds(prepared: DataFrame, folds: int) -> DataFrame:
+    """Add ``fold``, drawn at random from ``record_id``."""
+    return prepared.withColumn("fold", random_fold(F.col("record_id"), folds))
+
+
+def cross_validate(
+    prepared: DataFrame, grid: Sequence[TreeSettings], folds: int
+) -> tuple[list[GridPoint], GBTClassificationModel]:
+    """Score every grid point on the same random folds; returns the scores and the best point refitted on all.
+
+    Boosting only ever adds trees, so points that differ in nothing but rounds share the longest fit. A
+    grid of one point has its winner beforehand, and its refit runs along with the folds.
+    """
+    examples = as_examples(with_folds(prepared, folds), "fold")
+
+    def longest(settings: TreeSettings) -> TreeSettings:
+        kin = [other for other in grid if dataclasses.replace(other, rounds=settings.rounds) == settings]
+        return max(kin, key=lambda other: other.rounds)
+
+    def fit(task: tuple[TreeSettings, int | None]) -> GBTClassificationModel:
+        settings, held_out = task
+        chosen = as_examples(prepared) if held_out is None else examples.where(F.col("fold") != held_out)
+        return fit_trees(chosen, settings)
+
+    fold_numbers = range(1, folds + 1)
+    tasks = [(settings, fold) for settings in dict.fromkeys(map(longest, grid)) for fold in fold_numbers]
+    if len(grid) == 1:
+        tasks.append((grid[0], None))
+    fitted = dict(zip(tasks, side_by_side(examples.sparkSession, fit, tasks)))
+
+    def held_out_f1(settings: TreeSettings, fold: int) -> float:
+        trees = first_rounds(fitted[longest(settings), fold], settings.rounds)
+        return f1_score(trees, examples.where(F.col("fold") == fold))
+
+    def score(settings: TreeSettings) -> GridPoint:
+        return GridPoint(settings, [held_out_f1(settings, fold) for fold in fold_numbers])
+
+    points = side_by_side(examples.sparkSession, score, grid)
+    refit = (best_point(points).settings, None)
+    return points, fitted[refit] if refit in fitted else fit(refit)
+
+
+def first_rounds(trees: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model cut after a round, for predicting. PySpark does not wrap the constructor that does this."""
+    if rounds >= trees.getNumTrees:
+        return trees
+    jvm, whole = SparkSession.active()._jvm, trees._java_obj
+    first = jvm.java.util.Arrays.copyOf
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        trees.uid, first(whole.trees(), rounds), first(whole.treeWeights(), rounds)
+    )
+    return GBTClassificationModel(cut).setFeaturesCol(trees.getFeaturesCol())
+
+
+def log_loss_by_round(trees: GBTClassificationModel, prepared: DataFrame) -> list[float | None]:
+    """After each round, the mean of minus the logarithm of the chance given to the true label."""
+    examples = as_vectors(prepared).withColumn("weight", F.lit(1))
+    if examples.isEmpty():
+        return [None] * trees.getNumTrees
+    # Spark measures the deviance, which is twice that.
+    return [deviance / 2 for deviance in trees.evaluateEachIteration(examples)]

@@ -1,0 +1,127 @@
+"""Judging models on prepared census records. Label index 1 is the positive class."""
+
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions import metrics
+from tidemark.functions.splits import DEFAULT_SEED
+from tidemark.operators import boosting
+from tidemark.operators.boosting import FOLDS, STANDARD, TreeSettings
+from tidemark.operators.frames import small_frame, stacked
+from tidemark.operators.model import Model
+from tidemark.operators.preparation import Preparation
+
+SAMPLE_SIZE = 10
+
+
+def _index_confusion() -> list[Column]:
+    return metrics.confusion_counts(F.col("indexed_label") == 1, F.col("prediction") == 1)
+
+
+def _complete_rows(model: Model) -> Column:
+    return F.lit(model.preparation.row_count).cast("bigint").alias("complete_rows")
+
+
+def validation_summary(model: Model, held_out: DataFrame) -> DataFrame:
+    """One row: the cross-validated score, and confusion counts and hit summary of the held-out records."""
+    cv_f1 = F.lit(model.cv_f1).cast("double").alias("cv_f1")
+    counts = model.predict(held_out).agg(*_index_confusion())
+    return counts.select(_complete_rows(model), cv_f1, *metrics.CONFUSION, *metrics.hit_summary()).select(
+        "complete_rows", "cv_f1", "total", *metrics.CONFUSION, "matched", "missed", "match_pct", "f1", "test_error"
+    )
+
+
+def positive_sample(model: Model, held_out: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """The records of label index 1 with the lowest ids. Only those few are prepared and scored."""
+    sample = held_out.where(F.col("indexed_label") == 1).orderBy("record_id").limit(size)
+    return model.score(sample).select("record_id", "prediction", "label", "indexed_label", "indexed_features")
+
+
+def confusion_matrix(model: Model, held_out: DataFrame) -> DataFrame:
+    """One row per true and predicted label, empty cells too, each with overall accuracy and weighted F1."""
+    negative, positive = model.preparation.classes
+    counts = model.predict(held_out).agg(
+        *metrics.confusion_counts(F.col("label") == positive, F.col("predicted_label") == positive)
+    )
+    layout = {"tn": (negative, negative), "fp": (negative, positive), "fn": (positive, negative), "tp": (positive, positive)}
+    cells = [
+        F.struct(F.lit(label).alias("label"), F.lit(predicted).alias("predicted_label"), F.col(count).alias("n"))
+        for count, (label, predicted) in layout.items()
+    ]
+    return counts.select(
+        F.inline(F.array(*cells)),
+        _complete_rows(model),
+        metrics.accuracy().alias("accuracy"),
+        metrics.weighted_f1().alias("f1"),
+    )
+
+
+def out_of_fold_predictions(
+    preparation: Preparation, training: DataFrame, settings: TreeSettings = STANDARD, folds: int = FOLDS
+) -> DataFrame:
+    """Each record's prediction by trees that never saw its fold, with that fold's F1 and the folds' mean."""
+    in_folds = boosting.with_folds(training, folds)
+    examples = boosting.as_examples(in_folds, "fold")
+    scores, predictions = [], []
+    for fold, trees in enumerate(boosting.fit_without_each_fold(examples, settings, folds), start=1):
+        is_held_out = F.col("fold") == fold
+        scores.append(boosting.f1_score(trees, examples.where(is_held_out)))
+        predicted = Model(preparation, trees).predict(in_folds.where(is_held_out))
+        predictions.append(
+            predicted.select("record_id", "fold", "label", "predicted_label", F.lit(scores[-1]).alias("fold_f1"))
+        )
+    return stacked(predictions).withColumn("cv_f1", F.lit(boosting.GridPoint(settings, scores).cv_f1))
+
+
+def grid_report(model: Model, held_out: DataFrame) -> DataFrame:
+    """One row per grid point that the model was chosen from; the winner also has its held-out F1."""
+    best = boosting.best_point(model.grid)
+    validation_f1 = validation_summary(model, held_out).first()["f1"]
+    rows = [
+        (point.settings.rounds, point.settings.max_depth, point.fold_f1, point.cv_f1, point is best)
+        for point in model.grid
+    ]
+    points = small_frame(
+        held_out.sparkSession, rows, "rounds int, max_depth int, fold_f1 array<double>, cv_f1 double, is_best boolean"
+    )
+    winner_only = F.when(F.col("is_best"), F.lit(validation_f1).cast("double"))
+    return points.select("*", winner_only.alias("validation_f1"), _complete_rows(model))
+
+
+def loss_by_round(model: Model, training: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Training and validation loss after each boosting round, from one pass over each set of records."""
+    spark = training.sparkSession
+    train_loss, validation_loss = boosting.side_by_side(
+        spark, lambda records: boosting.log_loss_by_round(model.trees, records), [training, held_out]
+    )
+    best = None if None in validation_loss else validation_loss.index(min(validation_loss))
+    rows = [(index + 1, *losses, index == best) for index, losses in enumerate(zip(train_loss, validation_loss))]
+    curve = small_frame(spark, rows, "round_no int, train_loss double, validation_loss double, is_best boolean")
+    return curve.select("*", _complete_rows(model))
+
+
+def compare_learners(model: Model, training: DataFrame, held_out: DataFrame) -> DataFrame:
+    """The boosted trees beside a random forest and a logistic regression fitted on the same vectors."""
+    columns = {"featuresCol": "vector", "labelCol": "indexed_label", "weightCol": "weight"}
+    rivals = {
+        "random_forest": RandomForestClassifier(
+            **columns, numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", seed=DEFAULT_SEED
+        ),
+        "logistic_regression": LogisticRegression(**columns, maxIter=50, regParam=0.0001),
+    }
+    examples = boosting.as_examples(training)
+    fitted = boosting.side_by_side(training.sparkSession, lambda learner: learner.fit(examples), list(rivals.values()))
+    classifiers = {"boosted_trees": model.trees, **dict(zip(rivals, fitted))}
+
+    predicted = boosting.as_vectors(held_out)
+    for name, classifier in classifiers.items():
+        predicted = classifier.transform(predicted).select(*predicted.columns, F.col("prediction").alias(name))
+    per_learner = [
+        F.struct(F.lit(name).alias("learner"), *metrics.confusion_counts(F.col("indexed_label") == 1, F.col(name) == 1))
+        for name in classifiers
+    ]
+    counts = predicted.agg(F.array(*per_learner).alias("learners")).select(F.inline("learners"))
+    return counts.select(
+        "*", metrics.accuracy().alias("accuracy"), metrics.weighted_f1().alias("f1"), _complete_rows(model)
+    )

@@ -1,0 +1,51 @@
+"""General DataFrame helpers."""
+
+import functools
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions such as parsing.
+
+    The optimiser pushes a filter below a projection by copying the projected expression into every
+    place that mentions it. Columns that come out of a generator cannot be copied that way.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same columns."""
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan that would leave most cores idle over all of them. A large scan is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Join scan tasks until each core has only a few, which bounds the sketches an aggregate must merge."""
+    return rows.coalesce(max(1024, 4 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def row_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A DataFrame of a few rows known in Python, such as a model's settings."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -1,0 +1,126 @@
+"""A model: a preparation and the trees that learned from its vectors, kept and saved as a pair."""
+
+import dataclasses
+import json
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.operators import boosting
+from tidemark.operators.boosting import FOLDS, METRIC, STANDARD, GridPoint, TreeSettings
+from tidemark.operators.frames import small_frame
+from tidemark.operators.preparation import Preparation
+from tidemark.schemas import CATEGORIES, MEASURES
+from tidemark.sources import files, versions
+
+
+@dataclass(frozen=True)
+class Model:
+    """``grid`` and ``metric`` tell how it was cross-validated, if it was. ``version`` is set by loading."""
+
+    preparation: Preparation
+    trees: GBTClassificationModel
+    grid: Sequence[GridPoint] = ()
+    metric: str | None = None
+    version: int | None = None
+
+    @classmethod
+    def fit(cls, preparation: Preparation, training: DataFrame, settings: TreeSettings = STANDARD) -> Self:
+        """Fit trees on records that the preparation has transformed."""
+        return cls(preparation, boosting.fit_trees(boosting.as_examples(training), settings))
+
+    @classmethod
+    def cross_validate(
+        cls,
+        preparation: Preparation,
+        training: DataFrame,
+        grid: Sequence[TreeSettings] = (STANDARD,),
+        folds: int = FOLDS,
+    ) -> Self:
+        """Like :meth:`fit`, with the settings that do best on random folds drawn from ``record_id``."""
+        points, trees = boosting.cross_validate(training, grid, folds)
+        return cls(preparation, trees, points, METRIC)
+
+    @property
+    def cv_f1(self) -> float | None:
+        """The mean held-out score of the chosen settings."""
+        return boosting.best_point(self.grid).cv_f1 if self.grid else None
+
+    def score(self, records: DataFrame) -> DataFrame:
+        """Prepare complete records, from a table or a stream, and :meth:`predict` them."""
+        return self.predict(self.preparation.transform(records))
+
+    def predict(self, prepared: DataFrame) -> DataFrame:
+        """Add ``probability`` of index 1, ``prediction``, ``predicted_label`` and the 0/1 flag ``matched``.
+
+        They are null for a record that has no vector because one of its values is unseen.
+        """
+        stand_in = F.array_repeat(F.lit(0.0), len(self.preparation.slots))
+        vectors = prepared.withColumn("vector", array_to_vector(F.coalesce("norm_features", stand_in)))
+        has_vector = F.col("norm_features").isNotNull()
+        predicted = self.trees.transform(vectors).select(
+            *prepared.columns,
+            F.when(has_vector, vector_to_array(F.col("probability"))[1]).alias("probability"),
+            F.when(has_vector, F.col("prediction")).alias("prediction"),
+        )
+        return self.preparation.with_predicted_label(predicted)
+
+    def save(self, spark: SparkSession, folder: str) -> int:
+        """Save the pair as the folder's newest version, which replaces older ones; returns its number."""
+
+        def write(path: str) -> None:
+            self.trees.write().session(spark).save(f"{path}/trees")
+            self.preparation.write_into(spark, path)
+            validation = {"metric": self.metric, "grid": [dataclasses.asdict(point) for point in self.grid]}
+            files.write_text(spark, f"{path}/validation.json", json.dumps(validation, indent=1))
+
+        return versions.save(spark, folder, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
+        """A saved pair, by default the newest."""
+        version, path = versions.locate(spark, folder, version)
+        validation = json.loads(files.read_text(spark, f"{path}/validation.json"))
+        return cls(
+            Preparation.load(spark, folder, version),
+            GBTClassificationModel.read().session(spark).load(f"{path}/trees"),
+            [GridPoint(TreeSettings(**point["settings"]), point["fold_f1"]) for point in validation["grid"]],
+            validation["metric"],
+            version,
+        )
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """One row with the settings and the shape of the model."""
+        trees = self.trees
+        facts = {
+            "rounds int": trees.getMaxIter(),
+            "max_depth int": trees.getMaxDepth(),
+            "max_bins int": trees.getMaxBins(),
+            "step_size double": trees.getStepSize(),
+            "min_gain double": trees.getMinInfoGain(),
+            "subsampling_rate double": trees.getSubsamplingRate(),
+            "loss string": trees.getLossType(),
+            "folds int": len(self.grid[0].fold_f1) if self.grid else None,
+            "metric string": self.metric,
+            "labels array<string>": self.preparation.labels,
+            "feature_count int": trees.numFeatures,
+            "tree_count int": trees.getNumTrees,
+            "node_count int": trees.totalNumNodes,
+        }
+        return small_frame(spark, [facts.values()], ", ".join(facts))
+
+    def field_importance(self, spark: SparkSession) -> DataFrame:
+        """The input fields ranked by their share of the trees' gain; a category adds up its slots."""
+        slots, shares = Counter(), Counter()
+        for (name, _), share in zip(self.preparation.slots, self.trees.featureImportances.toArray()):
+            slots[name] += 1
+            shares[name] += float(share)
+        ranked = sorted((*MEASURES, *CATEGORIES), key=lambda name: (-shares[name], name))
+        rows = [(rank, name, float(shares[name]), slots[name]) for rank, name in enumerate(ranked, start=1)]
+        return small_frame(spark, rows, "importance_rank int, field_name string, importance double, slots int")

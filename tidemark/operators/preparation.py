@@ -1,0 +1,167 @@
+"""The feature preparation: from a complete census record to a label index and a normalised vector.
+
+It gives the same vectors as Spark ML's chain of StringIndexer, OneHotEncoder, VectorAssembler,
+VectorIndexer and Normalizer. Unlike that chain it is fitted in a single scan, applies as generated code,
+accepts a category with one value, and gives null for an unseen value instead of failing the job.
+"""
+
+import dataclasses
+import json
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidemark.functions.literals import all_of, constant_array
+from tidemark.operators.frames import small_frame
+from tidemark.operators.records import field_values
+from tidemark.schemas import CATEGORIES, CLASSES, MEASURES, MODEL_FIELDS
+from tidemark.sources import files, versions
+
+# A measure with at most this many distinct values is treated as categorical.
+MAX_LEVELS = 4
+
+# Every category value takes a slot in each vector, and the list of them travels with each task.
+MAX_VALUES = 100_000
+
+_FILE_NAME = "preparation.json"
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """What was learned from the training records.
+
+    ``values`` lists, in the order of their codes, the values of the label, of each category and of each
+    categorical measure. ``counts`` holds how many records had each of them.
+    """
+
+    values: dict[str, list]
+    counts: dict[str, list[int]]
+    classes: list[str]
+
+    @classmethod
+    def fit(cls, complete: DataFrame, classes: Sequence[str] = CLASSES) -> Self:
+        """Number texts by falling frequency, ties by code point, and a measure's levels with zero first."""
+        counted = field_values(complete, MODEL_FIELDS).groupBy("field_name", "category", "number").count()
+        # One level too many proves a measure continuous. Spark applies this limit before it shuffles.
+        level = F.row_number().over(Window.partitionBy("field_name", "category").orderBy("number"))
+        rows = counted.withColumn("level", level).where(F.col("level") <= MAX_LEVELS + 1).take(MAX_VALUES + 1)
+        if len(rows) > MAX_VALUES:
+            raise ValueError(f"The categories have over {MAX_VALUES} values, too many to give each a feature slot")
+
+        seen = defaultdict(dict)
+        for row in rows:
+            seen[row.field_name][row.number if row.field_name in MEASURES else row.category] = row["count"]
+        values = {
+            name: sorted(seen[name], key=lambda number: (number != 0, number))
+            for name in MEASURES
+            if len(seen[name]) <= MAX_LEVELS
+        }
+        for name in (*CATEGORIES, "label"):
+            values[name] = [text for text, _ in sorted(seen[name].items(), key=lambda item: (-item[1], item[0]))]
+        counts = {name: [seen[name][value] for value in ordered] for name, ordered in values.items()}
+        return cls(values, counts, list(classes))
+
+    @property
+    def labels(self) -> list[str]:
+        """The labels in the order of their indexes."""
+        return self.values["label"]
+
+    @property
+    def row_count(self) -> int:
+        """The number of records it was fitted on."""
+        return sum(self.counts["label"])
+
+    @property
+    def slots(self) -> list[tuple[str, str | None]]:
+        """The field of each place in the vector, and the category value it stands for, if any."""
+        one_hot = [(name, value) for name in CATEGORIES for value in self.values[name][:-1]]
+        return [(name, None) for name in MEASURES] + one_hot
+
+    def knows(self, name: str) -> Column:
+        """Whether a record's value in a categorical field was seen in fitting."""
+        return self._position(name) > 0
+
+    def knows_inputs(self) -> Column:
+        """Whether all of a record's categories and categorical measures were seen in fitting."""
+        return all_of(self.knows(name) for name in self.values if name != "label")
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        """Add the columns of every step. Spark computes only those that are used.
+
+        ``indexed_label``; ``<category>_vec``, one 0/1 slot per value but the last; ``features``, the measures
+        and those slots; ``indexed_features``, with categorical measures recoded; its ``l1_norm``; and
+        ``norm_features``, divided by that norm unless it is 0. Whatever depends on an unseen value is null.
+        """
+        positions = {f"_{name}_position": self._position(name) for name in self.values}
+
+        def code(name: str) -> Column:
+            position = F.col(f"_{name}_position")
+            return F.when(position > 0, position - 1).cast("double")
+
+        def one_hot(name: str, mark: Column) -> Column:
+            position, slots = F.col(f"_{name}_position"), len(self.values[name]) - 1
+            others = F.array_repeat(F.lit(0.0), slots - 1)
+            return F.when(position > max(slots, 0), F.array_repeat(F.lit(0.0), slots)).when(
+                position > 0, F.array_insert(others, position, mark)
+            )
+
+        raw = [F.col(name).cast("double") for name in MEASURES]
+        recoded = [code(name) if name in self.values else measure for name, measure in zip(MEASURES, raw)]
+        marks = [(code(name) < len(self.values[name]) - 1).cast("double") for name in CATEGORIES]
+        vectors = {f"{name}_vec": one_hot(name, F.lit(1.0)) for name in CATEGORIES}
+        divisor = F.when(F.col("l1_norm") == 0, 1.0).otherwise(F.col("l1_norm"))
+        normalised = F.concat(
+            F.array(*(measure / divisor for measure in recoded)), *(one_hot(name, 1 / divisor) for name in CATEGORIES)
+        )
+        return (
+            records.withColumns(positions)
+            .withColumns({"indexed_label": code("label"), **vectors, "l1_norm": sum([*map(F.abs, recoded), *marks])})
+            .withColumns(
+                {
+                    "features": F.concat(F.array(*raw), *vectors),
+                    "indexed_features": F.concat(F.array(*recoded), *vectors),
+                    "norm_features": F.when(F.col("l1_norm").isNotNull(), normalised),
+                }
+            )
+            .drop(*positions)
+        )
+
+    def with_predicted_label(self, predicted: DataFrame) -> DataFrame:
+        """Turn the index ``prediction`` back into ``predicted_label``, and add the 0/1 flag ``matched``."""
+        label = F.get(constant_array(self.labels, "string"), F.col("prediction").cast("int"))
+        return predicted.withColumns({"predicted_label": label, "matched": (label == F.col("label")).cast("double")})
+
+    def category_maps(self, spark: SparkSession) -> DataFrame:
+        """Every value of every categorical slot, with its code and the number of records that hold it."""
+        frequency = {name: dict(zip(self.values[name], self.counts[name])) for name in self.values}
+        rows = []
+        for slot, (name, category) in enumerate(self.slots):
+            if category is None:
+                levels = frequency.get(name, {})
+            else:
+                levels = {0.0: self.row_count - frequency[name][category], 1.0: frequency[name][category]}
+            rows += [(slot, level, name, category, code, n) for code, (level, n) in enumerate(levels.items())]
+        return small_frame(spark, rows, "slot int, slot_value double, field_name string, category string, code int, n bigint")
+
+    def save(self, spark: SparkSession, folder: str) -> int:
+        """Save as the folder's newest version, which replaces older ones; returns its number."""
+        return versions.save(spark, folder, lambda path: self.write_into(spark, path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
+        """A saved preparation, by default the newest. The folder may also be that of a saved model."""
+        _, path = versions.locate(spark, folder, version)
+        return cls(**json.loads(files.read_text(spark, f"{path}/{_FILE_NAME}")))
+
+    def write_into(self, spark: SparkSession, path: str) -> None:
+        """Write the preparation's file into a version that is being saved."""
+        files.write_text(spark, f"{path}/{_FILE_NAME}", json.dumps(dataclasses.asdict(self), indent=1))
+
+    def _position(self, name: str) -> Column:
+        """A value's code plus 1, or 0 if it is unseen. Frequent texts come first, so the search is short."""
+        data_type = "double" if name in MEASURES else "string"
+        return F.array_position(constant_array(self.values[name], data_type), F.col(name).cast(data_type)).cast("int")
