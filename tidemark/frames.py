@@ -1,7 +1,8 @@
 """General DataFrame helpers."""
 
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,16 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed only once during a block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan that would leave most cores idle over all of them. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -45,7 +56,12 @@ def row_in_partition() -> Column:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A DataFrame of a few rows known in Python, such as a model's settings."""
+    """A DataFrame of a few rows known in Python, such as a model's settings. Reading it starts no Python worker."""
     schema = StructType.fromDDL(ddl)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimiser knows to be empty, so that joining it costs nothing."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

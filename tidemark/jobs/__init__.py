@@ -1 +1 @@
-"""Batch jobs that read and write the places they are given, and are safe to run again."""
+"""Batch jobs that read and write the places they are given."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import envelopes, windows
 from tidemark.schemas import LOG_ENTRY
-from tidemark.sources.tables import read_folder, replace_partitions, write_new
+from tidemark.sources.tables import replace_partitions, write_new
 
 
 def decode(log: DataFrame, output: str) -> DataFrame:
@@ -24,9 +24,8 @@ def backfill_windows(log: DataFrame, output: str, days: Sequence[datetime.date]
 
     Other days stay as they are. Returns the whole table as read back.
     """
-    counts = windows.with_window_day(windows.traffic_counts(log))
+    counts = windows.traffic_counts(log).withColumn("window_day", F.to_date("window_start"))
     if days:
         counts = counts.where(F.col("window_day").isin(*days))
     # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-    replace_partitions(counts.hint("rebalance", "window_day"), output, "window_day", rebuilt=days)
-    return read_folder(log.sparkSession, output, counts.schema)
+    return replace_partitions(counts.hint("rebalance", "window_day"), output, "window_day", rebuilt=days)

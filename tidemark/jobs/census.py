@@ -1,48 +1,42 @@
 """Jobs on census CSV files: load them, prepare them for training, or replay them as messages."""
 
 import datetime
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import reporting
 from tidemark.functions.splits import DEFAULT_SEED, random_split
+from tidemark.learning.preparation import Preparation
 from tidemark.operators import lines, posts
-from tidemark.operators.preparation import Preparation
 from tidemark.operators.records import is_complete
 from tidemark.schemas import CLASSES, FIELDS
 from tidemark.sources.census_csv import read_csv
-from tidemark.sources.split_folders import read_splits, write_splits
+from tidemark.sources.split_folders import write_splits
 from tidemark.sources.tables import replace_partitions, write_new
-from tidemark.sources.workspace import materialized
 
 REPLAY_KEY = "census"
 
-_SET_ASIDE_REASONS = ("field_count", "bad_number", "incomplete")
+LOADED, QUARANTINED = OUTCOMES = ("loaded", "quarantined")
 
 
 def load(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
-    """Write typed records to ``<output>/records`` and malformed lines to ``<output>/quarantine``.
+    """Write typed records to ``<output>/outcome=loaded`` and malformed lines to ``<output>/outcome=quarantined``.
 
-    Returns the records as read back.
+    Both replace those of an earlier run. Returns the records as read back.
     """
-    typed = read_csv(spark, csv_path)
-    write_new(lines.malformed(typed, "source_file"), f"{output}/quarantine")
-    return write_new(lines.well_formed(typed), f"{output}/records")
+    return _write_by_outcome(read_csv(spark, csv_path), output)
 
 
 def prepare_files(
     spark: SparkSession, csv_path: str, output: str, classes: Sequence[str] = CLASSES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """:func:`prepare` the complete records of CSV files. Other lines go to ``<output>/quarantine`` by reason."""
+    """:func:`load` CSV files to ``<output>/lines``, quarantining incomplete records too, and :func:`prepare` them."""
     reason = F.coalesce("reason", F.when(~is_complete(classes), "incomplete"))
-    judged = read_csv(spark, csv_path).withColumn("reason", reason)
-    # Parse once, and give every line an id of its own, so that repeated lines are split independently.
-    kept = {"record_id": F.monotonically_increasing_id(), "line_text": F.when(judged.reason.isNotNull(), judged.line_text)}
-    judged = materialized(judged.withColumns(kept), "lines")
-    replace_partitions(lines.malformed(judged, "source_file"), f"{output}/quarantine", "reason", _SET_ASIDE_REASONS)
-    return prepare(lines.well_formed(judged, "record_id"), output, classes, seed)
+    complete = _write_by_outcome(read_csv(spark, csv_path).withColumn("reason", reason), f"{output}/lines")
+    return prepare(complete, output, classes, seed)
 
 
 def prepare(complete: DataFrame, output: str, classes: Sequence[str] = CLASSES, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -51,16 +45,15 @@ def prepare(complete: DataFrame, output: str, classes: Sequence[str] = CLASSES,
     Writes ``<output>/preparation`` and ``<output>/splits/key=1|2|3``, replacing those of an earlier run,
     and returns the splits as read back.
     """
-    spark = complete.sparkSession
     preparation = Preparation.fit(complete, classes)
     reporting.logger.info("Labels in index order: %s", ", ".join(preparation.labels))
     split_key = random_split(F.col("record_id"), seed).alias("split_key")
     prepared = preparation.transform(complete).select(
         "record_id", *FIELDS, "indexed_label", "features", "norm_features", split_key
     )
-    schema = write_splits(prepared, f"{output}/splits")
-    preparation.save(spark, f"{output}/preparation")
-    return read_splits(spark, f"{output}/splits", schema=schema)
+    splits = write_splits(prepared, f"{output}/splits")
+    preparation.save(complete.sparkSession, f"{output}/preparation")
+    return splits
 
 
 def replay(spark: SparkSession, csv_path: str, output: str, topic: str, key: str = REPLAY_KEY) -> DataFrame:
@@ -68,13 +61,31 @@ def replay(spark: SparkSession, csv_path: str, output: str, topic: str, key: str
 
     The messages carry an id and the time of the replay, so the folder can be handed to ingest as posts.
     """
-    stamps = [F.monotonically_increasing_id().alias("post_id"), F.current_timestamp().alias("received_at")]
-    return write_new(posts.from_records(lines.well_formed(read_csv(spark, csv_path)), topic, key, *stamps), output)
+    return _publish(lines.well_formed(read_csv(spark, csv_path)), output, topic, key, F.current_timestamp())
 
 
 def replay_on_clock(delivered: DataFrame, output: str, topic: str, start: datetime.datetime) -> DataFrame:
     """Like :func:`replay` for a table of lines, with all files sending one line a second from ``start`` on."""
     records = lines.well_formed(lines.with_typed_fields(lines.data_lines(delivered)), "line_no")
-    received_at = F.timestamp_add("SECOND", F.col("line_no"), F.lit(start))
-    stamps = [F.monotonically_increasing_id().alias("post_id"), received_at.alias("received_at")]
-    return write_new(posts.from_records(records, topic, REPLAY_KEY, *stamps), output)
+    return _publish(records, output, topic, REPLAY_KEY, F.timestamp_add("SECOND", F.col("line_no"), F.lit(start)))
+
+
+def _write_by_outcome(judged: DataFrame, folder: str) -> DataFrame:
+    """Write all lines in one pass. Each gets an id of its own, so that repeated lines are split independently."""
+    fits = F.col("reason").isNull()
+    marked = judged.withColumns(
+        {
+            "record_id": F.monotonically_increasing_id(),
+            "line_text": F.when(~fits, F.col("line_text")),
+            "outcome": F.when(fits, LOADED).otherwise(QUARANTINED),
+        }
+    )
+    written = replace_partitions(marked, folder, "outcome", rebuilt=OUTCOMES)
+    return written.where(F.col("outcome") == LOADED).select("record_id", *FIELDS)
+
+
+def _publish(records: DataFrame, output: str, topic: str, key: str, received_at: Column) -> DataFrame:
+    # Each replay starts its ids elsewhere, or ingest would take its posts for those of an earlier one.
+    post_id = F.monotonically_increasing_id() + secrets.randbits(62)
+    posted = posts.from_records(records, topic, key, post_id.alias("post_id"), received_at.alias("received_at"))
+    return write_new(posted, output)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.jobs import census, ingest, training
-from tidemark.operators.boosting import STANDARD, TreeSettings
+from tidemark.learning.boosting import STANDARD, TreeSettings
 from tidemark.operators.windows import per_window
 from tidemark.sources.log import EARLIEST
 from tidemark.streaming.job import running

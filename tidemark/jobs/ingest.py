@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidemark import schemas
+from tidemark.frames import cached
 from tidemark.operators import posts, store
 from tidemark.operators.numbering import new_id, unused_series
-from tidemark.sources.log import FolderLog, Log
+from tidemark.sources.log import Log, open_log
 from tidemark.sources.segments import AppendTable
 
 QUARANTINE = StructType([*schemas.POSTS, StructField("errors", ArrayType(StringType()))])
@@ -25,10 +26,10 @@ class Destinations:
     quarantine: AppendTable
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, log: Log | None = None) -> Self:
+    def under(cls, spark: SparkSession, folder: str, log_location: str | None = None) -> Self:
         """The subfolders ``log``, ``store`` and ``quarantine``; the log may be elsewhere."""
         return cls(
-            log or FolderLog(spark, f"{folder}/log"),
+            open_log(spark, log_location or f"{folder}/log"),
             open_store(spark, f"{folder}/store"),
             AppendTable(spark, f"{folder}/quarantine", QUARANTINE),
         )
@@ -40,25 +41,22 @@ def open_store(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def ingest(posted: DataFrame, to: Destinations) -> None:
-    """Ingest a table of posts into a folder log.
+    """Ingest a table of posts.
 
     Each destination takes only the post ids that it lacks, so a rerun doubles nothing, wherever the last
     run stopped and whether or not the input has grown since.
     """
-    checked = posts.with_errors(posted).persist()
-    try:
-        accepted = posts.accepted(checked)
+    stored = to.store.read()
+    with cached(posts.with_errors(posted)) as checked:
+        unsaved = posts.accepted(checked).join(stored.select("post_id"), "post_id", "left_anti")
         to.quarantine.append_missing(posts.rejected(checked), "post_id")
-        to.log.append_missing(posts.as_log_records(accepted), "log_offset")
-        series = unused_series(to.store.read(), "message_id")
-        to.store.append_missing(posts.as_stored_messages(accepted, series), "post_id")
-    finally:
-        checked.unpersist()
+        to.log.append_missing(posts.as_log_records(unsaved), "log_offset")
+        to.store.append(posts.as_stored_messages(unsaved, unused_series(stored, "message_id")))
 
 
 def repair_store(log: DataFrame, messages: AppendTable) -> DataFrame:
     """Insert the messages on the log that the store lacks, all or none, and return them as read back."""
-    position = messages.position()
-    message_id = new_id(unused_series(messages.read(), "message_id"), F.monotonically_increasing_id())
-    messages.append(store.missing_from_store(log, messages.read()).withColumn("message_id", message_id))
+    position, stored = messages.position(), messages.read()
+    message_id = new_id(unused_series(stored, "message_id"), F.monotonically_increasing_id())
+    messages.append(store.missing_from_store(log, stored).withColumn("message_id", message_id))
     return messages.read(after=position)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tidemark import reporting
 from tidemark.functions.splits import TRAIN, VALIDATE
-from tidemark.operators import evaluation
-from tidemark.operators.boosting import FOLDS, STANDARD, TreeSettings
+from tidemark.learning import evaluation
+from tidemark.learning.boosting import FOLDS, STANDARD, TreeSettings
+from tidemark.learning.model import Model
+from tidemark.learning.preparation import Preparation
 from tidemark.operators.envelopes import complete_entries
-from tidemark.operators.model import Model
-from tidemark.operators.preparation import Preparation
 from tidemark.schemas import MODEL_FIELDS
-from tidemark.sources.split_folders import read_splits
+from tidemark.sources.split_folders import one_split, read_splits
 from tidemark.sources.workspace import materialized
 
 
@@ -28,7 +28,7 @@ def train(
     if folds < 2 and (folds or len(grid) != 1):
         raise ValueError("Cross-validation needs two or more folds; only a single grid point can do with none")
     preparation = Preparation.load(spark, f"{prepared}/preparation")
-    training = read_splits(spark, f"{prepared}/splits", TRAIN)
+    training = one_split(read_splits(spark, f"{prepared}/splits"), TRAIN)
     if folds:
         return Model.cross_validate(preparation, training, grid, folds).save(spark, models)
     return Model.fit(preparation, training, grid[0]).save(spark, models)
@@ -38,7 +38,7 @@ def validate(spark: SparkSession, prepared: str, models: str, split_key: int = V
     """Reload the newest model, show its parameters and a sample, and return its quality on a held-out split."""
     model = Model.load(spark, models)
     # The model's own preparation makes the vectors, in case the splits were prepared anew since training.
-    held_out = model.preparation.transform(read_splits(spark, f"{prepared}/splits", split_key))
+    held_out = model.preparation.transform(one_split(read_splits(spark, f"{prepared}/splits"), split_key))
     reporting.show("Held-out records of label index 1", evaluation.positive_sample(model, held_out))
     reporting.show(f"Parameters of model version {model.version}", model.parameters(spark))
     reporting.logger.debug("All settings of the trees:\n%s", model.trees.explainParams())

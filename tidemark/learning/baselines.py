@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import metrics
 from tidemark.functions.literals import constant_array
-from tidemark.operators.preparation import Preparation
+from tidemark.learning.preparation import Preparation
 from tidemark.operators.records import field_values
 from tidemark.schemas import CATEGORIES, CLASSES
 

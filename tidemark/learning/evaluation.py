@@ -4,13 +4,13 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import small_frame, stacked
 from tidemark.functions import metrics
 from tidemark.functions.splits import DEFAULT_SEED
-from tidemark.operators import boosting
-from tidemark.operators.boosting import FOLDS, STANDARD, TreeSettings
-from tidemark.operators.frames import small_frame, stacked
-from tidemark.operators.model import Model
-from tidemark.operators.preparation import Preparation
+from tidemark.learning import boosting
+from tidemark.learning.boosting import FOLDS, STANDARD, TreeSettings
+from tidemark.learning.model import Model
+from tidemark.learning.preparation import Preparation
 
 SAMPLE_SIZE = 10
 

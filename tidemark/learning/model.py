@@ -12,10 +12,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import boosting
-from tidemark.operators.boosting import FOLDS, METRIC, STANDARD, GridPoint, TreeSettings
-from tidemark.operators.frames import small_frame
-from tidemark.operators.preparation import Preparation
+from tidemark.frames import small_frame
+from tidemark.learning import boosting
+from tidemark.learning.boosting import FOLDS, METRIC, STANDARD, GridPoint, TreeSettings
+from tidemark.learning.preparation import Preparation
 from tidemark.schemas import CATEGORIES, MEASURES
 from tidemark.sources import files, versions
 

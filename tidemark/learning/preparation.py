@@ -15,8 +15,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.frames import small_frame
 from tidemark.functions.literals import all_of, constant_array
-from tidemark.operators.frames import small_frame
 from tidemark.operators.records import field_values
 from tidemark.schemas import CATEGORIES, CLASSES, MEASURES, MODEL_FIELDS
 from tidemark.sources import files, versions

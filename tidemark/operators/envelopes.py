@@ -8,22 +8,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import computed_once
 from tidemark.functions import strict_json
 from tidemark.functions.text import decoded, trimmed
 from tidemark.functions.times import envelope_time, iso_time, lag_ms
-from tidemark.operators.frames import computed_once
 from tidemark.operators.records import is_complete
 from tidemark.schemas import FIELDS, LOG_ENTRY, MODEL_FIELDS, NUMERIC_FIELDS, wire_name
 
-_OPENING, _BEFORE_TIME, _CLOSING = '{"action":', ',"time":"', '"}'
-_TIME_LENGTH = len("2025-03-27T08:15:00.250Z")
-_TAIL_LENGTH = len(_BEFORE_TIME) + _TIME_LENGTH + len(_CLOSING)
-_WRAPPING_LENGTH = len(_OPENING) + _TAIL_LENGTH
+# The wrapping as ingest writes it: an opening before the body, and after it a tail that holds the time.
+OPENING, BEFORE_TIME, CLOSING = '{"action":', ',"time":"', '"}'
+TIME_LENGTH = len("2025-03-27T08:15:00.250Z")
+TAIL_LENGTH = len(BEFORE_TIME) + TIME_LENGTH + len(CLOSING)
+WRAPPING_LENGTH = len(OPENING) + TAIL_LENGTH
 
 
 def wrapped(body: Column, time_text: Column) -> Column:
     """The envelope around a body of JSON text."""
-    return F.concat(F.lit(_OPENING), body, F.lit(_BEFORE_TIME), time_text, F.lit(_CLOSING))
+    return F.concat(F.lit(OPENING), body, F.lit(BEFORE_TIME), time_text, F.lit(CLOSING))
 
 
 def decode(log: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def with_record(log: DataFrame, fields: Sequence[str] = MODEL_FIELDS) -> DataFra
     def field(position: int, name: str) -> Column:
         part = F.get("_plain", position)
         plain = part.cast("double") if name in NUMERIC_FIELDS else part
-        return either(plain, _census_field(F.col("_json"), name, "action"))
+        return either(plain, census_field(F.col("_json"), name, "action"))
 
     found = {
         "is_object": either(F.lit(True), F.col("_json").isNotNull() & F.col("_other").rlike(r"\A\s*\{")),
@@ -105,54 +106,19 @@ def flatten(log: DataFrame) -> DataFrame:
 def carried_bodies(log: DataFrame) -> DataFrame:
     """The decoded rows that read exactly as ingest writes them, with ``body`` unchanged and ``event_time``."""
     value = F.col("msg_value")
-    rows = computed_once(decode(log), {"msg_value": value}).where(value.startswith(_OPENING) & value.endswith(_CLOSING))
+    rows = computed_once(decode(log), {"msg_value": value}).where(value.startswith(OPENING) & value.endswith(CLOSING))
     # The wrapping is ASCII, so cutting bytes is safe and spares counting characters.
     data = value.cast("binary")
-    tail = F.substring(data, -_TAIL_LENGTH, _TAIL_LENGTH).cast("string")
-    time_text = F.when(tail.startswith(_BEFORE_TIME), F.substring(tail, len(_BEFORE_TIME) + 1, _TIME_LENGTH))
-    body = F.substring(data, len(_OPENING) + 1, F.length(data) - _WRAPPING_LENGTH).cast("string")
+    tail = F.substring(data, -TAIL_LENGTH, TAIL_LENGTH).cast("string")
+    time_text = F.when(tail.startswith(BEFORE_TIME), F.substring(tail, len(BEFORE_TIME) + 1, TIME_LENGTH))
+    body = F.substring(data, len(OPENING) + 1, F.length(data) - WRAPPING_LENGTH).cast("string")
     rows = computed_once(rows, {"body": body, "event_time": time_text})
     checked = {"event_time": envelope_time(F.col("event_time")), "_is_json": strict_json.parsed("body").isNotNull()}
     return computed_once(rows, checked).where(F.col("event_time").isNotNull() & F.col("_is_json")).drop("_is_json")
 
 
-def unwrap_nested(log: DataFrame) -> DataFrame:
-    """For each entry wrapped more than once: its ``layers``, their first and last times, and what is inside."""
-    value = F.col("msg_value").cast("string")
-    # Two layers end two times with Z", unless escapes hide that. Other values need no parsing.
-    candidates = decode(log.where(value.like('%Z"%Z"%') | value.contains("\\u")))
-    rows = computed_once(candidates, {"_json": strict_json.parsed("msg_value")})
-
-    def state(body: Column, layers: Column, time: Column, finished: Column) -> Column:
-        return F.struct(body.alias("body"), layers.alias("layers"), time.alias("time"), finished.alias("finished"))
-
-    def peel(outer: Column, _: Column) -> Column:
-        time = _layer_time(outer["body"])
-        inner = state(strict_json.member(outer["body"], "action"), outer["layers"] + 1, time, F.lit(False))
-        stopped = outer.withField("finished", F.lit(True))
-        return F.when(outer["finished"], outer).when(time.isNull(), stopped).otherwise(inner)
-
-    # Every layer takes up at least its wrapping, so the value's length bounds the steps.
-    steps = F.array_repeat(F.lit(0), (F.octet_length("msg_value") / _WRAPPING_LENGTH).cast("int"))
-    start = state(F.col("_json"), F.lit(0), F.lit(None).cast("timestamp"), F.lit(False))
-    nested = computed_once(rows, {"_core": F.aggregate(steps, start, peel)}).where(F.col("_core.layers") >= 2)
-    return once_per_entry(
-        nested.withColumns({name: _census_field(F.col("_core.body"), name) for name in MODEL_FIELDS}),
-        F.col("_core.layers").alias("layers"),
-        _layer_time(F.col("_json")).alias("outer_time"),
-        F.col("_core.time").alias("inner_time"),
-        F.to_json("_core.body").alias("body"),
-        is_complete().alias("complete"),
-    )
-
-
-def _layer_time(value: Column) -> Column:
-    """The time of a variant that is an envelope; null for anything else."""
-    has_action = strict_json.member(value, "action").isNotNull()
-    return F.when(has_action, envelope_time(strict_json.text_member(value, "time")))
-
-
-def _census_field(value: Column, name: str, *parents: str) -> Column:
+def census_field(value: Column, name: str, *parents: str) -> Column:
+    """A field of the census record at a path in a variant; null unless it has the right JSON type."""
     if name in NUMERIC_FIELDS:
         return strict_json.number_member(value, *parents, wire_name(name))
     return trimmed(strict_json.text_member(value, *parents, wire_name(name)))

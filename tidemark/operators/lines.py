@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tidemark.frames import computed_once
 from tidemark.functions.literals import constant_array
 from tidemark.functions.text import is_blank, trimmed
-from tidemark.operators.frames import computed_once
 from tidemark.schemas import CENSUS, FIELDS, NUMERIC_FIELDS, wire_name
 
 INTEGER = r"\A[+-]?\d+\z"

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.frames import in_few_tasks
 from tidemark.functions.text import decoded, digest
 from tidemark.operators.envelopes import with_event_time
-from tidemark.operators.frames import in_few_tasks
 from tidemark.operators.records import QUANTILE_ACCURACY
 
-# Offsets are merged in blocks that share all but these low bits. No block has over 2**22 members.
-_BLOCK_BITS = (20, 42)
+# Offsets that share all but this many low bits fit into one 64-bit mask.
+_MASK_BITS = 6
+
+# Masks are merged in blocks of offsets that share all but these low bits. No block has over 2**20 members.
+_BLOCK_BITS = (26, 46)
 
 # 2**15 registers: a standard error of 0.6% at no more than 16 KB per sketch.
 _SKETCH_BITS = 15
@@ -21,21 +24,37 @@ def partition_positions(log: DataFrame) -> DataFrame:
     """Per log partition: its first and last offsets, entries, redeliveries and gaps.
 
     Gaps need neighbouring offsets, but one log partition may be too large to sort in a task. Offsets are
-    therefore merged into spans within small blocks, those spans within larger blocks, and so on.
+    therefore merged into short spans, those spans within blocks, and those within larger blocks.
     """
-    spans = log.groupBy("topic", "partition_no", F.col("log_offset").alias("earliest_offset")).agg(
-        F.max("log_offset").alias("latest_offset"),
-        F.lit(1).alias("entries"),
-        (F.count("*") - 1).alias("redeliveries"),
-        F.lit(0).alias("gaps"),
-        F.lit(0).alias("largest_gap"),
-        F.max("log_time").alias("last_log_time"),
-    )
+    spans = _short_spans(log)
     for bits in _BLOCK_BITS:
         spans = _merge_spans(spans.withColumn("block", F.shiftright("earliest_offset", bits)), "block")
     return _merge_spans(spans)
 
 
+def _short_spans(log: DataFrame) -> DataFrame:
+    """The figures for each run of 64 offsets. A run is shuffled as one bit mask, not as up to 64 rows."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("log_offset", F.lit(2**_MASK_BITS)).cast("int"))
+    runs = log.groupBy("topic", "partition_no", F.shiftright("log_offset", _MASK_BITS).alias("run")).agg(
+        F.bit_or(bit).alias("mask"), F.count("*").alias("deliveries"), F.max("log_time").alias("last_log_time")
+    )
+    # Written in binary, a mask starts with its latest offset, and its gaps are the zeros between ones.
+    latest = F.shiftleft("run", _MASK_BITS) + (F.length(F.bin("mask")) - 1)
+    digits = F.btrim(F.bin("mask"), F.lit("0"))
+    gaps = F.array_remove(F.split(digits, "1"), "")
+    return runs.select(
+        "topic",
+        "partition_no",
+        (latest - (F.length(digits) - 1)).alias("earliest_offset"),
+        latest.alias("latest_offset"),
+        F.bit_count("mask").alias("entries"),
+        (F.col("deliveries") - F.bit_count("mask")).alias("redeliveries"),
+        F.size(gaps).alias("gaps"),
+        F.coalesce(F.length(F.array_max(gaps)), F.lit(0)).alias("largest_gap"),
+        "last_log_time",
+    )
+
+
 def _merge_spans(spans: DataFrame, *within: str) -> DataFrame:
     group = ["topic", "partition_no", *within]
     previous_end = F.lag("latest_offset").over(Window.partitionBy(group).orderBy("earliest_offset"))
@@ -69,12 +88,12 @@ def distinct_per_day(log: DataFrame) -> DataFrame:
     """Per topic and day: its rows, and estimates of its different keys and values."""
 
     def estimate(name: str) -> Column:
-        # The sketch skips empty values, so it is fed their hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS))
 
+    # The sketch skips empty values, so it is fed their hashes.
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in ("msg_key", "msg_value")}
     return (
-        in_few_tasks(log)
+        in_few_tasks(log.withColumns(hashes))
         .groupBy("topic", F.to_date("log_time").alias("log_day"))
         .agg(
             F.count("*").alias("n"),

@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import row_in_partition
 from tidemark.functions.literals import constant_array
-from tidemark.operators.frames import row_in_partition
 from tidemark.sources.workspace import materialized
 
 _LAST_SERIES = 0xFFFFFFFF

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import computed_once
 from tidemark.functions import strict_json
 from tidemark.functions.text import is_blank, sanitized, trimmed_or_null
 from tidemark.functions.times import envelope_time_text
 from tidemark.operators.envelopes import wrapped
-from tidemark.operators.frames import computed_once
 from tidemark.operators.numbering import new_id
 from tidemark.operators.topics import with_topic_name
 from tidemark.schemas import FIELDS, wire_name

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import computed_once, in_few_tasks, small_frame
 from tidemark.functions.literals import all_of, constant_array
 from tidemark.functions.text import trimmed, trimmed_or_null
-from tidemark.operators.frames import computed_once, in_few_tasks, small_frame
 from tidemark.operators.numbering import with_positions
 from tidemark.schemas import CATEGORIES, CENSUS, CLASSES, FIELDS, MEASURES, NUMERIC_FIELDS
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.learning.preparation import Preparation
 from tidemark.operators.envelopes import with_record
-from tidemark.operators.preparation import Preparation
 from tidemark.operators.records import is_complete
 from tidemark.operators.scoring import Scorer, scorable, score_log, triage
 from tidemark.schemas import CLASSES
@@ -54,11 +54,6 @@ def traffic_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def with_window_day(totals: DataFrame) -> DataFrame:
-    """Add ``window_day``, by which tables of windows are partitioned."""
-    return totals.withColumn("window_day", F.to_date("window_start"))
-
-
 def newest_first() -> list[Column]:
     """The order in which windows are listed."""
     return [F.desc("window_start"), F.asc_nulls_first("msg_key")]

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.frames import stacked
 from tidemark.functions import splits
 from tidemark.jobs import census
+from tidemark.learning.boosting import STANDARD
+from tidemark.learning.preparation import Preparation
 from tidemark.operators import lines, records
-from tidemark.operators.boosting import STANDARD
-from tidemark.operators.frames import stacked
-from tidemark.operators.preparation import Preparation
 from tidemark.plans.inputs import SCORING_TOPIC, complete_census, saved_preparation
 from tidemark.schemas import CATEGORIES
 from tidemark.sources.census_csv import write_csv
-from tidemark.sources.split_folders import read_splits, write_splits
+from tidemark.sources.split_folders import one_split, write_splits
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import new_folder
 
@@ -29,7 +29,7 @@ def _with_stable_split(complete: DataFrame) -> DataFrame:
 
 def census_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries from CSV files into a typed table, setting malformed lines aside."""
-    return census.load(spark, _csv_files(spark, data_dir), new_folder(spark, "loaded"))
+    return census.load(spark, _csv_files(spark, data_dir), new_folder(spark, "loaded")).drop("record_id")
 
 
 def census_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +126,8 @@ def split_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_folders_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stable splits to their folders, read each back alone, and compare sizes and label shares."""
-    folder = new_folder(spark, "splits")
-    schema = write_splits(_with_stable_split(complete_census(spark, data_dir)), folder)
-    read_back = stacked(read_splits(spark, folder, split_key, schema) for split_key in splits.SPLITS)
+    written = write_splits(_with_stable_split(complete_census(spark, data_dir)), new_folder(spark, "splits"))
+    read_back = stacked(one_split(written, split_key) for split_key in splits.SPLITS)
     counts = read_back.groupBy("split_key", "label").agg(F.count("*").alias("n"))
     sized = counts.withColumn("split_rows", F.sum("n").over(Window.partitionBy("split_key")))
     return sized.withColumn("label_share", F.col("n") / F.col("split_rows"))

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import schemas
+from tidemark.frames import spread
 from tidemark.jobs import census, training
-from tidemark.operators.boosting import FOLDS, STANDARD, TreeSettings
-from tidemark.operators.frames import spread
-from tidemark.operators.model import Model
-from tidemark.operators.preparation import Preparation
+from tidemark.learning.boosting import FOLDS, STANDARD, TreeSettings
+from tidemark.learning.model import Model
+from tidemark.learning.preparation import Preparation
 from tidemark.operators.records import complete_records
 from tidemark.sources import files, versions
 from tidemark.sources.tables import read_table, table_path
@@ -28,7 +27,7 @@ def complete_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_records(spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None) -> DataFrame:
     """The archived log of the given topics, or of all, spread over the cores for parsing."""
-    records = read_table(spark, data_dir, "log_records", schemas.LOG)
+    records = read_table(spark, data_dir, "log_records")
     return spread(records if topics is None else records.where(F.col("topic").isin(*topics)))
 
 

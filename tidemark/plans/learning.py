@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.splits import TEST, TRAIN, VALIDATE, random_split, stable_split
 from tidemark.jobs import training
-from tidemark.operators import baselines, evaluation
-from tidemark.operators.boosting import STANDARD, TreeSettings
-from tidemark.operators.model import Model
-from tidemark.operators.preparation import Preparation
+from tidemark.learning import baselines, evaluation
+from tidemark.learning.boosting import STANDARD, TreeSettings
+from tidemark.learning.model import Model
+from tidemark.learning.preparation import Preparation
 from tidemark.plans.inputs import complete_census, deployed_model, deployment_folder, train_on_census
-from tidemark.sources.split_folders import read_splits
+from tidemark.sources.split_folders import one_split, read_splits
 from tidemark.sources.workspace import new_folder
 
 # The standard settings and their cheaper rivals.
@@ -26,35 +26,36 @@ def _split(spark: SparkSession, data_dir: str, model: Model, split_key: int) ->
     return model.preparation.transform(chosen)
 
 
-def census_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate, train and deploy the standard model, then reload it and report its validation quality."""
+def census_train_validate(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
+    """Cross-validate, train and deploy the model, then reload it and report its validation quality."""
     models = deployment_folder(spark, data_dir)
-    return training.validate(spark, train_on_census(spark, data_dir, models), models)
+    return training.validate(spark, train_on_census(spark, data_dir, models, [settings]), models)
 
 
-def gbt_score_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the standard trees, and give every complete record the reloaded model's prediction."""
+def gbt_score_census(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
+    """Train and save the trees, and give every complete record the reloaded model's prediction."""
     models = new_folder(spark, "models")
-    prepared = train_on_census(spark, data_dir, models, folds=0)
+    prepared = train_on_census(spark, data_dir, models, [settings], folds=0)
     scored = Model.load(spark, models).predict(read_splits(spark, f"{prepared}/splits"))
     return scored.select(
         "record_id", "split_key", "label", "indexed_label", "probability", "prediction", "predicted_label", "matched"
     )
 
 
-def gbt_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_cross_validate(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """An out-of-fold prediction for every record of the stable training split, with the folds' scores."""
     complete = complete_census(spark, data_dir)
     preparation = Preparation.fit(complete)
     records = preparation.transform(complete.where(stable_split(F.col("record_id")) == TRAIN))
-    return evaluation.out_of_fold_predictions(preparation, records)
+    return evaluation.out_of_fold_predictions(preparation, records, settings)
 
 
 def gbt_grid_search(spark: SparkSession, data_dir: str, grid: Sequence[TreeSettings] = GRID) -> DataFrame:
     """Cross-validate a grid of settings, save the best point's refit, and report every point's scores."""
     models = new_folder(spark, "grid-models")
     prepared = train_on_census(spark, data_dir, models, grid)
-    return evaluation.grid_report(Model.load(spark, models), read_splits(spark, f"{prepared}/splits", VALIDATE))
+    held_out = one_split(read_splits(spark, f"{prepared}/splits"), VALIDATE)
+    return evaluation.grid_report(Model.load(spark, models), held_out)
 
 
 def gbt_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,9 @@ def gbt_parameter_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's training and validation loss after each boosting round."""
     model = deployed_model(spark, data_dir)
-    return evaluation.loss_by_round(model, _split(spark, data_dir, model, TRAIN), _split(spark, data_dir, model, VALIDATE))
+    return evaluation.loss_by_round(
+        model, _split(spark, data_dir, model, TRAIN), _split(spark, data_dir, model, VALIDATE)
+    )
 
 
 def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

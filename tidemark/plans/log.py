@@ -5,8 +5,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import archive, training
-from tidemark.operators import drift, envelopes, log_audit, scoring
-from tidemark.operators.preparation import Preparation
+from tidemark.learning.boosting import STANDARD, TreeSettings
+from tidemark.learning.preparation import Preparation
+from tidemark.operators import drift, envelopes, log_audit, nesting, scoring
 from tidemark.plans.inputs import complete_census, deployed_model, log_records, scoring_records
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import new_folder
@@ -27,7 +28,7 @@ def envelope_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_unwrap_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were wrapped in an envelope more than once, unwrapped."""
-    return envelopes.unwrap_nested(log_records(spark, data_dir))
+    return nesting.unwrap(log_records(spark, data_dir))
 
 
 def log_partition_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +87,8 @@ def hits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.hits_by_category(scoring_records(spark, data_dir), deployed_model(spark, data_dir))
 
 
-def retrain_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_and_rescore(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Retrain on the census and the older messages, and score the newer ones, formerly unknown ones too."""
-    rescored = training.retrain_and_rescore(
-        complete_census(spark, data_dir), scoring_records(spark, data_dir), RETRAINING_CUTOFF, new_folder(spark, "retrained")
-    )
-    return rescored.drop("topic")
+    census, log = complete_census(spark, data_dir), scoring_records(spark, data_dir)
+    models = new_folder(spark, "retrained")
+    return training.retrain_and_rescore(census, log, RETRAINING_CUTOFF, models, settings).drop("topic")

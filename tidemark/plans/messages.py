@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.frames import spread
 from tidemark.functions.times import envelope_time_text
 from tidemark.jobs import ingest
 from tidemark.jobs import topics as topic_jobs
 from tidemark.operators import envelopes, posts, store, topics
-from tidemark.operators.frames import spread
 from tidemark.plans.inputs import TEST_TOPIC, log_records
 from tidemark.sources.segments import AppendTable
 from tidemark.sources.tables import read_table, write_new
@@ -18,7 +18,7 @@ from tidemark.streaming.replay import Replay
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "message_posts", schemas.POSTS)
+    return read_table(spark, data_dir, "message_posts")
 
 
 def _copy_of_topics(spark: SparkSession, data_dir: str) -> AppendTable:

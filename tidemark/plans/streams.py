@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.frames import spread, stacked
 from tidemark.jobs import training
 from tidemark.jobs.chain import run_chain
-from tidemark.operators.baselines import CategoryBaseline
-from tidemark.operators.frames import spread, stacked
-from tidemark.operators.scoring import PREDICTION
+from tidemark.learning.baselines import CategoryBaseline
+from tidemark.learning.boosting import STANDARD, TreeSettings
 from tidemark.operators.windows import label_counts
 from tidemark.plans import inputs
 from tidemark.plans.inputs import SCORING_TOPIC, TEST_TOPIC
@@ -43,15 +43,16 @@ _HIT_SUMS = ["msg_key", "window_start", "window_end", "sum_inferred", "sum_match
 def _replayed(
     spark: SparkSession,
     data_dir: str,
-    make_job: Callable[[DataFrame, str], StreamJob],
+    make_job: Callable[..., StreamJob],
     topics: Sequence[str] | None = (SCORING_TOPIC,),
     restart: bool = False,
+    **job_arguments,
 ) -> DataFrame:
-    """The result of the job made from a subscription and a folder, once it has been fed the whole log."""
+    """The result of ``make_job(subscription, folder=..., **job_arguments)`` once it has been fed the whole log."""
     folder = new_folder(spark, "stream")
     log = FolderLog(spark, f"{folder}/log")
     replay = Replay.in_time_order(inputs.log_records(spark, data_dir, topics), "log_time", log)
-    job = make_job(log.subscribe(topics, f"{folder}/job", EARLIEST), f"{folder}/job")
+    job = make_job(log.subscribe(topics, f"{folder}/job", EARLIEST), folder=f"{folder}/job", **job_arguments)
     (replay.feed_with_restart if restart else replay.feed)(job)
     return job.result()
 
@@ -75,41 +76,33 @@ def stream_distinct_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring topic's rows that cannot be scored, each with its reason."""
     preparation = inputs.saved_preparation(spark, data_dir)
-    dead = _replayed(spark, data_dir, lambda records, folder: scoring.dead_letters_job(records, preparation, folder))
+    dead = _replayed(spark, data_dir, scoring.dead_letters_job, preparation=preparation)
     return dead.select("partition_no", "log_offset", "msg_key", "msg_value", "reason")
 
 
 def stream_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the saved preparation gives each scorable row of the scoring topic."""
     preparation = inputs.saved_preparation(spark, data_dir)
-    vectors = _replayed(spark, data_dir, lambda records, folder: scoring.feature_vectors_job(records, preparation, folder))
-    return vectors.drop("topic")
+    return _replayed(spark, data_dir, scoring.feature_vectors_job, preparation=preparation).drop("topic")
 
 
 def stream_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One durable prediction by the deployed model per scorable log entry, across a restart."""
     model = inputs.deployed_model(spark, data_dir)
-    outcomes = _replayed(spark, data_dir, lambda records, folder: scoring.outcomes_job(records, model, folder), restart=True)
-    return outcomes.where(F.col("outcome") == PREDICTION).select(
-        "partition_no", "log_offset", "msg_key", "event_time", "label", "inferred", "predicted_label", "matched"
-    )
+    return _replayed(spark, data_dir, scoring.predictions_job, restart=True, model=model).drop("topic", "log_time")
 
 
 def stream_score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sums of the deployed model's predictions and hits per key and window, across a restart."""
     model = inputs.deployed_model(spark, data_dir)
-    sums = _replayed(spark, data_dir, lambda records, folder: scoring.window_hits_job(records, model, folder), restart=True)
-    return sums.select(_HIT_SUMS)
+    return _replayed(spark, data_dir, scoring.window_hits_job, restart=True, scorer=model).select(_HIT_SUMS)
 
 
 def stream_baseline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same running sums for a rule that looks at education alone, as a yardstick for the model's."""
     baseline = CategoryBaseline.fit(inputs.complete_census(spark, data_dir), "education")
-
-    def make_job(records: DataFrame, folder: str) -> StreamJob:
-        return scoring.window_hits_job(records, baseline, folder, name="baseline_hits")
-
-    return _replayed(spark, data_dir, make_job, restart=True).select(_HIT_SUMS)
+    sums = _replayed(spark, data_dir, scoring.window_hits_job, restart=True, scorer=baseline, name="baseline_hits")
+    return sums.select(_HIT_SUMS)
 
 
 def stream_newest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,14 +156,14 @@ def stream_lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the events recorded by a job that reads the whole log in four batches and restarts once."""
     folder = new_folder(spark, "lifecycle")
     log = FolderLog(spark, f"{folder}/log")
-    replay = Replay.dealt(read_table(spark, data_dir, "log_records", schemas.LOG), log, waves=4)
+    replay = Replay.dealt(read_table(spark, data_dir, "log_records"), log, waves=4)
     receipts = log.subscribe(None, f"{folder}/job", EARLIEST).select(*schemas.LOG_ENTRY)
     job = appending(receipts, "receipts", f"{folder}/job")
     replay.feed_with_restart(job)
     return lifecycle.summarize(job.events())
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_refresh(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Window sums of a job that takes up a retrained model while it runs, with the versions behind each window.
 
     Version 1, the deployed model, scores the first wave. Version 2 also learns from that wave and scores the rest.
@@ -183,7 +176,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     service = scoring.ScoringService(records, models, f"{folder}/job", name="refreshed_hits")
     with running(service):
         replay.release()
-        training.retrain(inputs.complete_census(spark, data_dir), training.labelled_entries(log.read()), models)
+        entries = training.labelled_entries(log.read())
+        training.retrain(inputs.complete_census(spark, data_dir), entries, models, settings)
         service.catch_up()
         service.refresh()
         replay.release()
@@ -215,8 +209,7 @@ def stream_score_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.sums.result().select(_HIT_SUMS)
 
 
-def replay_to_window_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_to_window_hits(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """The whole chain: train, replay the deliveries as posts, ingest them and sum the hits per window."""
-    delivered = spread(read_table(spark, data_dir, "census_lines"))
-    folder = new_folder(spark, "chain")
-    return run_chain(inputs.complete_census(spark, data_dir), delivered, folder, SCORING_TOPIC, REPLAY_START)
+    census, delivered = inputs.complete_census(spark, data_dir), spread(read_table(spark, data_dir, "census_lines"))
+    return run_chain(census, delivered, new_folder(spark, "chain"), SCORING_TOPIC, REPLAY_START, settings)

@@ -79,6 +79,17 @@ STORE = _schema(
 # request_id is null for imported topics.
 TOPICS = _schema(topic_id=StringType(), topic_name=StringType(), request_id=LongType())
 
+# The tables of a data folder, which the named queries read.
+TABLES = {
+    "census": StructType([StructField("record_id", LongType()), *CENSUS]),
+    "census_lines": _schema(file_id=LongType(), line_no=LongType(), line_text=StringType()),
+    "message_posts": POSTS,
+    "log_records": LOG,
+    "stored_messages": StructType([STORE[name] for name in ("message_id", "topic", "msg_key", "message")]),
+    "topics": StructType([TOPICS["topic_id"], TOPICS["topic_name"]]),
+    "topic_requests": StructType([TOPICS["request_id"], TOPICS["topic_name"]]),
+}
+
 
 def wire_name(field: str) -> str:
     """The spelling of a census field in CSV headers and JSON."""

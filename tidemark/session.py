@@ -1,22 +1,41 @@
 """The session settings that the library depends on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # Results depend on these: days are UTC, and the last of two equal JSON member names counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Used unless the session has chosen otherwise. RocksDB lets stream state outgrow the heap.
+# Used unless the session has chosen otherwise. Times written as microseconds get the statistics by which
+# a scan skips files, and RocksDB lets stream state outgrow the heap.
 DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Further defaults on one machine. On a local disk the usual way of writing checkpoints starts several
+# processes per file, and Hadoop keeps checksums of its own.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+# These can be chosen only before a session starts. Tracing calls doubles the time it takes to build a plan.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
@@ -28,13 +47,14 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
         # Streams keep one state store per shuffle partition; 200 of them swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark
 
 
-def build_session(name: str = "tidemark") -> SparkSession:
-    """A configured session. Master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
+def build_session(name: str = "tidemark", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A configured session. Master and resources come from ``spark-submit``, or from ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.frames import row_in_partition
 from tidemark.operators import lines as census_lines
-from tidemark.operators.frames import row_in_partition
 from tidemark.schemas import FIELDS, wire_name
 
 HEADER = ",".join(map(wire_name, FIELDS))
@@ -37,6 +37,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return census_lines.with_typed_fields(split.withColumn("line_text", F.array_join("fields", ",")))
 
 
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of any columns, named by their header and typed by an extra pass over all values."""
+    trim = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    return spark.read.options(header="true", inferSchema="true", **trim).csv(path)
+
+
 def write_csv(lines: DataFrame, folder: str) -> None:
     """Lay a table of delivered lines out as CSV files.
 

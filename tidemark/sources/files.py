@@ -1,4 +1,7 @@
-"""The few file calls that Spark's readers and writers lack. They work on any Hadoop file system."""
+"""The few file calls that Spark's readers and writers lack. They work on any Hadoop file system.
+
+The only things ever removed here are those that this very process named through :func:`own_name`.
+"""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -6,9 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PROCESS_ID = uuid.uuid4().hex
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -41,37 +46,50 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder under a new name; it is removed when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Fails rather than replace the target."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    moved = not file_system.exists(destination) and file_system.rename(origin, destination)
+    # If another writer made the target in the meantime, Hadoop moves the source into it.
+    if not moved or exists(spark, f"{target}/{origin.getName()}"):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def own_name(purpose: str) -> str:
+    """A name that no other process uses."""
+    return f"{purpose}-{_PROCESS_ID}"
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder if this process gave it its name, and leave anything else alone."""
+    if path.endswith(own_name("")):
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """This process's folder for a purpose, made on first use and removed when the application ends."""
+    folder = f"{parent}/{own_name(purpose)}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
-def draft_path(folder: str) -> str:
-    """A new path in the folder that Spark's readers skip, to fill and then :func:`move` into view."""
-    return f"{folder}/_draft-{uuid.uuid4().hex}"
+def hidden_path(folder: str) -> str:
+    """A new path in the folder that Spark's readers skip."""
+    return f"{folder}/{own_name(f'_draft-{uuid.uuid4().hex}')}"
 
 
 @contextmanager
-def kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new path in the parent, which is removed if the block succeeds and left for recovery if not."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    yield path
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder. Fails rather than replace the target."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    moved = not file_system.exists(destination) and file_system.rename(origin, destination)
-    # If another writer made the target in the meantime, Hadoop moves the source into it.
-    if not moved or exists(spark, f"{target}/{origin.getName()}"):
-        raise OSError(f"Could not move {source} to {target}")
+def draft(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A :func:`hidden_path` to fill and then :func:`move` into view. What the block leaves there is removed."""
+    path = hidden_path(folder)
+    try:
+        yield path
+    finally:
+        remove_if_own(spark, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -86,14 +104,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, whole or not at all."""
-    draft = draft_path(path.rpartition("/")[0])
-    file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    move(spark, draft, path)
+    with draft(spark, path.rpartition("/")[0]) as unfinished:
+        file_system, location = _locate(spark, unfinished)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        move(spark, unfinished, path)
 
 
 def remembered(spark: SparkSession, path: str, first_value: Callable[[], str]) -> str:

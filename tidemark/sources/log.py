@@ -55,6 +55,14 @@ class KafkaLog:
         """Publish each row's key and value to its topic. The broker picks partition and offset."""
         to_kafka(rows).write.format("kafka").options(**self.options).save()
 
+    def append_missing(self, rows: DataFrame, id_column: str) -> None:
+        """Publish all rows, since a broker cannot tell which of them it has."""
+        self.append(rows)
+
+    def read(self) -> DataFrame:
+        """All records that the brokers hold."""
+        return from_kafka(self.spark.read.format("kafka").options(**self.subscription(None, EARLIEST)).load())
+
     def subscribe(self, topics: Sequence[str] | None, job_folder: str, start: str = LATEST) -> DataFrame:
         """A stream of the given topics, or of all for None. Offsets in the job's checkpoint win over ``start``."""
         return from_kafka(self.spark.readStream.format("kafka").options(**self.subscription(topics, start)).load())
@@ -69,6 +77,12 @@ class KafkaLog:
 Log = FolderLog | KafkaLog
 
 
+def open_log(spark: SparkSession, location: str) -> Log:
+    """The log at ``kafka://host:port,...``, or else in the folder of that name."""
+    servers = location.removeprefix("kafka://")
+    return FolderLog(spark, location) if servers == location else KafkaLog(spark, servers)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the log's column names."""
     return records.select(*KAFKA_COLUMNS).toDF(*schemas.LOG.names)

@@ -1,6 +1,7 @@
 """Append-only Parquet tables that streams can follow and retries cannot double."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,15 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import configure
 from tidemark.sources import files
+from tidemark.sources.tables import read_folders
 
-_NUMBER_DIGITS = 10
+
+class Segment(NamedTuple):
+    """The files of one append."""
+
+    number: int
+    name: str
+    path: str
 
 
 class AppendTable:
@@ -17,6 +25,7 @@ class AppendTable:
 
     A segment comes into view by one rename and never changes afterwards. Readers therefore see an
     append whole or not at all, and a writer that repeats an append finds its name already there.
+    The table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
@@ -25,44 +34,46 @@ class AppendTable:
         self.schema = schema
         files.make_folder(spark, folder)
 
+    def segments(self) -> list[Segment]:
+        """The segments, oldest first."""
+        entries = (entry.partition("-") for entry in files.names(self.spark, self.folder))
+        return [
+            Segment(int(number), name, f"{self.folder}/{number}-{name}")
+            for number, _, name in entries
+            if number.isdigit()
+        ]
+
     def position(self) -> int:
         """The number of the newest segment; 0 for an empty table."""
-        return max((int(segment[:_NUMBER_DIGITS]) for segment in self._segments()), default=0)
+        return max((segment.number for segment in self.segments()), default=0)
 
     def read(self, after: int = 0) -> DataFrame:
-        """The rows appended after a position; by default all."""
-        return self._load(self.spark.read, after)
+        """The rows appended after a position, by default all. Later appends do not change the result."""
+        paths = [segment.path for segment in self.segments() if segment.number > after]
+        return read_folders(self.spark, paths, self.schema)
 
     def follow(self, after: int = 0, **options: str) -> DataFrame:
         """A stream of the rows appended after a position. Options go to Spark's file source."""
-        return self._load(self.spark.readStream.options(**options), after)
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
+        rows = reader.parquet(self.folder)
+        if not after:
+            return rows
+        # A condition on the path alone lets Spark skip the older files unopened.
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*\z", 1).try_cast("bigint")
+        return rows.where(number > after).select(self.schema.names)
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add the rows as a segment, unless one of that name exists. Columns they lack are null."""
-        name = name or uuid.uuid4().hex
-        if any(segment[_NUMBER_DIGITS + 1 :] == name for segment in self._segments()):
+        if name and any(segment.name == name for segment in self.segments()):
             return
-        draft = files.draft_path(self.folder)
-        rows.write.parquet(draft)
-        self.attach(draft, name)
+        with files.draft(self.spark, self.folder) as unfinished:
+            rows.write.parquet(unfinished)
+            self.attach(unfinished, name or uuid.uuid4().hex)
 
     def append_missing(self, rows: DataFrame, id_column: str) -> None:
         """Add those rows whose id the table does not hold yet."""
-        if self.position():
-            rows = rows.join(self.read().select(id_column), id_column, "left_anti")
-        self.append(rows)
+        self.append(rows.join(self.read().select(id_column), id_column, "left_anti"))
 
     def attach(self, written: str, name: str) -> None:
         """Make a folder of Parquet files on the same file system the next segment."""
-        files.move(self.spark, written, f"{self.folder}/{self.position() + 1:0{_NUMBER_DIGITS}d}-{name}")
-
-    def _segments(self) -> list[str]:
-        return [name for name in files.names(self.spark, self.folder) if name[:_NUMBER_DIGITS].isdigit()]
-
-    def _load(self, reader, after: int) -> DataFrame:
-        rows = reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.folder)
-        if not after:
-            return rows
-        # A condition on the path alone lets Spark skip the older files unopened.
-        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*\z", 1).try_cast("bigint")
-        return rows.where(number > after).select(self.schema.names)
+        files.move(self.spark, written, f"{self.folder}/{self.position() + 1:010d}-{name}")

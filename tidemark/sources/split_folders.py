@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.splits import SPLITS
 from tidemark.sources.tables import replace_partitions
 
 
-def write_splits(records: DataFrame, folder: str) -> StructType:
-    """Write records by their ``split_key`` in one pass, replacing older splits; returns the table's schema."""
-    keyed = records.withColumnRenamed("split_key", "key")
-    replace_partitions(keyed, folder, "key", rebuilt=SPLITS)
-    return keyed.schema
+def write_splits(records: DataFrame, folder: str) -> DataFrame:
+    """Write records by their ``split_key`` in one pass, replacing older splits, and return them as read back."""
+    written = replace_partitions(records.withColumnRenamed("split_key", "key"), folder, "key", rebuilt=SPLITS)
+    return written.withColumnRenamed("key", "split_key")
 
 
-def read_splits(
-    spark: SparkSession, folder: str, split_key: int | None = None, schema: StructType | None = None
-) -> DataFrame:
-    """All splits, or one without opening the others. Only a table without rows needs its schema given."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    records = reader.parquet(folder).withColumnRenamed("key", "split_key")
-    return records if split_key is None else records.where(F.col("split_key") == split_key)
+def read_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all splits, with their ``split_key``."""
+    return spark.read.parquet(folder).withColumnRenamed("key", "split_key")
+
+
+def one_split(splits: DataFrame, split_key: int) -> DataFrame:
+    """The records of one split. The folders of the others are not opened."""
+    return splits.where(F.col("split_key") == split_key)

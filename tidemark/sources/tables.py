@@ -1,4 +1,4 @@
-"""Plain Parquet tables: reading them, and replacing or merging into single partitions."""
+"""Plain Parquet tables: reading them, writing new ones and replacing single partitions."""
 
 from collections.abc import Collection, Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark import schemas
+from tidemark.frames import empty_frame
 from tidemark.session import configure
 from tidemark.sources import files
 
@@ -15,17 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """A table of a data folder, in a session configured for the library."""
-    reader = configure(spark).read
-    return (reader if schema is None else reader.schema(schema)).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the :data:`schemas.TABLES` of a data folder, in a session configured for the library."""
+    return configure(spark).read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A table of known schema; it is empty if nothing has been written yet."""
-    if not files.exists(spark, folder):
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(folder) if files.exists(spark, folder) else empty_frame(spark, schema)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of all files at any depth in the folders, of which there may be none."""
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
 
 
 def write_new(rows: DataFrame, folder: str) -> DataFrame:
@@ -34,69 +40,18 @@ def write_new(rows: DataFrame, folder: str) -> DataFrame:
     return read_folder(rows.sparkSession, folder, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, folder: str, column: str, rebuilt: Collection = ()) -> None:
-    """Write one subfolder per value of the column, replacing those subfolders and no others.
+def replace_partitions(rows: DataFrame, folder: str, column: str, rebuilt: Collection = ()) -> DataFrame:
+    """Write one subfolder per value of the column, replacing those and no others; returns the whole table.
 
     Values in ``rebuilt`` are replaced even if no row has them, so that no outdated rows stay there.
     """
-    seen = Observation()
-    if rebuilt:
-        counts = (F.count_if(F.col(column) == value).alias(str(value)) for value in rebuilt)
-        rows = rows.observe(seen, *counts)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
-    for value in rebuilt:
-        partition = f"{folder}/{column}={value}"
-        if not seen.get.get(str(value)) and files.exists(rows.sparkSession, partition):
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
-
-
-class KeyedTable:
-    """A table with one row per key that takes upserts, rewriting only the partitions they touch.
-
-    The partition column must follow from the key and have few values, such as days. The new content
-    of the touched partitions is first written aside. If the process dies while swapping it in, the next
-    upsert finishes the swap, so no row is lost. The table takes one writer at a time.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], partition: str):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.key = key
-        self.partition = partition
-        self._pending = f"{folder}/_pending"
-
-    def read(self) -> DataFrame:
-        """The present rows."""
-        return read_folder(self.spark, self.folder, self.schema)
-
-    def upsert(self, changes: DataFrame) -> bool:
-        """Replace or insert rows by key, and tell whether there were any. Doing it twice changes nothing."""
-        self._finish_interrupted_swaps()
-        changes.persist()
-        try:
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            if touched:
-                with files.kept_on_failure(self.spark, self._pending) as swap:
-                    self._merged(changes, touched).write.parquet(f"{swap}/rows")
-                    files.make_folder(self.spark, f"{swap}/ready")
-                    self._swap_in(swap)
-            return bool(touched)
-        finally:
-            changes.unpersist()
-
-    def _merged(self, changes: DataFrame, touched: list) -> DataFrame:
-        old = self.read().where(F.col(self.partition).isin(touched))
-        unchanged = old.join(changes, [old[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
-        return unchanged.unionByName(changes).hint("rebalance", self.partition)
-
-    def _swap_in(self, swap: str) -> None:
-        replace_partitions(read_folder(self.spark, f"{swap}/rows", self.schema), self.folder, self.partition)
-
-    def _finish_interrupted_swaps(self) -> None:
-        for name in files.names(self.spark, self._pending):
-            swap = f"{self._pending}/{name}"
-            marks = files.names(self.spark, swap)
-            if "ready" in marks and "finished" not in marks:
-                self._swap_in(swap)
-                files.make_folder(self.spark, f"{swap}/finished")
+    spark = rows.sparkSession
+    outdated = [value for value in rebuilt if files.exists(spark, f"{folder}/{column}={value}")]
+    written = Observation()
+    counts = [F.count_if(F.col(column) == value).alias(str(value)) for value in outdated]
+    writer = (rows.observe(written, *counts) if counts else rows).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
+    for value in outdated:
+        if not written.get.get(str(value)):
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{folder}/{column}={value}")
+    return read_folder(spark, folder, rows.schema)

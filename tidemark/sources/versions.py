@@ -18,10 +18,10 @@ def latest(spark: SparkSession, folder: str) -> int:
 
 def save(spark: SparkSession, folder: str, write: Callable[[str], None]) -> int:
     """Let ``write`` fill a hidden folder, make that the newest version and return its number."""
-    draft = files.draft_path(folder)
-    write(draft)
-    version = latest(spark, folder) + 1
-    files.move(spark, draft, _path(folder, version))
+    with files.draft(spark, folder) as unfinished:
+        write(unfinished)
+        version = latest(spark, folder) + 1
+        files.move(spark, unfinished, _path(folder, version))
     return version
 
 

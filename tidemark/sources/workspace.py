@@ -1,6 +1,5 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import functools
 import tempfile
 import uuid
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import is_local
 from tidemark.sources import files
+from tidemark.sources.tables import write_new
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        context.setCheckpointDir(files.temporary_folder(spark, tempfile.gettempdir(), "tidemark"))
         return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -25,13 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession) -> str:
-    """This session's own part of the shared folder. It is removed when the application ends."""
-    return _run_folder(spark, shared_folder(spark))
-
-
-@functools.cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent, "tidemark")
+    """This application's own part of the shared folder. It is removed when the application ends."""
+    return files.temporary_folder(spark, shared_folder(spark), "tidemark")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,8 +35,5 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows written to the run's folder and read back: fixed, and safe from the loss of executors."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """The rows written to the run's folder and read back: fixed, of known size, and safe from executor loss."""
+    return write_new(rows, new_folder(rows.sparkSession, purpose))

@@ -1,15 +1,17 @@
 """Jobs that hand log records on: all of them, or each only once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import cached
 from tidemark.functions.text import digest
 from tidemark.operators import envelopes
 from tidemark.schemas import LOG_ENTRY
+from tidemark.sources.keyed import InsertOnceTable
 from tidemark.streaming.job import StreamJob, appending
 
 MEMORY = "10 minutes"
@@ -22,16 +24,22 @@ def tail_job(records: DataFrame, folder: str, partition_no: int = 0, name: str =
 
 
 def distinct_records_job(records: DataFrame, folder: str, name: str = "distinct_records") -> StreamJob:
-    """Append each combination of key, value, offset and log time once, however far apart its copies come.
+    """Append each combination of key, value, offset and log time to ``<folder>/rows`` once.
 
-    That promise rules out forgetting. The state grows by one digest per record, not by the record.
+    Copies are dropped however far apart they come, since each batch is checked against that table itself.
     """
-    identity = ["content", "log_offset", "log_time"]
-    decoded = envelopes.decode(records).select("msg_key", "msg_value", "log_offset", "log_time")
-    marked = decoded.withColumn("content", _digest_of("msg_key", "msg_value"))
-    passed = envelopes.with_time_as_written(thinned(marked, identity).dropDuplicates(identity))
+    spark = records.sparkSession
     columns = ["msg_key", "time_text", "msg_value", "log_offset", "log_time", "parsed_time"]
-    return appending(passed.select(columns), name, folder)
+    timed = envelopes.with_time_as_written(envelopes.decode(records))
+    marked = timed.select(*columns, _digest_of("msg_key", "msg_value").alias("content"))
+    table = InsertOnceTable(spark, f"{folder}/rows", marked.schema, ["log_time", "log_offset", "content"], "log_time")
+
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch):
+            table.insert(batch)
+
+    writer = marked.writeStream.foreachBatch(write_batch)
+    return StreamJob(spark, name, folder, writer, lambda: table.read().select(columns))
 
 
 def distinct_messages_job(
@@ -43,24 +51,21 @@ def distinct_messages_job(
     The stream must come in order of log time, give or take ``memory``: Spark drops rows that are later.
     """
     marked = records.withColumn("content", _digest_of("topic", "msg_key", "msg_value"))
-    passed = thinned(marked, ["content"]).withWatermark("log_time", memory).dropDuplicatesWithinWatermark(["content"])
+    passed = _thinned(marked, "content").withWatermark("log_time", memory).dropDuplicatesWithinWatermark(["content"])
     columns = [*LOG_ENTRY, "log_time", "msg_key", "msg_value", "content"]
     return appending(envelopes.decode(passed).select(columns), name, folder)
 
 
-def thinned(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _thinned(rows: DataFrame, identity: str) -> DataFrame:
     """Drop repeats within each Arrow batch, without a shuffle or state.
 
     Streaming de-duplication has no map-side step, so all copies of a row would travel to one task. After
     this, at most one in some thousands does.
     """
-    key_columns = list(identity)
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.table(batch.select(key_columns)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = keys.group_by(key_columns, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch if len(firsts) == len(batch) else batch.take(firsts.combine_chunks())
+            yield batch.take(pc.index_in(batch[identity].unique(), value_set=batch[identity]))
 
     return rows.mapInArrow(first_of_each, rows.schema)
 

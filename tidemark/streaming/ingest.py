@@ -1,17 +1,16 @@
 """Continuous ingest."""
 
 import dataclasses
-import uuid
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tidemark.frames import cached
 from tidemark.jobs.ingest import Destinations
 from tidemark.operators import posts
 from tidemark.operators.numbering import unused_series
-from tidemark.sources import files
 from tidemark.sources.segments import AppendTable
-from tidemark.streaming.job import StreamJob, checkpoint_folder, running
+from tidemark.streaming.job import StreamJob, batch_names, running
 
 
 def ingest_job(posted: DataFrame, to: Destinations, folder: str, name: str = "ingest") -> StreamJob:
@@ -21,20 +20,16 @@ def ingest_job(posted: DataFrame, to: Destinations, folder: str, name: str = "in
     batch again, and only the writes still missing take effect. No batch reads what earlier ones wrote.
     """
     spark = posted.sparkSession
-    # Batch numbers start over with a new checkpoint, so they are qualified by an id that lives in it.
-    writer_id = files.remembered(spark, f"{checkpoint_folder(folder)}/writer-id", lambda: uuid.uuid4().hex)
+    name_of = batch_names(spark, folder)
     id_series = unused_series(to.store.read(), "message_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        segment = f"{writer_id}-{batch_id}"
-        checked = posts.with_errors(batch).persist()
-        try:
+        segment = name_of(batch_id)
+        with cached(posts.with_errors(batch)) as checked:
             accepted = posts.accepted(checked)
             to.quarantine.append(posts.rejected(checked), segment)
             to.log.append(posts.as_log_records(accepted), segment)
             to.store.append(posts.as_stored_messages(accepted, id_series), segment)
-        finally:
-            checked.unpersist()
 
     return StreamJob(spark, name, folder, posted.writeStream.foreachBatch(write_batch), to.store.read)
 

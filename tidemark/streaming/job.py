@@ -1,7 +1,7 @@
 """Starting, awaiting and stopping streaming jobs."""
 
-import time
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.sources import files
 from tidemark.sources.tables import read_folder
 from tidemark.streaming import lifecycle
 
@@ -52,7 +53,7 @@ class StreamJob:
         self._recorder = lifecycle.EventRecorder(self.spark, self.name, f"{self.folder}/events", self.on_input)
         self.spark.streams.addListener(self._recorder)
         try:
-            self.query = self.writer.start(queryName=self.name, checkpointLocation=checkpoint_folder(self.folder))
+            self.query = self.writer.start(queryName=self.name, checkpointLocation=_checkpoint_folder(self.folder))
         except BaseException:
             self.spark.streams.removeListener(self._recorder)
             raise
@@ -81,15 +82,23 @@ class StreamJob:
         return lifecycle.read_events(self.spark, f"{self.folder}/events")
 
 
-def checkpoint_folder(job_folder: str) -> str:
-    """Where a job keeps its position and state."""
+def _checkpoint_folder(job_folder: str) -> str:
     return f"{job_folder}/checkpoint"
 
 
-def appending(rows: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
+def batch_names(spark: SparkSession, job_folder: str) -> Callable[[int], str]:
+    """Names for a job's batches, by number, that recur only when Spark runs the same batch again.
+
+    Numbers start over with a new checkpoint, so they are qualified by an id that lives in the checkpoint.
+    """
+    writer_id = files.remembered(spark, f"{_checkpoint_folder(job_folder)}/writer-id", lambda: uuid.uuid4().hex)
+    return lambda batch_id: f"{writer_id}-{batch_id}"
+
+
+def appending(rows: DataFrame, name: str, folder: str) -> StreamJob:
     """A job that appends a stream's rows, exactly once, to the Parquet table ``<folder>/rows``."""
     spark, table = rows.sparkSession, f"{folder}/rows"
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", table)
+    writer = rows.writeStream.format("parquet").option("path", table)
     return StreamJob(spark, name, folder, writer, lambda: read_folder(spark, table, rows.schema))
 
 
@@ -109,9 +118,3 @@ def run(*jobs: Runnable, until: Callable[[], bool] = lambda: False) -> None:
         while not until():
             if any(job.wait(_POLL_SECONDS) for job in jobs):
                 return
-
-
-def after_seconds(seconds: float | None) -> Callable[[], bool]:
-    """A condition for :func:`run` that turns true after a while; never for None."""
-    deadline = None if seconds is None else time.monotonic() + seconds
-    return lambda: deadline is not None and time.monotonic() >= deadline

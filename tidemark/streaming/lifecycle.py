@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from tidemark.operators.frames import small_frame
+from tidemark.frames import small_frame
 from tidemark.reporting import logger
 from tidemark.sources import files
 

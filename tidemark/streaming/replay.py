@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.frames import row_in_partition
+from tidemark.frames import row_in_partition
 from tidemark.sources import files
 from tidemark.sources.segments import AppendTable
 from tidemark.streaming.job import Runnable, running
@@ -24,7 +24,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, wave: Column, target: AppendTable):
         self._target = target
-        self._held_back = files.draft_path(target.folder)
+        self._held_back = files.hidden_path(target.folder)
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._held_back)
         written = files.names(target.spark, self._held_back)
         self._waiting = deque(sorted(int(name.removeprefix("wave=")) for name in written))

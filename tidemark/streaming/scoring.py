@@ -4,15 +4,17 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
+from tidemark.frames import cached
+from tidemark.learning.model import Model
+from tidemark.learning.preparation import Preparation
 from tidemark.operators import scoring, windows
-from tidemark.operators.model import Model
-from tidemark.operators.preparation import Preparation
 from tidemark.operators.scoring import Scorer
 from tidemark.reporting import logger
 from tidemark.schemas import LOG_ENTRY
 from tidemark.sources import versions
-from tidemark.streaming.distinct import thinned
-from tidemark.streaming.job import StreamJob, appending, running
+from tidemark.sources.keyed import InsertOnceTable
+from tidemark.sources.segments import AppendTable
+from tidemark.streaming.job import StreamJob, appending, batch_names, running
 from tidemark.streaming.windows import running_totals_job
 
 
@@ -34,13 +36,24 @@ def feature_vectors_job(
     return appending(prepared.select(*LOG_ENTRY, "event_time", "label", "norm_features"), name, folder)
 
 
-def outcomes_job(records: DataFrame, model: Model, folder: str, name: str = "outcomes") -> StreamJob:
-    """Keep one :func:`scoring.outcomes` row per log entry, however often and late it is delivered.
+def predictions_job(records: DataFrame, model: Model, folder: str, name: str = "predictions") -> StreamJob:
+    """Keep one prediction per log entry in ``<folder>/predictions``, however often and late it is delivered.
 
-    Predictions and dead letters are the two partitions of one table, so a batch commits to both or neither.
+    Records that cannot be scored go to ``<folder>/dead_letters``. Each record is parsed once for both.
     """
-    entries = thinned(records, LOG_ENTRY).dropDuplicates(list(LOG_ENTRY))
-    return appending(scoring.outcomes(entries, model), name, folder, partition_by=["outcome"])
+    spark, scored = records.sparkSession, scoring.outcomes(records, model)
+    predictions = InsertOnceTable(
+        spark, f"{folder}/predictions", scoring.predictions(scored).schema, LOG_ENTRY, "log_time"
+    )
+    dead_letters = AppendTable(spark, f"{folder}/dead_letters", scoring.dead_letters(scored).schema)
+    name_of = batch_names(spark, folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            predictions.insert(scoring.predictions(batch))
+            dead_letters.append(scoring.dead_letters(batch), name_of(batch_id))
+
+    return StreamJob(spark, name, folder, scored.writeStream.foreachBatch(write_batch), predictions.read)
 
 
 class ScoringService:

@@ -1,11 +1,12 @@
 """Jobs that keep totals per key and window."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import reporting
+from tidemark.frames import row_in_partition
 from tidemark.operators import envelopes, windows
-from tidemark.sources.tables import KeyedTable
+from tidemark.sources.keyed import UpsertTable
 from tidemark.streaming.job import StreamJob, appending
 
 REPORT_ROWS = 30
@@ -15,42 +16,40 @@ ALLOWED_LATENESS = "10 minutes"
 def running_totals_job(totals: DataFrame, name: str, folder: str) -> StreamJob:
     """Keep a streaming aggregate per key and window in the table ``<folder>/totals``. No row is too late.
 
-    After each batch the changed windows are upserted, which rewrites only their days. The whole result is
-    queryable as the view ``name``, newest window first, and its top is shown after each batch with input.
+    After each batch only the changed windows are upserted. The whole result is queryable as the view
+    ``name``, newest window first, and its top is shown after each batch with input.
     """
     spark = totals.sparkSession
-    by_day = windows.with_window_day(totals)
-    table = KeyedTable(spark, f"{folder}/totals", by_day.schema, ["msg_key", "window_start"], "window_day")
+    table = UpsertTable(spark, f"{folder}/totals", totals.schema, key=["msg_key", "window_start"])
     report = []
 
-    def result() -> DataFrame:
-        return table.read().drop("window_day")
-
-    def publish_view() -> None:
-        result().orderBy(windows.newest_first()).createOrReplaceTempView(name)
+    def publish_view() -> DataFrame:
+        listing = table.read().orderBy(windows.newest_first())
+        listing.createOrReplaceTempView(name)
+        return listing
 
     def write_batch(changes: DataFrame, _batch_id: int) -> None:
         nonlocal report
-        if table.upsert(changes) or not report:
-            publish_view()
-            candidates = table.read()
-            if len(report) == REPORT_ROWS:
-                # Windows never vanish, so days before the end of a full report need no reading.
-                candidates = candidates.where(F.col("window_day") >= F.to_date(F.lit(report[-1].window_start)))
-            report = reporting.first_as_text(candidates.drop("window_day").orderBy(windows.newest_first()), REPORT_ROWS)
+        table.upsert(changes)
+        listing = publish_view()
+        if len(report) == REPORT_ROWS:
+            # Windows never vanish, so those before the end of a full report need no reading.
+            listing = listing.where(F.col("window_start") >= F.lit(report[-1].window_start).cast("timestamp"))
+        report = reporting.first_as_text(listing, REPORT_ROWS)
 
     def show_report() -> None:
         reporting.log_table(f"Newest windows of {name}", totals.columns, report)
 
     publish_view()
-    writer = by_day.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(spark, name, folder, writer, result, on_input=show_report)
+    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    return StreamJob(spark, name, folder, writer, table.read, on_input=show_report)
 
 
 def newest_windows(totals: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
     """The rows of a job's report, numbered in ``list_position``."""
+    # Spark hands the first rows of an order on as one sorted partition.
     top = totals.orderBy(windows.newest_first()).limit(rows)
-    return top.select(F.row_number().over(Window.orderBy(windows.newest_first())).alias("list_position"), "*")
+    return top.select((row_in_partition() + 1).cast("int").alias("list_position"), "*")
 
 
 def closed_windows_job(
