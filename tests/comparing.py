@@ -1,46 +1,78 @@
-"""Comparing a Spark result with that of DuckDB over the same tables."""
+"""Reading Spark results into Python, and comparing them with those of DuckDB or of plain code."""
 
 import datetime
 import math
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-TABLES = ("census", "census_lines", "message_posts", "log_records", "stored_messages", "topics", "topic_requests")
+from tidemark import schemas
+from tidemark.frames import small_frame
 
+Result = DataFrame | pa.Table
 
-def run_sql(sql: str, data_dir: str, **results: DataFrame | pa.Table) -> pa.Table:
-    """DuckDB's answer, with the tables of the data folder and the given results as views."""
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """DuckDB's answer, with the tables of the data folder as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(table)
-        for name, result in results.items():
-            connection.register(name, result if isinstance(result, pa.Table) else result.toArrow())
+        for table in schemas.TABLES:
+            connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """A result's rows in a fixed order, with times as naive UTC."""
+def records_of(result: Result) -> list[dict]:
+    """A result's rows by column name, with times as naive UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
-    return sorted(rows, key=_sort_key)
+    return [{name: _naive(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
-def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same column names and the same rows in any order, up to rounding."""
-    assert actual.schema.names == expected.schema.names
-    actual_rows, expected_rows = rows_of(actual), rows_of(expected)
+def rows_of(result: Result) -> list[tuple]:
+    """A result's rows in a fixed order."""
+    return sorted((tuple(row.values()) for row in records_of(result)), key=_sort_key)
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, data_type="string") -> list:
+    """What a column function makes of each value."""
+    given = small_frame(spark, zip(values), f"value {data_type}")
+    return [row["result"] for row in records_of(given.select(function(given.value).alias("result")))]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def assert_rows(actual: Result, expected: Iterable[Sequence]) -> None:
+    """The result has the expected rows in any order, up to rounding."""
+    actual_rows, expected_rows = rows_of(actual), sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual_rows, expected_rows):
         assert _close(got, wanted), f"{got} is not {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
+
+
+def assert_same(actual: Result, expected: Result) -> None:
+    """Both results have the same column names and rows."""
+    assert actual.schema.names == expected.schema.names
+    assert_rows(actual, rows_of(expected))
+
+
+def assert_drawn_with_chance(count: int, draws: int, chance: float) -> None:
+    """A count is within five standard deviations of what random draws would give."""
+    assert abs(count - draws * chance) <= 1 + 5 * math.sqrt(draws * chance * (1 - chance)), f"{count} of {draws}"
+
+
+def assert_quantile(estimate: float, values: Sequence[float], share: float, error: float = 0.002) -> None:
+    """An estimate is one of the values, and about the given share of them lies below it."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (share + error) * len(values)
+    assert sum(value <= estimate for value in values) >= (share - error) * len(values)
 
 
-def _plain(value):
+def _naive(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)
     return value
@@ -59,4 +91,5 @@ def _close(left, right) -> bool:
         return True
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_close, left, right))
-    return isinstance(left, float) and isinstance(right, float) and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+    are_floats = isinstance(left, float) and isinstance(right, float)
+    return are_floats and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
