@@ -28,6 +28,8 @@ def train(
     if folds < 2 and (folds or len(grid) != 1):
         raise ValueError("Cross-validation needs two or more folds; only a single grid point can do with none")
     preparation = Preparation.load(spark, f"{prepared}/preparation")
+    if not preparation.row_count:
+        raise ValueError(f"There are no complete records to train on in {prepared}")
     training = one_split(read_splits(spark, f"{prepared}/splits"), TRAIN)
     if folds:
         return Model.cross_validate(preparation, training, grid, folds).save(spark, models)

@@ -95,7 +95,9 @@ def as_examples(prepared: DataFrame, *by: str) -> DataFrame:
     return as_vectors(fitting, "weight", *by)
 
 
-def side_by_side[Item, Result](spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
     """``work`` applied to each item, with several items' Spark jobs running at once."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
@@ -170,11 +172,9 @@ def first_rounds(trees: GBTClassificationModel, rounds: int) -> GBTClassificatio
     """The model cut after a round, for predicting. PySpark does not wrap the constructor that does this."""
     if rounds >= trees.getNumTrees:
         return trees
-    jvm, whole = SparkSession.active()._jvm, trees._java_obj
-    first = jvm.java.util.Arrays.copyOf
-    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        trees.uid, first(whole.trees(), rounds), first(whole.treeWeights(), rounds)
-    )
+    whole = trees._java_obj
+    construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    cut = construct(trees.uid, whole.trees()[:rounds], whole.treeWeights()[:rounds])
     return GBTClassificationModel(cut).setFeaturesCol(trees.getFeaturesCol())
 
 

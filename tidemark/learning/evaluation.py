@@ -1,5 +1,9 @@
 """Judging models on prepared census records. Label index 1 is the positive class."""
 
+import itertools
+from functools import partial
+
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from tidemark.learning import boosting
 from tidemark.learning.boosting import FOLDS, STANDARD, TreeSettings
 from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
+from tidemark.sources.workspace import new_folder
 
 SAMPLE_SIZE = 10
 
@@ -44,10 +49,10 @@ def confusion_matrix(model: Model, held_out: DataFrame) -> DataFrame:
     counts = model.predict(held_out).agg(
         *metrics.confusion_counts(F.col("label") == positive, F.col("predicted_label") == positive)
     )
-    layout = {"tn": (negative, negative), "fp": (negative, positive), "fn": (positive, negative), "tp": (positive, positive)}
+    layout = zip(("tn", "fp", "fn", "tp"), itertools.product((negative, positive), repeat=2))
     cells = [
         F.struct(F.lit(label).alias("label"), F.lit(predicted).alias("predicted_label"), F.col(count).alias("n"))
-        for count, (label, predicted) in layout.items()
+        for count, (label, predicted) in layout
     ]
     return counts.select(
         F.inline(F.array(*cells)),
@@ -111,7 +116,7 @@ def compare_learners(model: Model, training: DataFrame, held_out: DataFrame) ->
         "logistic_regression": LogisticRegression(**columns, maxIter=50, regParam=0.0001),
     }
     examples = boosting.as_examples(training)
-    fitted = boosting.side_by_side(training.sparkSession, lambda learner: learner.fit(examples), list(rivals.values()))
+    fitted = boosting.side_by_side(training.sparkSession, partial(_fit_and_reload, examples), list(rivals.values()))
     classifiers = {"boosted_trees": model.trees, **dict(zip(rivals, fitted))}
 
     predicted = boosting.as_vectors(held_out)
@@ -125,3 +130,11 @@ def compare_learners(model: Model, training: DataFrame, held_out: DataFrame) ->
     return counts.select(
         "*", metrics.accuracy().alias("accuracy"), metrics.weighted_f1().alias("f1"), _complete_rows(model)
     )
+
+
+def _fit_and_reload(examples: DataFrame, learner: Estimator) -> Transformer:
+    """A fresh fit holds on to its session, which cannot always be sent to the tasks. A reloaded one does not."""
+    spark, fitted = examples.sparkSession, learner.fit(examples)
+    folder = new_folder(spark, "learner")
+    fitted.write().session(spark).save(folder)
+    return type(fitted).read().session(spark).load(folder)

@@ -145,7 +145,8 @@ class Preparation:
             else:
                 levels = {0.0: self.row_count - frequency[name][category], 1.0: frequency[name][category]}
             rows += [(slot, level, name, category, code, n) for code, (level, n) in enumerate(levels.items())]
-        return small_frame(spark, rows, "slot int, slot_value double, field_name string, category string, code int, n bigint")
+        schema = "slot int, slot_value double, field_name string, category string, code int, n bigint"
+        return small_frame(spark, rows, schema)
 
     def save(self, spark: SparkSession, folder: str) -> int:
         """Save as the folder's newest version, which replaces older ones; returns its number."""

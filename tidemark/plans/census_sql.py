@@ -45,12 +45,14 @@ numbered AS (
     FROM ({category_values("complete")}) GROUP BY field_name, category
 )"""
 
-CENSUS_CSV_LOAD = f"""
+WELL_FORMED_LINES = f"""
 WITH {_JUDGED_LINES}
-SELECT {", ".join(f"try_cast({name} AS {_TYPES[name]}) AS {name}" for name in FIELDS)}
+SELECT line_no, {", ".join(f"try_cast({name} AS {_TYPES[name]}) AS {name}" for name in FIELDS)}
 FROM judged WHERE field_count = 15 AND bad_field IS NULL
 """
 
+CENSUS_CSV_LOAD = f"SELECT * EXCLUDE (line_no) FROM ({WELL_FORMED_LINES})"
+
 CENSUS_CSV_REJECTS = f"""
 WITH {_JUDGED_LINES}
 SELECT file_id, line_no, line_text, field_count,

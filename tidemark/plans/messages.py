@@ -37,7 +37,8 @@ def message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("msg_value").alias("log_value"),
     )
     stored = to.store.read().withColumnRenamed("message", "stored_message")
-    return stored.join(logged, "post_id").select("post_id", "topic", "msg_key", "time_text", "stored_message", "log_value")
+    both = stored.join(logged, "post_id")
+    return both.select("post_id", "topic", "msg_key", "time_text", "stored_message", "log_value")
 
 
 def message_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ def topic_insert_if_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the requested names that it lacks into a copy of the topic table; the whole merged table."""
     table = _copy_of_topics(spark, data_dir)
     topic_jobs.merge(read_table(spark, data_dir, "topic_requests"), table.folder, new_folder(spark, "blank-requests"))
-    return table.read().select("topic_id", "topic_name", F.col("request_id").isNotNull().alias("inserted"), "request_id")
+    inserted = F.col("request_id").isNotNull().alias("inserted")
+    return table.read().select("topic_id", "topic_name", inserted, "request_id")
 
 
 def log_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark import schemas
@@ -46,12 +45,13 @@ def replace_partitions(rows: DataFrame, folder: str, column: str, rebuilt: Colle
     Values in ``rebuilt`` are replaced even if no row has them, so that no outdated rows stay there.
     """
     spark = rows.sparkSession
-    outdated = [value for value in rebuilt if files.exists(spark, f"{folder}/{column}={value}")]
-    written = Observation()
-    counts = [F.count_if(F.col(column) == value).alias(str(value)) for value in outdated]
-    writer = (rows.observe(written, *counts) if counts else rows).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
-    for value in outdated:
-        if not written.get.get(str(value)):
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{folder}/{column}={value}")
+    partitions = (f"{folder}/{column}={value}" for value in rebuilt)
+    # A mark that outlives the write shows that Spark had nothing to replace its partition with.
+    marks = {partition: files.hidden_path(partition) for partition in partitions if files.exists(spark, partition)}
+    for mark in marks.values():
+        files.make_folder(spark, mark)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
+    for partition, mark in marks.items():
+        if files.exists(spark, mark):
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
     return read_folder(spark, folder, rows.schema)

@@ -38,9 +38,10 @@ class Replay:
     def in_time_order(cls, rows: DataFrame, time_column: str, target: AppendTable, waves: int = WAVES) -> Self:
         """Waves of about equal size, each wholly later than the one before."""
         micros = F.unix_micros(time_column)
-        shares = [wave / waves for wave in range(1, waves)]
-        cuts = rows.select(micros.alias("micros")).approxQuantile("micros", shares, 0.01)
-        return cls.cut_at(rows, micros, [int(cut) for cut in cuts], target)
+        shares = [wave / waves for wave in range(waves)]
+        starts = rows.select(micros.alias("micros")).approxQuantile("micros", shares, 0.01)
+        # However many rows share the earliest time, they belong to the first wave.
+        return cls.cut_at(rows, micros, [int(max(start, starts[0] + 1)) for start in starts[1:]], target)
 
     @classmethod
     def dealt(cls, rows: DataFrame, target: AppendTable, waves: int = WAVES) -> Self:

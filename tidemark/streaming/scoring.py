@@ -23,7 +23,9 @@ def window_hits_job(records: DataFrame, scorer: Scorer, folder: str, name: str =
     return running_totals_job(windows.hit_sums(records, scorer), name, folder)
 
 
-def dead_letters_job(records: DataFrame, preparation: Preparation, folder: str, name: str = "dead_letters") -> StreamJob:
+def dead_letters_job(
+    records: DataFrame, preparation: Preparation, folder: str, name: str = "dead_letters"
+) -> StreamJob:
     """Append each record that cannot be scored to a table, with the reason."""
     return appending(scoring.dead_letters(scoring.triage(records, preparation)), name, folder)
 
