@@ -118,6 +118,7 @@ ODD_RECORDS = [
     person(fnlwgt="heavy", native_country=None),
     person(occupation="Cafe\u0301-keeper", race='B "b" \\'),
     person(capital_gain=1e22),
+    person(occupation="Pilot"),
 ]
 _SOUND = body(person())
 ODD_VALUES = [
@@ -239,7 +240,8 @@ def _stored_messages(log: list[dict]) -> list[dict]:
     ]
     members = '{"page_path":1,"Page_Path":null,"pagePath":2,"_":3,"":4,"__a__b_":5,"É_é":6,"a-b_c":{"x":null}}'
     others = [None, "", "plain words", "[1]", "null", members, members, members + ","]
-    messages = [*saved, *saved[:5], *((topic, None, text) for topic in (None, TEST_TOPIC, " x", "Z") for text in others)]
+    keyless = [(topic, None, text) for topic in (None, TEST_TOPIC, " x", "Z") for text in others]
+    messages = [*saved, *saved[:5], *keyless]
     _random.shuffle(messages)
     names = schemas.TABLES["stored_messages"].names
     return [dict(zip(names, (f"67e0{number:020x}", *message))) for number, message in enumerate(messages)]
