@@ -48,16 +48,18 @@ def test_camel_case(spark):
     assert applied(spark, text.camel_case, expected) == list(expected.values())
 
 
-def test_only_strict_json_is_parsed(spark):
+def test_only_strict_json_is_valid(spark):
     given = [*samples.VALID_JSON, '{"a":1,"a":2}', '"\\ud800"', None, "", " ", "1\x00", *samples.INVALID_JSON]
-    verdicts = applied(spark, lambda value: strict_json.parsed(value).isNotNull(), given)
+    verdicts = applied(spark, strict_json.is_valid, given)
     assert dict(zip(given, verdicts)) == {value: plain.parsed(value) is not plain.NOT_JSON for value in given}
 
 
 def test_members_keep_their_json_type(spark):
     given = ['{"a":40}', '{"a":"40"}', '{"a":true}', '{"a":null}', '{"a":[4]}', '{"a":1,"a":"x"}', "{}", "[]"]
-    numbers = applied(spark, lambda value: strict_json.number_member(strict_json.parsed(value), "a"), given)
-    texts = applied(spark, lambda value: strict_json.text_member(strict_json.parsed(value), "a"), given)
+    numbers, texts = (
+        applied(spark, lambda value, typed=typed: typed(strict_json.member(strict_json.parsed(value), "a")), given)
+        for typed in (strict_json.as_number, strict_json.as_text)
+    )
     assert numbers == [40.0, None, None, None, None, None, None, None]
     assert texts == [None, "40", None, None, None, "x", None, None]
 

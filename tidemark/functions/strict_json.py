@@ -2,8 +2,11 @@
 
 Spark's JSON functions forgive what a message format must not: they stop reading after the first
 value, and they turn ``"40"`` into a number and ``40`` into a text. The functions here do neither.
+As the RFC allows, the parser has limits, such as 999 levels of nesting.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,35 +15,30 @@ from tidemark.functions.text import trimmed
 _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|\s++'
 
 
-def parsed(text: Column | str) -> Column:
-    """The text as a variant if, trimmed, it is exactly one JSON value; else null.
+def is_valid(text: Column | str) -> Column:
+    """Whether the text, trimmed, is exactly one JSON value. Never null.
 
-    The text is parsed inside the array ``[text, seal]``. The seal is found in second place only if
-    the first value took up the whole text, and as it is the text's own hash, the text cannot supply it.
+    The text is parsed inside the array ``[text, seal]``. The seal is found in second place only if the
+    first value took up the whole text, and as it is the text's own hash, the text cannot supply it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), trimmed(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    is_whole = sealed.isNotNull() & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
+    return F.try_variant_get(_sealed(text), "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
-def member(value: Column | str, *names: str) -> Column:
-    """The variant at a path of member names; null if it is absent, a variant null for JSON null."""
-    return F.try_variant_get(value, _path(names), "variant")
+def compacted(text: Column) -> Column:
+    """Valid JSON text without white space outside its strings. Numbers and escapes keep their spelling."""
+    return F.when(text.rlike(r"\s"), F.regexp_replace(text, _STRING_OR_SPACE, "$1")).otherwise(text)
 
 
-def text_member(value: Column | str, *names: str) -> Column:
-    """The JSON string at a path of member names; null for any other kind of value."""
-    # Strings are the only JSON values that Spark casts to binary.
-    return F.try_variant_get(value, _path(names), "binary").cast("string")
+def parsed(text: Column | str) -> Column:
+    """Valid JSON as a variant, or else null."""
+    sealed = _sealed(text)
+    # Spark parses only once for all three uses if the condition alone has two of them.
+    return F.when(sealed.isNotNull() & is_valid(text), F.try_variant_get(sealed, "$[0]", "variant"))
 
 
-def number_member(value: Column | str, *names: str) -> Column:
-    """The JSON number at a path of member names, as a double; null for any other kind of value."""
-    only_castable = F.schema_of_variant(member(value, *names)).isin("STRING", "BOOLEAN")
-    return F.when(~only_castable, F.try_variant_get(value, _path(names), "double"))
+def member(value: Column | str, name: str) -> Column:
+    """An object's member as a variant; null if it is absent, a variant null for JSON null."""
+    return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
 def members(value: Column | str) -> Column:
@@ -48,10 +46,25 @@ def members(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def compacted(text: Column) -> Column:
-    """Valid JSON text without white space outside its strings. Numbers and escapes keep their spelling."""
-    return F.when(text.rlike(r"\s"), F.regexp_replace(text, _STRING_OR_SPACE, "$1")).otherwise(text)
+def named_members(value: Column | str, names: Iterable[str]) -> Column:
+    """A struct of an object's members of the given names, as variants; null for any other kind of value.
+
+    That is much faster than asking for each, since Spark raises and catches an error for every absent path.
+    """
+    return F.try_variant_get(value, "$", f"struct<{', '.join(f'`{name}`: variant' for name in names)}>")
+
+
+def as_text(value: Column) -> Column:
+    """The content of a variant that is a JSON string; null for any other kind of value."""
+    # Strings are the only JSON values that Spark casts to binary.
+    return F.try_variant_get(value, "$", "binary").cast("string")
+
+
+def as_number(value: Column) -> Column:
+    """A variant that is a JSON number, as a double; null for any other kind of value."""
+    only_castable = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(~only_castable, F.try_variant_get(value, "$", "double"))
 
 
-def _path(names: tuple[str, ...]) -> str:
-    return "$" + "".join(f'["{name}"]' for name in names)
+def _sealed(text: Column | str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), trimmed(text), F.lit(","), F.xxhash64(text), F.lit("]")))

@@ -47,7 +47,7 @@ def ingest(posted: DataFrame, to: Destinations) -> None:
     run stopped and whether or not the input has grown since.
     """
     stored = to.store.read()
-    with cached(posts.with_errors(posted)) as checked:
+    with cached(posts.checked_and_cleaned(posted)) as checked:
         unsaved = posts.accepted(checked).join(stored.select("post_id"), "post_id", "left_anti")
         to.quarantine.append_missing(posts.rejected(checked), "post_id")
         to.log.append_missing(posts.as_log_records(unsaved), "log_offset")

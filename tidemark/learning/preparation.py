@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.frames import small_frame
+from tidemark.frames import computed_once, small_frame
 from tidemark.functions.literals import all_of, constant_array
 from tidemark.operators.records import field_values
 from tidemark.schemas import CATEGORIES, CLASSES, MEASURES, MODEL_FIELDS
@@ -117,9 +117,9 @@ class Preparation:
         normalised = F.concat(
             F.array(*(measure / divisor for measure in recoded)), *(one_hot(name, 1 / divisor) for name in CATEGORIES)
         )
+        normed = computed_once(computed_once(records, positions), {"l1_norm": sum([*map(F.abs, recoded), *marks])})
         return (
-            records.withColumns(positions)
-            .withColumns({"indexed_label": code("label"), **vectors, "l1_norm": sum([*map(F.abs, recoded), *marks])})
+            normed.withColumns({"indexed_label": code("label"), **vectors})
             .withColumns(
                 {
                     "features": F.concat(F.array(*raw), *vectors),

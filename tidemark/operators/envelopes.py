@@ -3,14 +3,15 @@
 Everything here works row by row, on tables and streams alike, and no value makes it fail.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.frames import computed_once
 from tidemark.functions import strict_json
-from tidemark.functions.text import decoded, trimmed
+from tidemark.functions.text import decoded, trimmed_or_null
 from tidemark.functions.times import envelope_time, iso_time, lag_ms
 from tidemark.operators.records import is_complete
 from tidemark.schemas import FIELDS, LOG_ENTRY, MODEL_FIELDS, NUMERIC_FIELDS, wire_name
@@ -21,6 +22,8 @@ TIME_LENGTH = len("2025-03-27T08:15:00.250Z")
 TAIL_LENGTH = len(BEFORE_TIME) + TIME_LENGTH + len(CLOSING)
 WRAPPING_LENGTH = len(OPENING) + TAIL_LENGTH
 
+_WORKING_COLUMNS = ("_groups", "_matched", "_other", "_json")
+
 
 def wrapped(body: Column, time_text: Column) -> Column:
     """The envelope around a body of JSON text."""
@@ -32,55 +35,38 @@ def decode(log: DataFrame) -> DataFrame:
     return log.withColumns({name: decoded(F.col(name)) for name in ("msg_key", "msg_value")})
 
 
+def with_event_time(log: DataFrame) -> DataFrame:
+    """Decode log rows and add ``is_object``, ``event_time`` and ``lag_ms``, the time taken to reach the log."""
+    timed = _with_findings(_matched_or_parsed(log), fields={})
+    return timed.withColumn("lag_ms", lag_ms("log_time", "event_time"))
+
+
 def with_record(log: DataFrame, fields: Sequence[str] = MODEL_FIELDS) -> DataFrame:
     """Decode log rows and add ``is_object``, ``event_time``, ``has_record`` and the given census fields.
 
     Each field stands alone: it is null if absent, empty or of the wrong JSON type. Numbers are doubles and
-    texts are trimmed. Most values are in the plain form that a replay gives them, and one pattern both
-    checks and splits those at a third of the cost. All others go through the JSON parser.
+    texts are trimmed.
     """
-    rows = computed_once(decode(log), {"_plain": _plain_parts(F.col("msg_value"), fields)})
-    is_plain = F.get("_plain", len(fields)) != ""
-    rows = computed_once(rows, {"_other": F.when(~is_plain, F.col("msg_value"))})
-    rows = computed_once(rows, {"_json": strict_json.parsed("_other")})
-
-    def either(plain: Column, parsed: Column) -> Column:
-        return F.when(is_plain, plain).otherwise(parsed)
-
-    def field(position: int, name: str) -> Column:
-        part = F.get("_plain", position)
-        plain = part.cast("double") if name in NUMERIC_FIELDS else part
-        return either(plain, census_field(F.col("_json"), name, "action"))
-
-    found = {
-        "is_object": either(F.lit(True), F.col("_json").isNotNull() & F.col("_other").rlike(r"\A\s*\{")),
-        "event_time": either(F.get("_plain", len(fields)), strict_json.text_member("_json", "time")),
-        **{name: field(position, name) for position, name in enumerate(fields)},
-    }
-    finished = {
-        "event_time": envelope_time(F.col("event_time")),
-        **{name: F.when(F.col(name) != "", F.col(name)) for name in fields if name not in NUMERIC_FIELDS},
-    }
-    has_record = either(F.lit(True), strict_json.members(strict_json.member("_json", "action")).isNotNull())
-    rows = computed_once(rows.withColumns(found), {name: finished.get(name, F.col(name)) for name in found})
-    return rows.withColumn("has_record", has_record).drop("_plain", "_other", "_json")
+    captured = [name for name in FIELDS if name in fields]
+    rows = _matched_or_parsed(log, captured)
+    rows = computed_once(rows, {"_record": census_members(strict_json.member("_json", "action"))})
 
+    def field(group: int, name: str) -> Column:
+        matched = F.get("_groups", group).cast("double" if name in NUMERIC_FIELDS else "string")
+        return F.when(F.col("_matched"), matched).otherwise(census_field(F.col("_record"), name))
 
-def with_event_time(log: DataFrame) -> DataFrame:
-    """Decode log rows and add ``is_object``, ``event_time`` and ``lag_ms``, the time taken to reach the log."""
-    return with_record(log, fields=()).drop("has_record").withColumn("lag_ms", lag_ms("log_time", "event_time"))
+    rows = rows.withColumn("has_record", F.col("_matched") | F.col("_record").isNotNull())
+    return _with_findings(rows, {name: field(group, name) for group, name in enumerate(captured)}).drop("_record")
 
 
-def with_time_as_written(messages: DataFrame) -> DataFrame:
-    """Add to decoded rows the value's ``time`` member of any JSON type as ``time_text``, and ``parsed_time``."""
-    rows = computed_once(messages, {"_json": strict_json.parsed("msg_value")})
+def with_time_as_written(log: DataFrame) -> DataFrame:
+    """Decode log rows and add ``time_text``, the value's ``time`` of any JSON type, and its ``parsed_time``."""
+    rows = _matched_or_parsed(log)
     # from_json renders a member that is no string as compact JSON, in its original order.
-    rendered = F.from_json(strict_json.compacted(trimmed("msg_value")), "time string")["time"]
+    rendered = F.from_json(strict_json.compacted(F.col("_other")), "time string")["time"]
     has_time = strict_json.member("_json", "time").isNotNull()
-    rows = computed_once(
-        rows, {"time_text": F.coalesce(strict_json.text_member("_json", "time"), F.when(has_time, rendered))}
-    )
-    return rows.withColumn("parsed_time", iso_time(F.col("time_text"))).drop("_json")
+    rows = computed_once(rows, {"time_text": F.coalesce(_time_text(), F.when(has_time, rendered))})
+    return rows.withColumn("parsed_time", iso_time(F.col("time_text"))).drop(*_WORKING_COLUMNS)
 
 
 def once_per_entry(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -113,26 +99,60 @@ def carried_bodies(log: DataFrame) -> DataFrame:
     time_text = F.when(tail.startswith(BEFORE_TIME), F.substring(tail, len(BEFORE_TIME) + 1, TIME_LENGTH))
     body = F.substring(data, len(OPENING) + 1, F.length(data) - WRAPPING_LENGTH).cast("string")
     rows = computed_once(rows, {"body": body, "event_time": time_text})
-    checked = {"event_time": envelope_time(F.col("event_time")), "_is_json": strict_json.parsed("body").isNotNull()}
+    checked = {"event_time": envelope_time(F.col("event_time")), "_is_json": strict_json.is_valid(F.col("body"))}
     return computed_once(rows, checked).where(F.col("event_time").isNotNull() & F.col("_is_json")).drop("_is_json")
 
 
-def census_field(value: Column, name: str, *parents: str) -> Column:
-    """A field of the census record at a path in a variant; null unless it has the right JSON type."""
-    if name in NUMERIC_FIELDS:
-        return strict_json.number_member(value, *parents, wire_name(name))
-    return trimmed(strict_json.text_member(value, *parents, wire_name(name)))
+def census_members(body: Column) -> Column:
+    """The members of a variant that are named like census fields; null if it is no object."""
+    return strict_json.named_members(body, map(wire_name, FIELDS))
+
 
+def census_field(members: Column, name: str) -> Column:
+    """One of the :func:`census_members`; null if it is blank or of the wrong JSON type."""
+    value = members[wire_name(name)]
+    return strict_json.as_number(value) if name in NUMERIC_FIELDS else trimmed_or_null(strict_json.as_text(value))
 
-def _plain_parts(value: Column, fields: Sequence[str]) -> Column:
-    """The texts of the given fields and then of the time, if the value is in plain form; else empty texts.
 
-    Plain form is an envelope of all 15 fields in their standard order, with nothing between the tokens, no
-    escapes, no exponents and no space at the end of a text.
+def _matched_or_parsed(log: DataFrame, captured: Sequence[str] = ()) -> DataFrame:
+    """Decode log rows and take each value apart in the cheaper of two ways.
+
+    Most values read just as replay and ingest write them, and are ``_matched`` by a pattern. ``_groups`` then holds
+    the texts of the captured fields and, last, of the time. Only the ``_other`` values are parsed, to ``_json``.
     """
-    number = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+)"
-    text = r'" *+([^"\\\x00-\x1f]++)(?<! )"'
-    record = ",".join(f'"{wire_name(name)}":{number if name in NUMERIC_FIELDS else text}' for name in FIELDS)
-    pattern = r'\A(?:\{"action":\{' + record + r'\},"time":"([\d:.TZ-]++)"\}\z|(?s:.*+))'
-    groups = [*(FIELDS.index(name) + 1 for name in fields), len(FIELDS) + 1]
-    return F.split(F.regexp_replace(value, pattern, '"'.join(f"${group}" for group in groups)), '"')
+    body = _replayed_record_pattern(captured)
+    pattern = rf"{re.escape(OPENING)}{body}{re.escape(BEFORE_TIME)}([\d:.TZ-]++){re.escape(CLOSING)}\z"
+    # No group holds a quote, so one replacement can yield them all. It yields empty ones for any other value.
+    all_groups = '"'.join(f"${number + 1}" for number in range(len(captured) + 1))
+    groups = F.split(F.regexp_replace("msg_value", rf"\A(?:{pattern}|(?s:.*+))", all_groups), '"')
+    rows = computed_once(decode(log), {"_groups": groups})
+    matched = F.coalesce(F.element_at("_groups", -1) != "", F.lit(False))
+    rows = computed_once(rows, {"_matched": matched, "_other": F.when(~matched, F.col("msg_value"))})
+    return computed_once(rows, {"_json": strict_json.parsed("_other")})
+
+
+def _time_text() -> Column:
+    parsed_time = strict_json.as_text(strict_json.member("_json", "time"))
+    return F.when(F.col("_matched"), F.element_at("_groups", -1)).otherwise(parsed_time)
+
+
+def _with_findings(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """Replace the working columns of :func:`_matched_or_parsed` by ``is_object``, ``event_time`` and the fields."""
+    is_object = F.col("_matched") | F.col("_json").isNotNull() & F.col("_other").rlike(r"\A\s*\{")
+    rows = computed_once(rows, {"is_object": is_object, "event_time": _time_text(), **fields})
+    return computed_once(rows, {"event_time": envelope_time(F.col("event_time"))}).drop(*_WORKING_COLUMNS)
+
+
+def _replayed_record_pattern(captured: Sequence[str]) -> str:
+    """A pattern for a record as a replay spells it, with a group for each captured field.
+
+    It has all 15 fields in their standard order, with no escapes, no exponents and no space at the end of a text.
+    """
+
+    def member(name: str) -> str:
+        opening = "(" if name in captured else "(?:"
+        number = rf"{opening}-?+(?:0|[1-9]\d*+)(?:\.\d++)?+)"
+        text = rf'" *+{opening}[^"\\\x00-\x1f]++)(?<! )"'
+        return f'"{wire_name(name)}":{number if name in NUMERIC_FIELDS else text}'
+
+    return r"\{" + ",".join(map(member, FIELDS)) + r"\}"

@@ -29,8 +29,9 @@ def unwrap(log: DataFrame) -> DataFrame:
     steps = F.array_repeat(F.lit(0), (F.octet_length("msg_value") / WRAPPING_LENGTH).cast("int"))
     core = F.aggregate(steps, _without_plain_layers(F.col("msg_value")), _peel)
     nested = computed_once(candidates, {"_core": core}).where(F.col("_core.layers") >= 2)
+    members = envelopes.census_members(F.col("_core.body"))
     return envelopes.once_per_entry(
-        nested.withColumns({name: envelopes.census_field(F.col("_core.body"), name) for name in MODEL_FIELDS}),
+        nested.withColumns({name: envelopes.census_field(members, name) for name in MODEL_FIELDS}),
         "_core.layers",
         "_core.outer_time",
         "_core.inner_time",
@@ -69,7 +70,7 @@ def _without_plain_layers(value: Column) -> Column:
 def _peel(so_far: Column, _step: Column) -> Column:
     """The progress after taking off one more layer, in any spelling, if there is one."""
     action = strict_json.member(so_far["body"], "action")
-    time = F.when(action.isNotNull(), envelope_time(strict_json.text_member(so_far["body"], "time")))
+    time = F.when(action.isNotNull(), envelope_time(strict_json.as_text(strict_json.member(so_far["body"], "time"))))
     return (
         F.when(so_far["finished"], so_far)
         .when(time.isNull(), so_far.withField("finished", F.lit(True)))

@@ -27,7 +27,7 @@ STAMPED_BY_PRODUCER = 0
 def with_errors(posts: DataFrame) -> DataFrame:
     """Add ``errors``: every blank field, or else invalid JSON. It is empty for an acceptable post."""
     blank = [F.when(is_blank(name), error) for name, error in REQUIRED_FIELD_ERRORS.items()]
-    findings = {"_blank": F.concat_ws("\n", *blank), "_is_json": strict_json.parsed("message").isNotNull()}
+    findings = {"_blank": F.concat_ws("\n", *blank), "_is_json": strict_json.is_valid("message")}
     errors = (
         F.when(F.col("_blank") != "", F.split("_blank", "\n"))
         .when(~F.col("_is_json"), F.array(F.lit(INVALID_JSON)))
@@ -36,19 +36,26 @@ def with_errors(posts: DataFrame) -> DataFrame:
     return computed_once(posts, findings).select(*posts.columns, errors.alias("errors"))
 
 
+def checked_and_cleaned(posts: DataFrame) -> DataFrame:
+    """Add ``errors``, and clean the posts that have none: topic and key safe for HTML, the message compact."""
+    cleaned = {
+        "topic": sanitized("topic"),
+        "msg_key": sanitized("msg_key"),
+        "message": strict_json.compacted(F.col("message")),
+    }
+    return with_errors(posts).withColumns(
+        {name: F.when(F.size("errors") == 0, text).otherwise(F.col(name)) for name, text in cleaned.items()}
+    )
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """The posts with errors, as they were sent."""
     return checked.where(F.size("errors") > 0)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    """The posts without errors: topic and key made safe for HTML, the message as compact JSON."""
-    cleaned = {
-        "topic": sanitized("topic"),
-        "msg_key": sanitized("msg_key"),
-        "message": strict_json.compacted(F.col("message")),
-    }
-    return checked.where(F.size("errors") == 0).drop("errors").withColumns(cleaned)
+    """The posts without errors."""
+    return checked.where(F.size("errors") == 0).drop("errors")
 
 
 def as_log_records(accepted_posts: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:

@@ -12,10 +12,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Used unless the session has chosen otherwise. Times written as microseconds get the statistics by which
-# a scan skips files, and RocksDB lets stream state outgrow the heap.
+# Used unless the session has chosen otherwise.
 DEFAULT_SETTINGS = {
+    # The JVM only interprets longer methods, so Spark must not generate any.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Only times written like this get the statistics by which a scan skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # RocksDB lets stream state outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }

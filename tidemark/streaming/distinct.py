@@ -30,7 +30,7 @@ def distinct_records_job(records: DataFrame, folder: str, name: str = "distinct_
     """
     spark = records.sparkSession
     columns = ["msg_key", "time_text", "msg_value", "log_offset", "log_time", "parsed_time"]
-    timed = envelopes.with_time_as_written(envelopes.decode(records))
+    timed = envelopes.with_time_as_written(records)
     marked = timed.select(*columns, _digest_of("msg_key", "msg_value").alias("content"))
     table = InsertOnceTable(spark, f"{folder}/rows", marked.schema, ["log_time", "log_offset", "content"], "log_time")
 

@@ -25,7 +25,7 @@ def ingest_job(posted: DataFrame, to: Destinations, folder: str, name: str = "in
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         segment = name_of(batch_id)
-        with cached(posts.with_errors(batch)) as checked:
+        with cached(posts.checked_and_cleaned(batch)) as checked:
             accepted = posts.accepted(checked)
             to.quarantine.append(posts.rejected(checked), segment)
             to.log.append(posts.as_log_records(accepted), segment)
