@@ -73,7 +73,8 @@ def test_inspect_and_load(spark, command, site, tmp_path):
 
 @pytest.mark.parametrize("option", ["", "--memory '1 minute'"])
 def test_distinct_records_are_handed_on(spark, command, ingested, tmp_path, option):
-    command(f"distinct {ingested}/log {tmp_path} --start earliest --once {option}")
+    small_batches = "--source-option maxFilesPerTrigger 4"
+    command(f"distinct {ingested}/log {tmp_path} --start earliest --once {small_batches} {option}")
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/rows").count() == RECORDS
 
 

@@ -68,6 +68,15 @@ def test_sample_of_the_rarer_class(spark, odd_tables, deployed, splits):
     assert_rows(learning.gbt_positive_sample(spark, odd_tables), expected)
 
 
+def test_hits_on_the_validation_split(spark, odd_tables, deployed, splits):
+    expected = [
+        (row["record_id"], row["label"], abs((row["label"] == "low") - deployed.probability(row)))
+        for row in splits[VALIDATE]
+        if deployed.predict(row) == row["label"]
+    ]
+    assert_rows(learning.gbt_validation_hits(spark, odd_tables), expected)
+
+
 def test_parameters_are_read_from_the_saved_model(spark, odd_tables, deployed):
     settings = (3, 3, 83, 0.21, 0.0001, 1.0, "logistic", 3, "f1")
     shape = (["low", "high"], len(deployed.preparation.features(COMPLETE[0])), 3, len(deployed.nodes))

@@ -90,6 +90,11 @@ def test_nested_envelopes_of_the_archive(spark, odd_tables):
     assert_rows(unwrapped, [(2, minutes(-1), True), (3, minutes(-2), False)])
 
 
+def test_a_record_in_two_envelopes_is_scored_like_one_in_a_single_envelope(spark, odd_tables, deployed):
+    rescored = log.nested_messages_rescore(spark, odd_tables).select("event_time", "label", "predicted_label")
+    assert_rows(rescored, [(minutes(-1), "low", deployed.predict(person()))])
+
+
 def test_quality_per_topic_and_day(spark, odd_tables, deployed):
     names = {topic["topic_id"]: topic["topic_name"] for topic in samples.TOPICS}
     scorable = filter(deployed.preparation.can_score, ENTRIES)

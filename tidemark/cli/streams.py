@@ -38,12 +38,21 @@ def _add_subscriber(commands, name: str, handler: Handler, **places: str) -> Arg
     parser = add_command(commands, name, handler, log=LOG_HELP, **places, folder="the job's position and output")
     parser.add_argument("--topics", nargs="+", help="the topics to subscribe to; by default all")
     parser.add_argument("--start", choices=START_POSITIONS, default=LATEST, help="where a new job starts on the log")
+    parser.add_argument(
+        "--source-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option for Spark's file or Kafka source, such as maxBytesPerTrigger",
+    )
     add_once_option(parser)
     return parser
 
 
 def _subscription(spark: SparkSession, options: Namespace) -> DataFrame:
-    return open_log(spark, options.log).subscribe(options.topics, options.folder, options.start)
+    log = open_log(spark, options.log, **dict(options.source_option))
+    return log.subscribe(options.topics, options.folder, options.start)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:

@@ -55,6 +55,9 @@ class TreeSettings:
 
 STANDARD = TreeSettings()
 
+# For frequent retraining: under a sixth of the standard model's passes over the data.
+QUICK = TreeSettings(rounds=30, max_depth=3)
+
 
 @dataclass(frozen=True)
 class GridPoint:

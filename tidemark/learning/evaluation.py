@@ -43,6 +43,12 @@ def positive_sample(model: Model, held_out: DataFrame, size: int = SAMPLE_SIZE)
     return model.score(sample).select("record_id", "prediction", "label", "indexed_label", "indexed_features")
 
 
+def hits(model: Model, held_out: DataFrame) -> DataFrame:
+    """The records whose label is predicted rightly, with the ``confidence``, the chance given to that label."""
+    confidence = F.greatest("probability", 1 - F.col("probability")).alias("confidence")
+    return model.predict(held_out).where(F.col("matched") == 1).select("record_id", "label", confidence)
+
+
 def confusion_matrix(model: Model, held_out: DataFrame) -> DataFrame:
     """One row per true and predicted label, empty cells too, each with overall accuracy and weighted F1."""
     negative, positive = model.preparation.classes

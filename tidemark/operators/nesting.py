@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from tidemark.frames import computed_once
 from tidemark.functions import strict_json
-from tidemark.functions.times import envelope_time
+from tidemark.functions.times import envelope_time, envelope_time_text
 from tidemark.operators import envelopes
 from tidemark.operators.envelopes import BEFORE_TIME, CLOSING, OPENING, TAIL_LENGTH, TIME_LENGTH, WRAPPING_LENGTH
 from tidemark.operators.records import is_complete
-from tidemark.schemas import MODEL_FIELDS
+from tidemark.schemas import LOG, MODEL_FIELDS
 
 _OPENINGS = rf"\A(?:{re.escape(OPENING)})*+"
 _TAIL = rf"{re.escape(BEFORE_TIME)}(.{{{TIME_LENGTH}}}){re.escape(CLOSING)}"
 
 
-def unwrap(log: DataFrame) -> DataFrame:
+def unwrap(log: DataFrame, *carried: str) -> DataFrame:
     """For each entry with two or more ``layers``: their first and last times, and the ``body`` inside them."""
     value = F.col("msg_value").cast("string")
     # Two layers end two times with Z", unless escapes hide that. Other values need no parsing.
@@ -32,6 +32,7 @@ def unwrap(log: DataFrame) -> DataFrame:
     members = envelopes.census_members(F.col("_core.body"))
     return envelopes.once_per_entry(
         nested.withColumns({name: envelopes.census_field(members, name) for name in MODEL_FIELDS}),
+        *carried,
         "_core.layers",
         "_core.outer_time",
         "_core.inner_time",
@@ -40,6 +41,13 @@ def unwrap(log: DataFrame) -> DataFrame:
     )
 
 
+def mended(log: DataFrame) -> DataFrame:
+    """The entries with several layers as log rows with just the innermost, so that they can be scored."""
+    value = envelopes.wrapped(F.col("body"), envelope_time_text("inner_time"))
+    as_bytes = {"msg_key": F.col("msg_key").cast("binary"), "msg_value": value.cast("binary")}
+    return unwrap(log, "msg_key", "log_time", "time_type").withColumns(as_bytes).select(LOG.names)
+
+
 def _progress(body: Column, layers: Column, outer_time: Column, inner_time: Column) -> Column:
     return F.struct(
         body.alias("body"),

@@ -70,6 +70,12 @@ def gbt_positive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.positive_sample(model, _split(spark, data_dir, model, VALIDATE))
 
 
+def gbt_validation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation records that the deployed model gets right, and how sure it is of each."""
+    model = deployed_model(spark, data_dir)
+    return evaluation.hits(model, _split(spark, data_dir, model, VALIDATE))
+
+
 def gbt_parameter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings and shape of the deployed model, as read from its folder."""
     return deployed_model(spark, data_dir, cross_validated=True).parameters(spark)

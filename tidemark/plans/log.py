@@ -87,6 +87,12 @@ def hits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.hits_by_category(scoring_records(spark, data_dir), deployed_model(spark, data_dir))
 
 
+def nested_messages_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions that the scoring job missed only because a message was wrapped more than once."""
+    scored = scoring.outcomes(nesting.mended(log_records(spark, data_dir)), deployed_model(spark, data_dir))
+    return scoring.predictions(scored).drop("log_time")
+
+
 def retrain_and_rescore(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Retrain on the census and the older messages, and score the newer ones, formerly unknown ones too."""
     census, log = complete_census(spark, data_dir), scoring_records(spark, data_dir)

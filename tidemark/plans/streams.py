@@ -14,7 +14,7 @@ from tidemark.frames import spread, stacked
 from tidemark.jobs import training
 from tidemark.jobs.chain import run_chain
 from tidemark.learning.baselines import CategoryBaseline
-from tidemark.learning.boosting import STANDARD, TreeSettings
+from tidemark.learning.boosting import QUICK, STANDARD, TreeSettings
 from tidemark.operators.windows import label_counts
 from tidemark.plans import inputs
 from tidemark.plans.inputs import SCORING_TOPIC, TEST_TOPIC
@@ -163,15 +163,16 @@ def stream_lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.summarize(job.events())
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
+def stream_model_refresh(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Window sums of a job that takes up a retrained model while it runs, with the versions behind each window.
 
-    Version 1, the deployed model, scores the first wave. Version 2 also learns from that wave and scores the rest.
+    Version 1 learns from the census and scores the first wave. Version 2 also learns from that wave, which gives it
+    another preparation too, and scores the rest.
     """
     folder = new_folder(spark, "refresh")
     log, models = FolderLog(spark, f"{folder}/log"), f"{folder}/models"
     replay = Replay.in_time_order(inputs.scoring_records(spark, data_dir), "log_time", log, waves=2)
-    inputs.deployed_model(spark, data_dir).save(spark, models)
+    inputs.train_on_census(spark, data_dir, models, [settings], folds=0)
     records = log.subscribe([SCORING_TOPIC], f"{folder}/job", EARLIEST)
     service = scoring.ScoringService(records, models, f"{folder}/job", name="refreshed_hits")
     with running(service):

@@ -28,7 +28,10 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    found = (status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths are joined in the JVM. Fetching them one by one would slow a job down as its folders fill.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\n")
+    found = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in found if not name.startswith(("_", ".")))
 
 

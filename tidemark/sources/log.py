@@ -22,11 +22,11 @@ def _check_start(start: str) -> None:
 
 
 class FolderLog(AppendTable):
-    """A log kept as Parquet files. ``max_batch_bytes`` keeps a backlog from becoming one huge batch."""
+    """A log kept as Parquet files. The option ``maxBytesPerTrigger`` keeps a backlog from becoming one huge batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_batch_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, **options: str):
         super().__init__(spark, folder, schemas.LOG)
-        self._limits = {"maxBytesPerTrigger": str(max_batch_bytes)} if max_batch_bytes else {}
+        self.options = options
 
     def subscribe(self, topics: Sequence[str] | None, job_folder: str, start: str = LATEST) -> DataFrame:
         """A stream of the given topics, or of all for None.
@@ -37,7 +37,7 @@ class FolderLog(AppendTable):
         saved = files.remembered(
             self.spark, f"{job_folder}/start-position", lambda: str(self.position() if start == LATEST else 0)
         )
-        records = self.follow(after=int(saved), **self._limits)
+        records = self.follow(after=int(saved), **self.options)
         return records if topics is None else records.where(F.col("topic").isin(*topics))
 
 
@@ -77,10 +77,10 @@ class KafkaLog:
 Log = FolderLog | KafkaLog
 
 
-def open_log(spark: SparkSession, location: str) -> Log:
-    """The log at ``kafka://host:port,...``, or else in the folder of that name."""
+def open_log(spark: SparkSession, location: str, **options: str) -> Log:
+    """The log at ``kafka://host:port,...``, or else in the folder of that name. Options go to Spark's source."""
     servers = location.removeprefix("kafka://")
-    return FolderLog(spark, location) if servers == location else KafkaLog(spark, servers)
+    return FolderLog(spark, location, **options) if servers == location else KafkaLog(spark, servers, **options)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

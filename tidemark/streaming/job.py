@@ -13,6 +13,9 @@ from tidemark.sources import files
 from tidemark.sources.tables import read_folder
 from tidemark.streaming import lifecycle
 
+# The session setting for the least time between two batches. Longer times give fewer and larger files.
+INTERVAL_SETTING = "spark.tidemark.batchInterval"
+
 # How long to wait for Spark to deliver the last event of a job that has stopped.
 _LAST_EVENT_SECONDS = 60
 
@@ -50,10 +53,11 @@ class StreamJob:
 
     def start(self) -> None:
         """Start the job in the background."""
+        writer = self.writer.trigger(processingTime=self.spark.conf.get(INTERVAL_SETTING, "0 seconds"))
         self._recorder = lifecycle.EventRecorder(self.spark, self.name, f"{self.folder}/events", self.on_input)
         self.spark.streams.addListener(self._recorder)
         try:
-            self.query = self.writer.start(queryName=self.name, checkpointLocation=_checkpoint_folder(self.folder))
+            self.query = writer.start(queryName=self.name, checkpointLocation=_checkpoint_folder(self.folder))
         except BaseException:
             self.spark.streams.removeListener(self._recorder)
             raise
