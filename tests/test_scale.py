@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows, assert_same, plan_of
+from tidemark import frames
 from tidemark.operators.numbering import with_positions
 from tidemark.plans import census, log, messages
 from tidemark.plans.catalog import named_queries
@@ -52,6 +53,14 @@ def test_row_by_row_queries_shuffle_nothing(spark, small_tables):
         assert "partitioning" not in plan_of(query(spark, small_tables)).lower()
 
 
+def test_a_long_topic_list_is_not_broadcast(spark, small_tables, monkeypatch):
+    by_broadcast = messages.message_topic_names(spark, small_tables)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 100)
+    by_shuffle = messages.message_topic_names(spark, small_tables)
+    assert "Broadcast" in plan_of(by_broadcast) and "Broadcast" not in plan_of(by_shuffle)
+    assert_same(by_shuffle, by_broadcast)
+
+
 def test_each_split_is_read_alone(spark, small_tables):
     plan = plan_of(census.split_folders_balance(spark, small_tables))
     assert re.findall(r"PartitionFilters: .*key#\d+ = (\d)", plan) == ["1", "2", "3"]

@@ -49,6 +49,13 @@ def test_the_last_upsert_of_a_key_counts(spark, tmp_path):
     assert_rows(table.read(), [("a", 1), ("b", None), ("c", 2), (None, 0)])
 
 
+def test_parts_of_a_total_are_added_once_each_also_across_snapshots(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), _pairs(spark).schema, ["key"], {"value": F.sum}, compact_after=2)
+    for value in (10, 1, 1, 100, 100):
+        table.upsert(_pairs(spark, ("a", value)), name=f"part-{value}")
+    assert_rows(table.read(), [("a", 111)])
+
+
 def test_snapshots_keep_the_rows_and_retire_only_what_this_process_wrote(spark, tmp_path):
     inherited = tmp_path / "0000000001-changes-1-of-an-earlier-run"
     _pairs(spark, ("old", 0)).withColumn("revision", F.lit(1).cast("bigint")).write.parquet(str(inherited))

@@ -33,7 +33,7 @@ def test_one_prediction_per_entry(spark, odd_tables, deployed):
 
 
 def test_a_live_job_counts_exactly_what_arrives_after_it_joins(spark, odd_tables, deployed):
-    found = {row[:3]: row[3:] for row in rows_of(streams.stream_score_live_broker(spark, odd_tables))}
+    found = {row[:3]: row[3:6] for row in rows_of(streams.stream_score_live_broker(spark, odd_tables))}
     scorable = sorted(filter(deployed.preparation.can_score, ROWS), key=lambda row: row["log_time"])
     counted = sum(n for _, _, n in found.values())
     assert 0 < counted < len(scorable)

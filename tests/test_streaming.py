@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.comparing import assert_rows, records_of
 from tests.samples import body, envelope, log_row, minutes, person
+from tidemark.jobs import training
 from tidemark.operators import envelopes
 from tidemark.operators.windows import per_window
-from tidemark.plans.inputs import deployed_model
+from tidemark.plans.inputs import complete_census, deployed_model
 from tidemark.sources.log import EARLIEST, FolderLog
 from tidemark.streaming import distinct, lifecycle, scoring, windows
 from tidemark.streaming.job import StreamJob, appending, run, running
@@ -102,11 +103,30 @@ def test_a_repeated_batch_doubles_neither_predictions_nor_dead_letters(spark, li
     live.lose_commit(0)
     state_rows = live.feed(job, [sound, sound | {"log_offset": 3}])
     assert_rows(job.result().select("log_offset"), [(1,), (3,)])
-    dead_letters = spark.read.parquet(f"{live.job_folder}/dead_letters/*")
+    dead_letters = scoring.open_dead_letters(spark, live.job_folder).read()
     assert_rows(dead_letters.select("log_offset", "msg_value", "reason"), [(2, "{", "bad_json")])
     assert state_rows == 0
 
 
+def test_the_service_takes_up_a_new_model_and_accounts_for_every_record(spark, live, odd_tables, deployed, tmp_path):
+    models = f"{tmp_path}/models"
+    deployed_model(spark, odd_tables).save(spark, models)
+    usual, novel = (log_row(1, envelope(body(record))) for record in (person(), person(race="New")))
+    service = scoring.service_job(live.records, models, live.job_folder)
+    with running(service):
+        live.publish(usual, novel)
+        service.catch_up()
+        entries = training.labelled_entries(samples.frame(spark, "log_records", [novel]))
+        training.retrain(complete_census(spark, odd_tables), entries, models, samples.FEW_TREES)
+        live.publish(novel, log_row(2, None))
+        service.catch_up()
+    live.lose_commit(1)
+    live.feed(service)
+    assert_rows(service.result().select("n", "first_version", "last_version"), [(2, 1, 2)])
+    dead_letters = scoring.open_dead_letters(spark, live.job_folder).read()
+    assert_rows(dead_letters.select("reason"), [("unseen_category",), ("bad_json",)])
+
+
 def test_a_subscriber_starts_at_the_latest_position_and_then_keeps_its_own(live, tmp_path):
     folder = f"{tmp_path}/late-comer"
     live.publish(log_row(1, "before"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tidemark.streaming.job import Runnable, run, running
+from tidemark.streaming.job import StreamJob, run, running
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -28,7 +28,7 @@ def add_once_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="stop when all input that has arrived is processed")
 
 
-def serve(job: Runnable, once: bool) -> None:
+def serve(job: StreamJob, once: bool) -> None:
     """Run a streaming job until it fails or the process is told to end; with ``once``, until it has caught up."""
     if once:
         with running(job):

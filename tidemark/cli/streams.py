@@ -10,7 +10,7 @@ from tidemark.jobs.ingest import Destinations
 from tidemark.sources.log import LATEST, START_POSITIONS, open_log
 from tidemark.streaming import distinct, windows
 from tidemark.streaming.ingest import ingest_job
-from tidemark.streaming.scoring import ScoringService
+from tidemark.streaming.scoring import service_job
 
 
 def add_commands(commands) -> None:
@@ -64,7 +64,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score the log with the newest model, summing predictions and hits per key and four-minute window."""
-    serve(ScoringService(_subscription(spark, options), options.models, options.folder), options.once)
+    serve(service_job(_subscription(spark, options), options.models, options.folder), options.once)
 
 
 def _tail(spark: SparkSession, options: Namespace) -> None:

@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a row takes in a broadcast table beyond its texts.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions such as parsing.
@@ -39,6 +44,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(texts: DataFrame) -> DataFrame:
+    """A table of text columns, marked for broadcasting if it measures as small. That takes a pass over it.
+
+    A larger one is joined by a shuffle, in which Spark splits the partitions of frequent keys.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *texts.columns)) + _ROW_OVERHEAD_BYTES
+    total_bytes = texts.select(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(texts) if total_bytes <= MAX_BROADCAST_BYTES else texts.hint("merge")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan that would leave most cores idle over all of them. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from tidemark.learning.boosting import STANDARD, TreeSettings
 from tidemark.operators.windows import per_window
 from tidemark.sources.log import EARLIEST
 from tidemark.streaming.job import running
-from tidemark.streaming.scoring import ScoringService
+from tidemark.streaming.scoring import open_dead_letters, service_job
 
 
 def run_chain(
@@ -34,10 +34,10 @@ def run_chain(
     ingest.ingest(census.replay_on_clock(delivered, f"{folder}/posts", topic, start), destinations)
 
     records = destinations.log.subscribe([topic], f"{folder}/scoring", EARLIEST)
-    service = ScoringService(records, models, f"{folder}/scoring", name="replayed_hits")
+    service = service_job(records, models, f"{folder}/scoring", name="replayed_hits")
     with running(service):
         service.catch_up()
-    return _account(service.sums.result(), service.dead_letters.result())
+    return _account(service.result(), open_dead_letters(spark, service.folder).read())
 
 
 def _account(sums: DataFrame, dead_letters: DataFrame) -> DataFrame:

@@ -52,7 +52,6 @@ class CategoryBaseline:
     preparation: Preparation
     category: str
     positive_values: list[str]
-    version: int | None = None
 
     @classmethod
     def fit(cls, complete: DataFrame, category: str) -> Self:

@@ -24,7 +24,7 @@ METRIC = "f1"
 CONCURRENT_FITS = 6
 
 # Every tree level is a job over all examples, so tasks must be large enough to be worth starting.
-_LEAST_EXAMPLES_PER_TASK = 15_000
+_LEAST_EXAMPLES_PER_TASK = 6_000
 _MOST_EXAMPLES_PER_TASK = 500_000
 
 
@@ -82,17 +82,17 @@ def as_vectors(prepared: DataFrame, *carried: str) -> DataFrame:
     return prepared.select(array_to_vector(F.col("norm_features")).alias("vector"), "indexed_label", *carried)
 
 
-def as_examples(prepared: DataFrame, *by: str) -> DataFrame:
+def as_examples(prepared: DataFrame, *by: str, fits: int = 1) -> DataFrame:
     """Prepared records as ``vector``, ``indexed_label`` and ``weight``, ready to be scanned many times.
 
     Records that are equal, also in the columns ``by``, become one example of their combined weight. One
     shuffle thus shrinks every later pass, and no group of copies burdens a task. The examples are written
-    out, so that a lost executor costs only a reread.
+    out, so that a lost executor costs only a reread. ``fits`` is how many will share the cores.
     """
     merged = prepared.groupBy("norm_features", "indexed_label", *by).agg(F.count("*").alias("weight"))
     examples = materialized(merged, "examples")
     size = examples.count()
-    cores = prepared.sparkSession.sparkContext.defaultParallelism
+    cores = prepared.sparkSession.sparkContext.defaultParallelism // fits
     tasks = max(1, min(cores, size // _LEAST_EXAMPLES_PER_TASK), math.ceil(size / _MOST_EXAMPLES_PER_TASK))
     fitting = examples.coalesce(tasks) if tasks <= examples.rdd.getNumPartitions() else examples.repartition(tasks)
     return as_vectors(fitting, "weight", *by)
@@ -142,7 +142,7 @@ def cross_validate(
     Boosting only ever adds trees, so points that differ in nothing but rounds share the longest fit. A
     grid of one point has its winner beforehand, and its refit runs along with the folds.
     """
-    examples = as_examples(with_folds(prepared, folds), "fold")
+    examples = as_examples(with_folds(prepared, folds), "fold", fits=folds)
 
     def longest(settings: TreeSettings) -> TreeSettings:
         kin = [other for other in grid if dataclasses.replace(other, rounds=settings.rounds) == settings]

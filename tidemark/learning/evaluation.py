@@ -73,7 +73,7 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Each record's prediction by trees that never saw its fold, with that fold's F1 and the folds' mean."""
     in_folds = boosting.with_folds(training, folds)
-    examples = boosting.as_examples(in_folds, "fold")
+    examples = boosting.as_examples(in_folds, "fold", fits=folds)
     scores, predictions = [], []
     for fold, trees in enumerate(boosting.fit_without_each_fold(examples, settings, folds), start=1):
         is_held_out = F.col("fold") == fold

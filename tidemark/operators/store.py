@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.frames import computed_once
+from tidemark.frames import broadcast_if_small, computed_once
 from tidemark.functions import strict_json
 from tidemark.functions.text import camel_case, digest
 from tidemark.operators.envelopes import carried_bodies, once_per_entry
 from tidemark.operators.numbering import with_positions
-from tidemark.sources.workspace import materialized
 
 
 def of_topic(messages: DataFrame, topic: str | None = None) -> DataFrame:
@@ -22,11 +21,8 @@ def in_topic_order(messages: DataFrame) -> DataFrame:
 
 
 def sharing_topics_with(messages: DataFrame, others: DataFrame) -> DataFrame:
-    """The messages of every topic that occurs among the others.
-
-    The topics are written out first. Spark then knows their size, and leaves the messages unshuffled if it is small.
-    """
-    topics = materialized(others.select("topic").distinct(), "topics")
+    """The messages of every topic that occurs among the others."""
+    topics = broadcast_if_small(others.select("topic").distinct())
     return messages.join(topics, "topic", "left_semi").select(messages.columns)
 
 

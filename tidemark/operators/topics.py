@@ -1,12 +1,9 @@
-"""The topic list: looking names up and making new topics.
-
-No join here forces a broadcast, since bulk loads let the list grow. Spark broadcasts it while it
-measures as small, and otherwise splits the busiest topic's partition.
-"""
+"""The topic list: looking names up and making new topics. Bulk loads can make the list long."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import broadcast_if_small
 from tidemark.functions.text import is_blank, sanitized
 from tidemark.operators.numbering import new_id, unused_series
 
@@ -15,7 +12,8 @@ NAME_REQUIRED = "Topic name required"
 
 def with_topic_name(rows: DataFrame, topics: DataFrame) -> DataFrame:
     """Add ``topic_name``, and ``listed`` to tell an unknown topic from one without a name."""
-    named = rows.join(topics.select("topic_id", "topic_name"), F.col("topic") == F.col("topic_id"), "left")
+    names = broadcast_if_small(topics.select("topic_id", "topic_name"))
+    named = rows.join(names, F.col("topic") == F.col("topic_id"), "left")
     return named.withColumn("listed", F.col("topic_id").isNotNull()).drop("topic_id")
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tidemark.learning.preparation import Preparation
 from tidemark.operators.envelopes import with_record
 from tidemark.operators.records import is_complete
-from tidemark.operators.scoring import Scorer, scorable, score_log, triage
+from tidemark.operators.scoring import scorable, triage
 from tidemark.schemas import CLASSES
 
 WINDOW = "4 minutes"
+WINDOW_KEY = ("msg_key", "window_start")
 
 
 def per_window(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
@@ -19,17 +20,14 @@ def per_window(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
     return grouped.select(*keys, *edges, *grouped.columns[len(keys) + 1 :])
 
 
-def hit_sums(log: DataFrame, scorer: Scorer) -> DataFrame:
-    """Sums of predictions and of hits over the scorable rows, and the model versions that made them."""
-    version = F.lit(scorer.version).cast("int")
+def hit_sums(scored: DataFrame) -> DataFrame:
+    """The sums of predictions and of hits over scored rows, and their number."""
     return per_window(
-        score_log(log, scorer),
+        scored,
         ["msg_key"],
         F.sum("prediction").alias("sum_inferred"),
         F.sum("matched").alias("sum_matched"),
         F.count("*").alias("n"),
-        F.min(version).alias("first_version"),
-        F.max(version).alias("last_version"),
     )
 
 

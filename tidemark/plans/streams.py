@@ -18,7 +18,7 @@ from tidemark.learning.boosting import QUICK, STANDARD, TreeSettings
 from tidemark.operators.windows import label_counts
 from tidemark.plans import inputs
 from tidemark.plans.inputs import SCORING_TOPIC, TEST_TOPIC
-from tidemark.sources.log import EARLIEST, LATEST, START_POSITIONS, FolderLog, KafkaLog
+from tidemark.sources.log import EARLIEST, LATEST, START_POSITIONS, FolderLog, KafkaLog, Log
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import new_folder, shared_folder
 from tidemark.streaming import distinct, lifecycle, scoring, windows
@@ -37,8 +37,6 @@ SUBSCRIBER_CUTS = (
 # When the replay of deliveries begins.
 REPLAY_START = datetime.datetime(2025, 3, 27, tzinfo=datetime.UTC)
 
-_HIT_SUMS = ["msg_key", "window_start", "window_end", "sum_inferred", "sum_matched", "n"]
-
 
 def _replayed(
     spark: SparkSession,
@@ -89,20 +87,20 @@ def stream_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One durable prediction by the deployed model per scorable log entry, across a restart."""
     model = inputs.deployed_model(spark, data_dir)
-    return _replayed(spark, data_dir, scoring.predictions_job, restart=True, model=model).drop("topic", "log_time")
+    predictions = _replayed(spark, data_dir, scoring.predictions_job, restart=True, model=model)
+    return predictions.drop("topic", "log_time").withColumnRenamed("prediction", "inferred")
 
 
 def stream_score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sums of the deployed model's predictions and hits per key and window, across a restart."""
     model = inputs.deployed_model(spark, data_dir)
-    return _replayed(spark, data_dir, scoring.window_hits_job, restart=True, scorer=model).select(_HIT_SUMS)
+    return _replayed(spark, data_dir, scoring.window_hits_job, restart=True, scorer=model)
 
 
 def stream_baseline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same running sums for a rule that looks at education alone, as a yardstick for the model's."""
     baseline = CategoryBaseline.fit(inputs.complete_census(spark, data_dir), "education")
-    sums = _replayed(spark, data_dir, scoring.window_hits_job, restart=True, scorer=baseline, name="baseline_hits")
-    return sums.select(_HIT_SUMS)
+    return _replayed(spark, data_dir, scoring.window_hits_job, restart=True, scorer=baseline, name="baseline_hits")
 
 
 def stream_newest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,16 +172,15 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, settings: TreeSetti
     replay = Replay.in_time_order(inputs.scoring_records(spark, data_dir), "log_time", log, waves=2)
     inputs.train_on_census(spark, data_dir, models, [settings], folds=0)
     records = log.subscribe([SCORING_TOPIC], f"{folder}/job", EARLIEST)
-    service = scoring.ScoringService(records, models, f"{folder}/job", name="refreshed_hits")
+    service = scoring.service_job(records, models, f"{folder}/job", name="refreshed_hits")
     with running(service):
         replay.release()
+        service.catch_up()
         entries = training.labelled_entries(log.read())
         training.retrain(inputs.complete_census(spark, data_dir), entries, models, settings)
-        service.catch_up()
-        service.refresh()
         replay.release()
         service.catch_up()
-    return service.sums.result()
+    return service.result()
 
 
 def stream_score_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +191,9 @@ def stream_score_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs.deployed_model(spark, data_dir)
 
-    def service_on(log: FolderLog | KafkaLog, folder: str) -> scoring.ScoringService:
+    def service_on(log: Log, folder: str) -> StreamJob:
         records = log.subscribe([SCORING_TOPIC], folder, LATEST)
-        return scoring.ScoringService(records, inputs.deployment_folder(spark, data_dir), folder, name="live_hits")
+        return scoring.service_job(records, inputs.deployment_folder(spark, data_dir), folder, name="live_hits")
 
     if servers := spark.conf.get(BROKER_SETTING, None):
         service = service_on(KafkaLog(spark, servers), f"{shared_folder(spark)}/tidemark-live")
@@ -207,7 +204,7 @@ def stream_score_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.release(up_to=0)
         service = service_on(log, new_folder(spark, "live"))
         replay.feed(service)
-    return service.sums.result().select(_HIT_SUMS)
+    return service.result()
 
 
 def replay_to_window_hits(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:

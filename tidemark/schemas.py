@@ -79,6 +79,28 @@ STORE = _schema(
 # request_id is null for imported topics.
 TOPICS = _schema(topic_id=StringType(), topic_name=StringType(), request_id=LongType())
 
+DEAD_LETTERS = _schema(
+    topic=StringType(),
+    partition_no=IntegerType(),
+    log_offset=LongType(),
+    msg_key=StringType(),
+    msg_value=StringType(),
+    event_time=TimestampType(),
+    reason=StringType(),
+)
+
+# What the scoring service keeps per key and window, with the first and last model versions that contributed.
+WINDOW_HITS = _schema(
+    msg_key=StringType(),
+    window_start=TimestampType(),
+    window_end=TimestampType(),
+    sum_inferred=DoubleType(),
+    sum_matched=DoubleType(),
+    n=LongType(),
+    first_version=IntegerType(),
+    last_version=IntegerType(),
+)
+
 # The tables of a data folder, which the named queries read.
 TABLES = {
     "census": StructType([StructField("record_id", LongType()), *CENSUS]),

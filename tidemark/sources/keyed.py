@@ -1,8 +1,8 @@
 """Tables with one row per key, for streams to write to. Writing a batch a second time changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -15,9 +15,16 @@ COMPACT_AFTER = 30
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+# An aggregate function over a column, such as ``F.sum``.
+Merge = Callable[[str], Column]
+
+
+def _newest(column: str) -> Column:
+    return F.max_by(column, "revision")
+
 
 class UpsertTable:
-    """A table in which the last row written for a key counts.
+    """A table in which a new row replaces the values of its key, or is merged with them as ``merges`` says.
 
     An upsert writes only the changed rows, so its cost does not grow with the table, however old the keys
     it touches; reading merges them in. After ``compact_after`` upserts the merged rows are written as a
@@ -30,33 +37,38 @@ class UpsertTable:
         folder: str,
         schema: StructType,
         key: Sequence[str],
+        merges: Mapping[str, Merge] | None = None,
         compact_after: int = COMPACT_AFTER,
     ):
         self._revisions = AppendTable(spark, folder, StructType([*schema, StructField("revision", LongType())]))
-        self._columns = schema.names
+        self.schema = schema
         self._key = list(key)
+        self._merges = {name: _newest for name in schema.names if name not in key} | dict(merges or {})
         self._compact_after = compact_after
 
     def read(self) -> DataFrame:
         """The present rows. A filter on key columns reaches the files."""
-        newest = [F.max_by(name, "revision").alias(name) for name in self._columns if name not in self._key]
+        merged = [merge(name).cast(self.schema[name].dataType).alias(name) for name, merge in self._merges.items()]
         revisions = self._revisions.read(after=self._last_snapshot() - 1)
-        return revisions.groupBy(self._key).agg(*newest).select(self._columns)
+        return revisions.groupBy(self._key).agg(*merged).select(self.schema.names)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace or insert rows by key, all or none. No key may occur twice among the changes."""
+    def upsert(self, changes: DataFrame, name: str | None = None) -> None:
+        """Write one row per changed key, all or none. Repeating the last upsert under its name does nothing."""
+        label = f"{_CHANGES}-{name}" if name else _CHANGES
+        if name and any(segment.name.startswith(f"{label}-") for segment in self._revisions.segments()):
+            return
         previous_snapshot = self._last_snapshot()
-        if self._add(_CHANGES, changes) - previous_snapshot >= self._compact_after:
+        if self._add(label, changes) - previous_snapshot >= self._compact_after:
             self._add(_SNAPSHOT, self.read())
             # What followed the previous snapshot stays, for queries that are still reading it.
             for segment in self._revisions.segments():
                 if segment.number < previous_snapshot:
                     files.remove_if_own(self._revisions.spark, segment.path)
 
-    def _add(self, kind: str, rows: DataFrame) -> int:
+    def _add(self, label: str, rows: DataFrame) -> int:
         revision = self._revisions.position() + 1
         numbered = rows.withColumn("revision", F.lit(revision).cast("bigint"))
-        self._revisions.append(numbered, files.own_name(f"{kind}-{revision}"))
+        self._revisions.append(numbered, files.own_name(f"{label}-{revision}"))
         return revision
 
     def _last_snapshot(self) -> int:

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,18 +21,6 @@ _LAST_EVENT_SECONDS = 60
 _POLL_SECONDS = 1
 
 
-class Runnable(Protocol):
-    """A :class:`StreamJob`, or several that are run as one."""
-
-    def start(self) -> None: ...
-
-    def catch_up(self) -> None: ...
-
-    def wait(self, seconds: int) -> bool: ...
-
-    def stop(self) -> None: ...
-
-
 @dataclass
 class StreamJob:
     """A named streaming query. It can be stopped and started again, and then resumes from its checkpoint.
@@ -107,7 +94,7 @@ def appending(rows: DataFrame, name: str, folder: str) -> StreamJob:
 
 
 @contextmanager
-def running(*jobs: Runnable) -> Iterator[None]:
+def running(*jobs: StreamJob) -> Iterator[None]:
     """Keep the jobs running for the length of a block, and stop them however it ends."""
     with ExitStack() as cleanup:
         for job in jobs:
@@ -116,7 +103,7 @@ def running(*jobs: Runnable) -> Iterator[None]:
         yield
 
 
-def run(*jobs: Runnable, until: Callable[[], bool] = lambda: False) -> None:
+def run(*jobs: StreamJob, until: Callable[[], bool] = lambda: False) -> None:
     """Run the jobs until one fails or is stopped, or ``until`` says so; by default without end."""
     with running(*jobs):
         while not until():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.frames import row_in_partition
 from tidemark.sources import files
 from tidemark.sources.segments import AppendTable
-from tidemark.streaming.job import Runnable, running
+from tidemark.streaming.job import StreamJob, running
 
 WAVES = 3
 
@@ -56,7 +56,7 @@ class Replay:
             wave = self._waiting.popleft()
             self._target.attach(f"{self._held_back}/wave={wave}", f"wave-{wave}")
 
-    def feed(self, *jobs: Runnable, hold_back: int = 0) -> None:
+    def feed(self, *jobs: StreamJob, hold_back: int = 0) -> None:
         """Run the jobs over what has arrived and then over each further wave, except the last few."""
         with running(*jobs):
             while True:
@@ -66,7 +66,7 @@ class Replay:
                     return
                 self.release()
 
-    def feed_with_restart(self, *jobs: Runnable) -> None:
+    def feed_with_restart(self, *jobs: StreamJob) -> None:
         """Like :meth:`feed`, but the jobs are down while the last wave arrives, and must resume."""
         self.feed(*jobs, hold_back=1)
         self.release()

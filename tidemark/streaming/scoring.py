@@ -1,26 +1,25 @@
 """Jobs that apply a saved preparation or model to the live log. No bad message stops them."""
 
-from contextlib import ExitStack
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.frames import cached
 from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
 from tidemark.operators import scoring, windows
 from tidemark.operators.scoring import Scorer
 from tidemark.reporting import logger
-from tidemark.schemas import LOG_ENTRY
 from tidemark.sources import versions
-from tidemark.sources.keyed import InsertOnceTable
+from tidemark.sources.keyed import InsertOnceTable, UpsertTable
 from tidemark.sources.segments import AppendTable
-from tidemark.streaming.job import StreamJob, appending, batch_names, running
-from tidemark.streaming.windows import running_totals_job
+from tidemark.streaming.job import StreamJob, appending, batch_names
+from tidemark.streaming.windows import TotalsBoard, running_totals_job
 
 
 def window_hits_job(records: DataFrame, scorer: Scorer, folder: str, name: str = "window_hits") -> StreamJob:
-    """Score each record, and keep running sums of predictions and hits per key and window."""
-    return running_totals_job(windows.hit_sums(records, scorer), name, folder)
+    """Score each record with one model or rule, and keep running sums of predictions and hits per key and window."""
+    return running_totals_job(windows.hit_sums(scoring.score_log(records, scorer)), name, folder)
 
 
 def dead_letters_job(
@@ -35,19 +34,19 @@ def feature_vectors_job(
 ) -> StreamJob:
     """Append each scorable record's vector, the same that training would give it, to a table."""
     prepared = preparation.transform(scoring.scorable(scoring.triage(records, preparation)))
-    return appending(prepared.select(*LOG_ENTRY, "event_time", "label", "norm_features"), name, folder)
+    return appending(prepared.select(*schemas.LOG_ENTRY, "event_time", "label", "norm_features"), name, folder)
 
 
 def predictions_job(records: DataFrame, model: Model, folder: str, name: str = "predictions") -> StreamJob:
     """Keep one prediction per log entry in ``<folder>/predictions``, however often and late it is delivered.
 
-    Records that cannot be scored go to ``<folder>/dead_letters``. Each record is parsed once for both.
+    Records that cannot be scored go to :func:`open_dead_letters`. Each record is parsed once for both.
     """
     spark, scored = records.sparkSession, scoring.outcomes(records, model)
     predictions = InsertOnceTable(
-        spark, f"{folder}/predictions", scoring.predictions(scored).schema, LOG_ENTRY, "log_time"
+        spark, f"{folder}/predictions", scoring.predictions(scored).schema, schemas.LOG_ENTRY, "log_time"
     )
-    dead_letters = AppendTable(spark, f"{folder}/dead_letters", scoring.dead_letters(scored).schema)
+    dead_letters = open_dead_letters(spark, folder)
     name_of = batch_names(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -58,53 +57,37 @@ def predictions_job(records: DataFrame, model: Model, folder: str, name: str = "
     return StreamJob(spark, name, folder, scored.writeStream.foreachBatch(write_batch), predictions.read)
 
 
-class ScoringService:
-    """The window sums and the dead letters, which together account for every record, run as one job.
+def service_job(records: DataFrame, models: str, folder: str, name: str = "window_hits") -> StreamJob:
+    """The scoring job for running without end. It counts each record in its window or makes it a dead letter.
 
-    It takes up each model version as it is saved: both queries are rebuilt around the new pair and resume
-    from their checkpoints, which hold the sums so far.
+    Every batch is scored by the newest model in ``models``, so a new version takes over without a stop. Spark's
+    stream state needs a fixed plan; instead, each batch's sums are added to the table :func:`open_window_hits`.
     """
+    spark = records.sparkSession
+    model = Model.load(spark, models)
+    sums, dead_letters = open_window_hits(spark, folder), open_dead_letters(spark, folder)
+    board, name_of = TotalsBoard(sums, name), batch_names(spark, folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal model
+        if versions.latest(spark, models) != model.version:
+            model = Model.load(spark, models)
+            logger.info("Job %s takes up model version %d", name, model.version)
+        made_by = dict.fromkeys(("first_version", "last_version"), F.lit(model.version))
+        with cached(scoring.outcomes(batch, model)) as scored:
+            dead_letters.append(scoring.dead_letters(scored), name_of(batch_id))
+            board.upsert(windows.hit_sums(scoring.predictions(scored)).withColumns(made_by), name_of(batch_id))
+
+    writer = records.writeStream.foreachBatch(write_batch)
+    return StreamJob(spark, name, folder, writer, sums.read, on_input=board.show)
+
+
+def open_window_hits(spark: SparkSession, job_folder: str) -> UpsertTable:
+    """The sums that a :func:`service_job` keeps."""
+    merges = {"sum_inferred": F.sum, "sum_matched": F.sum, "n": F.sum, "first_version": F.min, "last_version": F.max}
+    return UpsertTable(spark, f"{job_folder}/totals", schemas.WINDOW_HITS, windows.WINDOW_KEY, merges)
+
 
-    def __init__(self, records: DataFrame, models: str, folder: str, name: str = "window_hits"):
-        self._records = records
-        self._models = models
-        self._folder = folder
-        self._name = name
-        self._running = ExitStack()
-        self._build()
-
-    def start(self) -> None:
-        """Start both queries in the background."""
-        self._running.enter_context(running(self.sums, self.dead_letters))
-
-    def refresh(self) -> None:
-        """Switch to the newest saved model, unless it is in use. The old one scores until the new one is loaded."""
-        if versions.latest(self._records.sparkSession, self._models) != self.version:
-            self._build()
-            self.stop()
-            self.start()
-
-    def catch_up(self) -> None:
-        """Wait until all records that have arrived are processed."""
-        self.sums.catch_up()
-        self.dead_letters.catch_up()
-
-    def wait(self, seconds: int) -> bool:
-        """Wait a while and look for a new model; tells whether either query has ended."""
-        if self.sums.wait(seconds) or self.dead_letters.wait(seconds):
-            return True
-        self.refresh()
-        return False
-
-    def stop(self) -> None:
-        """Stop both queries."""
-        self._running.close()
-
-    def _build(self) -> None:
-        model = Model.load(self._records.sparkSession, self._models)
-        logger.info("Job %s scores with model version %d", self._name, model.version)
-        self.version = model.version
-        self.sums = window_hits_job(self._records, model, f"{self._folder}/window_hits", self._name)
-        self.dead_letters = dead_letters_job(
-            self._records, model.preparation, f"{self._folder}/dead_letters", f"{self._name}_dead_letters"
-        )
+def open_dead_letters(spark: SparkSession, job_folder: str) -> AppendTable:
+    """The records that a :func:`service_job` or :func:`predictions_job` could not score."""
+    return AppendTable(spark, f"{job_folder}/dead_letters", schemas.DEAD_LETTERS)

@@ -13,36 +13,45 @@ REPORT_ROWS = 30
 ALLOWED_LATENESS = "10 minutes"
 
 
-def running_totals_job(totals: DataFrame, name: str, folder: str) -> StreamJob:
-    """Keep a streaming aggregate per key and window in the table ``<folder>/totals``. No row is too late.
+class TotalsBoard:
+    """Keeps a table of totals queryable as the view ``name``, newest window first, and its top ready to show."""
 
-    After each batch only the changed windows are upserted. The whole result is queryable as the view
-    ``name``, newest window first, and its top is shown after each batch with input.
-    """
-    spark = totals.sparkSession
-    table = UpsertTable(spark, f"{folder}/totals", totals.schema, key=["msg_key", "window_start"])
-    report = []
+    def __init__(self, table: UpsertTable, name: str):
+        self._table = table
+        self._name = name
+        self._report = []
+        self._publish_view()
+
+    def upsert(self, changes: DataFrame, batch_name: str | None = None) -> None:
+        """Write the changed windows to the table, and bring view and report up to date."""
+        self._table.upsert(changes, batch_name)
+        listing = self._publish_view()
+        if len(self._report) == REPORT_ROWS:
+            # Windows never vanish, so those before the end of a full report need no reading.
+            listing = listing.where(F.col("window_start") >= F.lit(self._report[-1].window_start).cast("timestamp"))
+        self._report = reporting.first_as_text(listing, REPORT_ROWS)
 
-    def publish_view() -> DataFrame:
-        listing = table.read().orderBy(windows.newest_first())
-        listing.createOrReplaceTempView(name)
+    def show(self) -> None:
+        """Log the newest windows."""
+        reporting.log_table(f"Newest windows of {self._name}", self._table.schema.names, self._report)
+
+    def _publish_view(self) -> DataFrame:
+        listing = self._table.read().orderBy(windows.newest_first())
+        listing.createOrReplaceTempView(self._name)
         return listing
 
-    def write_batch(changes: DataFrame, _batch_id: int) -> None:
-        nonlocal report
-        table.upsert(changes)
-        listing = publish_view()
-        if len(report) == REPORT_ROWS:
-            # Windows never vanish, so those before the end of a full report need no reading.
-            listing = listing.where(F.col("window_start") >= F.lit(report[-1].window_start).cast("timestamp"))
-        report = reporting.first_as_text(listing, REPORT_ROWS)
 
-    def show_report() -> None:
-        reporting.log_table(f"Newest windows of {name}", totals.columns, report)
+def running_totals_job(totals: DataFrame, name: str, folder: str) -> StreamJob:
+    """Keep a streaming aggregate per key and window in the table ``<folder>/totals``. No row is too late.
 
-    publish_view()
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(spark, name, folder, writer, table.read, on_input=show_report)
+    After each batch only the changed windows are upserted. The whole result is queryable as the view
+    ``name``, and its top is shown after each batch with input.
+    """
+    spark = totals.sparkSession
+    table = UpsertTable(spark, f"{folder}/totals", totals.schema, windows.WINDOW_KEY)
+    board = TotalsBoard(table, name)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changes, _batch_id: board.upsert(changes))
+    return StreamJob(spark, name, folder, writer, table.read, on_input=board.show)
 
 
 def newest_windows(totals: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
