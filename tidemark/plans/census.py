@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.frames import stacked
+from tidemark.frames import spread, stacked
 from tidemark.functions import splits
 from tidemark.jobs import census
 from tidemark.learning.boosting import STANDARD
@@ -19,7 +19,7 @@ from tidemark.sources.workspace import new_folder
 
 def _csv_files(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "csv")
-    write_csv(read_table(spark, data_dir, "census_lines"), folder)
+    write_csv(spread(read_table(spark, data_dir, "census_lines")), folder)
     return folder
 
 

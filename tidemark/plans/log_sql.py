@@ -83,7 +83,9 @@ GROUP BY field_name, category
 CATEGORY_DRIFT_DAILY = f"""
 WITH {_COMPLETE_ENTRIES},
 days AS (SELECT event_day, count(*) AS n FROM entries GROUP BY event_day),
-live AS (SELECT event_day, field_name, category, count(*) AS k FROM ({category_values("entries", "event_day")}) GROUP BY ALL),
+live AS (
+    SELECT event_day, field_name, category, count(*) AS k FROM ({category_values("entries", "event_day")}) GROUP BY ALL
+),
 trained AS (
     SELECT field_name, category, count(*) / (SELECT count(*) FROM complete) AS share
     FROM ({category_values("complete")}) GROUP BY field_name, category
@@ -96,7 +98,8 @@ JOIN days USING (event_day)
 GROUP BY event_day, field_name, n
 """
 
-_MEASURE_MOMENTS = """SELECT event_day, '@' AS field_name, count(*) AS n, avg(@) AS day_mean, stddev_pop(@) AS day_stddev,
+_MEASURE_MOMENTS = """
+    SELECT event_day, '@' AS field_name, count(*) AS n, avg(@) AS day_mean, stddev_pop(@) AS day_stddev,
     (SELECT avg(@) FROM complete) AS census_mean, (SELECT stddev_pop(@) FROM complete) AS census_stddev
     FROM entries GROUP BY event_day"""
 

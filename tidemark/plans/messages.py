@@ -18,7 +18,7 @@ from tidemark.streaming.replay import Replay
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "message_posts")
+    return spread(read_table(spark, data_dir, "message_posts"))
 
 
 def _copy_of_topics(spark: SparkSession, data_dir: str) -> AppendTable:
@@ -46,7 +46,7 @@ def message_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "ingest-stream")
     inbox = AppendTable(spark, f"{folder}/inbox", schemas.POSTS)
     to = ingest.Destinations.under(spark, folder)
-    replay = Replay.dealt(_posts(spark, data_dir), inbox)
+    replay = Replay.dealt(read_table(spark, data_dir, "message_posts"), inbox)
     replay.release()
     drill_store_outage(inbox.follow(), to, f"{folder}/job")
     replay.feed(ingest_job(inbox.follow(), to, f"{folder}/job"))

@@ -66,7 +66,9 @@ SELECT row_number() OVER (ORDER BY topic NULLS LAST, message_id) AS list_positio
 FROM stored_messages
 """
 
-MESSAGES_OF_TOPIC = "SELECT message_id, topic, msg_key, message FROM stored_messages WHERE topic = '67e0aa00c0ffee0000000001'"
+MESSAGES_OF_TOPIC = """
+SELECT message_id, topic, msg_key, message FROM stored_messages WHERE topic = '67e0aa00c0ffee0000000001'
+"""
 
 MESSAGE_TOPIC_NAMES = """
 SELECT message_id, topic, msg_key, topic_name, topic_id IS NOT NULL AS listed
@@ -94,7 +96,8 @@ counts AS (
 )
 SELECT topic, field_name,
     coalesce(array_to_string([
-        CASE WHEN ascii(piece) > 127 THEN piece[1] WHEN place = 1 THEN lower(piece[1]) ELSE upper(piece[1]) END || piece[2:]
+        CASE WHEN ascii(piece) > 127 THEN piece[1] WHEN place = 1 THEN lower(piece[1]) ELSE upper(piece[1]) END
+            || piece[2:]
         FOR piece, place IN pieces
     ], ''), '') AS camel_name,
     messages, null_values
@@ -112,7 +115,11 @@ LOG_STORE_RECONCILE = f"""
 WITH {_CARRIED_BODIES},
 per_body AS (
     SELECT topic, msg_key, message, sum(on_log) AS on_log, sum(1 - on_log) AS in_store
-    FROM (SELECT topic, msg_key, message, 1 AS on_log FROM carried UNION ALL SELECT topic, msg_key, message, 0 FROM stored_messages)
+    FROM (
+        SELECT topic, msg_key, message, 1 AS on_log FROM carried
+        UNION ALL
+        SELECT topic, msg_key, message, 0 FROM stored_messages
+    )
     GROUP BY topic, msg_key, message
 ),
 per_key AS (
@@ -127,6 +134,7 @@ STORE_REPAIR_FROM_LOG = f"""
 WITH {_CARRIED_BODIES}
 SELECT c.topic, c.msg_key, c.message, min(sent_at) AS first_time
 FROM carried AS c
-ANTI JOIN stored_messages AS s ON c.topic = s.topic AND c.msg_key IS NOT DISTINCT FROM s.msg_key AND c.message = s.message
+ANTI JOIN stored_messages AS s
+    ON c.topic = s.topic AND c.msg_key IS NOT DISTINCT FROM s.msg_key AND c.message = s.message
 GROUP BY ALL
 """

@@ -73,7 +73,8 @@ def census_field(record: str, name: str) -> str:
     path = f"""'$."{name.replace("_", "-")}"'"""
     value = f"json_extract_string({record}, {path})"
     if name in NUMBERS:
-        return f"CASE WHEN json_type({record}, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast({value} AS DOUBLE) END"
+        is_number = f"json_type({record}, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+        return f"CASE WHEN {is_number} THEN try_cast({value} AS DOUBLE) END"
     return f"CASE WHEN json_type({record}, {path}) = 'VARCHAR' THEN nullif({trimmed(value)}, '') END"
 
 
@@ -99,7 +100,9 @@ DECODED_LOG = f"""decoded AS (
 
 TIMED_LOG = f"""{DECODED_LOG},
 objects AS MATERIALIZED (
-    SELECT *, CASE WHEN {is_json("msg_value")} AND {trimmed("msg_value")} LIKE '{{%' THEN {trimmed("msg_value")} END AS envelope
+    SELECT *, CASE
+        WHEN {is_json("msg_value")} AND {trimmed("msg_value")} LIKE '{{%' THEN {trimmed("msg_value")}
+    END AS envelope
     FROM decoded
 ),
 timed AS (
@@ -116,6 +119,8 @@ records AS (
     )
 )"""
 
+_IS_UNSEEN_LEVEL = "((SELECT count(DISTINCT @) FROM complete) <= 4 AND @ NOT IN (SELECT @ FROM complete))"
+
 TRIAGED_LOG = f"""{COMPLETE_CENSUS},
 {LOG_WITH_RECORDS},
 triaged AS (
@@ -124,7 +129,7 @@ triaged AS (
         WHEN event_time IS NULL THEN 'bad_time'
         WHEN NOT is_complete THEN 'incomplete'
         WHEN {each("@ NOT IN (SELECT @ FROM complete)", CATEGORIES, " OR ")}
-            OR {each("((SELECT count(DISTINCT @) FROM complete) <= 4 AND @ NOT IN (SELECT @ FROM complete))", MEASURES, " OR ")}
+            OR {each(_IS_UNSEEN_LEVEL, MEASURES, " OR ")}
             THEN 'unseen_category'
     END AS reason
     FROM records
@@ -138,19 +143,22 @@ def category_values(source: str, carried: str = "label") -> str:
 
 def prepared(training: str, source: str) -> str:
     """Table expressions ending in ``prepared``: the source's rows under a preparation fitted on the training rows."""
-    by_frequency = f"(SELECT list(@ ORDER BY n DESC, @) FROM (SELECT @, count(*) AS n FROM {training} GROUP BY @)) AS @_values"
-    levels = f"(SELECT list(v ORDER BY v <> 0, v)[1:5] FROM (SELECT DISTINCT @::DOUBLE AS v FROM {training})) AS @_values"
+    counted = f"(SELECT @ AS v, count(*) AS n FROM {training} GROUP BY @)"
+    by_frequency = f"(SELECT list(v ORDER BY n DESC, v) FROM {counted}) AS @_values"
+    levels = f"(SELECT list(v::DOUBLE ORDER BY v <> 0, v)[1:5] FROM {counted}) AS @_values"
     recoded = "CASE WHEN len(@_values) > 4 THEN @::DOUBLE ELSE list_position(@_values, @::DOUBLE) - 1 END"
     slots = each("@_vec", CATEGORIES)
     return f"""fit AS (SELECT {each(by_frequency, (*CATEGORIES, "label"))}, {each(levels, MEASURES)}),
 encoded AS (
-    SELECT s.*, (list_position(label_values, label) - 1)::DOUBLE AS indexed_label, [{each(recoded, MEASURES)}] AS recoded,
+    SELECT s.*, (list_position(label_values, label) - 1)::DOUBLE AS indexed_label,
+        [{each(recoded, MEASURES)}] AS recoded,
         {each("list_contains(@_values, @)", (*CATEGORIES, "label"), " AND ")} AS texts_seen,
         {each("[(v = @)::INTEGER::DOUBLE FOR v IN @_values[1:len(@_values) - 1]] AS @_vec", CATEGORIES)}
     FROM {source} AS s, fit
 ),
 assembled AS (
-    SELECT *, flatten([[{each("@::DOUBLE", MEASURES)}], {slots}]) AS features, flatten([recoded, {slots}]) AS indexed_features
+    SELECT *, flatten([[{each("@::DOUBLE", MEASURES)}], {slots}]) AS features,
+        flatten([recoded, {slots}]) AS indexed_features
     FROM encoded
 ),
 prepared AS (

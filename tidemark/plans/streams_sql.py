@@ -20,7 +20,8 @@ WHERE partition_no = 0 AND ({IS_SCORING_TOPIC} OR topic = '67e0aa00c0ffee0000000
 
 STREAM_DISTINCT_RECORDS = f"""
 WITH {TIMED_LOG}
-SELECT DISTINCT msg_key, time_text, msg_value, log_offset, log_time, {instant("time_text", r"(\.\d{1,6})?")} AS parsed_time
+SELECT DISTINCT msg_key, time_text, msg_value, log_offset, log_time,
+    {instant("time_text", r"(\.\d{1,6})?")} AS parsed_time
 FROM timed WHERE {IS_SCORING_TOPIC}
 """
 
@@ -37,7 +38,10 @@ SELECT partition_no, log_offset, event_time, label, norm_features FROM prepared
 STREAM_BASELINE_UPSERT = f"""
 WITH {_SCORABLE},
 commoner AS (SELECT label FROM complete GROUP BY label ORDER BY count(*) DESC, label LIMIT 1),
-baseline AS (SELECT education, avg((label <> (SELECT label FROM commoner))::INTEGER) > 0.5 AS says FROM complete GROUP BY education),
+baseline AS (
+    SELECT education, avg((label <> (SELECT label FROM commoner))::INTEGER) > 0.5 AS says
+    FROM complete GROUP BY education
+),
 scored AS (SELECT *, label <> (SELECT label FROM commoner) AS positive FROM scorable JOIN baseline USING (education))
 SELECT msg_key, {WINDOW_EDGES}, sum(says::INTEGER)::DOUBLE AS sum_inferred,
     sum((says = positive)::INTEGER)::DOUBLE AS sum_matched, count(*) AS n
@@ -46,7 +50,10 @@ FROM scored GROUP BY ALL
 
 STREAM_NEWEST_WINDOWS = f"""
 WITH {_SCORABLE},
-counts AS (SELECT msg_key, {WINDOW_EDGES}, count(*) AS n, count(*) FILTER (label = 'high') AS n_high FROM scorable GROUP BY ALL)
+counts AS (
+    SELECT msg_key, {WINDOW_EDGES}, count(*) AS n, count(*) FILTER (label = 'high') AS n_high
+    FROM scorable GROUP BY ALL
+)
 SELECT (row_number() OVER (ORDER BY window_start DESC, msg_key NULLS FIRST))::INTEGER AS list_position, *
 FROM counts QUALIFY list_position <= 30
 """

@@ -8,7 +8,8 @@ from tidemark.frames import row_in_partition
 from tidemark.operators import lines as census_lines
 from tidemark.schemas import FIELDS, wire_name
 
-HEADER = ",".join(map(wire_name, FIELDS))
+_COLUMNS = tuple(map(wire_name, FIELDS))
+HEADER = ",".join(_COLUMNS)
 
 _MISFIT = "misfit_line"
 _DIALECT = {
@@ -25,11 +26,12 @@ _DIALECT = {
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of CSV files, typed and judged as by :func:`lines.with_typed_fields`.
 
+    The 15 fields are read as texts, because Spark's own conversion would take ``NaN`` and ``1e3`` for numbers.
     ``source_file`` and ``line_text`` tell where to look for a line that does not fit.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*FIELDS, _MISFIT)])
+    schema = StructType([StructField(name, StringType()) for name in (*_COLUMNS, _MISFIT)])
     raw = spark.read.schema(schema).options(**_DIALECT).csv(path)
-    as_read = F.array(*(F.coalesce(name, F.lit("")) for name in FIELDS))
+    as_read = F.array(*(F.coalesce(name, F.lit("")) for name in _COLUMNS))
     split = raw.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.coalesce(F.split(_MISFIT, ","), as_read).alias("fields"),

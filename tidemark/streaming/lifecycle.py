@@ -56,7 +56,8 @@ class EventRecorder(StreamingQueryListener):
                 self.ended.set()
 
     def _record(self, kind: str, subject: str, **details) -> None:
-        logger.info("Job %s (%s) %s %s", self._job_name, self._job_id, kind, details or "")
+        known = "".join(f" {name}={value}" for name, value in details.items() if value is not None)
+        logger.info("Job %s (%s) %s%s", self._job_name, self._job_id, kind, known)
         event = {
             "event_kind": kind,
             "job_name": self._job_name,
