@@ -50,8 +50,8 @@ def test_camel_case(spark):
 
 def test_only_strict_json_is_valid(spark):
     given = [*samples.VALID_JSON, '{"a":1,"a":2}', '"\\ud800"', None, "", " ", "1\x00", *samples.INVALID_JSON]
-    verdicts = applied(spark, strict_json.is_valid, given)
-    assert dict(zip(given, verdicts)) == {value: plain.parsed(value) is not plain.NOT_JSON for value in given}
+    found = applied(spark, strict_json.is_valid, given)
+    assert dict(zip(given, found)) == {value: plain.parsed(value) is not plain.NOT_JSON for value in given}
 
 
 def test_members_keep_their_json_type(spark):

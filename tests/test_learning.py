@@ -1,4 +1,4 @@
-"""Training and judging models. Reports are checked against a plain walk of the saved trees."""
+"""Training and evaluating models. Reports are checked against a plain walk of the saved trees."""
 
 import dataclasses
 import math
@@ -7,7 +7,7 @@ import statistics
 import pytest
 
 from tests import plain, samples
-from tests.comparing import assert_drawn_with_chance, assert_rows, assert_same, records_of, rows_of, run_sql
+from tests.comparing import assert_drawn_with_chance, assert_rows, assert_same, plan_of, records_of, rows_of, run_sql
 from tests.samples import FEW_TREES
 from tidemark.functions.splits import TEST, TRAIN, VALIDATE
 from tidemark.jobs import training
@@ -101,7 +101,7 @@ def test_the_fields_that_decide_the_label_rank_first(spark, odd_tables, deployed
     assert sum(slots) == len(deployed.preparation.features(COMPLETE[0]))
 
 
-def test_all_learners_are_judged_on_the_same_records(spark, odd_tables, deployed, splits):
+def test_all_learners_are_evaluated_on_the_same_records(spark, odd_tables, deployed, splits):
     tp, fp, fn, tn = plain.confusion(deployed.pairs(splits[VALIDATE]))
     found = {row["learner"]: row for row in records_of(learning.learner_comparison(spark, odd_tables))}
     assert set(found) == {"boosted_trees", "random_forest", "logistic_regression"}
@@ -151,6 +151,14 @@ def test_shortcuts_in_training_do_not_change_the_trees(spark, odd_tables):
     assert_same(*(trees.transform(vectors).select("record_id", "prediction") for trees in (shortcut, plain_fit)))
 
 
+def test_examples_for_many_tasks_are_read_without_a_shuffle(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(boosting, "_MOST_EXAMPLES_PER_TASK", 50)
+    complete = inputs.complete_census(spark, odd_tables)
+    examples = boosting.as_examples(Preparation.fit(complete).transform(complete))
+    assert examples.rdd.getNumPartitions() > 10 and "Exchange" not in plan_of(examples)
+    assert examples.count() < examples.groupBy().sum("weight").first()[0] == len(COMPLETE)
+
+
 def test_a_reloaded_model_predicts_exactly_as_the_fitted_one(spark, odd_tables, tmp_path):
     complete = inputs.complete_census(spark, odd_tables)
     preparation = Preparation.fit(complete)

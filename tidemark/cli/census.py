@@ -31,7 +31,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--rounds", type=int, nargs="+", default=[STANDARD.rounds], help="numbers of trees to try")
     parser.add_argument("--max-depth", type=int, nargs="+", default=[STANDARD.max_depth], help="depths to try")
     parser.add_argument("--folds", type=int, default=FOLDS, help="folds of the cross-validation; 0 skips it")
-    parser.add_argument("--split", choices=_HELD_OUT, default="validation", help="the split to judge the model on")
+    parser.add_argument("--split", choices=_HELD_OUT, default="validation", help="the split to evaluate the model on")
 
     parser = add_command(commands, "replay", _replay, csv=_CSV, output="a new folder for the messages")
     parser.add_argument("--topic", required=True, help="the topic of every message")

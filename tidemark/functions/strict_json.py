@@ -5,6 +5,7 @@ value, and they turn ``"40"`` into a number and ``40`` into a text. The function
 As the RFC allows, the parser has limits, such as 999 levels of nesting.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,14 +15,17 @@ from tidemark.functions.text import trimmed
 
 _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|\s++'
 
+# A number that no sender can know, and so cannot put into a message. Results do not depend on it.
+_SEAL = secrets.randbits(63)
+
 
 def is_valid(text: Column | str) -> Column:
     """Whether the text, trimmed, is exactly one JSON value. Never null.
 
     The text is parsed inside the array ``[text, seal]``. The seal is found in second place only if the
-    first value took up the whole text, and as it is the text's own hash, the text cannot supply it.
+    first value took up the whole text.
     """
-    return F.try_variant_get(_sealed(text), "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    return F.try_variant_get(_sealed(text), "$[1]", "bigint").eqNullSafe(_SEAL)
 
 
 def compacted(text: Column) -> Column:
@@ -67,4 +71,4 @@ def as_number(value: Column) -> Column:
 
 
 def _sealed(text: Column | str) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), trimmed(text), F.lit(","), F.xxhash64(text), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), trimmed(text), F.lit(f",{_SEAL}]")))

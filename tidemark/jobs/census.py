@@ -70,10 +70,10 @@ def replay_on_clock(delivered: DataFrame, output: str, topic: str, start: dateti
     return _publish(records, output, topic, REPLAY_KEY, F.timestamp_add("SECOND", F.col("line_no"), F.lit(start)))
 
 
-def _write_by_outcome(judged: DataFrame, folder: str) -> DataFrame:
+def _write_by_outcome(checked: DataFrame, folder: str) -> DataFrame:
     """Write all lines in one pass. Each gets an id of its own, so that repeated lines are split independently."""
     fits = F.col("reason").isNull()
-    marked = judged.withColumns(
+    marked = checked.withColumns(
         {
             "record_id": F.monotonically_increasing_id(),
             "line_text": F.when(~fits, F.col("line_text")),

@@ -1 +1 @@
-"""Feature preparation, boosted trees and baselines: fitting, saving and judging them."""
+"""Feature preparation, boosted trees and baselines: fitting, saving and evaluating them."""

@@ -86,16 +86,20 @@ def as_examples(prepared: DataFrame, *by: str, fits: int = 1) -> DataFrame:
     """Prepared records as ``vector``, ``indexed_label`` and ``weight``, ready to be scanned many times.
 
     Records that are equal, also in the columns ``by``, become one example of their combined weight. One
-    shuffle thus shrinks every later pass, and no group of copies burdens a task. The examples are written
-    out, so that a lost executor costs only a reread. ``fits`` is how many will share the cores.
+    shuffle thus shrinks every later pass, and no group of copies burdens a task. ``fits`` is how many fits
+    will share the cores.
+
+    Boosting pairs examples with their errors by position. They are therefore read from files in the shared
+    folder, which unlike a shuffle give the same order again when an executor is lost.
     """
     merged = prepared.groupBy("norm_features", "indexed_label", *by).agg(F.count("*").alias("weight"))
     examples = materialized(merged, "examples")
     size = examples.count()
     cores = prepared.sparkSession.sparkContext.defaultParallelism // fits
     tasks = max(1, min(cores, size // _LEAST_EXAMPLES_PER_TASK), math.ceil(size / _MOST_EXAMPLES_PER_TASK))
-    fitting = examples.coalesce(tasks) if tasks <= examples.rdd.getNumPartitions() else examples.repartition(tasks)
-    return as_vectors(fitting, "weight", *by)
+    if tasks > examples.rdd.getNumPartitions():
+        examples = examples.repartition(tasks).checkpoint()
+    return as_vectors(examples.coalesce(tasks), "weight", *by)
 
 
 def side_by_side[Item, Result](

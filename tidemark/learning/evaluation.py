@@ -1,4 +1,4 @@
-"""Judging models on prepared census records. Label index 1 is the positive class."""
+"""Evaluating models on prepared census records. Label index 1 is the positive class."""
 
 import itertools
 from functools import partial

@@ -19,7 +19,7 @@ _INTEGER = "'[+-]?[0-9]+'"
 _DECIMAL = r"'[+-]?[0-9]+(\.[0-9]+)?'"
 _TYPES = {name: "int" if name == "age" else "double" if name in NUMBERS else "string" for name in FIELDS}
 
-_JUDGED_LINES = f"""data_lines AS (
+_CHECKED_LINES = f"""data_lines AS (
     SELECT *, [nullif({trimmed("piece")}, '') FOR piece IN string_split(line_text, ',')] AS fields
     FROM census_lines WHERE line_no <> 1 AND NOT {is_blank("line_text")}
 ),
@@ -28,7 +28,7 @@ named AS (
         {", ".join(f"fields[{number}] AS {name}" for number, name in enumerate(FIELDS, start=1))}
     FROM data_lines
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN field_count <> 15 THEN NULL
         WHEN age IS NOT NULL AND (NOT regexp_full_match(age, {_INTEGER}) OR try_cast(age AS INTEGER) IS NULL) THEN 'age'
@@ -46,22 +46,22 @@ numbered AS (
 )"""
 
 WELL_FORMED_LINES = f"""
-WITH {_JUDGED_LINES}
+WITH {_CHECKED_LINES}
 SELECT line_no, {", ".join(f"try_cast({name} AS {_TYPES[name]}) AS {name}" for name in FIELDS)}
-FROM judged WHERE field_count = 15 AND bad_field IS NULL
+FROM checked WHERE field_count = 15 AND bad_field IS NULL
 """
 
 CENSUS_CSV_LOAD = f"SELECT * EXCLUDE (line_no) FROM ({WELL_FORMED_LINES})"
 
 CENSUS_CSV_REJECTS = f"""
-WITH {_JUDGED_LINES}
+WITH {_CHECKED_LINES}
 SELECT file_id, line_no, line_text, field_count,
     CASE WHEN field_count <> 15 THEN 'field_count' ELSE 'bad_number' END AS reason, bad_field
-FROM judged WHERE field_count <> 15 OR bad_field IS NOT NULL
+FROM checked WHERE field_count <> 15 OR bad_field IS NOT NULL
 """
 
 CENSUS_CSV_INFER_TYPES = f"""
-WITH {_JUDGED_LINES},
+WITH {_CHECKED_LINES},
 cells AS (SELECT file_id, unnest(range(1, 16)) AS field_no, unnest(fields) AS text FROM named WHERE field_count = 15),
 wanted AS (SELECT file_id, unnest(range(1, 16)) AS field_no FROM (SELECT DISTINCT file_id FROM census_lines))
 SELECT file_id, field_no::INTEGER AS field_no, replace([{each("'@'", FIELDS)}][field_no], '_', '-') AS field_name,

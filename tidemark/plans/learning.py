@@ -1,4 +1,4 @@
-"""Queries that train models on the census and judge them."""
+"""Queries that train models on the census and evaluate them."""
 
 import dataclasses
 from collections.abc import Sequence

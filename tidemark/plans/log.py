@@ -12,7 +12,7 @@ from tidemark.plans.inputs import complete_census, deployed_model, log_records,
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import new_folder
 
-# Retraining learns from the messages before this time and is judged on the others.
+# Retraining learns from the messages before this time and is tried on the others.
 RETRAINING_CUTOFF = datetime.datetime(2025, 3, 31, tzinfo=datetime.UTC)
 
 

@@ -24,7 +24,7 @@ _DIALECT = {
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of CSV files, typed and judged as by :func:`lines.with_typed_fields`.
+    """The data lines of CSV files, typed and checked as by :func:`lines.with_typed_fields`.
 
     The 15 fields are read as texts, because Spark's own conversion would take ``NaN`` and ``1e3`` for numbers.
     ``source_file`` and ``line_text`` tell where to look for a line that does not fit.
