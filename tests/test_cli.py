@@ -2,8 +2,10 @@
 
 import logging
 import random
+import re
 import shlex
 import signal
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -12,6 +14,7 @@ from tests import samples
 from tests.comparing import assert_rows
 from tidemark import cli
 from tidemark.cli.common import serve
+from tidemark.plans.catalog import named_queries
 from tidemark.sources.census_csv import HEADER
 
 RECORDS = 300
@@ -48,7 +51,7 @@ def command(spark, caplog):
     return execute
 
 
-def test_prepare_train_validate_and_score(spark, command, site, ingested):
+def test_prepare_train_validate_retrain_and_score(spark, command, site, ingested):
     shown = command(f"prepare {site}/census.csv {site}/prepared --classes <=50K >50K")
     assert "Labels in index order: <=50K, >50K" in shown
 
@@ -57,6 +60,7 @@ def test_prepare_train_validate_and_score(spark, command, site, ingested):
     shown = command(f"model {places} --only validate")
     assert all(title in shown for title in ("label index 1", "Parameters of model version 1", "match_pct"))
 
+    assert command(f"retrain {places} {ingested}/log --topic people --rounds 1") == "Saved model version 2"
     shown = command(f"score {ingested}/log {site}/models {site}/scoring --topics people --start earliest --once")
     assert all(news in shown for news in ("started", "Newest windows", "terminated"))
     scored, matched = spark.sql("SELECT sum(n), sum(sum_matched) FROM window_hits").first()
@@ -89,8 +93,8 @@ def test_streamed_ingest_listing_repair_and_backfill(spark, command, site, inges
     assert command(f"messages {tmp_path}/store --topic people --rows 3").count('{"age":') == 3
     assert command(f"repair {ingested}/log {tmp_path}/store") == "Inserted 0 messages"
     assert command(f"repair {ingested}/log {tmp_path}/new-store") == f"Inserted {RECORDS} messages"
-    command(f"backfill {tmp_path}/log {tmp_path}/windows")
-    assert_rows(spark.read.parquet(f"{tmp_path}/windows").select("topic", "n"), [("people", RECORDS)])
+    command(f"backfill {tmp_path}/log {tmp_path}/windows --classes <=50K >50K")
+    assert_rows(spark.read.parquet(f"{tmp_path}/windows").select("topic", "n_complete"), [("people", RECORDS)])
 
 
 def test_loading_and_merging_topics(command, odd_tables, tmp_path):
@@ -106,6 +110,11 @@ def test_named_query_and_chain(spark, command, odd_tables, tmp_path):
     assert "published" in command(f"chain {odd_tables} {tmp_path}/chain --rounds 1")
 
 
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(named_queries())
+
+
 @pytest.mark.parametrize("arguments", [["load-topics", "requests"], ["load-topics", "requests", " "], []])
 def test_a_missing_location_is_refused_before_spark_starts(arguments, capsys):
     with pytest.raises(SystemExit):

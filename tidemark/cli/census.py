@@ -6,14 +6,17 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tidemark import reporting
-from tidemark.cli.common import add_command
-from tidemark.functions.splits import DEFAULT_SEED, TEST, VALIDATE
+from tidemark.cli.common import LOG_HELP, add_classes_option, add_command
+from tidemark.functions.splits import DEFAULT_SEED, TEST, TRAIN, VALIDATE
 from tidemark.jobs import census, training
 from tidemark.learning.boosting import FOLDS, STANDARD
-from tidemark.schemas import CLASSES
+from tidemark.learning.preparation import Preparation
 from tidemark.sources.census_csv import read_inferred
+from tidemark.sources.log import open_log
+from tidemark.sources.split_folders import one_split, read_splits
 
 _CSV = "a census CSV file, or a folder of them"
+_MODEL_PLACES = {"prepared": "the output of prepare", "models": "the models' folder"}
 _HELD_OUT = {"validation": VALIDATE, "test": TEST}
 
 
@@ -23,16 +26,20 @@ def add_commands(commands) -> None:
     add_command(commands, "load", _load, csv=_CSV, output="the folder for the typed table and the quarantine")
 
     parser = add_command(commands, "prepare", _prepare, csv=_CSV, output="the folder for preparation and splits")
-    parser.add_argument("--classes", nargs=2, default=CLASSES, metavar=("LOW", "HIGH"), help="the two labels")
+    add_classes_option(parser)
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the draw of the splits")
 
-    parser = add_command(commands, "model", _model, prepared="the output of prepare", models="the models' folder")
+    parser = add_command(commands, "model", _model, **_MODEL_PLACES)
     parser.add_argument("--only", choices=("train", "validate"), help="do one step instead of both")
     parser.add_argument("--rounds", type=int, nargs="+", default=[STANDARD.rounds], help="numbers of trees to try")
     parser.add_argument("--max-depth", type=int, nargs="+", default=[STANDARD.max_depth], help="depths to try")
     parser.add_argument("--folds", type=int, default=FOLDS, help="folds of the cross-validation; 0 skips it")
     parser.add_argument("--split", choices=_HELD_OUT, default="validation", help="the split to evaluate the model on")
 
+    parser = add_command(commands, "retrain", _retrain, **_MODEL_PLACES, log=LOG_HELP)
+    parser.add_argument("--topic", required=True, help="the topic with the labelled messages")
+    parser.add_argument("--rounds", type=int, default=STANDARD.rounds, help="the number of trees")
+
     parser = add_command(commands, "replay", _replay, csv=_CSV, output="a new folder for the messages")
     parser.add_argument("--topic", required=True, help="the topic of every message")
     parser.add_argument("--key", default=census.REPLAY_KEY, help="the key of every message")
@@ -71,6 +78,17 @@ def _model(spark: SparkSession, options: Namespace) -> None:
         reporting.show(f"Quality on the {options.split} split", quality)
 
 
+def _retrain(spark: SparkSession, options: Namespace) -> None:
+    """Save a new model version that learns from the training split and from the labelled messages on the log."""
+    classes = Preparation.load(spark, f"{options.prepared}/preparation").classes
+    records = one_split(read_splits(spark, f"{options.prepared}/splits"), TRAIN)
+    log = open_log(spark, options.log).read()
+    entries = training.labelled_entries(log.where(log.topic == options.topic), classes)
+    settings = dataclasses.replace(STANDARD, rounds=options.rounds)
+    version = training.retrain(records, entries, options.models, settings, classes)
+    reporting.logger.info("Saved model version %d", version)
+
+
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Replay census CSV files as keyed JSON messages, ready for ingest."""
     published = census.replay(spark, options.csv, options.output, options.topic, options.key)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from tidemark.schemas import CLASSES
 from tidemark.streaming.job import StreamJob, run, running
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
@@ -23,6 +24,11 @@ def add_command(commands, name: str, handler: Handler, **places: str) -> argpars
     return parser
 
 
+def add_classes_option(parser: argparse.ArgumentParser) -> None:
+    """Add the option for data that spells its labels in another way."""
+    parser.add_argument("--classes", nargs=2, default=CLASSES, metavar=("LOW", "HIGH"), help="the two labels")
+
+
 def add_once_option(parser: argparse.ArgumentParser) -> None:
     """Add the option that :func:`serve` takes."""
     parser.add_argument("--once", action="store_true", help="stop when all input that has arrived is processed")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import reporting, schemas
-from tidemark.cli.common import LOG_HELP, add_command
+from tidemark.cli.common import LOG_HELP, add_classes_option, add_command
 from tidemark.jobs import archive, ingest, topics
 from tidemark.operators import store
 from tidemark.sources.log import open_log
@@ -31,6 +31,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, "backfill", _backfill, log=LOG_HELP, output="the table of window counts")
     parser.add_argument("--days", type=datetime.date.fromisoformat, nargs="+", default=(), help="by default all")
+    add_classes_option(parser)
 
     add_command(commands, "load-topics", _load_topics, **_TOPIC_PLACES)
     add_command(commands, "merge-topics", _merge_topics, **_TOPIC_PLACES, quarantine="the folder for blank requests")
@@ -40,6 +41,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Check and clean posts, publish them to the log and save them in the store."""
     to = ingest.Destinations.under(spark, options.output, options.log)
     ingest.ingest(spark.read.schema(schemas.POSTS).parquet(options.posts), to)
+    sizes = (table.read().count() for table in (to.store, to.quarantine))
+    reporting.logger.info("The store now holds %d messages, and the quarantine %d posts", *sizes)
 
 
 def _messages(spark: SparkSession, options: Namespace) -> None:
@@ -56,7 +59,7 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the counts per topic, key and four-minute window from the log, in one folder per day."""
-    archive.backfill_windows(open_log(spark, options.log).read(), options.output, options.days)
+    archive.backfill_windows(open_log(spark, options.log).read(), options.output, options.days, options.classes)
 
 
 def _load_topics(spark: SparkSession, options: Namespace) -> None:

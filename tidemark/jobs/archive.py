@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import envelopes, windows
-from tidemark.schemas import LOG_ENTRY
+from tidemark.schemas import CLASSES, LOG_ENTRY
 from tidemark.sources.tables import replace_partitions, write_new
 
 
@@ -19,12 +19,14 @@ def decode(log: DataFrame, output: str) -> DataFrame:
     return write_new(readable, output)
 
 
-def backfill_windows(log: DataFrame, output: str, days: Sequence[datetime.date] = ()) -> DataFrame:
+def backfill_windows(
+    log: DataFrame, output: str, days: Sequence[datetime.date] = (), classes: Sequence[str] = CLASSES
+) -> DataFrame:
     """Rebuild the window counts of the given days, or of all on the log, in one folder per day.
 
     Other days stay as they are. Returns the whole table as read back.
     """
-    counts = windows.traffic_counts(log).withColumn("window_day", F.to_date("window_start"))
+    counts = windows.traffic_counts(log, classes).withColumn("window_day", F.to_date("window_start"))
     if days:
         counts = counts.where(F.col("window_day").isin(*days))
     # Rebalancing gives a quiet day one file and splits a busy one over many tasks.

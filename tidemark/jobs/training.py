@@ -13,7 +13,7 @@ from tidemark.learning.boosting import FOLDS, STANDARD, TreeSettings
 from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
 from tidemark.operators.envelopes import complete_entries
-from tidemark.schemas import MODEL_FIELDS
+from tidemark.schemas import CLASSES, MODEL_FIELDS
 from tidemark.sources.split_folders import one_split, read_splits
 from tidemark.sources.workspace import materialized
 
@@ -47,15 +47,21 @@ def validate(spark: SparkSession, prepared: str, models: str, split_key: int = V
     return evaluation.validation_summary(model, held_out)
 
 
-def labelled_entries(log: DataFrame) -> DataFrame:
+def labelled_entries(log: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The log's entries that a model can learn from, parsed once and written out for repeated use."""
-    return materialized(complete_entries(log, "event_time", *MODEL_FIELDS), "entries")
+    return materialized(complete_entries(log, "event_time", *MODEL_FIELDS, classes=classes), "entries")
 
 
-def retrain(complete: DataFrame, entries: DataFrame, models: str, settings: TreeSettings = STANDARD) -> int:
+def retrain(
+    complete: DataFrame,
+    entries: DataFrame,
+    models: str,
+    settings: TreeSettings = STANDARD,
+    classes: Sequence[str] = CLASSES,
+) -> int:
     """Fit a new preparation and trees on census records and labelled entries together; returns the version."""
     records = complete.select(*MODEL_FIELDS).unionByName(entries.select(*MODEL_FIELDS))
-    preparation = Preparation.fit(records)
+    preparation = Preparation.fit(records, classes)
     return Model.fit(preparation, preparation.transform(records), settings).save(complete.sparkSession, models)
 
 

@@ -1,5 +1,6 @@
 """Simple rules that a trained model must beat: predict the commoner label, overall or per category value."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,7 +14,7 @@ from tidemark.operators.records import field_values
 from tidemark.schemas import CATEGORIES, CLASSES
 
 
-def report(complete: DataFrame, classes: tuple[str, str] = CLASSES) -> DataFrame:
+def report(complete: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Confusion counts and hit summary of the majority rule and of one rule per category, from one scan.
 
     Which class is the rarer, and so the positive one, shows only in the totals. The counts are therefore
@@ -54,9 +55,9 @@ class CategoryBaseline:
     positive_values: list[str]
 
     @classmethod
-    def fit(cls, complete: DataFrame, category: str) -> Self:
+    def fit(cls, complete: DataFrame, category: str, classes: Sequence[str] = CLASSES) -> Self:
         """Learn the rule; ties give index 0. Fitting the preparation first checks that the values are few."""
-        preparation = Preparation.fit(complete)
+        preparation = Preparation.fit(complete, classes)
         shares = preparation.transform(complete).groupBy(category).agg(F.avg("indexed_label").alias("share"))
         return cls(preparation, category, [row[category] for row in shares.where(F.col("share") > 0.5).collect()])
 

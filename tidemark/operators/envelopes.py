@@ -14,7 +14,7 @@ from tidemark.functions import strict_json
 from tidemark.functions.text import decoded, trimmed_or_null
 from tidemark.functions.times import envelope_time, iso_time, lag_ms
 from tidemark.operators.records import is_complete
-from tidemark.schemas import FIELDS, LOG_ENTRY, MODEL_FIELDS, NUMERIC_FIELDS, wire_name
+from tidemark.schemas import CLASSES, FIELDS, LOG_ENTRY, MODEL_FIELDS, NUMERIC_FIELDS, wire_name
 
 # The wrapping as ingest writes it: an opening before the body, and after it a tail that holds the time.
 OPENING, BEFORE_TIME, CLOSING = '{"action":', ',"time":"', '"}'
@@ -77,9 +77,9 @@ def once_per_entry(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*LOG_ENTRY, *columns).distinct()
 
 
-def complete_entries(log: DataFrame, *columns: Column | str) -> DataFrame:
+def complete_entries(log: DataFrame, *columns: Column | str, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The given columns once per log entry that has an event time and a complete record."""
-    return once_per_entry(with_record(log).where(F.col("event_time").isNotNull() & is_complete()), *columns)
+    return once_per_entry(with_record(log).where(F.col("event_time").isNotNull() & is_complete(classes)), *columns)
 
 
 def flatten(log: DataFrame) -> DataFrame:

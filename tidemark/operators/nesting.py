@@ -4,6 +4,7 @@ A layer is a JSON object with an ``action`` and a valid ``time``.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from tidemark.functions.times import envelope_time, envelope_time_text
 from tidemark.operators import envelopes
 from tidemark.operators.envelopes import BEFORE_TIME, CLOSING, OPENING, TAIL_LENGTH, TIME_LENGTH, WRAPPING_LENGTH
 from tidemark.operators.records import is_complete
-from tidemark.schemas import LOG, MODEL_FIELDS
+from tidemark.schemas import CLASSES, LOG, MODEL_FIELDS
 
 _OPENINGS = rf"\A(?:{re.escape(OPENING)})*+"
 _TAIL = rf"{re.escape(BEFORE_TIME)}(.{{{TIME_LENGTH}}}){re.escape(CLOSING)}"
 
 
-def unwrap(log: DataFrame, *carried: str) -> DataFrame:
+def unwrap(log: DataFrame, *carried: str, classes: Sequence[str] = CLASSES) -> DataFrame:
     """For each entry with two or more ``layers``: their first and last times, and the ``body`` inside them."""
     value = F.col("msg_value").cast("string")
     # Two layers end two times with Z", unless escapes hide that. Other values need no parsing.
@@ -37,7 +38,7 @@ def unwrap(log: DataFrame, *carried: str) -> DataFrame:
         "_core.outer_time",
         "_core.inner_time",
         F.to_json("_core.body").alias("body"),
-        is_complete().alias("complete"),
+        is_complete(classes).alias("complete"),
     )
 
 

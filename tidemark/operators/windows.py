@@ -1,5 +1,7 @@
 """Totals per key and four-minute window of event time, on tables and streams alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +43,14 @@ def label_counts(log: DataFrame, preparation: Preparation) -> DataFrame:
     )
 
 
-def traffic_counts(log: DataFrame) -> DataFrame:
+def traffic_counts(log: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Per topic too: the rows with an event time, those with a complete record, and those of them labelled high."""
     return per_window(
-        with_record(log).withColumn("complete", is_complete()),
+        with_record(log).withColumn("complete", is_complete(classes)),
         ["topic", "msg_key"],
         F.count("*").alias("n"),
         F.count_if("complete").alias("n_complete"),
-        F.count_if(F.col("complete") & (F.col("label") == CLASSES[1])).alias("n_high"),
+        F.count_if(F.col("complete") & (F.col("label") == classes[1])).alias("n_high"),
     )
 
 
