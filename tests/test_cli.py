@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import samples
 from tests.comparing import assert_rows
@@ -97,6 +98,13 @@ def test_streamed_ingest_listing_repair_and_backfill(spark, command, site, inges
     assert_rows(spark.read.parquet(f"{tmp_path}/windows").select("topic", "n_complete"), [("people", RECORDS)])
 
 
+def test_a_mistyped_log_does_not_empty_the_days_to_rebuild(spark, command, odd_tables, tmp_path):
+    command(f"backfill {odd_tables}/log_records.parquet {tmp_path}/windows")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        command(f"backfill {tmp_path}/mistyped {tmp_path}/windows --days 2025-03-29")
+    assert not spark.read.parquet(f"{tmp_path}/windows/window_day=2025-03-29").isEmpty()
+
+
 def test_loading_and_merging_topics(command, odd_tables, tmp_path):
     requests = f"{odd_tables}/topic_requests.parquet"
     assert "<new/>" in command(f"load-topics {requests} {tmp_path}/topics")

@@ -12,7 +12,7 @@ from tidemark.jobs import census, training
 from tidemark.learning.boosting import FOLDS, STANDARD
 from tidemark.learning.preparation import Preparation
 from tidemark.sources.census_csv import read_inferred
-from tidemark.sources.log import open_log
+from tidemark.sources.log import read_log
 from tidemark.sources.split_folders import one_split, read_splits
 
 _CSV = "a census CSV file, or a folder of them"
@@ -82,7 +82,7 @@ def _retrain(spark: SparkSession, options: Namespace) -> None:
     """Save a new model version that learns from the training split and from the labelled messages on the log."""
     classes = Preparation.load(spark, f"{options.prepared}/preparation").classes
     records = one_split(read_splits(spark, f"{options.prepared}/splits"), TRAIN)
-    log = open_log(spark, options.log).read()
+    log = read_log(spark, options.log)
     entries = training.labelled_entries(log.where(log.topic == options.topic), classes)
     settings = dataclasses.replace(STANDARD, rounds=options.rounds)
     version = training.retrain(records, entries, options.models, settings, classes)

@@ -10,7 +10,7 @@ from tidemark import reporting, schemas
 from tidemark.cli.common import LOG_HELP, add_classes_option, add_command
 from tidemark.jobs import archive, ingest, topics
 from tidemark.operators import store
-from tidemark.sources.log import open_log
+from tidemark.sources.log import read_log
 
 _STORE = "the message store, which ingest writes"
 _TOPIC_PLACES = {"requests": "Parquet files of request_id and topic_name", "table": "the folder of the topic table"}
@@ -53,13 +53,13 @@ def _messages(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Insert into the store the messages on the log that it lacks."""
-    inserted = ingest.repair_store(open_log(spark, options.log).read(), ingest.open_store(spark, options.store))
+    inserted = ingest.repair_store(read_log(spark, options.log), ingest.open_store(spark, options.store))
     reporting.logger.info("Inserted %d messages", inserted.count())
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the counts per topic, key and four-minute window from the log, in one folder per day."""
-    archive.backfill_windows(open_log(spark, options.log).read(), options.output, options.days, options.classes)
+    archive.backfill_windows(read_log(spark, options.log), options.output, options.days, options.classes)
 
 
 def _load_topics(spark: SparkSession, options: Namespace) -> None:

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import schemas
+from tidemark.schemas import LOG
 from tidemark.session import configure
 from tidemark.sources import files
 from tidemark.sources.segments import AppendTable
+from tidemark.sources.tables import read_folders
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
+_KAFKA = "kafka://"
+
 # The columns of Spark's Kafka source, in the order of the log schema.
 KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -25,7 +28,7 @@ class FolderLog(AppendTable):
     """A log kept as Parquet files. The option ``maxBytesPerTrigger`` keeps a backlog from becoming one huge batch."""
 
     def __init__(self, spark: SparkSession, folder: str, **options: str):
-        super().__init__(spark, folder, schemas.LOG)
+        super().__init__(spark, folder, LOG)
         self.options = options
 
     def subscribe(self, topics: Sequence[str] | None, job_folder: str, start: str = LATEST) -> DataFrame:
@@ -79,13 +82,18 @@ Log = FolderLog | KafkaLog
 
 def open_log(spark: SparkSession, location: str, **options: str) -> Log:
     """The log at ``kafka://host:port,...``, or else in the folder of that name. Options go to Spark's source."""
-    servers = location.removeprefix("kafka://")
+    servers = location.removeprefix(_KAFKA)
     return FolderLog(spark, location, **options) if servers == location else KafkaLog(spark, servers, **options)
 
 
+def read_log(spark: SparkSession, location: str) -> DataFrame:
+    """All records of a log or of a Parquet archive of one. A folder that does not exist is an error, not empty."""
+    return open_log(spark, location).read() if location.startswith(_KAFKA) else read_folders(spark, [location], LOG)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the log's column names."""
-    return records.select(*KAFKA_COLUMNS).toDF(*schemas.LOG.names)
+    return records.select(*KAFKA_COLUMNS).toDF(*LOG.names)
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
