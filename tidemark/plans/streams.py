@@ -189,6 +189,7 @@ def stream_score_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     If the session names Kafka servers, the service runs on them until it is stopped. Otherwise a folder
     stands in for the broker: the first wave of the archive is its backlog, and the others arrive live.
     """
+    # The service loads its models itself; this makes sure that there is one.
     inputs.deployed_model(spark, data_dir)
 
     def service_on(log: Log, folder: str) -> StreamJob:
