@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.ml import Pipeline
@@ -21,6 +22,7 @@ from tests.comparing import (
 )
 from tests.samples import csv_line, person
 from tidemark.jobs import census as census_jobs
+from tidemark.jobs.training import training_set
 from tidemark.learning import preparation as preparation_module
 from tidemark.learning.preparation import Preparation
 from tidemark.plans import census, census_sql
@@ -89,7 +91,7 @@ def test_loading_again_replaces_records_and_quarantine(spark, tmp_path):
     output = str(tmp_path / "table")
     dirty = _csv_file(tmp_path, "dirty.csv", csv_line(person()), "", "short, line", csv_line(person(age="old")))
     assert census_jobs.load(spark, dirty, output).count() == 1
-    quarantine = f"{output}/outcome=quarantined"
+    quarantine = f"{output}/000001/outcome=quarantined"
     assert_rows(
         spark.read.parquet(quarantine).select(F.col("source_file").endswith("dirty.csv"), "line_text", "reason"),
         [(True, "short, line", "field_count"), (True, csv_line(person(age="old")), "bad_number")],
@@ -97,7 +99,7 @@ def test_loading_again_replaces_records_and_quarantine(spark, tmp_path):
 
     clean = _csv_file(tmp_path, "clean.csv", csv_line(person(age=50)))
     assert_rows(census_jobs.load(spark, clean, output).select("age"), [(50,)])
-    assert spark.read.parquet(quarantine).isEmpty()
+    assert_rows(spark.read.parquet(f"{output}/000002").select("outcome"), [("loaded",)])
 
 
 def test_preparing_again_doubles_nothing(spark, tmp_path):
@@ -106,11 +108,27 @@ def test_preparing_again_doubles_nothing(spark, tmp_path):
     first = rows_of(census_jobs.prepare_files(spark, csv_path, str(output)))
     assert rows_of(census_jobs.prepare_files(spark, csv_path, str(output))) == first
     assert len(first) == 60
-    assert sorted(folder.name for folder in output.glob("splits/key=*")) == ["key=1", "key=2", "key=3"]
-    set_aside = spark.read.parquet(f"{output}/lines/outcome=quarantined")
+    assert sorted(folder.name for folder in output.glob("000002/splits/key=*")) == ["key=1", "key=2", "key=3"]
+    set_aside = spark.read.parquet(f"{output}/lines/000002/outcome=quarantined")
     assert_rows(set_aside.select("reason"), [("incomplete",), ("field_count",)])
 
 
+def test_splits_and_preparation_change_together_and_spare_a_running_reader(spark, tmp_path):
+    old, new = (_records(spark, *[person(sex=sex)] * 10) for sex in "FM")
+    being_read = census_jobs.prepare(old, str(tmp_path))
+
+    def sexes() -> tuple[list, list]:
+        preparation, records = training_set(spark, str(tmp_path))
+        return preparation.values["sex"], sorted({row["sex"] for row in records_of(records)})
+
+    with mock.patch.object(Preparation, "write_into", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        census_jobs.prepare(new, str(tmp_path))
+    assert sexes() == (["F"], ["F"])
+    census_jobs.prepare(new, str(tmp_path))
+    assert sexes() == (["M"], ["M"])
+    assert_rows(being_read.select("sex"), [("F",)] * 10)
+
+
 def test_prepared_deliveries(spark, odd_tables):
     complete = plain.complete(records_of(run_sql(census_sql.CENSUS_CSV_LOAD, odd_tables)))
     fitted = plain.Preparation(complete)

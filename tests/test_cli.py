@@ -15,6 +15,7 @@ from tests import samples
 from tests.comparing import assert_rows
 from tidemark import cli
 from tidemark.cli.common import serve
+from tidemark.jobs.archive import read_window_counts
 from tidemark.plans.catalog import named_queries
 from tidemark.sources.census_csv import HEADER
 
@@ -73,7 +74,7 @@ def test_inspect_and_load(spark, command, site, tmp_path):
     types = dict(line.split() for line in command(f"inspect {site}/census.csv").splitlines()[2:17])
     assert (types["age"], types["hours-per-week"], types["label"]) == ("int", "double", "string")
     command(f"load {site}/census.csv {tmp_path}")
-    assert spark.read.parquet(f"{tmp_path}/outcome=loaded").count() == RECORDS
+    assert spark.read.parquet(f"{tmp_path}/000001/outcome=loaded").count() == RECORDS
 
 
 @pytest.mark.parametrize("option", ["", "--memory '1 minute'"])
@@ -95,14 +96,14 @@ def test_streamed_ingest_listing_repair_and_backfill(spark, command, site, inges
     assert command(f"repair {ingested}/log {tmp_path}/store") == "Inserted 0 messages"
     assert command(f"repair {ingested}/log {tmp_path}/new-store") == f"Inserted {RECORDS} messages"
     command(f"backfill {tmp_path}/log {tmp_path}/windows --classes <=50K >50K")
-    assert_rows(spark.read.parquet(f"{tmp_path}/windows").select("topic", "n_complete"), [("people", RECORDS)])
+    assert_rows(read_window_counts(spark, f"{tmp_path}/windows").select("topic", "n_complete"), [("people", RECORDS)])
 
 
 def test_a_mistyped_log_does_not_empty_the_days_to_rebuild(spark, command, odd_tables, tmp_path):
     command(f"backfill {odd_tables}/log_records.parquet {tmp_path}/windows")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         command(f"backfill {tmp_path}/mistyped {tmp_path}/windows --days 2025-03-29")
-    assert not spark.read.parquet(f"{tmp_path}/windows/window_day=2025-03-29").isEmpty()
+    assert not read_window_counts(spark, f"{tmp_path}/windows").where("window_day = '2025-03-29'").isEmpty()
 
 
 def test_loading_and_merging_topics(command, odd_tables, tmp_path):

@@ -1,6 +1,7 @@
 """Tables, saved versions, the log's two homes and the working space."""
 
 import datetime
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.samples import minutes
 from tidemark import schemas
 from tidemark.frames import small_frame
 from tidemark.sources import files, log, versions, workspace
 from tidemark.sources.keyed import InsertOnceTable, UpsertTable
+from tidemark.sources.partitions import read_partitions, replace_partitions
 from tidemark.sources.segments import AppendTable
 
 
@@ -101,6 +103,18 @@ def test_the_newest_whole_version_replaces_older_ones(spark, tmp_path):
     assert [files.read_text(spark, f"{path}/note") for path in paths] == ["new", "old"]
 
 
+def test_rebuilt_partitions_replace_older_ones_and_no_file_is_removed(spark, tmp_path):
+    folder, schema = str(tmp_path), _pairs(spark).schema
+    assert read_partitions(spark, folder, schema).isEmpty()
+    replace_partitions(_pairs(spark, ("old", 1), ("old", 2), ("old", 3)), folder, "value")
+    being_read = read_partitions(spark, folder, schema)
+    replace_partitions(_pairs(spark, ("new", 2), ("new", 4)), folder, "value", rebuilt=[2, 3])
+    table = read_partitions(spark, folder, schema)
+    assert_rows(table, [("old", 1), ("new", 2), ("new", 4)])
+    assert_rows(being_read, [("old", 1), ("old", 2), ("old", 3)])
+    assert re.findall(r"PartitionFilters: .*value#\d+ = (\d)", plan_of(table.where("value = 2"))) == ["2"]
+
+
 def test_moving_replaces_nothing_and_removing_spares_the_files_of_others(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).mkdir()

@@ -7,13 +7,11 @@ from pyspark.sql import SparkSession
 
 from tidemark import reporting
 from tidemark.cli.common import LOG_HELP, add_classes_option, add_command
-from tidemark.functions.splits import DEFAULT_SEED, TEST, TRAIN, VALIDATE
+from tidemark.functions.splits import DEFAULT_SEED, TEST, VALIDATE
 from tidemark.jobs import census, training
 from tidemark.learning.boosting import FOLDS, STANDARD
-from tidemark.learning.preparation import Preparation
 from tidemark.sources.census_csv import read_inferred
 from tidemark.sources.log import read_log
-from tidemark.sources.split_folders import one_split, read_splits
 
 _CSV = "a census CSV file, or a folder of them"
 _MODEL_PLACES = {"prepared": "the output of prepare", "models": "the models' folder"}
@@ -80,12 +78,11 @@ def _model(spark: SparkSession, options: Namespace) -> None:
 
 def _retrain(spark: SparkSession, options: Namespace) -> None:
     """Save a new model version that learns from the training split and from the labelled messages on the log."""
-    classes = Preparation.load(spark, f"{options.prepared}/preparation").classes
-    records = one_split(read_splits(spark, f"{options.prepared}/splits"), TRAIN)
+    preparation, records = training.training_set(spark, options.prepared)
     log = read_log(spark, options.log)
-    entries = training.labelled_entries(log.where(log.topic == options.topic), classes)
+    entries = training.labelled_entries(log.where(log.topic == options.topic), preparation.classes)
     settings = dataclasses.replace(STANDARD, rounds=options.rounds)
-    version = training.retrain(records, entries, options.models, settings, classes)
+    version = training.retrain(records, entries, options.models, settings, preparation.classes)
     reporting.logger.info("Saved model version %d", version)
 
 

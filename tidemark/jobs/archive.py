@@ -3,12 +3,13 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import envelopes, windows
-from tidemark.schemas import CLASSES, LOG_ENTRY
-from tidemark.sources.tables import replace_partitions, write_new
+from tidemark.schemas import CLASSES, LOG_ENTRY, WINDOW_COUNTS
+from tidemark.sources.partitions import read_partitions, replace_partitions
+from tidemark.sources.tables import write_new
 
 
 def decode(log: DataFrame, output: str) -> DataFrame:
@@ -30,4 +31,10 @@ def backfill_windows(
     if days:
         counts = counts.where(F.col("window_day").isin(*days))
     # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-    return replace_partitions(counts.hint("rebalance", "window_day"), output, "window_day", rebuilt=days)
+    replace_partitions(counts.hint("rebalance", "window_day"), output, "window_day", rebuilt=days)
+    return read_window_counts(log.sparkSession, output)
+
+
+def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`backfill_windows` keeps, with each day as it was last rebuilt."""
+    return read_partitions(spark, folder, WINDOW_COUNTS)

@@ -3,6 +3,7 @@
 import datetime
 import secrets
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,20 @@ from tidemark.learning.preparation import Preparation
 from tidemark.operators import lines, posts
 from tidemark.operators.records import is_complete
 from tidemark.schemas import CLASSES, FIELDS
+from tidemark.sources import versions
 from tidemark.sources.census_csv import read_csv
 from tidemark.sources.split_folders import write_splits
-from tidemark.sources.tables import replace_partitions, write_new
+from tidemark.sources.tables import read_folder, write_new
 
 REPLAY_KEY = "census"
 
-LOADED, QUARANTINED = OUTCOMES = ("loaded", "quarantined")
+LOADED, QUARANTINED = "loaded", "quarantined"
 
 
 def load(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
-    """Write typed records to ``<output>/outcome=loaded`` and malformed lines to ``<output>/outcome=quarantined``.
+    """Write typed records to ``outcome=loaded`` and malformed lines to ``outcome=quarantined``.
 
-    Both replace those of an earlier run. Returns the records as read back.
+    Both lie in ``<output>/<version>``, which replaces that of an earlier run. Returns the records as read back.
     """
     return _write_by_outcome(read_csv(spark, csv_path), output)
 
@@ -42,8 +44,9 @@ def prepare_files(
 def prepare(complete: DataFrame, output: str, classes: Sequence[str] = CLASSES, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit the preparation on all records, then split them at random.
 
-    Writes ``<output>/preparation`` and ``<output>/splits/key=1|2|3``, replacing those of an earlier run,
-    and returns the splits as read back.
+    The preparation and ``splits/key=1|2|3`` are saved as one ``<output>/<version>``, which replaces that of an
+    earlier run, so vectors are never found beside a preparation that did not make them. Returns the splits as
+    read back.
     """
     preparation = Preparation.fit(complete, classes)
     reporting.logger.info("Labels in index order: %s", ", ".join(preparation.labels))
@@ -51,9 +54,7 @@ def prepare(complete: DataFrame, output: str, classes: Sequence[str] = CLASSES,
     prepared = preparation.transform(complete).select(
         "record_id", *FIELDS, "indexed_label", "features", "norm_features", split_key
     )
-    splits = write_splits(prepared, f"{output}/splits")
-    preparation.save(complete.sparkSession, f"{output}/preparation")
-    return splits
+    return write_splits(prepared, output, partial(preparation.write_into, complete.sparkSession))
 
 
 def replay(spark: SparkSession, csv_path: str, output: str, topic: str, key: str = REPLAY_KEY) -> DataFrame:
@@ -72,7 +73,7 @@ def replay_on_clock(delivered: DataFrame, output: str, topic: str, start: dateti
 
 def _write_by_outcome(checked: DataFrame, folder: str) -> DataFrame:
     """Write all lines in one pass. Each gets an id of its own, so that repeated lines are split independently."""
-    fits = F.col("reason").isNull()
+    spark, fits = checked.sparkSession, F.col("reason").isNull()
     marked = checked.withColumns(
         {
             "record_id": F.monotonically_increasing_id(),
@@ -80,8 +81,9 @@ def _write_by_outcome(checked: DataFrame, folder: str) -> DataFrame:
             "outcome": F.when(fits, LOADED).otherwise(QUARANTINED),
         }
     )
-    written = replace_partitions(marked, folder, "outcome", rebuilt=OUTCOMES)
-    return written.where(F.col("outcome") == LOADED).select("record_id", *FIELDS)
+    version = versions.save(spark, folder, marked.write.partitionBy("outcome").parquet)
+    _, path = versions.locate(spark, folder, version)
+    return read_folder(spark, path, marked.schema).where(F.col("outcome") == LOADED).select("record_id", *FIELDS)
 
 
 def _publish(records: DataFrame, output: str, topic: str, key: str, received_at: Column) -> DataFrame:

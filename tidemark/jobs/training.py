@@ -14,10 +14,20 @@ from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
 from tidemark.operators.envelopes import complete_entries
 from tidemark.schemas import CLASSES, MODEL_FIELDS
+from tidemark.sources import versions
 from tidemark.sources.split_folders import one_split, read_splits
 from tidemark.sources.workspace import materialized
 
 
+def training_set(spark: SparkSession, prepared: str) -> tuple[Preparation, DataFrame]:
+    """The newest preparation of a prepared folder, and the training split that was made with it."""
+    version, _ = versions.locate(spark, prepared)
+    preparation = Preparation.load(spark, prepared, version)
+    if not preparation.row_count:
+        raise ValueError(f"There are no complete records to train on in {prepared}")
+    return preparation, one_split(read_splits(spark, prepared, version), TRAIN)
+
+
 def train(
     spark: SparkSession, prepared: str, models: str, grid: Sequence[TreeSettings] = (STANDARD,), folds: int = FOLDS
 ) -> int:
@@ -27,10 +37,7 @@ def train(
     """
     if folds < 2 and (folds or len(grid) != 1):
         raise ValueError("Cross-validation needs two or more folds; only a single grid point can do with none")
-    preparation = Preparation.load(spark, f"{prepared}/preparation")
-    if not preparation.row_count:
-        raise ValueError(f"There are no complete records to train on in {prepared}")
-    training = one_split(read_splits(spark, f"{prepared}/splits"), TRAIN)
+    preparation, training = training_set(spark, prepared)
     if folds:
         return Model.cross_validate(preparation, training, grid, folds).save(spark, models)
     return Model.fit(preparation, training, grid[0]).save(spark, models)
@@ -40,7 +47,7 @@ def validate(spark: SparkSession, prepared: str, models: str, split_key: int = V
     """Reload the newest model, show its parameters and a sample, and return its quality on a held-out split."""
     model = Model.load(spark, models)
     # The model's own preparation makes the vectors, in case the splits were prepared anew since training.
-    held_out = model.preparation.transform(one_split(read_splits(spark, f"{prepared}/splits"), split_key))
+    held_out = model.preparation.transform(one_split(read_splits(spark, prepared), split_key))
     reporting.show("Held-out records of label index 1", evaluation.positive_sample(model, held_out))
     reporting.show(f"Parameters of model version {model.version}", model.parameters(spark))
     reporting.logger.debug("All settings of the trees:\n%s", model.trees.explainParams())

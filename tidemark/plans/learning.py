@@ -36,7 +36,7 @@ def gbt_score_census(spark: SparkSession, data_dir: str, settings: TreeSettings
     """Train and save the trees, and give every complete record the reloaded model's prediction."""
     models = new_folder(spark, "models")
     prepared = train_on_census(spark, data_dir, models, [settings], folds=0)
-    scored = Model.load(spark, models).predict(read_splits(spark, f"{prepared}/splits"))
+    scored = Model.load(spark, models).predict(read_splits(spark, prepared))
     return scored.select(
         "record_id", "split_key", "label", "indexed_label", "probability", "prediction", "predicted_label", "matched"
     )
@@ -54,7 +54,7 @@ def gbt_grid_search(spark: SparkSession, data_dir: str, grid: Sequence[TreeSetti
     """Cross-validate a grid of settings, save the best point's refit, and report every point's scores."""
     models = new_folder(spark, "grid-models")
     prepared = train_on_census(spark, data_dir, models, grid)
-    held_out = one_split(read_splits(spark, f"{prepared}/splits"), VALIDATE)
+    held_out = one_split(read_splits(spark, prepared), VALIDATE)
     return evaluation.grid_report(Model.load(spark, models), held_out)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -101,6 +102,18 @@ WINDOW_HITS = _schema(
     last_version=IntegerType(),
 )
 
+# What a backfill keeps per topic, key and window. The day of the window's start names its folder.
+WINDOW_COUNTS = _schema(
+    topic=StringType(),
+    msg_key=StringType(),
+    window_start=TimestampType(),
+    window_end=TimestampType(),
+    n=LongType(),
+    n_complete=LongType(),
+    n_high=LongType(),
+    window_day=DateType(),
+)
+
 # The tables of a data folder, which the named queries read.
 TABLES = {
     "census": StructType([StructField("record_id", LongType()), *CENSUS]),

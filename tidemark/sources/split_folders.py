@@ -1,23 +1,40 @@
-"""The training, validation and test splits as the folders ``key=1``, ``key=2`` and ``key=3``."""
+"""The training, validation and test splits as the folders ``<version>/splits/key=1``, ``key=2`` and ``key=3``."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.splits import SPLITS
-from tidemark.sources.tables import replace_partitions
+from tidemark.sources import versions
+from tidemark.sources.tables import read_folder
+
+
+def write_splits(records: DataFrame, folder: str, write_beside: Callable[[str], None] | None = None) -> DataFrame:
+    """Write records by their ``split_key`` in one pass, replacing older splits, and return them as read back.
 
+    What ``write_beside`` adds to the version's folder comes into view together with the splits.
+    """
+    spark, keyed = records.sparkSession, records.withColumnRenamed("split_key", "key")
 
-def write_splits(records: DataFrame, folder: str) -> DataFrame:
-    """Write records by their ``split_key`` in one pass, replacing older splits, and return them as read back."""
-    written = replace_partitions(records.withColumnRenamed("split_key", "key"), folder, "key", rebuilt=SPLITS)
-    return written.withColumnRenamed("key", "split_key")
+    def write(path: str) -> None:
+        keyed.write.partitionBy("key").parquet(f"{path}/splits")
+        if write_beside:
+            write_beside(path)
 
+    root = _root(spark, folder, versions.save(spark, folder, write))
+    return read_folder(spark, root, keyed.schema).withColumnRenamed("key", "split_key")
 
-def read_splits(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all splits, with their ``split_key``."""
-    return spark.read.parquet(folder).withColumnRenamed("key", "split_key")
+
+def read_splits(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The records of all splits with their ``split_key``, by default from the newest version."""
+    return spark.read.parquet(_root(spark, folder, version)).withColumnRenamed("key", "split_key")
 
 
 def one_split(splits: DataFrame, split_key: int) -> DataFrame:
     """The records of one split. The folders of the others are not opened."""
     return splits.where(F.col("split_key") == split_key)
+
+
+def _root(spark: SparkSession, folder: str, version: int | None) -> str:
+    _, path = versions.locate(spark, folder, version)
+    return f"{path}/splits"

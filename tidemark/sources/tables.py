@@ -1,6 +1,6 @@
-"""Plain Parquet tables: reading them, writing new ones and replacing single partitions."""
+"""Plain Parquet tables: reading them and writing new ones."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,21 +37,3 @@ def write_new(rows: DataFrame, folder: str) -> DataFrame:
     """Write a table that does not exist yet, and return it as read back."""
     rows.write.parquet(folder)
     return read_folder(rows.sparkSession, folder, rows.schema)
-
-
-def replace_partitions(rows: DataFrame, folder: str, column: str, rebuilt: Collection = ()) -> DataFrame:
-    """Write one subfolder per value of the column, replacing those and no others; returns the whole table.
-
-    Values in ``rebuilt`` are replaced even if no row has them, so that no outdated rows stay there.
-    """
-    spark = rows.sparkSession
-    partitions = (f"{folder}/{column}={value}" for value in rebuilt)
-    # A mark that outlives the write shows that Spark had nothing to replace its partition with.
-    marks = {partition: files.hidden_path(partition) for partition in partitions if files.exists(spark, partition)}
-    for mark in marks.values():
-        files.make_folder(spark, mark)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
-    for partition, mark in marks.items():
-        if files.exists(spark, mark):
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
-    return read_folder(spark, folder, rows.schema)

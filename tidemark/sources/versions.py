@@ -1,7 +1,7 @@
 """Saving by numbered versions: the newest replaces the older ones for every reader.
 
-Nothing is overwritten, so a running job never finds a half-written model, and any version can be
-loaded again to roll back.
+Nothing is overwritten, so a running job never finds a half-written model or table, and any version
+can be loaded again to roll back.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,12 @@ from tidemark.sources import files
 
 def latest(spark: SparkSession, folder: str) -> int:
     """The number of the newest version; 0 if none has been saved."""
-    return max((int(name) for name in files.names(spark, folder) if name.isdigit()), default=0)
+    return max(_numbers(spark, folder), default=0)
+
+
+def paths(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all versions, oldest first."""
+    return [_path(folder, version) for version in _numbers(spark, folder)]
 
 
 def save(spark: SparkSession, folder: str, write: Callable[[str], None]) -> int:
@@ -33,5 +38,9 @@ def locate(spark: SparkSession, folder: str, version: int | None = None) -> tupl
     return version, _path(folder, version)
 
 
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name) for name in files.names(spark, folder) if name.isdigit())
+
+
 def _path(folder: str, version: int) -> str:
     return f"{folder}/{version:06d}"
