@@ -101,8 +101,10 @@ class InsertOnceTable:
         stretches = dated.groupBy("day").agg(F.min(micros), F.max(micros)).collect()
         if not stretches:
             return
-        known = stacked(self._keys_between(*stretch) for stretch in stretches)
-        new = dated.dropDuplicates(self._key).join(known, self._key, "left_anti")
+        held_days = set(files.names(self._spark, self._folder))
+        new = dated.dropDuplicates(self._key)
+        if known := [self._keys_between(*stretch) for stretch in stretches if stretch.day in held_days]:
+            new = new.join(stacked(known), self._key, "left_anti")
         with files.draft(self._spark, self._folder) as unfinished:
             new.write.partitionBy("day").parquet(unfinished)
             # If this stops between two days, a repeated insert finds the rows of the first and adds the others.
@@ -111,8 +113,7 @@ class InsertOnceTable:
                 day.attach(f"{unfinished}/{partition}", "inserted")
 
     def _read_days(self, days: Sequence[str]) -> DataFrame:
-        folders = (f"{self._folder}/{day}" for day in days)
-        return read_folders(self._spark, [path for path in folders if files.exists(self._spark, path)], self._schema)
+        return read_folders(self._spark, [f"{self._folder}/{day}" for day in days], self._schema)
 
     def _keys_between(self, day: str, first_micros: int, last_micros: int) -> DataFrame:
         first, last = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
