@@ -1,6 +1,7 @@
 """How streaming jobs behave from batch to batch, and across stops."""
 
 import logging
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -127,6 +128,24 @@ def test_the_service_takes_up_a_new_model_and_accounts_for_every_record(spark, l
     assert_rows(dead_letters.select("reason"), [("unseen_category",), ("bad_json",)])
 
 
+def test_a_batch_that_stops_halfway_is_finished_by_the_model_that_began_it(spark, live, odd_tables, deployed, tmp_path):
+    models = f"{tmp_path}/models"
+    deployed_model(spark, odd_tables).save(spark, models)
+    usual, novel = (log_row(1, envelope(body(record))) for record in (person(), person(race="New")))
+    with mock.patch.object(windows.TotalsBoard, "upsert", side_effect=ConnectionError):
+        with pytest.raises(StreamingQueryException):
+            live.feed(scoring.service_job(live.records, models, live.job_folder), [usual, novel])
+    entries = training.labelled_entries(samples.frame(spark, "log_records", [novel]))
+    training.retrain(complete_census(spark, odd_tables), entries, models, samples.FEW_TREES)
+
+    service = scoring.service_job(live.records, models, live.job_folder)
+    live.feed(service)
+    assert_rows(service.result().select("n", "last_version"), [(1, 1)])
+    live.feed(service, [novel])
+    assert_rows(service.result().select("n", "last_version"), [(2, 2)])
+    assert scoring.open_dead_letters(spark, live.job_folder).read().count() == 1
+
+
 def test_a_subscriber_starts_at_the_latest_position_and_then_keeps_its_own(live, tmp_path):
     folder = f"{tmp_path}/late-comer"
     live.publish(log_row(1, "before"))

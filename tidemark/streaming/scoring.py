@@ -10,7 +10,7 @@ from tidemark.learning.preparation import Preparation
 from tidemark.operators import scoring, windows
 from tidemark.operators.scoring import Scorer
 from tidemark.reporting import logger
-from tidemark.sources import versions
+from tidemark.sources import files, versions
 from tidemark.sources.keyed import InsertOnceTable, UpsertTable
 from tidemark.sources.segments import AppendTable
 from tidemark.streaming.job import StreamJob, appending, batch_names
@@ -68,10 +68,15 @@ def service_job(records: DataFrame, models: str, folder: str, name: str = "windo
     sums, dead_letters = open_window_hits(spark, folder), open_dead_letters(spark, folder)
     board, name_of = TotalsBoard(sums, name), batch_names(spark, folder)
 
+    def version_for(batch_id: int) -> int:
+        # A batch that runs again keeps its model, or a record could be both a dead letter and counted.
+        note = f"{folder}/batch_models/{name_of(batch_id)}"
+        return int(files.remembered(spark, note, lambda: str(versions.latest(spark, models))))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal model
-        if versions.latest(spark, models) != model.version:
-            model = Model.load(spark, models)
+        if (version := version_for(batch_id)) != model.version:
+            model = Model.load(spark, models, version)
             logger.info("Job %s takes up model version %d", name, model.version)
         made_by = dict.fromkeys(("first_version", "last_version"), F.lit(model.version))
         with cached(scoring.outcomes(batch, model)) as scored:
