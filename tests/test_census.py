@@ -118,7 +118,7 @@ def test_splits_and_preparation_change_together_and_spare_a_running_reader(spark
     being_read = census_jobs.prepare(old, str(tmp_path))
 
     def sexes() -> tuple[list, list]:
-        preparation, records = training_set(spark, str(tmp_path))
+        _, preparation, records = training_set(spark, str(tmp_path))
         return preparation.values["sex"], sorted({row["sex"] for row in records_of(records)})
 
     with mock.patch.object(Preparation, "write_into", side_effect=ConnectionError), pytest.raises(ConnectionError):

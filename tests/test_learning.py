@@ -11,6 +11,7 @@ from tests.comparing import assert_drawn_with_chance, assert_rows, assert_same,
 from tests.samples import FEW_TREES
 from tidemark.functions.splits import TEST, TRAIN, VALIDATE
 from tidemark.jobs import training
+from tidemark.jobs.census import prepare
 from tidemark.learning import boosting
 from tidemark.learning.boosting import GridPoint, TreeSettings
 from tidemark.learning.model import Model
@@ -170,6 +171,15 @@ def test_a_reloaded_model_predicts_exactly_as_the_fitted_one(spark, odd_tables,
     assert before == after
 
 
+def test_a_model_is_validated_on_its_own_held_out_records_after_a_new_draw(spark, odd_tables, splits, tmp_path):
+    complete, prepared, models = inputs.complete_census(spark, odd_tables), f"{tmp_path}/prepared", f"{tmp_path}/models"
+    prepare(complete, prepared)
+    training.train(spark, prepared, models, [TreeSettings(rounds=1, max_depth=1)], folds=0)
+    redrawn = prepare(complete, prepared, seed=1)
+    assert redrawn.where(redrawn.split_key == VALIDATE).count() != len(splits[VALIDATE])
+    assert training.validate(spark, prepared, models).first().total == len(splits[VALIDATE])
+
+
 def test_training_needs_complete_records(spark, empty_tables):
     with pytest.raises(ValueError, match="no complete records"):
         learning.census_train_validate(spark, empty_tables)

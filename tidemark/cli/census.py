@@ -78,11 +78,11 @@ def _model(spark: SparkSession, options: Namespace) -> None:
 
 def _retrain(spark: SparkSession, options: Namespace) -> None:
     """Save a new model version that learns from the training split and from the labelled messages on the log."""
-    preparation, records = training.training_set(spark, options.prepared)
+    splits_version, preparation, records = training.training_set(spark, options.prepared)
     log = read_log(spark, options.log)
     entries = training.labelled_entries(log.where(log.topic == options.topic), preparation.classes)
     settings = dataclasses.replace(STANDARD, rounds=options.rounds)
-    version = training.retrain(records, entries, options.models, settings, preparation.classes)
+    version = training.retrain(records, entries, options.models, settings, preparation.classes, splits_version)
     reporting.logger.info("Saved model version %d", version)
 
 

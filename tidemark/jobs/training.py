@@ -1,7 +1,9 @@
 """Jobs that train, validate and retrain the model."""
 
+import dataclasses
 import datetime
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,21 @@ from tidemark.sources.split_folders import one_split, read_splits
 from tidemark.sources.workspace import materialized
 
 
-def training_set(spark: SparkSession, prepared: str) -> tuple[Preparation, DataFrame]:
-    """The newest preparation of a prepared folder, and the training split that was made with it."""
+class TrainingSet(NamedTuple):
+    """One version of a prepared folder: its preparation, and the training split that was made with it."""
+
+    version: int
+    preparation: Preparation
+    records: DataFrame
+
+
+def training_set(spark: SparkSession, prepared: str) -> TrainingSet:
+    """The newest version of a prepared folder."""
     version, _ = versions.locate(spark, prepared)
     preparation = Preparation.load(spark, prepared, version)
     if not preparation.row_count:
         raise ValueError(f"There are no complete records to train on in {prepared}")
-    return preparation, one_split(read_splits(spark, prepared, version), TRAIN)
+    return TrainingSet(version, preparation, one_split(read_splits(spark, prepared, version), TRAIN))
 
 
 def train(
@@ -37,17 +47,22 @@ def train(
     """
     if folds < 2 and (folds or len(grid) != 1):
         raise ValueError("Cross-validation needs two or more folds; only a single grid point can do with none")
-    preparation, training = training_set(spark, prepared)
+    splits_version, preparation, training = training_set(spark, prepared)
     if folds:
-        return Model.cross_validate(preparation, training, grid, folds).save(spark, models)
-    return Model.fit(preparation, training, grid[0]).save(spark, models)
+        model = Model.cross_validate(preparation, training, grid, folds)
+    else:
+        model = Model.fit(preparation, training, grid[0])
+    return dataclasses.replace(model, splits_version=splits_version).save(spark, models)
 
 
 def validate(spark: SparkSession, prepared: str, models: str, split_key: int = VALIDATE) -> DataFrame:
-    """Reload the newest model, show its parameters and a sample, and return its quality on a held-out split."""
+    """Reload the newest model, show its parameters and a sample, and return its quality on a held-out split.
+
+    The split is of the version that the model was trained on. A later one may hold out records that it has learned.
+    """
     model = Model.load(spark, models)
-    # The model's own preparation makes the vectors, in case the splits were prepared anew since training.
-    held_out = model.preparation.transform(one_split(read_splits(spark, prepared), split_key))
+    # The model's own preparation makes the vectors, since retraining fits a new one.
+    held_out = model.preparation.transform(one_split(read_splits(spark, prepared, model.splits_version), split_key))
     reporting.show("Held-out records of label index 1", evaluation.positive_sample(model, held_out))
     reporting.show(f"Parameters of model version {model.version}", model.parameters(spark))
     reporting.logger.debug("All settings of the trees:\n%s", model.trees.explainParams())
@@ -65,11 +80,13 @@ def retrain(
     models: str,
     settings: TreeSettings = STANDARD,
     classes: Sequence[str] = CLASSES,
+    splits_version: int | None = None,
 ) -> int:
     """Fit a new preparation and trees on census records and labelled entries together; returns the version."""
     records = complete.select(*MODEL_FIELDS).unionByName(entries.select(*MODEL_FIELDS))
     preparation = Preparation.fit(records, classes)
-    return Model.fit(preparation, preparation.transform(records), settings).save(complete.sparkSession, models)
+    model = Model.fit(preparation, preparation.transform(records), settings)
+    return dataclasses.replace(model, splits_version=splits_version).save(complete.sparkSession, models)
 
 
 def retrain_and_rescore(

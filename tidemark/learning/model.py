@@ -22,13 +22,17 @@ from tidemark.sources import files, versions
 
 @dataclass(frozen=True)
 class Model:
-    """``grid`` and ``metric`` tell how it was cross-validated, if it was. ``version`` is set by loading."""
+    """``grid`` and ``metric`` tell how it was cross-validated, if it was. ``version`` is set by loading.
+
+    ``splits_version`` is the version of the prepared folder whose training split it learned from, if any.
+    """
 
     preparation: Preparation
     trees: GBTClassificationModel
     grid: Sequence[GridPoint] = ()
     metric: str | None = None
     version: int | None = None
+    splits_version: int | None = None
 
     @classmethod
     def fit(cls, preparation: Preparation, training: DataFrame, settings: TreeSettings = STANDARD) -> Self:
@@ -77,7 +81,8 @@ class Model:
         def write(path: str) -> None:
             self.trees.write().session(spark).save(f"{path}/trees")
             self.preparation.write_into(spark, path)
-            validation = {"metric": self.metric, "grid": [dataclasses.asdict(point) for point in self.grid]}
+            grid = [dataclasses.asdict(point) for point in self.grid]
+            validation = {"metric": self.metric, "grid": grid, "splits_version": self.splits_version}
             files.write_text(spark, f"{path}/validation.json", json.dumps(validation, indent=1))
 
         return versions.save(spark, folder, write)
@@ -93,6 +98,7 @@ class Model:
             [GridPoint(TreeSettings(**point["settings"]), point["fold_f1"]) for point in validation["grid"]],
             validation["metric"],
             version,
+            validation.get("splits_version"),
         )
 
     def parameters(self, spark: SparkSession) -> DataFrame:
