@@ -1,6 +1,7 @@
 """The session settings that the library depends on."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Only times written like this get the statistics by which a scan skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A Python worker holds several copies of a batch, so batches of long texts must be cut by their size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # RocksDB lets stream state outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -51,6 +54,8 @@ def configure(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # Streams keep one state store per shuffle partition; 200 of them swamp one machine.
         defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        # Python workers must find the library even where it is not installed.
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)

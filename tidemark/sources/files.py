@@ -35,6 +35,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in found if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the present state of a file or folder, from its place, size and age."""
     file_system, location = _locate(spark, path)
