@@ -1,7 +1,9 @@
 """Each corpus operator with its production settings, applied to a whole table of a data folder."""
 
+import hashlib
 import itertools
 import zlib
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 import numpy as np
@@ -128,9 +130,13 @@ def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words lie in repeats of 35 words or more, and a digest of the others."""
+
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(b" ".join(text.as_py().split())).hexdigest() for text in texts], pa.string())
+
     cut = repeats.remove_repeats(_documents(spark, sf_dir).select("doc_id", "text"), REPEAT_LENGTHS)
-    digest = F.sha2(F.concat_ws(" ", rows.words_of(rows.text())), 256)
-    return cut.select("doc_id", "findings.n_words", "findings.n_removed", digest.alias("kept_sha256"))
+    return cut.select("doc_id", "findings.n_words", "findings.n_removed", digest(rows.text_bytes()).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,8 +41,6 @@ _PLACE_BITS = np.uint64(2**32 - 1)
 # A run of windows travels as one number: the first word of its first window times this, plus their count.
 _RUN_UNIT = 2**16
 
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-
 _SEED_FIELDS = ["anchor", "extension", "run", "n"]
 _SEEDS = ", ".join(f"{name} bigint" for name in (*DOCUMENT_KEY, *_SEED_FIELDS))
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -160,8 +158,10 @@ def _extensions(keyed: DataFrame, seeds: DataFrame, lengths: Lengths) -> DataFra
         F.collect_list(F.when(F.col("n") == 1, F.col("run"))).alias("single"),
         F.collect_list(F.when(F.col("n") > 1, F.col("run"))).alias("repeated"),
     )
-    texts = keyed.select(*DOCUMENT_KEY, "text").join(wanted, DOCUMENT_KEY)
-    return texts.withColumn("text", rows.text_bytes()).mapInArrow(extend, _SEEDS)
+    # With all their columns, the documents are shuffled just as for the final cut, and Spark does that only once.
+    others = F.struct(keyed.colRegex("`(?!text$).*`")).alias("others")
+    columns = [*DOCUMENT_KEY, rows.text_bytes().alias("text"), wanted["single"], wanted["repeated"], others]
+    return keyed.join(wanted, DOCUMENT_KEY).select(columns).mapInArrow(extend, _SEEDS)
 
 
 def _tallied(seeds: DataFrame) -> DataFrame:
@@ -186,7 +186,8 @@ def _windows(runs: np.ndarray) -> np.ndarray:
 
 def _cut(text: bytes, single_runs: np.ndarray, lengths: Lengths) -> tuple:
     """A text's fields of :data:`_CUT`. Its rest is null if nothing is cut, to spare sending it back."""
-    is_space = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
+    data = np.frombuffer(b" " + text, np.uint8)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     word_starts = np.flatnonzero(is_space[:-1] & ~is_space[1:])
     n_words = len(word_starts)
     is_repeat = np.ones(max(n_words - lengths.window + 1, 0), bool)
