@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**19
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about 2 MB, which bounds the arrays that are made per byte or token."""
+    """Cut a batch into runs of whole texts of about 500 KB, which bounds the arrays that are made per byte or token."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
     return itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(texts)]))

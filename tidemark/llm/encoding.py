@@ -9,8 +9,6 @@ import hashlib
 import itertools
 import json
 import os
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
@@ -25,10 +23,12 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import rows
 from tidemark.llm.arrays import bounds_of, cut_bytes, flat_bytes
+from tidemark.llm.piece_memory import PieceMemory, Tokenized
 
-# A worker remembers this many short pieces, in some 130 MB.
-_REMEMBERED_PIECES = 900_000
-_LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 256
+
+# How a byte-level vocabulary spells a space.
+_SPACE = "\u0120"
 
 # Steps of a tokenizer that never look across the places at which texts are cut.
 _LOCAL_NORMALIZERS = (
@@ -71,10 +71,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._with_spans = with_spans
-        self._width = 3 if with_spans else 1
-        self._known: dict[str, bytes] = {}
+        self._memory = PieceMemory(self._tokenize, 3 if with_spans else 1)
         self.cuts_texts = _allows_cuts(json.loads(definition))
 
+        # A word's last token has a suffix, or else its first token has the space.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks_word[list(vocabulary.values())] = [(self._suffix or _SPACE) in token for token in vocabulary]
+
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of texts that are not null."""
         data, text_bounds = flat_bytes(texts)
@@ -87,40 +92,41 @@ class Encoder:
         piece_bounds = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, piece_bounds, pa.string())
 
-        distinct = pieces.dictionary_encode()
-        records = pa.array(self._records(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, record_bounds = flat_bytes(records.take(distinct.indices))
-        fields, token_bounds = packed.view("<u4").reshape(-1, self._width), record_bounds // (4 * self._width)
-        bounds = token_bounds[np.searchsorted(piece_bounds, text_bounds)]
+        fields, counts = self._memory.tokens(pieces)
+        bounds = bounds_of(counts)[np.searchsorted(piece_bounds, text_bounds)]
         if not self._with_spans:
             return Tokens(fields[:, 0], bounds)
-        origins = np.repeat(bounds_of(pc.utf8_length(pieces).to_numpy())[:-1], np.diff(token_bounds))
+        origins = np.repeat(bounds_of(pc.utf8_length(pieces).to_numpy())[:-1], counts)
         return Tokens(fields[:, 0], bounds, origins + fields[:, 1], origins + fields[:, 2])
 
-    def _records(self, pieces: np.ndarray) -> list[bytes]:
-        """For each of the distinct pieces, the fields of its tokens as 32-bit numbers."""
-        records = list(map(self._known.get, pieces))
-        missing = [place for place, record in enumerate(records) if record is None]
-        if len(self._known) > _REMEMBERED_PIECES:
-            # Frequent pieces turn up early, so the newest are the ones to forget.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        new = pieces[missing].tolist()
-        for place, piece, record in zip(missing, new, self._tokenize(new)):
-            records[place] = record
-            if len(piece) <= _LONGEST_REMEMBERED:
-                self._known[piece] = record
-        return records
-
-    def _tokenize(self, pieces: list[str]) -> Iterator[bytes]:
-        for some in itertools.batched(pieces, 1024):
-            if self._with_spans:
-                for encoded in self._tokenizer.encode_batch(some, add_special_tokens=False):
-                    fields = (field for token, span in zip(encoded.ids, encoded.offsets) for field in (token, *span))
-                    yield array("I", fields).tobytes()
-            else:
-                for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                    yield array("I", encoded.ids).tobytes()
+    def _tokenize(self, pieces: list[str], join_words: bool = True) -> Tokenized:
+        """A call costs as much as a word does, so plain words are encoded many at once and parted at their marks."""
+        may_join = join_words and self.cuts_texts
+        is_word = np.array([may_join and piece[0] == " " and piece[1:].isalpha() for piece in pieces], bool)
+        words, others = (list(itertools.compress(pieces, chosen.tolist())) for chosen in (is_word, ~is_word))
+        joined = list(map("".join, itertools.batched(words, _WORDS_PER_CALL)))
+        fields, call_bounds = self._call([*joined, *others])
+
+        marks = np.flatnonzero(self._marks_word[fields[: call_bounds[len(joined)], 0]])
+        if len(marks) != len(words):
+            return self._tokenize(pieces, join_words=False)
+        bounds = np.append(np.append(0, marks + 1)[:-1] if self._suffix else marks, call_bounds[len(joined) :])
+        if self._with_spans:
+            origins = bounds_of(list(map(len, words)))[:-1]
+            origins -= origins[np.arange(len(words)) // _WORDS_PER_CALL * _WORDS_PER_CALL]
+            fields[: bounds[len(words)], 1:] -= np.repeat(origins, np.diff(bounds)[: len(words)])[:, None]
+        turn = np.argsort(np.argsort(~is_word, kind="stable"))
+        return fields, bounds[turn], np.diff(bounds)[turn]
+
+    def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each token of the texts, with its id and perhaps its span, and the bounds between the texts."""
+        encode = self._tokenizer.encode_batch if self._with_spans else self._tokenizer.encode_batch_fast
+        encodings, flatten = encode(texts, add_special_tokens=False), itertools.chain.from_iterable
+        fields = np.fromiter(flatten(encoded.ids for encoded in encodings), np.int64)[:, None]
+        if self._with_spans:
+            spans = np.fromiter(flatten(flatten(encoded.offsets for encoded in encodings)), np.int64)
+            fields = np.hstack((fields, spans.reshape(-1, 2)))
+        return fields, bounds_of(list(map(len, encodings)))
 
 
 _worker_encoder: dict[tuple, Encoder] = {}
