@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.frames import small_frame
 from tidemark.llm.arrays import slices
 from tidemark.llm.encoding import Vocabulary, encodable_text
 from tidemark.llm.rows import broadcast_if_few
+from tidemark.sources import files
 
 _ENCODED = "doc_id bigint, start_in_part bigint, n_tokens bigint, token_ids array<int>"
 _PART_STARTS = "part int, part_start bigint"
@@ -52,7 +53,8 @@ def write_token_files(
     A null or empty text gives the end id alone, and a long one stays whole. Null ids come first. Rows with the same
     id are all written, ordered by a hash of their text. Other columns are ignored, and no rows give an empty table.
 
-    The texts are sorted before they are encoded, because they are smaller than their ids.
+    The texts are sorted before they are encoded, because they are smaller than their ids. If every task already has
+    a range of ids to itself, as in a corpus that was numbered while it was written, nothing is shuffled.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,13 +70,20 @@ def write_token_files(
                 })
                 written += len(ids)
 
-    spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint"), encodable_text())
-    encoded = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(encode, _ENCODED)
-    encoded.withColumn("part", F.spark_partition_id()).write.options(**layout.options()).orc(f"{folder}/parts")
-
-    sizes = dict(sorted(_read_parts(spark, folder).groupBy("part").sum("n_tokens").collect()))
-    starts = zip(sizes, itertools.accumulate(sizes.values(), initial=0))
+    def write(ordered: DataFrame, path: str) -> list[Row]:
+        encoded = ordered.select("doc_id", encodable_text()).mapInArrow(encode, _ENCODED)
+        encoded.withColumn("part", F.spark_partition_id()).write.options(**layout.options()).orc(path)
+        return _extents(_read_parts(spark, path), F.col("part"), F.col("n_tokens"))
+
+    spark, order = documents.sparkSession, ["doc_id", F.xxhash64("text")]
+    texts, parts = documents.select(F.col("doc_id").cast("bigint"), "text"), None
+    if _if_apart(_extents(texts, F.spark_partition_id(), F.lit(0))):
+        # Spark may partition the rows differently when it reads their texts, so the files have the last word.
+        with files.draft(spark, folder) as unfinished:
+            if parts := _if_apart(write(texts.sortWithinPartitions(order), unfinished)):
+                files.move(spark, unfinished, f"{folder}/parts")
+    parts = parts or write(texts.orderBy(order), f"{folder}/parts")
+    starts = zip((row.part for row in parts), itertools.accumulate((row.size for row in parts), initial=0))
     small_frame(spark, starts, _PART_STARTS).coalesce(1).write.orc(f"{folder}/starts")
 
 
@@ -84,10 +93,25 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` is the number of ids of all documents before. Filters on ``doc_id`` reach the ORC indexes.
     """
     starts = spark.read.schema(_PART_STARTS).orc(f"{folder}/starts")
-    placed = _read_parts(spark, folder).join(broadcast_if_few(starts, starts.count()), "part")
+    placed = _read_parts(spark, f"{folder}/parts").join(broadcast_if_few(starts, starts.count()), "part")
     start = F.col("part_start") + F.col("start_in_part")
     return placed.select("doc_id", start.alias("start"), "n_tokens", "token_ids")
 
 
-def _read_parts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{_ENCODED}, part int").orc(f"{folder}/parts")
+def _read_parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{_ENCODED}, part int").orc(path)
+
+
+def _extents(rows: DataFrame, part: Column, size: Column) -> list[Row]:
+    """One row per task, in their order: its ``first`` and ``last`` id, its ``size`` and whether it has null ids."""
+    found = [F.min("doc_id"), F.max("doc_id"), F.sum(size), F.bool_or(F.isnull("doc_id"))]
+    per_part = rows.withColumn("part", part).groupBy("part").agg(*found)
+    return sorted(per_part.toDF("part", "first", "last", "size", "has_nulls").collect())
+
+
+def _if_apart(parts: list[Row]) -> list[Row] | None:
+    """The parts in the order of their ids, if each has a range of ids to itself."""
+    if any(part.has_nulls for part in parts):
+        return None
+    ordered = sorted(parts, key=lambda part: part.first)
+    return ordered if all(one.last < other.first for one, other in itertools.pairwise(ordered)) else None
