@@ -104,14 +104,16 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' token ids as ORC, and read back each one's place, length and checksum."""
 
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.values.to_numpy().view(np.uint32), lists.offsets.to_pylist()
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(bounds)], pa.int64())
-
-    folder, documents = new_folder(spark, "tokens"), read_corpus_table(spark, sf_dir, "documents")
-    write_token_files(documents, folder, Vocabulary.load(spark, WORD_VOCABULARY), end_id=1)
-    return read_token_files(spark, folder).withColumn("ids_crc32", checksum("token_ids")).drop("token_ids")
+    def with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, bounds = batch["token_ids"].values.to_numpy(), batch["token_ids"].offsets.to_numpy().tolist()
+            checksums = [zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(bounds)]
+            yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
+
+    folder = new_folder(spark, "tokens")
+    write_token_files(_documents(spark, sf_dir), folder, Vocabulary.load(spark, WORD_VOCABULARY), end_id=1)
+    columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return read_token_files(spark, folder).mapInArrow(with_checksums, columns)
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
