@@ -1,6 +1,7 @@
 """Column functions for text, JSON, times, splits and quality measures."""
 
 import datetime
+import itertools
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import plain, samples
 from tests.comparing import applied, assert_drawn_with_chance, records_of, rows_of
 from tidemark.frames import small_frame
-from tidemark.functions import metrics, splits, strict_json, text, times
+from tidemark.functions import json_outline, metrics, splits, strict_json, text, times
 
 
 def test_trimming_removes_only_ascii_white_space(spark):
@@ -54,6 +55,26 @@ def test_only_strict_json_is_valid(spark):
     assert dict(zip(given, found)) == {value: plain.parsed(value) is not plain.NOT_JSON for value in given}
 
 
+def test_json_has_no_limits_of_depth_or_length(spark):
+    valid = samples.BEYOND_PARSER_LIMITS
+    invalid = [*(f"{text}]" for text in valid), "[" * 5000 + "]" * 4999 + "}", "0" * 2000, f"{valid[0]},{valid[0]}"]
+    assert applied(spark, strict_json.is_valid, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
+
+
+def test_the_outline_accepts_exactly_the_valid_sequences_of_tokens(spark):
+    tokens = ["[", "]", "{", "}", ",", '"a" :', " 1"]
+    given = ["".join(chosen) for length in range(6) for chosen in itertools.product(tokens, repeat=length)]
+    given += [*samples.VALID_JSON, *samples.INVALID_JSON, '{"a":1,2}', '[1,"a":2]', '[{"a":[1,{}],"b":"]"},[]]']
+    found = applied(spark, lambda text: json_outline.outlined(text, lambda _: F.lit(1)).isNotNull(), given)
+    assert [text for text, valid in zip(given, found) if valid != (plain.parsed(text) is not plain.NOT_JSON)] == []
+
+
+def test_member_names_are_found_beyond_the_parser_s_limits(spark):
+    name, deep = "n" * 55_000, samples.BEYOND_PARSER_LIMITS[1]
+    given = [f'{{"{name}": null, "b": null, "c": {deep}, "\\u0062": 1}}', samples.BEYOND_PARSER_LIMITS[0]]
+    assert list(map(dict, applied(spark, strict_json.member_nulls, given))) == [{name: True, "b": False, "c": False}, {}]
+
+
 def test_members_keep_their_json_type(spark):
     given = ['{"a":40}', '{"a":"40"}', '{"a":true}', '{"a":null}', '{"a":[4]}', '{"a":1,"a":"x"}', "{}", "[]"]
     numbers, texts = (

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same, plan_of
 from tidemark import frames
+from tidemark.operators import store
 from tidemark.operators.numbering import with_positions
 from tidemark.plans import census, log, messages
 from tidemark.plans.catalog import named_queries
 from tidemark.plans.inputs import SCORING_TOPIC, TEST_TOPIC
+from tidemark.sources.tables import read_table
 
 
 def _scans(plan: str, table: str) -> list[str]:
@@ -61,6 +63,24 @@ def test_a_long_topic_list_is_not_broadcast(spark, small_tables, monkeypatch):
     assert_same(by_shuffle, by_broadcast)
 
 
+def test_a_frequent_topic_is_split_when_the_topics_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "4k")
+    stored = session.range(0, 20_000, 1, 8).withColumn("topic", F.expr("if(id % 10 = 0, string(id), 'frequent')"))
+    listing = store.sharing_topics_with(stored, stored)
+    assert len(listing.collect()) == 20_000 and "skew=true" in plan_of(listing)
+
+
+def test_a_repair_shuffles_only_digests_of_the_store(spark, small_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = (read_table(session, small_tables, name) for name in ("log_records", "stored_messages"))
+    after_store_scan = plan_of(store.missing_from_store(*tables)).partition("stored_messages.parquet")[2]
+    assert set(re.findall(r"\) Exchange\nInput \[(\d+)\]", after_store_scan)) == {"1"}
+
+
 def test_each_split_is_read_alone(spark, small_tables):
     plan = plan_of(census.split_folders_balance(spark, small_tables))
     assert re.findall(r"PartitionFilters: .*key#\d+ = (\d)", plan) == ["1", "2", "3"]

@@ -2,15 +2,19 @@
 
 Spark's JSON functions forgive what a message format must not: they stop reading after the first
 value, and they turn ``"40"`` into a number and ``40`` into a text. The functions here do neither.
-As the RFC allows, the parser has limits, such as 999 levels of nesting.
+
+The parser refuses 1,000 levels of nesting, numbers of over 1,000 digits and very long names. A refused text that is
+long enough for that gets a second look by :mod:`tidemark.functions.json_outline`, which has no such limits.
 """
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.json_outline import Outline, outlined
+from tidemark.functions.literals import bound
 from tidemark.functions.text import trimmed
 
 _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|\s++'
@@ -18,14 +22,13 @@ _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|\s++'
 # A number that no sender can know, and so cannot put into a message. Results do not depend on it.
 _SEAL = secrets.randbits(63)
 
+# No text of up to this many bytes can meet a limit of the parser.
+_ALWAYS_PARSED_BYTES = 1000
 
-def is_valid(text: Column | str) -> Column:
-    """Whether the text, trimmed, is exactly one JSON value. Never null.
 
-    The text is parsed inside the array ``[text, seal]``. The seal is found in second place only if the
-    first value took up the whole text.
-    """
-    return F.try_variant_get(_sealed(text), "$[1]", "bigint").eqNullSafe(_SEAL)
+def is_valid(text: Column | str) -> Column:
+    """Whether the text, trimmed, is exactly one JSON value. Never null."""
+    return _is_parsed(text) | _if_long(text, lambda _: F.lit(True)).isNotNull()
 
 
 def compacted(text: Column) -> Column:
@@ -34,10 +37,64 @@ def compacted(text: Column) -> Column:
 
 
 def parsed(text: Column | str) -> Column:
-    """Valid JSON as a variant, or else null."""
+    """Valid JSON as a variant, or else null. Beyond the parser's limits it is :func:`abridged` to its top level."""
+    return F.coalesce(parsed_within_limits(text), abridged(text))
+
+
+def parsed_within_limits(text: Column | str) -> Column:
+    """Valid JSON as a variant; null for any other text, and for one beyond the parser's limits."""
     sealed = _sealed(text)
     # Spark parses only once for all three uses if the condition alone has two of them.
-    return F.when(sealed.isNotNull() & is_valid(text), F.try_variant_get(sealed, "$[0]", "variant"))
+    return F.when(sealed.isNotNull() & _is_parsed(text), F.try_variant_get(sealed, "$[0]", "variant"))
+
+
+def abridged(text: Column | str, keeping: str | None = None) -> Column:
+    """A variant for valid JSON that may be beyond the parser's limits; null for an invalid or a short text.
+
+    It has the top-level members, and those of the member named by ``keeping``, but none with a very long name. Numbers
+    are rounded to doubles, and arrays and other objects are empty.
+    """
+
+    def shorten(outline: Outline, found: Column, value: Column, inner_name: str | None = None) -> Column:
+        def spelled(one: Column) -> Column:
+            inside = _emptied(outline.first_token(one))
+            if inner_name:
+                inside = F.when(one.key == inner_name, shorten(outline, found, one)).otherwise(inside)
+            return F.concat(outline.quoted_key(one.before), F.lit(":"), inside)
+
+        own = F.filter(found, lambda one: (one.depth == value.depth + 1) & one.before.between(value.before, value.after))
+        return _emptied(outline.first_token(value), F.concat_ws(",", F.transform(own, spelled)))
+
+    def shortened(outline: Outline) -> Column:
+        short = F.filter(outline.members(), lambda one: (one.depth <= 2) & (F.length(one.key) <= _ALWAYS_PARSED_BYTES))
+        whole = F.struct(F.lit(0).alias("depth"), F.lit(-1).alias("before"), F.size(outline.tokens).alias("after"))
+        return bound(short, lambda found: shorten(outline, found, whole, keeping))
+
+    return F.try_parse_json(_if_long(text, shortened))
+
+
+def member_text(text: Column, name: str) -> Column:
+    """A member that a JSON object has, as compact JSON with numbers and escapes as they are spelled there."""
+
+    def last(outline: Outline) -> Column:
+        named = F.filter(outline.members(), lambda one: (one.depth == 1) & (one.key == name))
+        return bound(F.try_element_at(named, F.lit(-1)), outline.text)
+
+    return outlined(compacted(text), last)
+
+
+def member_nulls(text: Column | str) -> Column:
+    """A map from the member names of a JSON object to whether their value is null; no names for any other text."""
+
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, place: ~one.key.eqNullSafe(F.get(ordered, place + 1).key))
+
+    def by_outline(outline: Outline) -> Column:
+        top = bound(F.sort_array(F.filter(outline.members(), lambda one: one.depth == 1)), last_of_each)
+        return F.map_from_entries(F.transform(top, lambda one: F.struct(one.key, outline.first_token(one) == "null")))
+
+    by_parser = F.transform_values(members(parsed_within_limits(text)), lambda _, value: F.is_variant_null(value))
+    return F.coalesce(by_parser, F.when(~_is_parsed(text), _if_long(text, by_outline)))
 
 
 def member(value: Column | str, name: str) -> Column:
@@ -70,5 +127,23 @@ def as_number(value: Column) -> Column:
     return F.when(~only_castable, F.try_variant_get(value, "$", "double"))
 
 
+def _if_long(text: Column | str, use: Callable[[Outline], Column]) -> Column:
+    return F.when(F.octet_length(text) > _ALWAYS_PARSED_BYTES, outlined(text, use))
+
+
+def _emptied(first_token: Column, members_text: Column | None = None) -> Column:
+    """The value that begins with a token, with no elements, only the given members, and a number as a double."""
+    rounded = F.replace(first_token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+    as_object = F.lit("{}") if members_text is None else F.concat(F.lit("{"), members_text, F.lit("}"))
+    return F.when(first_token.startswith("{"), as_object).when(first_token == "[", "[]").otherwise(
+        F.coalesce(rounded, first_token)
+    )
+
+
+def _is_parsed(text: Column | str) -> Column:
+    """The text is parsed inside ``[text, seal]``. The seal is in second place only if one value took up the text."""
+    return F.try_variant_get(_sealed(text), "$[1]", "bigint").eqNullSafe(_SEAL)
+
+
 def _sealed(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), trimmed(text), F.lit(f",{_SEAL}]")))

@@ -45,6 +45,13 @@ def digest(data: Column | str) -> Column:
     return F.unhex(F.sha2(data, 256))
 
 
+def digest_of(*names: str) -> Column:
+    """One :func:`digest` of several texts or byte strings. Lengths keep the parts, and null and empty, apart."""
+    lengths = F.concat_ws(",", *(F.coalesce(F.octet_length(name), F.lit(-1)) for name in names), F.lit(""))
+    contents = (F.coalesce(F.col(name).cast("binary"), F.lit(b"")) for name in names)
+    return digest(F.concat(lengths.cast("binary"), *contents))
+
+
 def camel_case(name: Column | str) -> Column:
     """``page_path`` and ``Page_Path`` as ``pagePath``. Only ASCII letters change case."""
 

@@ -62,10 +62,9 @@ def with_record(log: DataFrame, fields: Sequence[str] = MODEL_FIELDS) -> DataFra
 def with_time_as_written(log: DataFrame) -> DataFrame:
     """Decode log rows and add ``time_text``, the value's ``time`` of any JSON type, and its ``parsed_time``."""
     rows = _matched_or_parsed(log)
-    # from_json renders a member that is no string as compact JSON, in its original order.
-    rendered = F.from_json(strict_json.compacted(F.col("_other")), "time string")["time"]
-    has_time = strict_json.member("_json", "time").isNotNull()
-    rows = computed_once(rows, {"time_text": F.coalesce(_time_text(), F.when(has_time, rendered))})
+    time = strict_json.member("_json", "time")
+    as_json = F.when(time.isNotNull() & ~F.is_variant_null(time), strict_json.member_text(F.col("_other"), "time"))
+    rows = computed_once(rows, {"time_text": F.coalesce(_time_text(), as_json)})
     return rows.withColumn("parsed_time", iso_time(F.col("time_text"))).drop(*_WORKING_COLUMNS)
 
 
@@ -128,7 +127,8 @@ def _matched_or_parsed(log: DataFrame, captured: Sequence[str] = ()) -> DataFram
     rows = computed_once(decode(log), {"_groups": groups})
     matched = F.coalesce(F.element_at("_groups", -1) != "", F.lit(False))
     rows = computed_once(rows, {"_matched": matched, "_other": F.when(~matched, F.col("msg_value"))})
-    return computed_once(rows, {"_json": strict_json.parsed("_other")})
+    rows = computed_once(rows, {"_json": strict_json.parsed_within_limits("_other")})
+    return computed_once(rows, {"_json": F.coalesce("_json", strict_json.abridged("_other", keeping="action"))})
 
 
 def _time_text() -> Column:

@@ -1,9 +1,9 @@
 """Messages in several envelopes, which come about when a sender posts what it has read from the log.
 
-A layer is a JSON object with an ``action`` and a valid ``time``.
+A layer is a JSON object with an ``action`` and a valid ``time``. A forwarding loop can pile up more layers than a
+JSON parser follows, so they are taken off by their place in the text, and the body keeps its own spelling.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,33 +11,27 @@ from pyspark.sql import functions as F
 
 from tidemark.frames import computed_once
 from tidemark.functions import strict_json
+from tidemark.functions.json_outline import Outline, outlined
 from tidemark.functions.times import envelope_time, envelope_time_text
 from tidemark.operators import envelopes
-from tidemark.operators.envelopes import BEFORE_TIME, CLOSING, OPENING, TAIL_LENGTH, TIME_LENGTH, WRAPPING_LENGTH
 from tidemark.operators.records import is_complete
 from tidemark.schemas import CLASSES, LOG, MODEL_FIELDS
 
-_OPENINGS = rf"\A(?:{re.escape(OPENING)})*+"
-_TAIL = rf"{re.escape(BEFORE_TIME)}(.{{{TIME_LENGTH}}}){re.escape(CLOSING)}"
-
 
 def unwrap(log: DataFrame, *carried: str, classes: Sequence[str] = CLASSES) -> DataFrame:
     """For each entry with two or more ``layers``: their first and last times, and the ``body`` inside them."""
     value = F.col("msg_value").cast("string")
-    # Two layers end two times with Z", unless escapes hide that. Other values need no parsing.
-    candidates = envelopes.decode(log.where(value.like('%Z"%Z"%') | value.contains("\\u")))
-    # Every layer takes up at least its wrapping, so the value's length bounds the steps.
-    steps = F.array_repeat(F.lit(0), (F.octet_length("msg_value") / WRAPPING_LENGTH).cast("int"))
-    core = F.aggregate(steps, _without_plain_layers(F.col("msg_value")), _peel)
-    nested = computed_once(candidates, {"_core": core}).where(F.col("_core.layers") >= 2)
-    members = envelopes.census_members(F.col("_core.body"))
+    # Two layers end two times with Z", unless an escape hides that. Other values need no parsing.
+    candidates = envelopes.decode(log.where(value.like('%Z"%Z"%') | value.contains("\\u005")))
+    nested = computed_once(candidates, {"_core": outlined("msg_value", _core)}).where(F.col("_core.layers") >= 2)
+    nested = computed_once(nested, {"_record": envelopes.census_members(strict_json.parsed("_core.body"))})
     return envelopes.once_per_entry(
-        nested.withColumns({name: envelopes.census_field(members, name) for name in MODEL_FIELDS}),
+        nested.withColumns({name: envelopes.census_field(F.col("_record"), name) for name in MODEL_FIELDS}),
         *carried,
         "_core.layers",
         "_core.outer_time",
         "_core.inner_time",
-        F.to_json("_core.body").alias("body"),
+        strict_json.compacted(F.col("_core.body")).alias("body"),
         is_complete(classes).alias("complete"),
     )
 
@@ -49,39 +43,42 @@ def mended(log: DataFrame) -> DataFrame:
     return unwrap(log, "msg_key", "log_time", "time_type").withColumns(as_bytes).select(LOG.names)
 
 
-def _progress(body: Column, layers: Column, outer_time: Column, inner_time: Column) -> Column:
-    return F.struct(
-        body.alias("body"),
-        layers.alias("layers"),
-        outer_time.alias("outer_time"),
-        inner_time.alias("inner_time"),
-        F.lit(False).alias("finished"),
-    )
+def _core(outline: Outline) -> Column:
+    """The layers, times and body of a valid text, from one walk over its members from the outside in."""
 
+    def sortable(member: Column) -> Column:
+        # At each depth times come before actions, and the last of equal names, which counts, comes first.
+        return F.struct(member.depth, member.key == "action", -member.before, member.alias("member"))
 
-def _without_plain_layers(value: Column) -> Column:
-    """The progress after cutting off, by position, the layers that read exactly as ingest writes them.
+    def meet(so_far: Column, member: Column) -> Column:
+        is_own = (member.depth == so_far.layers + 1) & member.before.between(so_far.before, so_far.after)
+        time = envelope_time(strict_json.as_text(F.try_parse_json(outline.first_token(member))))
+        stamp = F.get(so_far.times, 0)
+        inside = _progress(so_far.layers + 1, member.before, member.after, F.coalesce(so_far.outer_time, stamp), stamp)
+        return (
+            F.when(~is_own, so_far)
+            .when((member.key == "action") & stamp.isNotNull(), inside)
+            .when((member.key == "time") & (F.size(so_far.times) == 0), so_far.withField("times", F.array(time)))
+            .otherwise(so_far)
+        )
 
-    A forwarding loop can pile up more of those than a JSON parser follows.
-    """
-    layers = (F.length(F.regexp_extract(value, _OPENINGS, 0)) / len(OPENING)).cast("int")
-    tails = F.regexp_extract_all(F.right(value, layers * TAIL_LENGTH), F.lit(_TAIL))
-    times = F.array_compact(F.transform(tails, envelope_time))
-    inside = F.substr(value, layers * len(OPENING) + 1, F.length(value) - layers * WRAPPING_LENGTH)
-    # Parsing trims these two, but inside an envelope they are no white space.
-    body = F.when((F.size(times) == layers) & ~inside.rlike(r"[\x0b\f]"), strict_json.parsed(inside))
+    wanted = F.filter(outline.members(), lambda member: member.key.isin("action", "time"))
     no_time = F.lit(None).cast("timestamp")
-    return F.when(body.isNotNull(), _progress(body, layers, F.get(times, layers - 1), F.get(times, 0))).otherwise(
-        _progress(strict_json.parsed(value), F.lit(0), no_time, no_time)
+    return F.aggregate(
+        F.sort_array(F.transform(wanted, sortable)).member,
+        _progress(F.lit(0), F.lit(-1), F.size(outline.tokens), no_time, no_time),
+        meet,
+        lambda last: last.withField("body", outline.text(last)),
     )
 
 
-def _peel(so_far: Column, _step: Column) -> Column:
-    """The progress after taking off one more layer, in any spelling, if there is one."""
-    action = strict_json.member(so_far["body"], "action")
-    time = F.when(action.isNotNull(), envelope_time(strict_json.as_text(strict_json.member(so_far["body"], "time"))))
-    return (
-        F.when(so_far["finished"], so_far)
-        .when(time.isNull(), so_far.withField("finished", F.lit(True)))
-        .otherwise(_progress(action, so_far["layers"] + 1, F.coalesce(so_far["outer_time"], time), time))
+def _progress(layers: Column, before: Column, after: Column, outer_time: Column, inner_time: Column) -> Column:
+    """What remains lies between the tokens ``before`` and ``after``. ``times`` will hold its time once that is met."""
+    return F.struct(
+        layers.alias("layers"),
+        before.alias("before"),
+        after.alias("after"),
+        outer_time.alias("outer_time"),
+        inner_time.alias("inner_time"),
+        F.array().cast("array<timestamp>").alias("times"),
     )

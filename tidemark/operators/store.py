@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tidemark.frames import broadcast_if_small, computed_once
 from tidemark.functions import strict_json
-from tidemark.functions.text import camel_case, digest
+from tidemark.functions.text import camel_case, digest, digest_of
 from tidemark.operators.envelopes import carried_bodies, once_per_entry
 from tidemark.operators.numbering import with_positions
+from tidemark.sources.workspace import materialized
 
 
 def of_topic(messages: DataFrame, topic: str | None = None) -> DataFrame:
@@ -22,7 +23,8 @@ def in_topic_order(messages: DataFrame) -> DataFrame:
 
 def sharing_topics_with(messages: DataFrame, others: DataFrame) -> DataFrame:
     """The messages of every topic that occurs among the others."""
-    topics = broadcast_if_small(others.select("topic").distinct())
+    # Spark splits a frequent topic only if no aggregate lies directly under the join, so the list is written first.
+    topics = broadcast_if_small(materialized(others.select("topic").distinct(), "topics"))
     return messages.join(topics, "topic", "left_semi").select(messages.columns)
 
 
@@ -43,10 +45,10 @@ def topic_activity(messages: DataFrame, topics: DataFrame) -> DataFrame:
 
 def field_names(messages: DataFrame) -> DataFrame:
     """Per topic, the top-level member names of its JSON objects, with their camel-case spelling."""
-    parsed = computed_once(messages.select("topic", "message"), {"message": strict_json.parsed("message")})
-    members = parsed.select("topic", F.explode(strict_json.members("message")).alias("field_name", "value"))
+    parsed = computed_once(messages.select("topic", "message"), {"message": strict_json.member_nulls("message")})
+    members = parsed.select("topic", F.explode("message").alias("field_name", "is_null"))
     counts = members.groupBy("topic", "field_name").agg(
-        F.count("*").alias("messages"), F.count_if(F.is_variant_null("value")).alias("null_values")
+        F.count("*").alias("messages"), F.count_if("is_null").alias("null_values")
     )
     return counts.select("topic", "field_name", camel_case("field_name").alias("camel_name"), "messages", "null_values")
 
@@ -73,10 +75,12 @@ def reconcile(log: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def missing_from_store(log: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each distinct topic, key and body on the log that the store lacks, and when it was first sent."""
-    logged = carried_bodies(log).select("topic", "msg_key", F.col("body").alias("message"), "event_time")
-    sides = logged.unionByName(messages.select("topic", "msg_key", "message"), allowMissingColumns=True)
-    per_message = sides.groupBy("topic", "msg_key", "message").agg(
-        F.min("event_time").alias("sent_at"), F.bool_or(F.col("event_time").isNull()).alias("in_store")
-    )
-    return per_message.where(~F.col("in_store")).drop("in_store")
+    """Each distinct topic, key and body on the log that the store lacks, and when it was first sent.
+
+    Of the store only digests are shuffled, and on both sides copies merge before they are.
+    """
+    message = ["topic", "msg_key", "message"]
+    content = digest_of(*message).alias("content")
+    logged = carried_bodies(log).withColumnRenamed("body", "message").groupBy(content)
+    distinct = logged.agg(*(F.first(name).alias(name) for name in message), F.min("event_time").alias("sent_at"))
+    return distinct.join(messages.select(content).distinct(), "content", "left_anti").drop("content")

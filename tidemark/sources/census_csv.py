@@ -2,41 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.frames import row_in_partition
+from tidemark.functions.text import is_blank
 from tidemark.operators import lines as census_lines
 from tidemark.schemas import FIELDS, wire_name
 
-_COLUMNS = tuple(map(wire_name, FIELDS))
-HEADER = ",".join(_COLUMNS)
+HEADER = ",".join(map(wire_name, FIELDS))
 
-_MISFIT = "misfit_line"
-_DIALECT = {
-    "header": "true",
-    "lineSep": "\n",
-    # Quotes mean nothing in a delivery, so the quote is the one character that no line holds.
-    "quote": "\n",
-    "columnNameOfCorruptRecord": _MISFIT,
-    # Spark fails on a line with more fields than this, where it should set the line aside.
-    "maxColumns": str(2**20),
-}
+# Spark's CSV reader is asked only for the lines after the header. It would fail on a line with very many fields, and
+# take ``NaN`` and ``1e3`` for numbers. So its separator and quote have the one character that no line holds.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\n,", "quote": "\n"}
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of CSV files, typed and checked as by :func:`lines.with_typed_fields`.
+    """The data lines of CSV files, checked against the 15-field schema by :func:`lines.with_typed_fields`.
 
-    The 15 fields are read as texts, because Spark's own conversion would take ``NaN`` and ``1e3`` for numbers.
     ``source_file`` and ``line_text`` tell where to look for a line that does not fit.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*_COLUMNS, _MISFIT)])
-    raw = spark.read.schema(schema).options(**_DIALECT).csv(path)
-    as_read = F.array(*(F.coalesce(name, F.lit("")) for name in _COLUMNS))
-    split = raw.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.coalesce(F.split(_MISFIT, ","), as_read).alias("fields"),
-    )
-    return census_lines.with_typed_fields(split.withColumn("line_text", F.array_join("fields", ",")))
+    lines = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(path).where(~is_blank("line_text"))
+    source_file, fields = F.col("_metadata.file_path").alias("source_file"), F.split("line_text", ",").alias("fields")
+    return census_lines.with_typed_fields(lines.select(source_file, "line_text", fields))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
