@@ -111,7 +111,7 @@ class _Space:
         """New estimates from the rings that hold the nearest points."""
         keys = ["group", "start", "log_det_before"]
         ring = F.floor(F.log1p(self.distance) * _RINGS_PER_LOG).alias("ring")
-        points = points_with_estimates.withColumnRenamed("log_det", "log_det_before")
+        points = points_with_estimates.withColumn("log_det_before", F.col("log_det"))
         rings = points.groupBy(*keys, ring).agg(*self._moments)
         whole = Window.partitionBy(*keys)
         is_inner = F.sum("n").over(whole.orderBy("ring")) - F.col("n") < self._support * F.sum("n").over(whole)
