@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.frames import stacked
+from tidemark.functions.literals import constant_array
 from tidemark.llm.components import spanning_stars
 from tidemark.llm.rows import broadcast_if_few
 from tidemark.sources.workspace import materialized
@@ -76,17 +77,24 @@ def near_pairs(cells: np.ndarray, members: np.ndarray, pivots: np.ndarray, max_d
 
 def _small_cells(fingerprints: DataFrame, max_distance: int, max_rows: int) -> DataFrame:
     """A row for each fingerprint in each of its cells. A cell's members have the same ``bits`` under its ``mask``."""
-    members, masks, done = fingerprints.select(F.lit(0).alias("mask"), "fingerprint"), [0], []
-    while masks:
-        finer = F.create_map(*(F.lit(part) for mask in masks for part in (mask, _finer_masks(mask, max_distance))))
-        members = members.select(F.explode(finer[F.col("mask")].cast("array<bigint>")).alias("mask"), "fingerprint")
-        members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    members, done = _in_finer_cells(fingerprints.withColumn("mask", F.lit(0)), [0], max_distance), []
+    while True:
         crowded = members.groupBy(*_CELL).count().where(F.col("count") > max_rows).select(*_CELL)
         crowded = materialized(crowded, "crowded-cells")
         count, masks = crowded.agg(F.count("*"), F.collect_set("mask")).first()
+        if not count:
+            return stacked([*done, members])
         done.append(members.join(broadcast_if_few(crowded, count), _CELL, "left_anti"))
-        members = members.join(broadcast_if_few(crowded, count), _CELL, "left_semi")
-    return stacked(done)
+        to_cut = members.join(broadcast_if_few(crowded, count), _CELL, "left_semi")
+        # Two cells can be cut into the same finer one, which must hold each member once or it would never be small.
+        members = materialized(_in_finer_cells(to_cut, masks, max_distance).distinct(), "finer-cells")
+
+
+def _in_finer_cells(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    finer = [_finer_masks(mask, max_distance) for mask in masks]
+    by_mask = F.map_from_arrays(constant_array(masks, "bigint"), constant_array(finer, "array<bigint>"))
+    placed = members.select(F.explode(by_mask[F.col("mask")]).alias("mask"), "fingerprint")
+    return placed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
