@@ -5,6 +5,7 @@ bad ones, counted by Spark over all labelled texts. A linear model with hinge lo
 by dual coordinate descent, and its margins are turned into probabilities. Scoring needs no shuffle.
 """
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ _SHAPES = bytes.maketrans(
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _DITTO = np.uint64(0xD1B54A32D192ED03)
 
+# A longer text has so many n-grams that they would hit the hashes of all others, so it is scored part by part.
+_PART = re.compile(rb".{1,8192}\S*", re.DOTALL)
+
 # One sampled text in this many is kept out of the fit, to learn what its margins mean.
 _CALIBRATION_STEP = 5
 
@@ -39,7 +43,7 @@ class Training:
 
     # N-grams are hashed to this many bits. The model takes 8 bytes for each value.
     feature_bits: int = 20
-    smoothing: float = 1.0
+    smoothing: float = 2.0
     # The weight of the hinge loss against that of small coefficients.
     cost: float = 1.0
     # The sample for the linear model has at most this many distinct texts, and this many bytes of text in all.
@@ -60,7 +64,7 @@ class QualityModel:
         """Add ``score``, the chance from 0 to 1 that ``text`` is good, replacing a column of that name.
 
         Nothing but the whole text counts, so equal texts get equal scores. A null or empty text has no n-grams, and
-        gets the score of the intercept.
+        gets the score of the intercept. A long one gets the mean log-odds of all its parts of 8 KB, weighted by size.
         """
         return documents.withColumn("score", self._scores(documents))
 
@@ -72,12 +76,17 @@ class QualityModel:
         """The log-odds of a text with these :func:`ngrams`."""
         return float(_scaled(features, self.ratios) @ self.coefficients[features]) + self.intercept
 
+    def _text_log_odds(self, text: bytes) -> float:
+        bits = len(self.ratios).bit_length() - 1
+        total = sum(len(part) * self.log_odds(ngrams(part, bits)) for part in _PART.findall(text))
+        return total / len(text) if text else self.intercept
+
     def _scores(self, documents: DataFrame) -> Column:
-        shared, bits = documents.sparkSession.sparkContext.broadcast(self), len(self.ratios).bit_length() - 1
+        shared = documents.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            log_odds = [shared.value.log_odds(ngrams(text.as_py(), bits)) for text in texts]
+            log_odds = [shared.value._text_log_odds(text.as_py()) for text in texts]
             return pa.array(linear.logistic(np.array(log_odds)))
 
         return scores(rows.text_bytes())
@@ -134,14 +143,11 @@ def train(documents: DataFrame, labels: DataFrame, settings: Training = Training
 def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
     """From a row of counts for bad texts and one for good, the log of each feature's share in good over that in bad.
 
-    A feature that no text has tells nothing, and gets 0.
+    Smoothing adds the same share to both classes, worth ``smoothing`` texts in all. The same count would make every
+    rare feature speak for the smaller class, and long texts, which are full of them, look bad.
     """
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    bad, good = smoothed / smoothed.sum(axis=1, keepdims=True)
-    ratios = np.zeros(len(seen), np.float32)
-    ratios[seen] = np.log(good / bad)
-    return ratios
+    bad, good = counts / counts.sum(axis=1, keepdims=True).clip(min=1) + smoothing / max(counts.sum(), 1)
+    return np.log(good / bad).astype(np.float32)
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
