@@ -13,7 +13,7 @@ from tests.comparing import assert_rows, plan_of
 from tests.samples import minutes
 from tidemark import schemas
 from tidemark.frames import small_frame
-from tidemark.sources import files, log, versions, workspace
+from tidemark.sources import files, keyed, log, versions, workspace
 from tidemark.sources.keyed import InsertOnceTable, UpsertTable
 from tidemark.sources.partitions import read_partitions, replace_partitions
 from tidemark.sources.segments import AppendTable
@@ -43,30 +43,70 @@ def test_a_failed_append_leaves_nothing(spark, tmp_path):
     assert files.names(spark, str(tmp_path)) == []
 
 
+def _totals(spark, *rows, day: int = 0):
+    dated = [(key, minutes(1440 * day), value) for key, value in rows]
+    return small_frame(spark, dated, "key string, time timestamp, value bigint").coalesce(1)
+
+
+def _totals_table(spark, folder, **options) -> UpsertTable:
+    return UpsertTable(spark, str(folder), _totals(spark).schema, ["key", "time"], "time", **options)
+
+
 def test_the_last_upsert_of_a_key_counts(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), _pairs(spark).schema, ["key"])
-    table.upsert(_pairs(spark, ("a", 1), ("b", 1), (None, 1)))
+    table = _totals_table(spark, tmp_path)
+    table.upsert(_totals(spark, ("a", 1), ("b", 1), (None, 1)))
     for _ in range(2):
-        table.upsert(_pairs(spark, ("b", None), (None, 0), ("c", 2)))
-    assert_rows(table.read(), [("a", 1), ("b", None), ("c", 2), (None, 0)])
+        table.upsert(_totals(spark, ("b", None), (None, 0), ("c", 2)))
+    assert_rows(table.read().drop("time"), [("a", 1), ("b", None), ("c", 2), (None, 0)])
 
 
 def test_parts_of_a_total_are_added_once_each_also_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), _pairs(spark).schema, ["key"], {"value": F.sum}, compact_after=2)
+    table = _totals_table(spark, tmp_path, merges={"value": "sum"}, compact_after=2)
     for value in (10, 1, 1, 100, 100):
-        table.upsert(_pairs(spark, ("a", value)), name=f"part-{value}")
-    assert_rows(table.read(), [("a", 111)])
+        table.upsert(_totals(spark, ("a", value)), name=f"part-{value}")
+    assert_rows(table.read().drop("time"), [("a", 111)])
+    assert_rows(spark.sql(table.as_sql()).drop("time"), [("a", 111)])
+
+
+def test_an_upsert_that_stops_between_two_days_is_completed_by_a_repeat(spark, tmp_path):
+    table = _totals_table(spark, tmp_path, merges={"value": "sum"})
+    changes, outcomes = _totals(spark, ("a", 1)).union(_totals(spark, ("a", 2), day=1)), [mock.DEFAULT, ConnectionError]
+    with mock.patch.object(files, "move", wraps=files.move, side_effect=outcomes), pytest.raises(ConnectionError):
+        table.upsert(changes, "batch")
+    table.upsert(changes, "batch")
+    assert_rows(table.read().select("value"), [(1,), (2,)])
 
 
 def test_snapshots_keep_the_rows_and_retire_only_what_this_process_wrote(spark, tmp_path):
-    inherited = tmp_path / "0000000001-changes-1-of-an-earlier-run"
-    _pairs(spark, ("old", 0)).withColumn("revision", F.lit(1).cast("bigint")).write.parquet(str(inherited))
-    table = UpsertTable(spark, str(tmp_path), _pairs(spark).schema, ["key"], compact_after=2)
+    day = tmp_path / "2025-03-29"
+    _totals(spark, ("old", 0)).write.parquet(str(day / "0000000001-changes-1-of-an-earlier-run"))
+    table = _totals_table(spark, tmp_path, compact_after=2)
     for value in range(5):
-        table.upsert(_pairs(spark, ("running", value), (f"once {value}", value)))
-    assert_rows(table.read(), [("old", 0), ("running", 4), *((f"once {value}", value) for value in range(5))])
+        table.upsert(_totals(spark, ("running", value), (f"once {value}", value)))
+    expected = [("old", 0), ("running", 4), *((f"once {value}", value) for value in range(5))]
+    assert_rows(table.read().drop("time"), expected)
     assert all("snapshot" in Path(path).parent.name for path in table.read().inputFiles())
-    assert [int(name[:10]) for name in files.names(spark, str(tmp_path))] == [1, 6, 7, 8, 9]
+    assert [int(name[:10]) for name in files.names(spark, str(day))] == [1, 6, 7, 8, 9]
+
+
+def test_a_hundred_writes_list_few_names_and_leave_other_days_alone(spark, tmp_path):
+    appended = AppendTable(spark, f"{tmp_path}/appended", _totals(spark).schema)
+    totals = _totals_table(spark, tmp_path / "totals", merges={"value": "sum"}, compact_after=10)
+    totals.upsert(_totals(spark, ("quiet", 1), day=-1))
+    quiet_files, list_names, listings = sorted(tmp_path.glob("totals/2025-03-28/*/*")), files.names, []
+
+    def counted(*arguments) -> list[str]:
+        listings.append(list_names(*arguments))
+        return listings[-1]
+
+    change = _totals(spark, ("busy", 1))
+    with mock.patch.object(files, "names", counted):
+        for batch in range(50):
+            appended.append(change, f"batch-{batch}")
+            totals.upsert(change, f"batch-{batch}")
+    assert max(map(len, listings)) <= 22 and appended.position() == 50
+    assert quiet_files and sorted(tmp_path.glob("totals/2025-03-28/*/*")) == quiet_files
+    assert_rows(totals.read().drop("time"), [("busy", 50), ("quiet", 1)])
 
 
 def test_each_key_is_inserted_once_however_late_it_comes_again(spark, tmp_path):
@@ -75,10 +115,20 @@ def test_each_key_is_inserted_once_however_late_it_comes_again(spark, tmp_path):
     for batch in ([early, early, ancient], [], [next_day], [early, later, next_day, ancient], [later]):
         table.insert(_timed(spark, *batch))
     assert_rows(table.read(), [early, later, next_day, ancient])
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["0900-01-01", "2025-03-29", "2025-03-30"]
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["0900-01-01T00", "2025-03-29T08", "2025-03-30T08"]
+
+
+def test_an_old_redelivery_is_looked_up_in_its_own_hour_only(spark, tmp_path):
+    table = InsertOnceTable(spark, str(tmp_path), _timed(spark).schema, ["key"], "time")
+    rows = [(hour, minutes(60 * hour)) for hour in range(10)]
+    table.insert(_timed(spark, *rows))
+    with mock.patch.object(keyed, "read_folders", wraps=keyed.read_folders) as reading:
+        table.insert(_timed(spark, rows[0], rows[-1]))
+    assert sorted(Path(folder).name for folder in reading.call_args.args[1]) == ["2025-03-29T08", "2025-03-29T17"]
+    assert_rows(table.read(), rows)
 
 
-def test_an_insert_that_stops_between_two_days_is_completed_by_a_repeat(spark, tmp_path):
+def test_an_insert_that_stops_between_two_hours_is_completed_by_a_repeat(spark, tmp_path):
     rows = [(1, minutes(0)), (2, minutes(1440))]
     table = InsertOnceTable(spark, str(tmp_path), _timed(spark).schema, ["key"], "time")
     outcomes = [mock.DEFAULT, ConnectionError]

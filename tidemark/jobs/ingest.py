@@ -43,14 +43,14 @@ def open_store(spark: SparkSession, folder: str) -> AppendTable:
 def ingest(posted: DataFrame, to: Destinations) -> None:
     """Ingest a table of posts.
 
-    Each destination takes only the post ids that it lacks, so a rerun doubles nothing, wherever the last
+    Each destination takes only the posts that it lacks, so a rerun doubles nothing, wherever the last
     run stopped and whether or not the input has grown since.
     """
     stored = to.store.read()
     with cached(posts.checked_and_cleaned(posted)) as checked:
         unsaved = posts.accepted(checked).join(stored.select("post_id"), "post_id", "left_anti")
         to.quarantine.append_missing(posts.rejected(checked), "post_id")
-        to.log.append_missing(posts.as_log_records(unsaved), "log_offset")
+        to.log.publish_missing(posts.as_log_records(unsaved))
         to.store.append(posts.as_stored_messages(unsaved, unused_series(stored, "message_id")))
 
 

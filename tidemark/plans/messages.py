@@ -9,11 +9,12 @@ from tidemark.functions.times import envelope_time_text
 from tidemark.jobs import ingest
 from tidemark.jobs import topics as topic_jobs
 from tidemark.operators import envelopes, posts, store, topics
+from tidemark.plans.drills import drill_store_outage
 from tidemark.plans.inputs import TEST_TOPIC, log_records
 from tidemark.sources.segments import AppendTable
 from tidemark.sources.tables import read_table, write_new
 from tidemark.sources.workspace import new_folder
-from tidemark.streaming.ingest import drill_store_outage, ingest_job
+from tidemark.streaming.ingest import ingest_job
 from tidemark.streaming.replay import Replay
 
 

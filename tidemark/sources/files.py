@@ -56,9 +56,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder. Fails rather than replace the target."""
+    """Rename a file or folder, making the folder that is to hold it. Fails rather than replace the target."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
+    if not file_system.exists(destination.getParent()):
+        file_system.mkdirs(destination.getParent())
     moved = not file_system.exists(destination) and file_system.rename(origin, destination)
     # If another writer made the target in the meantime, Hadoop moves the source into it.
     if not moved or exists(spark, f"{target}/{origin.getName()}"):
@@ -123,6 +125,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         move(spark, unfinished, path)
 
 
+def read_mark(spark: SparkSession, folder: str) -> str | None:
+    """What :func:`set_mark` last noted in the folder, if anything."""
+    return next(iter(names(spark, folder)), None)
+
+
+def set_mark(spark: SparkSession, folder: str, mark: str) -> None:
+    """Note a short text as the name of a folder's only entry. It changes in one step, and nothing piles up."""
+    if (earlier := read_mark(spark, folder)) is None:
+        make_folder(spark, f"{folder}/{mark}")
+    elif earlier != mark:
+        move(spark, f"{folder}/{earlier}", f"{folder}/{mark}")
+
+
 def remembered(spark: SparkSession, path: str, first_value: Callable[[], str]) -> str:
     """The text saved at the path. The first call saves ``first_value()`` there."""
     if not exists(spark, path):

@@ -1,34 +1,38 @@
-"""Tables with one row per key, for streams to write to. Writing a batch a second time changes nothing."""
+"""Tables with one row per key, for streams to write to.
 
-from collections.abc import Callable, Mapping, Sequence
+Writing a batch a second time changes nothing. Both tables are kept in parts by time, and a write opens only the parts
+that its rows fall into, so its cost does not grow with the age of the table.
+"""
+
+import datetime
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tidemark.frames import stacked
+from tidemark.functions.literals import all_of
 from tidemark.sources import files
-from tidemark.sources.segments import AppendTable
+from tidemark.sources.segments import Segment, list_segments
 from tidemark.sources.tables import read_folders
 
 COMPACT_AFTER = 30
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
-# An aggregate function over a column, such as ``F.sum``.
-Merge = Callable[[str], Column]
-
-
-def _newest(column: str) -> Column:
-    return F.max_by(column, "revision")
+# A row's revision and its kind, from the name of the folder that its file lies in.
+_SEGMENT_NAME = r"regexp_extract(_metadata.file_path, r'/(\d+)-(\w+)-[^/]*/[^/]*$', {})"
+_REVISION, _KIND = f"bigint({_SEGMENT_NAME.format(1)})", _SEGMENT_NAME.format(2)
 
 
 class UpsertTable:
-    """A table in which a new row replaces the values of its key, or is merged with them as ``merges`` says.
+    """A table in which a new row replaces the values of its key, or is merged with them by an SQL aggregate.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table, however old the keys
-    it touches; reading merges them in. After ``compact_after`` upserts the merged rows are written as a
-    snapshot, from which reading then starts.
+    It has a folder for each day of ``time_column``, which is part of the key. An upsert adds only the changed rows
+    to their days, and reading merges them in. After ``compact_after`` upserts to a day, its merged rows are written as
+    a snapshot, from which reading then starts.
     """
 
     def __init__(
@@ -37,84 +41,127 @@ class UpsertTable:
         folder: str,
         schema: StructType,
         key: Sequence[str],
-        merges: Mapping[str, Merge] | None = None,
+        time_column: str,
+        merges: Mapping[str, str] | None = None,
         compact_after: int = COMPACT_AFTER,
     ):
-        self._revisions = AppendTable(spark, folder, StructType([*schema, StructField("revision", LongType())]))
-        self.schema = schema
-        self._key = list(key)
-        self._merges = {name: _newest for name in schema.names if name not in key} | dict(merges or {})
-        self._compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        """The present rows. A filter on key columns reaches the files."""
-        merged = [merge(name).cast(self.schema[name].dataType).alias(name) for name, merge in self._merges.items()]
-        revisions = self._revisions.read(after=self._last_snapshot() - 1)
-        return revisions.groupBy(self._key).agg(*merged).select(self.schema.names)
+        self.spark, self.schema = spark, schema
+        self._folder, self._key, self._time_column, self._compact_after = folder, list(key), time_column, compact_after
+        self._merged = {name: f"max_by({name}, revision)" for name in schema.names if name not in key}
+        self._merged |= {name: f"{merge}({name})" for name, merge in (merges or {}).items()}
+
+    def read(self, first_day: str = "") -> DataFrame:
+        """The present rows, from a day such as ``2025-03-27`` on. A filter on key columns reaches the files."""
+        days = [day for day in files.names(self.spark, self._folder) if day >= first_day]
+        return self._merge([segment for day in days for segment in _from_snapshot(self._segments(day))])
+
+    def as_sql(self) -> str:
+        """A query for the present rows of a table that has some. It looks for the files only when it is run."""
+        key = ", ".join(self._key)
+        stored = f"SELECT *, {_REVISION} AS revision, {_KIND} AS kind FROM parquet.`{self._folder}/[^_.]*/[0-9]*`"
+        base = f"max(if(kind = '{_SNAPSHOT}', revision, 0)) OVER (PARTITION BY {key})"
+        dated = f"SELECT *, {base} AS base FROM ({stored})"
+        columns = ", ".join(f"{self._merged.get(name, name)} AS {name}" for name in self.schema.names)
+        return f"SELECT {columns} FROM ({dated}) WHERE revision >= base GROUP BY {key}"
 
     def upsert(self, changes: DataFrame, name: str | None = None) -> None:
-        """Write one row per changed key, all or none. Repeating the last upsert under its name does nothing."""
-        label = f"{_CHANGES}-{name}" if name else _CHANGES
-        if name and any(segment.name.startswith(f"{label}-") for segment in self._revisions.segments()):
+        """Write one row per changed key. Repeated under its name, the last upsert changes only the days it missed."""
+        label = f"{_CHANGES}-{name or uuid.uuid4().hex}"
+        with _written_parts(changes, self._folder, F.date_format(self._time_column, "yyyy-MM-dd")) as days:
+            for day, written in days.items():
+                segments = self._segments(day)
+                if not any(segment.name.startswith(f"{label}-") for segment in segments):
+                    self._compact(day, [*segments, self._attach(day, segments, written, label)])
+
+    def _compact(self, day: str, segments: list[Segment]) -> None:
+        current = _from_snapshot(segments)
+        if sum(segment.name.startswith(_CHANGES) for segment in current) < self._compact_after:
             return
-        previous_snapshot = self._last_snapshot()
-        if self._add(label, changes) - previous_snapshot >= self._compact_after:
-            self._add(_SNAPSHOT, self.read())
-            # What followed the previous snapshot stays, for queries that are still reading it.
-            for segment in self._revisions.segments():
-                if segment.number < previous_snapshot:
-                    files.remove_if_own(self._revisions.spark, segment.path)
-
-    def _add(self, label: str, rows: DataFrame) -> int:
-        revision = self._revisions.position() + 1
-        numbered = rows.withColumn("revision", F.lit(revision).cast("bigint"))
-        self._revisions.append(numbered, files.own_name(f"{label}-{revision}"))
-        return revision
-
-    def _last_snapshot(self) -> int:
-        segments = self._revisions.segments()
-        return max((segment.number for segment in segments if segment.name.startswith(_SNAPSHOT)), default=0)
+        with files.draft(self.spark, self._folder) as unfinished:
+            self._merge(current).write.parquet(unfinished)
+            self._attach(day, segments, unfinished, _SNAPSHOT)
+        # What the new snapshot was made from stays, for queries that are still reading it.
+        for segment in segments[: -len(current)]:
+            files.remove_if_own(self.spark, segment.path)
+
+    def _attach(self, day: str, segments: list[Segment], written: str, label: str) -> Segment:
+        number = segments[-1].number + 1 if segments else 1
+        segment = Segment.under(f"{self._folder}/{day}", number, files.own_name(label))
+        files.move(self.spark, written, segment.path)
+        return segment
+
+    def _segments(self, day: str) -> list[Segment]:
+        return list_segments(self.spark, f"{self._folder}/{day}")
+
+    def _merge(self, segments: list[Segment]) -> DataFrame:
+        stored = read_folders(self.spark, [segment.path for segment in segments], self.schema)
+        if not segments:
+            return stored
+        merged = [F.expr(merge).alias(name) for name, merge in self._merged.items()]
+        revisions = stored.withColumn("revision", F.expr(_REVISION))
+        return revisions.groupBy(self._key).agg(*merged).select(self.schema.names)
 
 
 class InsertOnceTable:
-    """A table in which the first row written for a key counts, kept in one folder per day of a time column.
+    """A table in which the first row written for a key counts, kept in one folder per hour of a time column.
 
-    The table itself is the memory of what has been seen, so a stream that never forgets needs no state. Rows
-    with equal keys must have equal times. An insert then looks up only the stretch of each day that it covers.
+    The table itself is the memory of what has been seen, so a stream needs no state and no row is too late for it. A
+    row is known if the table has its key at a time ``within`` that much of its own, by default at the same time. An
+    insert looks only into the hours where that can be.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], time_column: str):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._key = list(key)
-        self._time_column = time_column
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        time_column: str,
+        within: datetime.timedelta = datetime.timedelta(),
+    ):
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._key, self._time_column, self._within = list(key), time_column, within
 
     def read(self) -> DataFrame:
         """The present rows."""
-        return self._read_days(files.names(self._spark, self._folder))
+        written = [self._folder] if files.exists(self._spark, self._folder) else []
+        return read_folders(self._spark, written, self._schema)
 
     def insert(self, rows: DataFrame) -> None:
-        """Add one row for each key that the table lacks. The rows are used twice, so costly ones should be cached."""
-        dated = rows.withColumn("day", F.to_date(self._time_column).cast("string"))
-        micros = F.unix_micros(self._time_column)
-        stretches = dated.groupBy("day").agg(F.min(micros), F.max(micros)).collect()
-        if not stretches:
+        """Add each key's earliest row, unless it is known. The rows are used twice, so costly ones should be cached.
+
+        Copies merge before they are shuffled.
+        """
+        time = F.col(self._time_column)
+        nearby = F.sequence(F.date_trunc("hour", time - self._within), time + self._within, F.expr("INTERVAL 1 HOUR"))
+        hours = rows.select(F.explode(nearby).alias("hour")).distinct().select(_hour("hour")).collect()
+        if not hours:
             return
-        held_days = set(files.names(self._spark, self._folder))
-        new = dated.dropDuplicates(self._key)
-        if known := [self._keys_between(*stretch) for stretch in stretches if stretch.day in held_days]:
-            new = new.join(stacked(known), self._key, "left_anti")
-        with files.draft(self._spark, self._folder) as unfinished:
-            new.write.partitionBy("day").parquet(unfinished)
-            # If this stops between two days, a repeated insert finds the rows of the first and adds the others.
-            for partition in files.names(self._spark, unfinished):
-                day = AppendTable(self._spark, f"{self._folder}/{partition.removeprefix('day=')}", self._schema)
-                day.attach(f"{unfinished}/{partition}", "inserted")
-
-    def _read_days(self, days: Sequence[str]) -> DataFrame:
-        return read_folders(self._spark, [f"{self._folder}/{day}" for day in days], self._schema)
-
-    def _keys_between(self, day: str, first_micros: int, last_micros: int) -> DataFrame:
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
-        return self._read_days([day]).where(F.col(self._time_column).between(first, last)).select(self._key)
+        held = [folder for (hour,) in hours if files.exists(self._spark, folder := f"{self._folder}/{hour}")]
+        known = read_folders(self._spark, held, self._schema)
+        earliest = rows.groupBy(self._key).agg(F.min_by(F.struct(rows.columns), time).alias("row")).select("row.*")
+        is_near = F.abs(earliest[self._time_column] - known[self._time_column]) <= self._within
+        is_same = all_of(earliest[name] == known[name] for name in self._key)
+        new = earliest.join(known, is_same & is_near, "left_anti")
+        # If this stops between two hours, a repeated insert finds the rows of the first and adds the others.
+        with _written_parts(new.repartitionByRange(time, *self._key), self._folder, _hour(self._time_column)) as parts:
+            for hour, written in parts.items():
+                files.move(self._spark, written, f"{self._folder}/{hour}/{uuid.uuid4().hex}")
+
+
+def _hour(time_column: str) -> Column:
+    return F.date_format(time_column, "yyyy-MM-dd'T'HH")
+
+
+def _from_snapshot(segments: list[Segment]) -> list[Segment]:
+    snapshots = (place for place, segment in enumerate(segments) if segment.name.startswith(_SNAPSHOT))
+    return segments[max(snapshots, default=0) :]
+
+
+@contextmanager
+def _written_parts(rows: DataFrame, folder: str, part: Column) -> Iterator[dict[str, str]]:
+    """For the length of a block, the rows of each part in a hidden folder of its own, from one write."""
+    with files.draft(rows.sparkSession, folder) as unfinished:
+        rows.withColumn("part", part).write.partitionBy("part").parquet(unfinished)
+        written = files.names(rows.sparkSession, unfinished)
+        yield {name.removeprefix("part="): f"{unfinished}/{name}" for name in written}

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import LOG
+from tidemark.functions.text import digest_of
+from tidemark.schemas import LOG, LOG_ENTRY
 from tidemark.session import configure
 from tidemark.sources import files
 from tidemark.sources.segments import AppendTable
@@ -31,6 +32,14 @@ class FolderLog(AppendTable):
         super().__init__(spark, folder, LOG)
         self.options = options
 
+    def publish_missing(self, records: DataFrame) -> None:
+        """Add the records that the log lacks. Fails, adding none, if another message holds the place of one."""
+        content = digest_of("msg_key", "msg_value")
+        held = self.read().select(*LOG_ENTRY, content.alias("held")).distinct()
+        clash = F.format_string("Topic %s has another message in partition %d at offset %d", *LOG_ENTRY)
+        is_new = F.when(F.col("held") != content, F.raise_error(clash)).otherwise(F.col("held").isNull())
+        self.append(records.join(held, list(LOG_ENTRY), "left").where(is_new).select(records.columns))
+
     def subscribe(self, topics: Sequence[str] | None, job_folder: str, start: str = LATEST) -> DataFrame:
         """A stream of the given topics, or of all for None.
 
@@ -58,9 +67,9 @@ class KafkaLog:
         """Publish each row's key and value to its topic. The broker picks partition and offset."""
         to_kafka(rows).write.format("kafka").options(**self.options).save()
 
-    def append_missing(self, rows: DataFrame, id_column: str) -> None:
-        """Publish all rows, since a broker cannot tell which of them it has."""
-        self.append(rows)
+    def publish_missing(self, records: DataFrame) -> None:
+        """Publish all records, since a broker cannot tell which of them it has."""
+        self.append(records)
 
     def read(self) -> DataFrame:
         """All records that the brokers hold."""

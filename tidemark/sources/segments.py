@@ -1,7 +1,8 @@
 """Append-only Parquet tables that streams can follow and retries cannot double."""
 
+import functools
 import uuid
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,24 @@ class Segment(NamedTuple):
     name: str
     path: str
 
+    @classmethod
+    def under(cls, folder: str, number: int, name: str) -> Self:
+        """The segment of that number and name in a table's folder."""
+        return cls(number, name, f"{folder}/{number:010d}-{name}")
+
+
+def list_segments(spark: SparkSession, folder: str) -> list[Segment]:
+    """The segments in a folder, oldest first."""
+    entries = (entry.partition("-") for entry in files.names(spark, folder))
+    return [Segment.under(folder, int(number), name) for number, _, name in entries if number.isdigit()]
+
 
 class AppendTable:
     """A folder of numbered segments such as ``0000000003-<name>``, each written by many tasks.
 
     A segment comes into view by one rename and never changes afterwards. Readers therefore see an
     append whole or not at all, and a writer that repeats an append finds its name already there.
-    The table takes one writer at a time.
+    The table takes one writer at a time. A mark names the newest segment, so a writer lists them only once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
@@ -34,22 +46,16 @@ class AppendTable:
         self.schema = schema
         files.make_folder(spark, folder)
 
-    def segments(self) -> list[Segment]:
-        """The segments, oldest first."""
-        entries = (entry.partition("-") for entry in files.names(self.spark, self.folder))
-        return [
-            Segment(int(number), name, f"{self.folder}/{number}-{name}")
-            for number, _, name in entries
-            if number.isdigit()
-        ]
-
     def position(self) -> int:
         """The number of the newest segment; 0 for an empty table."""
-        return max((segment.number for segment in self.segments()), default=0)
+        newest = files.read_mark(self.spark, f"{self.folder}/_newest")
+        if newest and files.exists(self.spark, f"{self.folder}/{newest}"):
+            return int(newest.partition("-")[0])
+        return max((segment.number for segment in list_segments(self.spark, self.folder)), default=0)
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows appended after a position, by default all. Later appends do not change the result."""
-        paths = [segment.path for segment in self.segments() if segment.number > after]
+        paths = [segment.path for segment in list_segments(self.spark, self.folder) if segment.number > after]
         return read_folders(self.spark, paths, self.schema)
 
     def follow(self, after: int = 0, **options: str) -> DataFrame:
@@ -64,11 +70,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add the rows as a segment, unless one of that name exists. Columns they lack are null."""
-        if name and any(segment.name == name for segment in self.segments()):
+        if name and name in self._names:
             return
         with files.draft(self.spark, self.folder) as unfinished:
             rows.write.parquet(unfinished)
             self.attach(unfinished, name or uuid.uuid4().hex)
+        if name:
+            self._names.add(name)
 
     def append_missing(self, rows: DataFrame, id_column: str) -> None:
         """Add those rows whose id the table does not hold yet."""
@@ -76,4 +84,11 @@ class AppendTable:
 
     def attach(self, written: str, name: str) -> None:
         """Make a folder of Parquet files on the same file system the next segment."""
-        files.move(self.spark, written, f"{self.folder}/{self.position() + 1:010d}-{name}")
+        path = Segment.under(self.folder, self.position() + 1, name).path
+        # The mark moves first. If the segment then fails to follow, position() sees that it is missing.
+        files.set_mark(self.spark, f"{self.folder}/_newest", path.rpartition("/")[2])
+        files.move(self.spark, written, path)
+
+    @functools.cached_property
+    def _names(self) -> set[str]:
+        return {segment.name for segment in list_segments(self.spark, self.folder)}

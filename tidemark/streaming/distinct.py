@@ -1,14 +1,10 @@
 """Jobs that hand log records on: all of them, or each only once."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.frames import cached
-from tidemark.functions.text import digest
+from tidemark.functions.text import digest_of
 from tidemark.operators import envelopes
 from tidemark.schemas import LOG_ENTRY
 from tidemark.sources.keyed import InsertOnceTable
@@ -28,18 +24,12 @@ def distinct_records_job(records: DataFrame, folder: str, name: str = "distinct_
 
     Copies are dropped however far apart they come, since each batch is checked against that table itself.
     """
-    spark = records.sparkSession
     columns = ["msg_key", "time_text", "msg_value", "log_offset", "log_time", "parsed_time"]
-    timed = envelopes.with_time_as_written(records)
-    marked = timed.select(*columns, _digest_of("msg_key", "msg_value").alias("content"))
-    table = InsertOnceTable(spark, f"{folder}/rows", marked.schema, ["log_time", "log_offset", "content"], "log_time")
-
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            table.insert(batch)
-
-    writer = marked.writeStream.foreachBatch(write_batch)
-    return StreamJob(spark, name, folder, writer, lambda: table.read().select(columns))
+    content = digest_of("msg_key", "msg_value").alias("content")
+    marked = envelopes.with_time_as_written(records).select(*columns, content)
+    key = ["log_time", "log_offset", "content"]
+    table = InsertOnceTable(records.sparkSession, f"{folder}/rows", marked.schema, key, "log_time")
+    return _inserting(marked, table, columns, name, folder)
 
 
 def distinct_messages_job(
@@ -47,31 +37,20 @@ def distinct_messages_job(
 ) -> StreamJob:
     """Append a message and drop its repeats, under any offset, for ``memory`` of log time; then forget it.
 
+    Each batch is checked against just that stretch of the job's own output, so no message is too old or too late.
     ``content`` is the digest of the message's bytes, which tells apart messages that decode alike.
-    The stream must come in order of log time, give or take ``memory``: Spark drops rows that are later.
-    """
-    marked = records.withColumn("content", _digest_of("topic", "msg_key", "msg_value"))
-    passed = _thinned(marked, "content").withWatermark("log_time", memory).dropDuplicatesWithinWatermark(["content"])
-    columns = [*LOG_ENTRY, "log_time", "msg_key", "msg_value", "content"]
-    return appending(envelopes.decode(passed).select(columns), name, folder)
-
-
-def _thinned(rows: DataFrame, identity: str) -> DataFrame:
-    """Drop repeats within each Arrow batch, without a shuffle or state.
-
-    Streaming de-duplication has no map-side step, so all copies of a row would travel to one task. After
-    this, at most one in some thousands does.
     """
+    spark, columns = records.sparkSession, [*LOG_ENTRY, "log_time", "msg_key", "msg_value", "content"]
+    marked = envelopes.decode(records.withColumn("content", digest_of("topic", "msg_key", "msg_value"))).select(columns)
+    within = spark.range(1).select(F.expr(f"INTERVAL {memory}")).first()[0]
+    table = InsertOnceTable(spark, f"{folder}/rows", marked.schema, ["content"], "log_time", within)
+    return _inserting(marked, table, columns, name, folder)
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[identity].unique(), value_set=batch[identity]))
-
-    return rows.mapInArrow(first_of_each, rows.schema)
 
+def _inserting(rows: DataFrame, table: InsertOnceTable, shown: list[str], name: str, folder: str) -> StreamJob:
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch):
+            table.insert(batch)
 
-def _digest_of(*names: str) -> Column:
-    """One digest of several texts or byte strings. Lengths keep the parts, and null and empty, apart."""
-    lengths = F.concat_ws(",", *(F.coalesce(F.octet_length(name), F.lit(-1)) for name in names), F.lit(""))
-    contents = (F.coalesce(F.col(name).cast("binary"), F.lit(b"")) for name in names)
-    return digest(F.concat(lengths.cast("binary"), *contents))
+    writer = rows.writeStream.foreachBatch(write_batch)
+    return StreamJob(rows.sparkSession, name, folder, writer, lambda: table.read().select(shown))

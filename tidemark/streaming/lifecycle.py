@@ -3,6 +3,7 @@
 import datetime
 import json
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,14 @@ EVENT_SCHEMA = (
     "batch_id bigint, input_rows bigint, error string"
 )
 
+EVENTS_PER_FILE = 1000
+
 
 class EventRecorder(StreamingQueryListener):
     """Logs the events of one run of a named job, and writes each to a JSON file as it happens.
 
-    Batches without input are not recorded. ``on_input`` is called after each of the others.
+    Batches without input are not recorded. ``on_input`` is called after each of the others. Every
+    :data:`EVENTS_PER_FILE` events are gathered in one file, so a job without end leaves few.
     """
 
     def __init__(self, spark: SparkSession, job_name: str, folder: str, on_input: Callable[[], None] | None = None):
@@ -33,29 +37,29 @@ class EventRecorder(StreamingQueryListener):
         self._folder = folder
         self._on_input = on_input
         self._job_id = self._run_id = None
+        self._loose_events: dict[str, str] = {}
         self.ended = threading.Event()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         if event.name == self._job_name and self._run_id is None:
             self._job_id, self._run_id = event.id, event.runId
-            self._record(STARTED, f"run-{event.runId}")
+            self._record(STARTED)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
         if progress.runId == self._run_id and progress.numInputRows > 0:
-            batch = progress.batchId
-            self._record(PROGRESS, f"{self._job_id}-batch-{batch}", batch_id=batch, input_rows=progress.numInputRows)
+            self._record(PROGRESS, batch_id=progress.batchId, input_rows=progress.numInputRows)
             if self._on_input:
                 self._on_input()
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.runId == self._run_id:
             try:
-                self._record(TERMINATED, f"run-{event.runId}", error=event.exception)
+                self._record(TERMINATED, error=event.exception)
             finally:
                 self.ended.set()
 
-    def _record(self, kind: str, subject: str, **details) -> None:
+    def _record(self, kind: str, **details) -> None:
         known = "".join(f" {name}={value}" for name, value in details.items() if value is not None)
         logger.info("Job %s (%s) %s%s", self._job_name, self._job_id, kind, known)
         event = {
@@ -66,15 +70,21 @@ class EventRecorder(StreamingQueryListener):
             "recorded_at": datetime.datetime.now(datetime.UTC).isoformat(),
             **details,
         }
-        # The file is named for its subject, so a batch that runs again is recorded once.
-        path = f"{self._folder}/{subject}-{kind}.json"
-        if not files.exists(self._session, path):
-            files.write_text(self._session, path, json.dumps(event) + "\n")
+        path, line = f"{self._folder}/{files.own_name(uuid.uuid4().hex)}", json.dumps(event) + "\n"
+        if len(self._loose_events) + 1 < EVENTS_PER_FILE:
+            files.write_text(self._session, path, line)
+            self._loose_events[path] = line
+        else:
+            files.write_text(self._session, path, "".join([*self._loose_events.values(), line]))
+            while self._loose_events:
+                files.remove_if_own(self._session, self._loose_events.popitem()[0])
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The recorded events."""
-    return spark.read.schema(EVENT_SCHEMA).json(folder)
+    """The recorded events. A batch that ran again counts once."""
+    subject = F.coalesce(F.col("batch_id").cast("string"), "run_id")
+    events = spark.read.schema(EVENT_SCHEMA).json(folder).withColumn("subject", subject)
+    return events.dropDuplicates(["event_kind", "job_id", "subject"]).drop("subject")
 
 
 def summarize(events: DataFrame) -> DataFrame:

@@ -70,8 +70,11 @@ def service_job(records: DataFrame, models: str, folder: str, name: str = "windo
 
     def version_for(batch_id: int) -> int:
         # A batch that runs again keeps its model, or a record could be both a dead letter and counted.
-        note = f"{folder}/batch_models/{name_of(batch_id)}"
-        return int(files.remembered(spark, note, lambda: str(versions.latest(spark, models))))
+        version, _, begun = (files.read_mark(spark, f"{folder}/batch_model") or "").partition("-")
+        if begun != name_of(batch_id):
+            version = versions.latest(spark, models)
+            files.set_mark(spark, f"{folder}/batch_model", f"{version}-{name_of(batch_id)}")
+        return int(version)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal model
@@ -89,8 +92,8 @@ def service_job(records: DataFrame, models: str, folder: str, name: str = "windo
 
 def open_window_hits(spark: SparkSession, job_folder: str) -> UpsertTable:
     """The sums that a :func:`service_job` keeps."""
-    merges = {"sum_inferred": F.sum, "sum_matched": F.sum, "n": F.sum, "first_version": F.min, "last_version": F.max}
-    return UpsertTable(spark, f"{job_folder}/totals", schemas.WINDOW_HITS, windows.WINDOW_KEY, merges)
+    merges = {"sum_inferred": "sum", "sum_matched": "sum", "n": "sum", "first_version": "min", "last_version": "max"}
+    return UpsertTable(spark, f"{job_folder}/totals", schemas.WINDOW_HITS, windows.WINDOW_KEY, "window_start", merges)
 
 
 def open_dead_letters(spark: SparkSession, job_folder: str) -> AppendTable:

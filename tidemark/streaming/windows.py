@@ -1,5 +1,7 @@
 """Jobs that keep totals per key and window."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from tidemark.streaming.job import StreamJob, appending
 REPORT_ROWS = 30
 ALLOWED_LATENESS = "10 minutes"
 
+# Spark's watermark starts at 1970 and drops what is older. It is kept on times that are this much later, which lifts
+# the year 1 above that start and leaves the edges of windows where they are.
+_WATERMARK_SHIFT = datetime.timedelta(days=720_000)
+
 
 class TotalsBoard:
     """Keeps a table of totals queryable as the view ``name``, newest window first, and its top ready to show."""
@@ -20,26 +26,24 @@ class TotalsBoard:
         self._table = table
         self._name = name
         self._report = []
-        self._publish_view()
+        self._table.read().orderBy(windows.newest_first()).createOrReplaceTempView(name)
 
     def upsert(self, changes: DataFrame, batch_name: str | None = None) -> None:
-        """Write the changed windows to the table, and bring view and report up to date."""
+        """Write the changed windows to the table, and bring the report up to date."""
         self._table.upsert(changes, batch_name)
-        listing = self._publish_view()
-        if len(self._report) == REPORT_ROWS:
-            # Windows never vanish, so those before the end of a full report need no reading.
-            listing = listing.where(F.col("window_start") >= F.lit(self._report[-1].window_start).cast("timestamp"))
-        self._report = reporting.first_as_text(listing, REPORT_ROWS)
+        had_rows, is_full = bool(self._report), len(self._report) == REPORT_ROWS
+        # Windows never vanish, so the days before the end of a full report need no reading.
+        recent = self._table.read(first_day=self._report[-1].window_start.split()[0] if is_full else "")
+        self._report = reporting.first_as_text(recent.orderBy(windows.newest_first()), REPORT_ROWS)
+        if self._report and not had_rows:
+            # From now on the view finds the files itself when it is queried, and costs a batch nothing.
+            listing = f"{self._table.as_sql()} ORDER BY window_start DESC, msg_key"
+            self._table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self._name}` AS {listing}")
 
     def show(self) -> None:
         """Log the newest windows."""
         reporting.log_table(f"Newest windows of {self._name}", self._table.schema.names, self._report)
 
-    def _publish_view(self) -> DataFrame:
-        listing = self._table.read().orderBy(windows.newest_first())
-        listing.createOrReplaceTempView(self._name)
-        return listing
-
 
 def running_totals_job(totals: DataFrame, name: str, folder: str) -> StreamJob:
     """Keep a streaming aggregate per key and window in the table ``<folder>/totals``. No row is too late.
@@ -48,7 +52,7 @@ def running_totals_job(totals: DataFrame, name: str, folder: str) -> StreamJob:
     ``name``, and its top is shown after each batch with input.
     """
     spark = totals.sparkSession
-    table = UpsertTable(spark, f"{folder}/totals", totals.schema, windows.WINDOW_KEY)
+    table = UpsertTable(spark, f"{folder}/totals", totals.schema, windows.WINDOW_KEY, "window_start")
     board = TotalsBoard(table, name)
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changes, _batch_id: board.upsert(changes))
     return StreamJob(spark, name, folder, writer, table.read, on_input=board.show)
@@ -69,5 +73,7 @@ def closed_windows_job(
     The window is then forgotten, so state stays bounded; rows that come later still are dropped.
     """
     timed = envelopes.with_event_time(records).where(F.col("event_time").isNotNull())
-    counts = windows.per_window(timed.withWatermark("event_time", lateness), ["msg_key"], F.count("*").alias("n"))
-    return appending(counts, name, folder)
+    shifted = timed.withColumn("event_time", F.col("event_time") + _WATERMARK_SHIFT)
+    counts = windows.per_window(shifted.withWatermark("event_time", lateness), ["msg_key"], F.count("*").alias("n"))
+    edges = {edge: F.col(edge) - _WATERMARK_SHIFT for edge in ("window_start", "window_end")}
+    return appending(counts.withColumns(edges), name, folder)
