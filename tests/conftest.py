@@ -13,18 +13,25 @@ from tidemark.sources import versions
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"}
-    with build_session("tidemark tests", settings) as session:
+    with build_session("tidemark tests", settings | {"spark.driver.memory": "4g"}) as session:
         yield session
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -47,5 +54,5 @@ def validation(spark, odd_tables) -> dict:
 @pytest.fixture(scope="session")
 def deployed(spark, odd_tables, validation) -> plain.Model:
     """The deployed model, to be evaluated without Spark."""
-    _, path = versions.locate(spark, inputs.deployment_folder(spark, odd_tables))
+    _, path = versions.locate(spark, inputs.deployment_folder(spark, odd_tables, samples.FEW_TREES))
     return plain.Model(plain.Preparation(plain.complete(samples.CENSUS)), f"{path}/trees")

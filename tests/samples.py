@@ -105,7 +105,7 @@ INVALID_JSON = [
     *("/*c*/1", "\xa01", "\ufeff1", "[1\x0b]", "plain words"),
 ]
 # Valid JSON that Spark's parser refuses.
-BEYOND_PARSER_LIMITS = ["[" * 5000 + "]" * 5000, '{"a":' * 1500 + "{}" + "}" * 1500, "7" * 2000, f'{{"{"n" * 55_000}":1}}']
+BEYOND_PARSER_LIMITS = ["[" * 5000 + "]" * 5000, '{"a":' * 1500 + "1" + "}" * 1500, "7" * 2000, body({"n" * 55_000: 1})]
 BAD_TIMES = [
     *("", "yesterday", "2025-03-29", "2025-03-29T08:00:00Z", "2025-03-29T08:00:00.25Z", "2025-03-29T08:00:00.250123Z"),
     *("2025-02-29T08:00:00.000Z", "2025-13-01T08:00:00.000Z", "2025-03-29T24:00:00.000Z", "2025-03-29T23:59:60.000Z"),

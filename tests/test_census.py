@@ -21,10 +21,12 @@ from tests.comparing import (
     run_sql,
 )
 from tests.samples import csv_line, person
+from tidemark import frames
 from tidemark.jobs import census as census_jobs
 from tidemark.jobs.training import training_set
 from tidemark.learning import preparation as preparation_module
 from tidemark.learning.preparation import Preparation
+from tidemark.operators.scoring import triage
 from tidemark.plans import census, census_sql
 from tidemark.plans.inputs import SCORING_TOPIC, complete_census
 from tidemark.schemas import CATEGORIES, FIELDS, MEASURES, wire_name
@@ -81,10 +83,40 @@ def test_unseen_values_give_no_vector(spark):
     assert_rows(found, [(0, True, True), (1, False, False), (2, False, False)])
 
 
-def test_too_many_category_values_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(preparation_module, "MAX_VALUES", 30)
-    with pytest.raises(ValueError, match="too many"):
-        Preparation.fit(_records(spark, *(person(race=str(number)) for number in range(31))))
+def test_rare_values_get_the_same_vectors_from_their_table(spark, odd_tables, tmp_path, monkeypatch):
+    complete = complete_census(spark, odd_tables)
+    training = complete.where(F.col("relationship") != "aunt")
+    whole = Preparation.fit(training)
+    monkeypatch.setattr(preparation_module, "FREQUENT_VALUES", 2)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 100)
+    Preparation.fit(training).save(spark, str(tmp_path))
+    split = Preparation.load(spark, str(tmp_path))
+    assert len(split.values["relationship"]) == 2 and split.slots == whole.slots
+    dense = F.when(split.knows_inputs(), vector_to_array("norm_vector")).alias("norm_features")
+    expected = whole.transform(complete).select("record_id", "norm_features")
+    assert_same(split.transform(complete).select("record_id", dense), expected)
+    assert_same(split.category_maps(spark), whole.category_maps(spark))
+
+
+def test_a_huge_vocabulary_stays_in_its_table_and_vectors_stay_small(spark):
+    occupations = spark.range(150_000).select(F.format_string("job %06d", "id").alias("occupation"))
+    records = occupations.withColumns({name: F.lit(value) for name, value in person().items() if name != "occupation"})
+    preparation = Preparation.fit(records)
+    assert len(preparation.values["occupation"]) == preparation_module.FREQUENT_VALUES
+    assert preparation.category_maps(spark).count() == len(MEASURES) + 2 * 149_999
+
+    sent = [samples.envelope(samples.body(person(occupation=name))) for name in ("job 000001", "job 149000", "other")]
+    log = samples.frame(spark, "log_records", [samples.log_row(*numbered) for numbered in enumerate(sent)])
+    found = preparation.with_vectors(triage(log, preparation)).orderBy("log_offset").select("reason", "norm_vector")
+    expected = [(None, [6]), (None, [149_005]), ("unseen_category", [])]
+    assert [(reason, vector.indices[len(MEASURES) :].tolist()) for reason, vector in found.collect()] == expected
+
+
+def test_a_line_of_millions_of_commas_is_quarantined(spark, tmp_path):
+    csv_path = _csv_file(tmp_path, "wide.csv", "," * 2_000_000, csv_line(person()))
+    assert census_jobs.load(spark, csv_path, f"{tmp_path}/table").count() == 1
+    quarantine = spark.read.parquet(f"{tmp_path}/table/000001/outcome=quarantined")
+    assert_rows(quarantine.select("reason", "field_count"), [("field_count", 2_000_001)])
 
 
 def test_loading_again_replaces_records_and_quarantine(spark, tmp_path):

@@ -61,6 +61,7 @@ def test_prepare_train_validate_retrain_and_score(spark, command, site, ingested
     assert command(f"model {places} --only train --rounds 2 --folds 0") == "Saved model version 1"
     shown = command(f"model {places} --only validate")
     assert all(title in shown for title in ("label index 1", "Parameters of model version 1", "match_pct"))
+    assert "minInstancesPerNode" in shown
 
     assert command(f"retrain {places} {ingested}/log --topic people --rounds 1") == "Saved model version 2"
     shown = command(f"score {ingested}/log {site}/models {site}/scoring --topics people --start earliest --once")
@@ -70,6 +71,29 @@ def test_prepare_train_validate_retrain_and_score(spark, command, site, ingested
     assert not spark.streams.active
 
 
+def test_every_tree_setting_can_be_searched_and_a_better_challenger_takes_over(command, site, ingested, tmp_path):
+    command(f"prepare {site}/census.csv {tmp_path} --classes <=50K >50K")
+    grid = "--rounds 1 --max-depth 1 --max-bins 8 --step-size 0.5 --min-gain 0 0.25"
+    shown = command(f"model {tmp_path} {tmp_path}/models {grid} --folds 2").partition("Cross-validated settings")[2]
+    points = [line.split()[:5] for line in shown.splitlines()[2:4]]
+    assert points == [["1", "1", "8", "0.5", gain] for gain in ("0.0", "0.25")]
+
+    shown = command(f"challenge {tmp_path} {tmp_path}/models {ingested}/log --topic people --rounds 2 --max-depth 4")
+    assert "The challenger wins as version 2" in shown
+    shown = command(f"predict {site}/census.csv {tmp_path}/models {tmp_path}/outcomes")
+    assert shown.split()[-2:] == ["scored", str(RECORDS)]
+
+
+def test_trimming_the_log(command, ingested, tmp_path):
+    assert command(f"trim {ingested}/log {tmp_path} --cutoff 2000-01-01") == f"Kept {RECORDS} entries"
+    assert command(f"trim {tmp_path}/000001 {tmp_path} --cutoff 2000-01-01 --compact people") == "Kept 1 entries"
+
+
+def test_ingest_lists_the_topics_that_got_a_post(command, site, ingested, tmp_path):
+    listed = [command(f"ingest {site}/posts {tmp_path} --rows 4").count('{"age":') for _ in range(2)]
+    assert listed == [4, 0]
+
+
 def test_inspect_and_load(spark, command, site, tmp_path):
     types = dict(line.split() for line in command(f"inspect {site}/census.csv").splitlines()[2:17])
     assert (types["age"], types["hours-per-week"], types["label"]) == ("int", "double", "string")

@@ -2,11 +2,13 @@
 
 import json
 import random
+import re
 
 from tests import plain, samples
-from tests.comparing import assert_rows, records_of
+from tests.comparing import assert_rows, plan_of, records_of
 from tests.samples import TIME, body, envelope, log_row, minutes, person
-from tidemark.operators import envelopes, nesting
+from tidemark.operators import envelopes, nesting, scoring
+from tidemark.plans.inputs import deployed_model
 from tidemark.schemas import FIELDS
 
 SOUND = body(person())
@@ -93,3 +95,26 @@ def test_a_forwarding_loop_of_thousands_of_layers_is_unwrapped(spark):
         value = envelope(value, minutes(layer))
     unwrapped = nesting.unwrap(_log(spark, [value])[1]).select("layers", "outer_time", "inner_time", "complete")
     assert_rows(unwrapped, [(3000, minutes(2999), minutes(0), True)])
+
+
+def test_many_layers_are_unwrapped_with_spaces_too_and_numbers_keep_their_spelling(spark):
+    value = core = f"[1e999,{'4' * 42}]"
+    for _ in range(1100):
+        value = f'{{ "action": {value}, "time": "{TIME}" }}\n'
+    repeated_names = f'{{"time":1,"action":{envelope("1")},"action":{envelope("2")},"time":"{TIME}"}}'
+    _, log = _log(spark, [value, repeated_names])
+    assert_rows(nesting.unwrap(log).select("layers", "body"), [(1100, core), (2, "2")])
+
+
+def test_a_record_is_scored_whatever_its_other_members_hold(spark, odd_tables, deployed):
+    bodies = [f'{SOUND[:-1]},"more":{text}}}' for text in samples.BEYOND_PARSER_LIMITS]
+    _, log = _log(spark, map(envelope, [*bodies, SOUND.replace("40.0", "40." + "0" * 2000)]))
+    scored = scoring.score_log(log, deployed_model(spark, odd_tables, samples.FEW_TREES))
+    assert_rows(scored.select("event_time", "probability"), [(samples.START, deployed.probability(person()))] * 5)
+    assert not re.search("Python|Arrow", plan_of(scored))
+
+
+def test_a_time_that_is_no_text_keeps_its_spelling(spark):
+    times = ["1743063300.123456789", "1e999", '{"b":[1.50],"a":"\\u00e9 "}', samples.BEYOND_PARSER_LIMITS[0]]
+    _, log = _log(spark, [f'{{"time": 0, "time" : {time.replace(":", ": ")} }}' for time in times])
+    assert_rows(envelopes.with_time_as_written(log).select("log_offset", "time_text"), enumerate(times))

@@ -72,7 +72,8 @@ def test_the_outline_accepts_exactly_the_valid_sequences_of_tokens(spark):
 def test_member_names_are_found_beyond_the_parser_s_limits(spark):
     name, deep = "n" * 55_000, samples.BEYOND_PARSER_LIMITS[1]
     given = [f'{{"{name}": null, "b": null, "c": {deep}, "\\u0062": 1}}', samples.BEYOND_PARSER_LIMITS[0]]
-    assert list(map(dict, applied(spark, strict_json.member_nulls, given))) == [{name: True, "b": False, "c": False}, {}]
+    found = applied(spark, strict_json.member_nulls, given)
+    assert list(map(dict, found)) == [{name: True, "b": False, "c": False}, {}]
 
 
 def test_members_keep_their_json_type(spark):

@@ -3,6 +3,7 @@
 import dataclasses
 import math
 import statistics
+from unittest import mock
 
 import pytest
 
@@ -18,8 +19,10 @@ from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
 from tidemark.plans import census, census_sql, inputs, learning, log
 from tidemark.schemas import CATEGORIES, MEASURES
+from tidemark.sources import versions
 
 COMPLETE = plain.complete(samples.CENSUS)
+STUMP = TreeSettings(rounds=1, max_depth=1)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +60,7 @@ def test_confusion_matrix_of_the_test_split(spark, odd_tables, deployed, splits)
     overall = (len(COMPLETE), plain.accuracy(pairs), plain.weighted_f1(pairs))
     cells = [(label, predicted) for label in ("low", "high") for predicted in ("low", "high")]
     expected = [(*cell, pairs.count(cell), *overall) for cell in cells]
-    assert_rows(learning.gbt_holdout_confusion(spark, odd_tables), expected)
+    assert_rows(learning.gbt_holdout_confusion(spark, odd_tables, FEW_TREES), expected)
 
 
 def test_sample_of_the_rarer_class(spark, odd_tables, deployed, splits):
@@ -66,7 +69,7 @@ def test_sample_of_the_rarer_class(spark, odd_tables, deployed, splits):
         (row["record_id"], float(deployed.predict(row) == "high"), "high", 1.0, deployed.preparation.recoded(row))
         for row in rare[:10]
     ]
-    assert_rows(learning.gbt_positive_sample(spark, odd_tables), expected)
+    assert_rows(learning.gbt_positive_sample(spark, odd_tables, FEW_TREES), expected)
 
 
 def test_hits_on_the_validation_split(spark, odd_tables, deployed, splits):
@@ -75,13 +78,13 @@ def test_hits_on_the_validation_split(spark, odd_tables, deployed, splits):
         for row in splits[VALIDATE]
         if deployed.predict(row) == row["label"]
     ]
-    assert_rows(learning.gbt_validation_hits(spark, odd_tables), expected)
+    assert_rows(learning.gbt_validation_hits(spark, odd_tables, FEW_TREES), expected)
 
 
 def test_parameters_are_read_from_the_saved_model(spark, odd_tables, deployed):
     settings = (3, 3, 83, 0.21, 0.0001, 1.0, "logistic", 3, "f1")
     shape = (["low", "high"], len(deployed.preparation.features(COMPLETE[0])), 3, len(deployed.nodes))
-    assert_rows(learning.gbt_parameter_report(spark, odd_tables), [(*settings, *shape)])
+    assert_rows(learning.gbt_parameter_report(spark, odd_tables, FEW_TREES), [(*settings, *shape)])
 
 
 def test_loss_after_each_tree(spark, odd_tables, deployed, splits):
@@ -91,11 +94,11 @@ def test_loss_after_each_tree(spark, odd_tables, deployed, splits):
 
     best = min((1, 2, 3), key=lambda trees: loss(VALIDATE, trees))
     expected = [(trees, loss(TRAIN, trees), loss(VALIDATE, trees), trees == best, len(COMPLETE)) for trees in (1, 2, 3)]
-    assert_rows(learning.gbt_loss_by_round(spark, odd_tables), expected)
+    assert_rows(learning.gbt_loss_by_round(spark, odd_tables, FEW_TREES), expected)
 
 
 def test_the_fields_that_decide_the_label_rank_first(spark, odd_tables, deployed):
-    ranks, names, shares, slots = zip(*rows_of(learning.gbt_feature_importance(spark, odd_tables)))
+    ranks, names, shares, slots = zip(*rows_of(learning.gbt_feature_importance(spark, odd_tables, FEW_TREES)))
     assert (list(ranks), set(names)) == (list(range(1, 13)), {*MEASURES, *CATEGORIES})
     assert {"education", "marital_status"} < set(names[:4])
     assert sum(shares) == pytest.approx(1)
@@ -104,7 +107,7 @@ def test_the_fields_that_decide_the_label_rank_first(spark, odd_tables, deployed
 
 def test_all_learners_are_evaluated_on_the_same_records(spark, odd_tables, deployed, splits):
     tp, fp, fn, tn = plain.confusion(deployed.pairs(splits[VALIDATE]))
-    found = {row["learner"]: row for row in records_of(learning.learner_comparison(spark, odd_tables))}
+    found = {row["learner"]: row for row in records_of(learning.learner_comparison(spark, odd_tables, FEW_TREES))}
     assert set(found) == {"boosted_trees", "random_forest", "logistic_regression"}
     assert (found["boosted_trees"]["tp"], found["boosted_trees"]["tn"]) == (tp, tn)
     for row in found.values():
@@ -136,6 +139,34 @@ def test_grid_search_keeps_the_best_point(spark, odd_tables, validation):
     assert best["cv_f1"] == pytest.approx(statistics.fmean(best["fold_f1"]))
 
 
+def test_every_delivered_line_is_predicted_or_accounted_for(spark, odd_tables, deployed):
+    rejects = rows_of(run_sql(census_sql.CENSUS_CSV_REJECTS, odd_tables))
+    expected = [(*line[:2], "malformed", None, None, None, None) for line in rejects]
+    for line in records_of(run_sql(census_sql.WELL_FORMED_LINES, odd_tables)):
+        outcome, prediction = "scored", (None, None, None)
+        if not plain.is_complete(line | {"label": "low"}):
+            outcome = "incomplete"
+        elif not deployed.preparation.knows(line):
+            outcome = "unseen_category"
+        else:
+            matched = float(deployed.predict(line) == line["label"]) if plain.is_complete(line) else None
+            prediction = (deployed.probability(line), deployed.predict(line), matched)
+        expected.append((line["file_id"], line["line_no"], outcome, line["label"], *prediction))
+    assert len({row[2] for row in expected}) == 4
+    assert_rows(learning.census_csv_predict(spark, odd_tables, FEW_TREES), expected)
+
+
+def test_a_weaker_challenger_is_not_promoted(spark, odd_tables, deployed, validation):
+    grid = [STUMP, dataclasses.replace(STUMP, step_size=0.5), FEW_TREES]
+    *rivals, incumbent = rows_of(learning.gbt_challenger_promote(spark, odd_tables, grid, FEW_TREES))
+    entries = [row for row in plain.entries(map(plain.opened, samples.LOG)) if row["topic"] == inputs.SCORING_TOPIC]
+    pairs = deployed.pairs(filter(deployed.preparation.can_score, entries))
+    live = (len(pairs), sum(label == "high" for label, _ in pairs), *plain.confusion(pairs), plain.weighted_f1(pairs))
+    assert incumbent == pytest.approx((3, *dataclasses.astuple(FEW_TREES), validation["f1"], "incumbent", *live, True))
+    standings = [(row[7], row[-2] is None, row[-1]) for row in rivals]
+    assert standings == [("challenger", False, False), ("other", True, False)]
+
+
 def test_ties_go_to_the_cheaper_point():
     points = [GridPoint(TreeSettings(trees, depth), [0.9]) for trees, depth in ((120, 3), (30, 5), (30, 3))]
     assert boosting.best_point(points) is points[2]
@@ -147,19 +178,59 @@ def test_shortcuts_in_training_do_not_change_the_trees(spark, odd_tables):
     prepared = Preparation.fit(complete).transform(complete.union(complete.where("age < 30")))
     vectors = boosting.as_vectors(prepared, "record_id").selectExpr("*", "1 AS weight")
     plain_fit = boosting.fit_trees(vectors, dataclasses.replace(FEW_TREES, rounds=2))
-    shortcut = boosting.first_rounds(boosting.fit_trees(boosting.as_examples(prepared), FEW_TREES), 2)
+    shortcut = boosting.first_rounds(boosting.fit_trees(boosting.Examples.of(prepared).rows, FEW_TREES), 2)
     assert shortcut.getNumTrees == 2
     assert_same(*(trees.transform(vectors).select("record_id", "prediction") for trees in (shortcut, plain_fit)))
 
 
-def test_examples_for_many_tasks_are_read_without_a_shuffle(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(boosting, "_MOST_EXAMPLES_PER_TASK", 50)
-    complete = inputs.complete_census(spark, odd_tables)
-    examples = boosting.as_examples(Preparation.fit(complete).transform(complete))
+def test_examples_for_many_tasks_are_read_without_a_shuffle(spark, odd_tables):
+    session = spark.newSession()
+    session.conf.set(boosting.TASK_SIZE_SETTING, "50")
+    complete = inputs.complete_census(session, odd_tables)
+    examples = boosting.Examples.of(Preparation.fit(complete).transform(complete)).rows
     assert examples.rdd.getNumPartitions() > 10 and "Exchange" not in plan_of(examples)
     assert examples.count() < examples.groupBy().sum("weight").first()[0] == len(COMPLETE)
 
 
+def test_the_trees_do_not_depend_on_how_the_records_are_spread(spark, data_root):
+    def fitted(tasks: int) -> tuple[int, list[str]]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(tasks))
+        complete = inputs.complete_census(session, f"{data_root}/sf0.1").repartition(tasks)
+        preparation = Preparation.fit(complete)
+        assert preparation.row_count > 12_000
+        model = Model.fit(preparation, preparation.transform(complete), TreeSettings(rounds=2))
+        return model.partitions, model.trees.toDebugString.splitlines()[1:]
+
+    partitions, trees = fitted(1)
+    assert partitions > 1 and fitted(7) == (partitions, trees)
+
+
+@pytest.mark.parametrize(
+    ("query", "settings"), [(learning.gbt_cross_validate, STUMP), (learning.gbt_grid_search, [STUMP])]
+)
+def test_each_fold_is_judged_by_trees_of_the_other_folds_only(spark, odd_tables, query, settings):
+    with mock.patch.object(boosting, "f1_score", wraps=boosting.f1_score) as scoring:
+        query(spark, odd_tables, settings)
+    learned, held_out = [], []
+    for (trees, examples), _ in scoring.call_args_list:
+        learned.append(trees.trees[0]._java_obj.rootNode().impurityStats().count())
+        held_out.append(examples.groupBy().sum("weight").first()[0])
+    assert len(held_out) == 3 and learned == [sum(held_out) - size for size in held_out]
+
+
+def test_the_standard_settings_and_their_rivals():
+    learner = boosting.STANDARD.learner()
+    chosen = [learner.getOrDefault(name) for name in ("maxIter", "maxDepth", "maxBins", "stepSize", "minInfoGain")]
+    assert (chosen, boosting.FOLDS) == ([120, 5, 83, 0.21, 0.0001], 3)
+    points = [(*shape, 83, 0.21, 0.0001) for shape in ((30, 3), (30, 5), (120, 3), (120, 5))]
+    assert list(map(dataclasses.astuple, learning.GRID)) == points
+
+
+def test_a_model_of_other_settings_is_not_served_as_the_standard_one(spark, odd_tables, deployed):
+    assert versions.latest(spark, inputs.deployment_folder(spark, odd_tables)) == 0
+
+
 def test_a_reloaded_model_predicts_exactly_as_the_fitted_one(spark, odd_tables, tmp_path):
     complete = inputs.complete_census(spark, odd_tables)
     preparation = Preparation.fit(complete)

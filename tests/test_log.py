@@ -11,6 +11,7 @@ from tests.comparing import assert_quantile, assert_rows, records_of, run_sql
 from tests.samples import body, envelope, log_row, minutes, person
 from tidemark.jobs import archive
 from tidemark.operators import drift, log_audit
+from tidemark.operators.retention import Rule, surviving_entries
 from tidemark.plans import log
 from tidemark.plans.inputs import SCORING_TOPIC
 from tidemark.schemas import CATEGORIES
@@ -78,6 +79,20 @@ def test_rebuilding_a_day_leaves_the_others(spark, tmp_path):
     assert_rows(emptied.select("window_day", "n"), [(first, 1)])
 
 
+def test_expiry_and_compaction_keep_what_they_should_and_then_remove_nothing(spark):
+    def entry(offset: int, key: bytes | None, value: str | None, time: int, **changes) -> dict:
+        return log_row(offset, value, msg_key=key, log_time=minutes(time), **changes)
+
+    kept = [entry(2, b"a", "", -9), entry(3, None, None, -1), entry(4, None, "x", -1), entry(6, b"", None, 0)]
+    kept += [entry(1, b"a", "x", -1, partition_no=1), *(entry(n, b"a", "x", 0, topic="expiring") for n in (1, 2))]
+    removed = [entry(1, b"a", "x", 9), entry(5, b"", "x", 1), entry(7, b"b", "x", 1), entry(8, b"b", None, -1)]
+    records = samples.frame(spark, "log_records", [*kept, *removed, entry(3, None, "x", -1, topic="expiring")] * 2)
+    cutoff = minutes(0).replace(tzinfo=datetime.UTC)
+    for _ in range(2):
+        records = surviving_entries(records, {"expiring": Rule.EXPIRE}, Rule.COMPACT, cutoff)
+        assert_rows(records, (row.values() for row in kept))
+
+
 def test_a_constant_measure_has_no_shift(spark):
     training = samples.frame(spark, "census", [person(hours_per_week=0.1)] * 49).repartition(5)
     live = samples.frame(spark, "log_records", [log_row(0, envelope(body(person())))])
@@ -91,7 +106,8 @@ def test_nested_envelopes_of_the_archive(spark, odd_tables):
 
 
 def test_a_record_in_two_envelopes_is_scored_like_one_in_a_single_envelope(spark, odd_tables, deployed):
-    rescored = log.nested_messages_rescore(spark, odd_tables).select("event_time", "label", "predicted_label")
+    rescored = log.nested_messages_rescore(spark, odd_tables, samples.FEW_TREES)
+    rescored = rescored.select("event_time", "label", "predicted_label")
     assert_rows(rescored, [(minutes(-1), "low", deployed.predict(person()))])
 
 
@@ -103,7 +119,7 @@ def test_quality_per_topic_and_day(spark, odd_tables, deployed):
         pairs = deployed.pairs(rows)
         counts = (len(rows), sum(label == "high" for label, _ in pairs), *plain.confusion(pairs))
         expected.append((topic, day, names.get(topic), *counts, plain.accuracy(pairs), plain.weighted_f1(pairs)))
-    assert_rows(log.log_rescore_daily(spark, odd_tables), expected)
+    assert_rows(log.log_rescore_daily(spark, odd_tables, samples.FEW_TREES), expected)
 
 
 def test_hits_per_category_value(spark, odd_tables, deployed):
@@ -114,7 +130,7 @@ def test_hits_per_category_value(spark, odd_tables, deployed):
             tp, fp, fn, tn = plain.confusion(deployed.pairs(row for row in scorable if row[name] == value))
             total = tp + fp + fn + tn
             expected.append((name, value, total, tp + fn, tp + fp, tp + tn, 100 * (tp + tn) / total))
-    assert_rows(log.hits_by_category(spark, odd_tables), expected)
+    assert_rows(log.hits_by_category(spark, odd_tables, samples.FEW_TREES), expected)
 
 
 def test_retraining_recovers_the_values_of_older_messages(spark, odd_tables):

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_same, run_sql
+from tidemark.learning import preparation
 from tidemark.plans import census_sql, learning_sql, log_sql, messages_sql, streams_sql
 from tidemark.plans.catalog import named_queries
 
@@ -23,3 +24,19 @@ def test_query_agrees_with_sql(spark, request, name, tables):
     assert expected.num_rows or tables == "empty_tables"
     assert_same(QUERIES[name](spark, data_dir), expected)
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dead_letter_summary",
+        "unseen_categories",
+        "feature_category_maps",
+        "stream_dead_letters",
+        "stream_newest_windows",
+        "stream_baseline_upsert",
+    ],
+)
+def test_query_agrees_with_sql_when_rare_values_are_joined(spark, odd_tables, name, monkeypatch):
+    monkeypatch.setattr(preparation, "FREQUENT_VALUES", 2)
+    assert_same(QUERIES[name](spark, odd_tables), run_sql(RESTATEMENTS[name], odd_tables))

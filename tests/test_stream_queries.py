@@ -20,7 +20,7 @@ def _window_sums(model: plain.Model, rows: list[dict]) -> dict[tuple, tuple]:
 
 def test_sums_per_key_and_window(spark, odd_tables, deployed):
     expected = [(*window, *sums) for window, sums in _window_sums(deployed, ROWS).items()]
-    assert_rows(streams.stream_score_windows(spark, odd_tables), expected)
+    assert_rows(streams.stream_score_windows(spark, odd_tables, samples.FEW_TREES), expected)
 
 
 def test_one_prediction_per_entry(spark, odd_tables, deployed):
@@ -29,15 +29,12 @@ def test_one_prediction_per_entry(spark, odd_tables, deployed):
         predicted = deployed.predict(row)
         given = [row[name] for name in ("partition_no", "log_offset", "msg_key", "event_time", "label")]
         expected.append((*given, float(predicted == "high"), predicted, float(predicted == row["label"])))
-    assert_rows(streams.stream_score_records(spark, odd_tables), expected)
+    assert_rows(streams.stream_score_records(spark, odd_tables, samples.FEW_TREES), expected)
 
 
-def test_a_live_job_counts_exactly_what_arrives_after_it_joins(spark, odd_tables, deployed):
-    found = {row[:3]: row[3:6] for row in rows_of(streams.stream_score_live_broker(spark, odd_tables))}
-    scorable = sorted(filter(deployed.preparation.can_score, ROWS), key=lambda row: row["log_time"])
-    counted = sum(n for _, _, n in found.values())
-    assert 0 < counted < len(scorable)
-    assert found == _window_sums(deployed, scorable[-counted:])
+def test_the_service_counts_every_row_that_arrives_after_it_joins(spark, odd_tables, deployed):
+    found = rows_of(streams.stream_score_live_broker(spark, odd_tables, samples.FEW_TREES))
+    assert {row[:3]: row[3:6] for row in found} == _window_sums(deployed, ROWS)
 
 
 def test_a_new_model_takes_over_the_sums_of_the_old_one(spark, odd_tables, deployed):

@@ -1,5 +1,6 @@
 """How streaming jobs behave from batch to batch, and across stops."""
 
+import datetime
 import logging
 from unittest import mock
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests import samples
+from tests import plain, samples
 from tests.comparing import assert_rows, records_of
 from tests.samples import body, envelope, log_row, minutes, person
 from tidemark.jobs import training
@@ -92,14 +93,39 @@ def test_messages_are_remembered_for_ten_minutes_even_across_a_restart(live):
 
     job = distinct.distinct_messages_job(live.records, live.job_folder)
     live.feed(job, [at(0, "a"), at(0, "a")])
-    remembered = live.feed(job, [at(9, "a"), at(30, "b")], [at(60, "a")])
+    state_rows = live.feed(job, [at(9, "a"), at(30, "b")], [at(60, "a")])
     assert_rows(job.result().select("msg_value", "log_offset"), [("a", 0), ("b", 30), ("a", 60)])
-    assert remembered == 1
+    assert state_rows == 0
+
+
+def test_no_message_is_too_old_to_pass_and_broken_bytes_tell_messages_apart(live):
+    times = [plain.EPOCH, plain.EPOCH - datetime.timedelta(milliseconds=1), datetime.datetime(1969, 1, 1)]
+    # The broken bytes are made up for the test.
+    rows = [log_row(offset, bytes([0xFD + offset]), log_time=time) for offset, time in enumerate(times)]
+    job = distinct.distinct_messages_job(live.records, live.job_folder)
+    live.feed(job, [*rows[:2], log_row(3, "new")])
+    live.feed(job, [*rows, rows[1] | {"log_time": plain.EPOCH}])
+    assert_rows(job.result().select("log_offset", "msg_value"), enumerate([*"\ufffd" * 3, "new"]))
+
+
+def test_windows_before_1970_are_counted_across_a_restart(live):
+    times = [datetime.datetime(1969, 7, 1), plain.EPOCH - datetime.timedelta(milliseconds=1), plain.EPOCH]
+    rows = [log_row(offset, envelope("1", time)) for offset, time in enumerate(times)]
+    job = windows.closed_windows_job(live.records, live.job_folder)
+    live.feed(job, rows[:1])
+    live.feed(job, rows[1:], _sent_at(0))
+    assert_rows(job.result(), ((*plain.window_of(plain.opened(row)), 1) for row in rows))
+
+
+def test_a_subscriber_gets_only_its_topics(live):
+    job = distinct.tail_job(live.log.subscribe(["a", "c"], live.job_folder), live.job_folder)
+    live.feed(job, [log_row(1, "value", topic=topic) for topic in "abc"])
+    assert_rows(job.result().select("topic"), ["a", "c"])
 
 
 def test_a_repeated_batch_doubles_neither_predictions_nor_dead_letters(spark, live, odd_tables, deployed):
     sound = log_row(1, envelope(body(person())))
-    job = scoring.predictions_job(live.records, deployed_model(spark, odd_tables), live.job_folder)
+    job = scoring.predictions_job(live.records, deployed_model(spark, odd_tables, samples.FEW_TREES), live.job_folder)
     live.feed(job, [sound, log_row(2, "{")])
     live.lose_commit(0)
     state_rows = live.feed(job, [sound, sound | {"log_offset": 3}])
@@ -111,7 +137,7 @@ def test_a_repeated_batch_doubles_neither_predictions_nor_dead_letters(spark, li
 
 def test_the_service_takes_up_a_new_model_and_accounts_for_every_record(spark, live, odd_tables, deployed, tmp_path):
     models = f"{tmp_path}/models"
-    deployed_model(spark, odd_tables).save(spark, models)
+    deployed_model(spark, odd_tables, samples.FEW_TREES).save(spark, models)
     usual, novel = (log_row(1, envelope(body(record))) for record in (person(), person(race="New")))
     service = scoring.service_job(live.records, models, live.job_folder)
     with running(service):
@@ -130,7 +156,7 @@ def test_the_service_takes_up_a_new_model_and_accounts_for_every_record(spark, l
 
 def test_a_batch_that_stops_halfway_is_finished_by_the_model_that_began_it(spark, live, odd_tables, deployed, tmp_path):
     models = f"{tmp_path}/models"
-    deployed_model(spark, odd_tables).save(spark, models)
+    deployed_model(spark, odd_tables, samples.FEW_TREES).save(spark, models)
     usual, novel = (log_row(1, envelope(body(record))) for record in (person(), person(race="New")))
     with mock.patch.object(windows.TotalsBoard, "upsert", side_effect=ConnectionError):
         with pytest.raises(StreamingQueryException):
@@ -156,7 +182,8 @@ def test_a_subscriber_starts_at_the_latest_position_and_then_keeps_its_own(live,
     assert_rows(job.result().select("msg_value"), [("while down",), ("live",)])
 
 
-def test_events_carry_the_same_id_across_a_restart_and_tell_of_a_failure(spark, live):
+def test_events_carry_the_same_id_across_a_restart_and_tell_of_a_failure(spark, live, monkeypatch):
+    monkeypatch.setattr(lifecycle, "EVENTS_PER_FILE", 2)
     job = appending(live.records.select((1 / F.col("log_offset")).alias("share")), "fragile", live.job_folder)
     live.feed(job, [log_row(1, None), log_row(2, None)], [])
     live.publish(log_row(0, None))
@@ -166,3 +193,4 @@ def test_events_carry_the_same_id_across_a_restart_and_tell_of_a_failure(spark,
     assert job.events().select("job_name", "job_id").distinct().count() == 1
     summary = [("started", 2, 0, 0), ("progress", 1, 2, 0), ("terminated", 2, 0, 1)]
     assert_rows(lifecycle.summarize(job.events()), summary)
+    assert len(job.events().inputFiles()) == 3

@@ -1,17 +1,19 @@
 """Commands on census files and on the model."""
 
 import dataclasses
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
 from tidemark import reporting
 from tidemark.cli.common import LOG_HELP, add_classes_option, add_command
-from tidemark.functions.splits import DEFAULT_SEED, TEST, VALIDATE
-from tidemark.jobs import census, training
-from tidemark.learning.boosting import FOLDS, STANDARD
+from tidemark.functions.splits import DEFAULT_SEED, TEST, TRAIN, VALIDATE
+from tidemark.jobs import census, promotion, training
+from tidemark.learning.boosting import FOLDS, STANDARD, TreeSettings, settings_grid
+from tidemark.learning.model import Model
 from tidemark.sources.census_csv import read_inferred
 from tidemark.sources.log import read_log
+from tidemark.sources.split_folders import one_split, read_splits
 
 _CSV = "a census CSV file, or a folder of them"
 _MODEL_PLACES = {"prepared": "the output of prepare", "models": "the models' folder"}
@@ -29,8 +31,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, "model", _model, **_MODEL_PLACES)
     parser.add_argument("--only", choices=("train", "validate"), help="do one step instead of both")
-    parser.add_argument("--rounds", type=int, nargs="+", default=[STANDARD.rounds], help="numbers of trees to try")
-    parser.add_argument("--max-depth", type=int, nargs="+", default=[STANDARD.max_depth], help="depths to try")
+    _add_grid_options(parser)
     parser.add_argument("--folds", type=int, default=FOLDS, help="folds of the cross-validation; 0 skips it")
     parser.add_argument("--split", choices=_HELD_OUT, default="validation", help="the split to evaluate the model on")
 
@@ -38,11 +39,27 @@ def add_commands(commands) -> None:
     parser.add_argument("--topic", required=True, help="the topic with the labelled messages")
     parser.add_argument("--rounds", type=int, default=STANDARD.rounds, help="the number of trees")
 
+    parser = add_command(commands, "challenge", _challenge, **_MODEL_PLACES, log=LOG_HELP)
+    parser.add_argument("--topic", required=True, help="the topic with the labelled messages")
+    _add_grid_options(parser)
+
+    add_command(commands, "predict", _predict, csv=_CSV, models="the models' folder", output="a new table of outcomes")
+
     parser = add_command(commands, "replay", _replay, csv=_CSV, output="a new folder for the messages")
     parser.add_argument("--topic", required=True, help="the topic of every message")
     parser.add_argument("--key", default=census.REPLAY_KEY, help="the key of every message")
 
 
+def _add_grid_options(parser: ArgumentParser) -> None:
+    for name, standard in dataclasses.asdict(STANDARD).items():
+        option, meaning = f"--{name.replace('_', '-')}", f"the values to try; by default {standard}"
+        parser.add_argument(option, type=type(standard), nargs="+", default=[standard], help=meaning)
+
+
+def _grid(options: Namespace) -> tuple[TreeSettings, ...]:
+    return settings_grid(**{name: getattr(options, name) for name in dataclasses.asdict(STANDARD)})
+
+
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Show the inferred column types and the first rows of CSV files."""
     rows = read_inferred(spark, options.csv)
@@ -64,12 +81,7 @@ def _prepare(spark: SparkSession, options: Namespace) -> None:
 def _model(spark: SparkSession, options: Namespace) -> None:
     """Cross-validate, train and save boosted trees, then reload them and report their quality."""
     if options.only != "validate":
-        grid = [
-            dataclasses.replace(STANDARD, rounds=rounds, max_depth=depth)
-            for rounds in options.rounds
-            for depth in options.max_depth
-        ]
-        version = training.train(spark, options.prepared, options.models, grid, options.folds)
+        version = training.train(spark, options.prepared, options.models, _grid(options), options.folds)
         reporting.logger.info("Saved model version %d", version)
     if options.only != "train":
         quality = training.validate(spark, options.prepared, options.models, _HELD_OUT[options.split])
@@ -86,6 +98,21 @@ def _retrain(spark: SparkSession, options: Namespace) -> None:
     reporting.logger.info("Saved model version %d", version)
 
 
+def _challenge(spark: SparkSession, options: Namespace) -> None:
+    """Try other tree settings, and save the best as a new version if it beats the newest model on the log."""
+    splits = read_splits(spark, options.prepared, Model.load(spark, options.models).splits_version)
+    log = read_log(spark, options.log)
+    records = (one_split(splits, TRAIN), one_split(splits, VALIDATE), log.where(log.topic == options.topic))
+    grid = _grid(options)
+    reporting.show("The contest", promotion.challenge(*records, options.models, grid), len(grid) + 1)
+
+
+def _predict(spark: SparkSession, options: Namespace) -> None:
+    """Predict the label of every record in census CSV files with the newest model."""
+    outcomes = census.predict(spark, options.csv, options.models, options.output)
+    reporting.show("Lines per outcome", outcomes.groupBy("outcome").count().orderBy("outcome"))
+
+
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Replay census CSV files as keyed JSON messages, ready for ingest."""
     published = census.replay(spark, options.csv, options.output, options.topic, options.key)

@@ -10,6 +10,7 @@ from tidemark import reporting, schemas
 from tidemark.cli.common import LOG_HELP, add_classes_option, add_command
 from tidemark.jobs import archive, ingest, topics
 from tidemark.operators import store
+from tidemark.operators.retention import Rule
 from tidemark.sources.log import read_log
 
 _STORE = "the message store, which ingest writes"
@@ -22,6 +23,7 @@ def add_commands(commands) -> None:
         commands, "ingest", _ingest, posts="Parquet files of posts", output="the folder for log, store and quarantine"
     )
     parser.add_argument("--log", help=f"{LOG_HELP}; by default <output>/log")
+    parser.add_argument("--rows", type=int, default=20, help="how many messages to show")
 
     parser = add_command(commands, "messages", _messages, store=_STORE)
     parser.add_argument("--topic", help="show one topic instead of all")
@@ -33,16 +35,23 @@ def add_commands(commands) -> None:
     parser.add_argument("--days", type=datetime.date.fromisoformat, nargs="+", default=(), help="by default all")
     add_classes_option(parser)
 
+    parser = add_command(commands, "trim", _trim, log=LOG_HELP, output="the folder for versions of the trimmed log")
+    parser.add_argument("--cutoff", type=_instant, required=True, help="entries before this time, in UTC, are old")
+    parser.add_argument("--compact", nargs="+", default=(), help="topics that keep each key's latest; others expire")
+
     add_command(commands, "load-topics", _load_topics, **_TOPIC_PLACES)
     add_command(commands, "merge-topics", _merge_topics, **_TOPIC_PLACES, quarantine="the folder for blank requests")
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """Check and clean posts, publish them to the log and save them in the store."""
+    """Check and clean posts, publish them to the log, save them in the store, and show the topics that got one."""
     to = ingest.Destinations.under(spark, options.output, options.log)
+    position = to.store.position()
     ingest.ingest(spark.read.schema(schemas.POSTS).parquet(options.posts), to)
     sizes = (table.read().count() for table in (to.store, to.quarantine))
     reporting.logger.info("The store now holds %d messages, and the quarantine %d posts", *sizes)
+    listing = store.sharing_topics_with(to.store.read(), to.store.read(after=position))
+    reporting.show("Messages of the topics posted to", listing.orderBy("topic", "message_id"), options.rows)
 
 
 def _messages(spark: SparkSession, options: Namespace) -> None:
@@ -62,6 +71,18 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     archive.backfill_windows(read_log(spark, options.log), options.output, options.days, options.classes)
 
 
+def _trim(spark: SparkSession, options: Namespace) -> None:
+    """Write a copy of the log without its expired and superseded entries."""
+    rules = dict.fromkeys(options.compact, Rule.COMPACT)
+    kept = archive.trim(read_log(spark, options.log), options.output, rules, Rule.EXPIRE, options.cutoff)
+    reporting.logger.info("Kept %d entries", kept.count())
+
+
+def _instant(text: str) -> datetime.datetime:
+    time = datetime.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=datetime.UTC)
+
+
 def _load_topics(spark: SparkSession, options: Namespace) -> None:
     """Add a topic for every requested name, exactly as given."""
     reporting.show("First new topics", topics.load(_requests(spark, options), options.table))

@@ -62,7 +62,10 @@ def abridged(text: Column | str, keeping: str | None = None) -> Column:
                 inside = F.when(one.key == inner_name, shorten(outline, found, one)).otherwise(inside)
             return F.concat(outline.quoted_key(one.before), F.lit(":"), inside)
 
-        own = F.filter(found, lambda one: (one.depth == value.depth + 1) & one.before.between(value.before, value.after))
+        def is_own(one: Column) -> Column:
+            return (one.depth == value.depth + 1) & one.before.between(value.before, value.after)
+
+        own = F.filter(found, is_own)
         return _emptied(outline.first_token(value), F.concat_ws(",", F.transform(own, spelled)))
 
     def shortened(outline: Outline) -> Column:

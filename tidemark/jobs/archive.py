@@ -1,15 +1,16 @@
 """Jobs that turn the log into tables."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import envelopes, windows
-from tidemark.schemas import CLASSES, LOG_ENTRY, WINDOW_COUNTS
+from tidemark.operators import envelopes, retention, windows
+from tidemark.schemas import CLASSES, LOG, LOG_ENTRY, WINDOW_COUNTS
+from tidemark.sources import versions
 from tidemark.sources.partitions import read_partitions, replace_partitions
-from tidemark.sources.tables import write_new
+from tidemark.sources.tables import read_folder, write_new
 
 
 def decode(log: DataFrame, output: str) -> DataFrame:
@@ -20,6 +21,15 @@ def decode(log: DataFrame, output: str) -> DataFrame:
     return write_new(readable, output)
 
 
+def trim(
+    log: DataFrame, output: str, rules: Mapping[str, retention.Rule], default: retention.Rule, cutoff: datetime.datetime
+) -> DataFrame:
+    """Write what the topics' rules keep as the log ``<output>/<version>``, and return it as read back."""
+    spark, surviving = log.sparkSession, retention.surviving_entries(log, rules, default, cutoff)
+    _, path = versions.locate(spark, output, versions.save(spark, output, surviving.write.parquet))
+    return read_folder(spark, path, LOG)
+
+
 def backfill_windows(
     log: DataFrame, output: str, days: Sequence[datetime.date] = (), classes: Sequence[str] = CLASSES
 ) -> DataFrame:

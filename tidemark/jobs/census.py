@@ -1,4 +1,4 @@
-"""Jobs on census CSV files: load them, prepare them for training, or replay them as messages."""
+"""Jobs on census CSV files: load them, prepare them for training, predict their labels, or replay them as messages."""
 
 import datetime
 import secrets
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemark import reporting
 from tidemark.functions.splits import DEFAULT_SEED, random_split
+from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
-from tidemark.operators import lines, posts
+from tidemark.operators import lines, posts, scoring
 from tidemark.operators.records import is_complete
 from tidemark.schemas import CLASSES, FIELDS
 from tidemark.sources import versions
@@ -45,16 +46,23 @@ def prepare(complete: DataFrame, output: str, classes: Sequence[str] = CLASSES,
     """Fit the preparation on all records, then split them at random.
 
     The preparation and ``splits/key=1|2|3`` are saved as one ``<output>/<version>``, which replaces that of an
-    earlier run, so vectors are never found beside a preparation that did not make them. Returns the splits as
-    read back.
+    earlier run, so vectors are never found beside a preparation that did not make them. The files hold codes and
+    sparse vectors. Returns the splits as read back, with all columns of :meth:`Preparation.with_vectors`.
     """
     preparation = Preparation.fit(complete, classes)
     reporting.logger.info("Labels in index order: %s", ", ".join(preparation.labels))
     split_key = random_split(F.col("record_id"), seed).alias("split_key")
-    prepared = preparation.transform(complete).select(
-        "record_id", *FIELDS, "indexed_label", "features", "norm_features", split_key
-    )
-    return write_splits(prepared, output, partial(preparation.write_into, complete.sparkSession))
+    coded = preparation.with_codes(complete.select("record_id", *FIELDS))
+    for_learners = ["indexed_label", "l1_norm", "norm_vector"]
+    prepared = preparation.with_vectors(coded).select(*coded.columns, *for_learners, split_key)
+    written = write_splits(prepared, output, partial(preparation.write_into, complete.sparkSession))
+    return preparation.with_vectors(written)
+
+
+def predict(spark: SparkSession, csv_path: str, models: str, output: str) -> DataFrame:
+    """Write every data line with its outcome under the newest model to a new table, and return it as read back."""
+    outcomes = scoring.line_outcomes(read_csv(spark, csv_path), Model.load(spark, models), "source_file", "line_text")
+    return write_new(outcomes, output)
 
 
 def replay(spark: SparkSession, csv_path: str, output: str, topic: str, key: str = REPLAY_KEY) -> DataFrame:

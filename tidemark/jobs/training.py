@@ -65,7 +65,9 @@ def validate(spark: SparkSession, prepared: str, models: str, split_key: int = V
     held_out = model.preparation.transform(one_split(read_splits(spark, prepared, model.splits_version), split_key))
     reporting.show("Held-out records of label index 1", evaluation.positive_sample(model, held_out))
     reporting.show(f"Parameters of model version {model.version}", model.parameters(spark))
-    reporting.logger.debug("All settings of the trees:\n%s", model.trees.explainParams())
+    reporting.logger.info("All settings of the trees:\n%s", model.trees.explainParams())
+    if model.grid:
+        reporting.show("Cross-validated settings", evaluation.grid_scores(spark, model), len(model.grid))
     return evaluation.validation_summary(model, held_out)
 
 
@@ -101,12 +103,14 @@ def retrain_and_rescore(
     is_older = F.col("event_time") < F.lit(cutoff)
     version = retrain(complete, entries.where(is_older), models, settings)
     model = Model.load(complete.sparkSession, models, version)
-    return model.score(entries.where(~is_older)).select(
+    before = Preparation.fit(complete)
+    newer = before.with_codes(entries.where(~is_older)).withColumn("known_before", before.knows_inputs())
+    return model.score(newer).select(
         "topic",
         "partition_no",
         "log_offset",
         "label",
-        Preparation.fit(complete).knows_inputs().alias("known_before"),
+        "known_before",
         model.preparation.knows_inputs().alias("known_now"),
         "predicted_label",
     )

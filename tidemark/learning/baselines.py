@@ -7,11 +7,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.frames import broadcast_if_small
 from tidemark.functions import metrics
-from tidemark.functions.literals import constant_array
 from tidemark.learning.preparation import Preparation
 from tidemark.operators.records import field_values
 from tidemark.schemas import CATEGORIES, CLASSES
+from tidemark.sources.workspace import materialized
 
 
 def report(complete: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -47,21 +48,24 @@ def report(complete: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
 class CategoryBaseline:
     """Predicts the label index that is commoner among training records with the same value in one category.
 
-    It scores records as a :class:`Model` does, so the same jobs can run it as a yardstick.
+    It predicts records as a :class:`Model` does, so the same jobs can run it as a yardstick.
     """
 
     preparation: Preparation
     category: str
-    positive_values: list[str]
+    positive_values: DataFrame
 
     @classmethod
     def fit(cls, complete: DataFrame, category: str, classes: Sequence[str] = CLASSES) -> Self:
-        """Learn the rule; ties give index 0. Fitting the preparation first checks that the values are few."""
+        """Learn the rule; ties give index 0."""
         preparation = Preparation.fit(complete, classes)
-        shares = preparation.transform(complete).groupBy(category).agg(F.avg("indexed_label").alias("share"))
-        return cls(preparation, category, [row[category] for row in shares.where(F.col("share") > 0.5).collect()])
+        is_positive = F.col("label").isin(preparation.labels[1:]).cast("int")
+        shares = complete.groupBy(F.col(category).alias("_positive")).agg(F.avg(is_positive).alias("share"))
+        positive_values = materialized(shares.where(F.col("share") > 0.5).drop("share"), "baseline")
+        return cls(preparation, category, broadcast_if_small(positive_values))
 
-    def score(self, records: DataFrame) -> DataFrame:
+    def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, ``predicted_label`` and the 0/1 flag ``matched``."""
-        is_positive = F.array_contains(constant_array(self.positive_values, "string"), F.col(self.category))
-        return self.preparation.with_predicted_label(records.withColumn("prediction", is_positive.cast("double")))
+        found = records.join(self.positive_values, F.col(self.category) == F.col("_positive"), "left")
+        predicted = found.withColumn("prediction", F.col("_positive").isNotNull().cast("double")).drop("_positive")
+        return self.preparation.with_predicted_label(predicted)

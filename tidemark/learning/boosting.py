@@ -1,31 +1,33 @@
 """Fitting and cross-validating Spark ML's gradient-boosted trees on prepared records."""
 
 import dataclasses
+import itertools
 import math
 import statistics
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.metrics import confusion_counts, weighted_f1
 from tidemark.functions.splits import DEFAULT_SEED, random_fold
-from tidemark.sources.workspace import materialized
+from tidemark.sources.workspace import shared_folder
 
 FOLDS = 3
 METRIC = "f1"
 
 # Fits that run at once. One fit is hundreds of short jobs, which leave a cluster idle in between.
-CONCURRENT_FITS = 6
+CONCURRENT_FITS = 8
 
-# Every tree level is a job over all examples, so tasks must be large enough to be worth starting.
-_LEAST_EXAMPLES_PER_TASK = 6_000
-_MOST_EXAMPLES_PER_TASK = 500_000
+# The session setting for how many training records make one more task. Every tree level is a job over all examples,
+# so tasks must be large enough to be worth starting.
+TASK_SIZE_SETTING = "spark.tidemark.recordsPerTrainingTask"
+_RECORDS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class TreeSettings:
     min_gain: float = 0.0001
 
     def learner(self) -> GBTClassifier:
-        """The estimator for the columns of :func:`as_examples`."""
+        """The estimator for the columns of :class:`Examples`."""
         return GBTClassifier(
             featuresCol="vector",
             labelCol="indexed_label",
@@ -54,9 +56,12 @@ class TreeSettings:
 
 
 STANDARD = TreeSettings()
+SETTINGS_COLUMNS = "rounds int, max_depth int, max_bins int, step_size double, min_gain double"
 
-# For frequent retraining: under a sixth of the standard model's passes over the data.
-QUICK = TreeSettings(rounds=30, max_depth=3)
+
+def settings_grid(**choices: Sequence[float]) -> tuple[TreeSettings, ...]:
+    """Every combination of the given values, the last name varying fastest. Other settings are the standard ones."""
+    return tuple(TreeSettings(**dict(zip(choices, values))) for values in itertools.product(*choices.values()))
 
 
 @dataclass(frozen=True)
@@ -79,27 +84,47 @@ def best_point(points: Sequence[GridPoint]) -> GridPoint:
 
 def as_vectors(prepared: DataFrame, *carried: str) -> DataFrame:
     """Prepared records as Spark ML takes them: ``vector`` and ``indexed_label``."""
-    return prepared.select(array_to_vector(F.col("norm_features")).alias("vector"), "indexed_label", *carried)
+    return prepared.select(F.col("norm_vector").alias("vector"), "indexed_label", *carried)
 
 
-def as_examples(prepared: DataFrame, *by: str, fits: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class Examples:
     """Prepared records as ``vector``, ``indexed_label`` and ``weight``, ready to be scanned many times.
 
-    Records that are equal, also in the columns ``by``, become one example of their combined weight. One
-    shuffle thus shrinks every later pass, and no group of copies burdens a task. ``fits`` is how many fits
-    will share the cores.
-
-    Boosting pairs examples with their errors by position. They are therefore read from files in the shared
-    folder, which unlike a shuffle give the same order again when an executor is lost.
+    Equal records are one example of their combined weight, so no group of copies burdens a task. The example also has
+    its weight in each fold, so one table serves all folds and the fit on everything.
     """
-    merged = prepared.groupBy("norm_features", "indexed_label", *by).agg(F.count("*").alias("weight"))
-    examples = materialized(merged, "examples")
-    size = examples.count()
-    cores = prepared.sparkSession.sparkContext.defaultParallelism // fits
-    tasks = max(1, min(cores, size // _LEAST_EXAMPLES_PER_TASK), math.ceil(size / _MOST_EXAMPLES_PER_TASK))
-    if tasks > examples.rdd.getNumPartitions():
-        examples = examples.repartition(tasks).checkpoint()
-    return as_vectors(examples.coalesce(tasks), "weight", *by)
+
+    rows: DataFrame
+    folds: range
+    partitions: int
+
+    @classmethod
+    def of(cls, prepared: DataFrame, folds: int = 0) -> Self:
+        """Lay the examples out by their hash, and write them to the shared folder. Folds are drawn from ``record_id``.
+
+        Spark ML samples its split points by position, and boosting pairs examples with their errors by position. The
+        layout therefore depends on the records and :data:`TASK_SIZE_SETTING` alone, and not on the cluster. Unlike a
+        shuffle, the files give the same order again when an executor is lost.
+        """
+        spark, numbers = prepared.sparkSession, range(1, folds + 1)
+        shared_folder(spark)
+        partitions = 1 + math.ceil(prepared.count() / int(spark.conf.get(TASK_SIZE_SETTING, str(_RECORDS_PER_TASK))))
+        in_folds = [F.count_if(random_fold(F.col("record_id"), folds) == fold).alias(f"in_{fold}") for fold in numbers]
+        equal = prepared.groupBy(F.col("norm_vector").alias("vector"), "indexed_label")
+        merged, place = equal.agg(F.count("*").alias("weight"), *in_folds), F.xxhash64("vector", "indexed_label")
+        return cls(merged.repartition(partitions, place).sortWithinPartitions(place).checkpoint(), numbers, partitions)
+
+    def only(self, fold: int) -> DataFrame:
+        """The examples of one fold."""
+        return self._weighted(F.col(f"in_{fold}"))
+
+    def without(self, fold: int) -> DataFrame:
+        """The examples of all other folds."""
+        return self._weighted(F.col("weight") - F.col(f"in_{fold}"))
+
+    def _weighted(self, weight: Column) -> DataFrame:
+        return self.rows.withColumn("weight", weight).where(F.col("weight") > 0)
 
 
 def side_by_side[Item, Result](
@@ -124,29 +149,19 @@ def f1_score(trees: GBTClassificationModel, examples: DataFrame) -> float:
     return trees.transform(examples).agg(*counts).select(weighted_f1()).first()[0] or 0.0
 
 
-def fit_without_each_fold(examples: DataFrame, settings: TreeSettings, folds: int) -> list[GBTClassificationModel]:
-    """For each ``fold`` from 1 on, the trees fitted on the other folds."""
-    return side_by_side(
-        examples.sparkSession,
-        lambda fold: fit_trees(examples.where(F.col("fold") != fold), settings),
-        range(1, folds + 1),
-    )
-
-
-def with_folds(prepared: DataFrame, folds: int) -> DataFrame:
-    """Add ``fold``, drawn at random from ``record_id``."""
-    return prepared.withColumn("fold", random_fold(F.col("record_id"), folds))
+def fit_without_each_fold(examples: Examples, settings: TreeSettings) -> list[GBTClassificationModel]:
+    """For each fold, the trees fitted on the others."""
+    spark = examples.rows.sparkSession
+    return side_by_side(spark, lambda fold: fit_trees(examples.without(fold), settings), examples.folds)
 
 
-def cross_validate(
-    prepared: DataFrame, grid: Sequence[TreeSettings], folds: int
-) -> tuple[list[GridPoint], GBTClassificationModel]:
+def cross_validate(examples: Examples, grid: Sequence[TreeSettings]) -> tuple[list[GridPoint], GBTClassificationModel]:
     """Score every grid point on the same random folds; returns the scores and the best point refitted on all.
 
     Boosting only ever adds trees, so points that differ in nothing but rounds share the longest fit. A
     grid of one point has its winner beforehand, and its refit runs along with the folds.
     """
-    examples = as_examples(with_folds(prepared, folds), "fold", fits=folds)
+    spark = examples.rows.sparkSession
 
     def longest(settings: TreeSettings) -> TreeSettings:
         kin = [other for other in grid if dataclasses.replace(other, rounds=settings.rounds) == settings]
@@ -154,23 +169,21 @@ def cross_validate(
 
     def fit(task: tuple[TreeSettings, int | None]) -> GBTClassificationModel:
         settings, held_out = task
-        chosen = as_examples(prepared) if held_out is None else examples.where(F.col("fold") != held_out)
-        return fit_trees(chosen, settings)
+        return fit_trees(examples.rows if held_out is None else examples.without(held_out), settings)
 
-    fold_numbers = range(1, folds + 1)
-    tasks = [(settings, fold) for settings in dict.fromkeys(map(longest, grid)) for fold in fold_numbers]
+    tasks = [(settings, fold) for settings in dict.fromkeys(map(longest, grid)) for fold in examples.folds]
     if len(grid) == 1:
         tasks.append((grid[0], None))
-    fitted = dict(zip(tasks, side_by_side(examples.sparkSession, fit, tasks)))
+    fitted = dict(zip(tasks, side_by_side(spark, fit, tasks)))
 
     def held_out_f1(settings: TreeSettings, fold: int) -> float:
         trees = first_rounds(fitted[longest(settings), fold], settings.rounds)
-        return f1_score(trees, examples.where(F.col("fold") == fold))
+        return f1_score(trees, examples.only(fold))
 
     def score(settings: TreeSettings) -> GridPoint:
-        return GridPoint(settings, [held_out_f1(settings, fold) for fold in fold_numbers])
+        return GridPoint(settings, [held_out_f1(settings, fold) for fold in examples.folds])
 
-    points = side_by_side(examples.sparkSession, score, grid)
+    points = side_by_side(spark, score, grid)
     refit = (best_point(points).settings, None)
     return points, fitted[refit] if refit in fitted else fit(refit)
 

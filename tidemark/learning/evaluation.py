@@ -1,18 +1,19 @@
 """Evaluating models on prepared census records. Label index 1 is the positive class."""
 
+import dataclasses
 import itertools
 from functools import partial
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.frames import small_frame, stacked
 from tidemark.functions import metrics
-from tidemark.functions.splits import DEFAULT_SEED
+from tidemark.functions.splits import DEFAULT_SEED, random_fold
 from tidemark.learning import boosting
-from tidemark.learning.boosting import FOLDS, STANDARD, TreeSettings
+from tidemark.learning.boosting import FOLDS, SETTINGS_COLUMNS, STANDARD, TreeSettings
 from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
 from tidemark.sources.workspace import new_folder
@@ -72,30 +73,29 @@ def out_of_fold_predictions(
     preparation: Preparation, training: DataFrame, settings: TreeSettings = STANDARD, folds: int = FOLDS
 ) -> DataFrame:
     """Each record's prediction by trees that never saw its fold, with that fold's F1 and the folds' mean."""
-    in_folds = boosting.with_folds(training, folds)
-    examples = boosting.as_examples(in_folds, "fold", fits=folds)
+    in_folds = training.withColumn("fold", random_fold(F.col("record_id"), folds))
+    examples = boosting.Examples.of(training, folds)
     scores, predictions = [], []
-    for fold, trees in enumerate(boosting.fit_without_each_fold(examples, settings, folds), start=1):
-        is_held_out = F.col("fold") == fold
-        scores.append(boosting.f1_score(trees, examples.where(is_held_out)))
-        predicted = Model(preparation, trees).predict(in_folds.where(is_held_out))
+    for fold, trees in enumerate(boosting.fit_without_each_fold(examples, settings), start=1):
+        scores.append(boosting.f1_score(trees, examples.only(fold)))
+        predicted = Model(preparation, trees).predict(in_folds.where(F.col("fold") == fold))
         predictions.append(
             predicted.select("record_id", "fold", "label", "predicted_label", F.lit(scores[-1]).alias("fold_f1"))
         )
     return stacked(predictions).withColumn("cv_f1", F.lit(boosting.GridPoint(settings, scores).cv_f1))
 
 
-def grid_report(model: Model, held_out: DataFrame) -> DataFrame:
-    """One row per grid point that the model was chosen from; the winner also has its held-out F1."""
+def grid_scores(spark: SparkSession, model: Model) -> DataFrame:
+    """One row per grid point that the model was chosen from, with all its settings and its scores."""
     best = boosting.best_point(model.grid)
+    rows = [(*dataclasses.astuple(point.settings), point.fold_f1, point.cv_f1, point is best) for point in model.grid]
+    return small_frame(spark, rows, f"{SETTINGS_COLUMNS}, fold_f1 array<double>, cv_f1 double, is_best boolean")
+
+
+def grid_report(model: Model, held_out: DataFrame) -> DataFrame:
+    """The :func:`grid_scores`, in which the winner also has its held-out F1."""
     validation_f1 = validation_summary(model, held_out).first()["f1"]
-    rows = [
-        (point.settings.rounds, point.settings.max_depth, point.fold_f1, point.cv_f1, point is best)
-        for point in model.grid
-    ]
-    points = small_frame(
-        held_out.sparkSession, rows, "rounds int, max_depth int, fold_f1 array<double>, cv_f1 double, is_best boolean"
-    )
+    points = grid_scores(held_out.sparkSession, model)
     winner_only = F.when(F.col("is_best"), F.lit(validation_f1).cast("double"))
     return points.select("*", winner_only.alias("validation_f1"), _complete_rows(model))
 
@@ -121,7 +121,7 @@ def compare_learners(model: Model, training: DataFrame, held_out: DataFrame) ->
         ),
         "logistic_regression": LogisticRegression(**columns, maxIter=50, regParam=0.0001),
     }
-    examples = boosting.as_examples(training)
+    examples = boosting.Examples.of(training).rows
     fitted = boosting.side_by_side(training.sparkSession, partial(_fit_and_reload, examples), list(rivals.values()))
     classifiers = {"boosted_trees": model.trees, **dict(zip(rivals, fitted))}
 

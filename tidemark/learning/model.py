@@ -2,13 +2,12 @@
 
 import dataclasses
 import json
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,6 @@ from tidemark.frames import small_frame
 from tidemark.learning import boosting
 from tidemark.learning.boosting import FOLDS, METRIC, STANDARD, GridPoint, TreeSettings
 from tidemark.learning.preparation import Preparation
-from tidemark.schemas import CATEGORIES, MEASURES
 from tidemark.sources import files, versions
 
 
@@ -25,6 +23,7 @@ class Model:
     """``grid`` and ``metric`` tell how it was cross-validated, if it was. ``version`` is set by loading.
 
     ``splits_version`` is the version of the prepared folder whose training split it learned from, if any.
+    ``partitions`` is how many its examples were laid out in; the same records and number give the same trees.
     """
 
     preparation: Preparation
@@ -33,11 +32,13 @@ class Model:
     metric: str | None = None
     version: int | None = None
     splits_version: int | None = None
+    partitions: int | None = None
 
     @classmethod
     def fit(cls, preparation: Preparation, training: DataFrame, settings: TreeSettings = STANDARD) -> Self:
         """Fit trees on records that the preparation has transformed."""
-        return cls(preparation, boosting.fit_trees(boosting.as_examples(training), settings))
+        examples = boosting.Examples.of(training)
+        return cls(preparation, boosting.fit_trees(examples.rows, settings), partitions=examples.partitions)
 
     @classmethod
     def cross_validate(
@@ -48,8 +49,15 @@ class Model:
         folds: int = FOLDS,
     ) -> Self:
         """Like :meth:`fit`, with the settings that do best on random folds drawn from ``record_id``."""
-        points, trees = boosting.cross_validate(training, grid, folds)
-        return cls(preparation, trees, points, METRIC)
+        examples = boosting.Examples.of(training, folds)
+        points, trees = boosting.cross_validate(examples, grid)
+        return cls(preparation, trees, points, METRIC, partitions=examples.partitions)
+
+    @property
+    def settings(self) -> TreeSettings:
+        """The settings that the trees were fitted with."""
+        names = ("maxIter", "maxDepth", "maxBins", "stepSize", "minInfoGain")
+        return TreeSettings(*map(self.trees.getOrDefault, names))
 
     @property
     def cv_f1(self) -> float | None:
@@ -65,10 +73,8 @@ class Model:
 
         They are null for a record that has no vector because one of its values is unseen.
         """
-        stand_in = F.array_repeat(F.lit(0.0), len(self.preparation.slots))
-        vectors = prepared.withColumn("vector", array_to_vector(F.coalesce("norm_features", stand_in)))
-        has_vector = F.col("norm_features").isNotNull()
-        predicted = self.trees.transform(vectors).select(
+        has_vector = F.col("l1_norm").isNotNull()
+        predicted = self.trees.transform(prepared.withColumn("vector", F.col("norm_vector"))).select(
             *prepared.columns,
             F.when(has_vector, vector_to_array(F.col("probability"))[1]).alias("probability"),
             F.when(has_vector, F.col("prediction")).alias("prediction"),
@@ -82,7 +88,8 @@ class Model:
             self.trees.write().session(spark).save(f"{path}/trees")
             self.preparation.write_into(spark, path)
             grid = [dataclasses.asdict(point) for point in self.grid]
-            validation = {"metric": self.metric, "grid": grid, "splits_version": self.splits_version}
+            origin = {"splits_version": self.splits_version, "partitions": self.partitions}
+            validation = {"metric": self.metric, "grid": grid, **origin}
             files.write_text(spark, f"{path}/validation.json", json.dumps(validation, indent=1))
 
         return versions.save(spark, folder, write)
@@ -99,6 +106,7 @@ class Model:
             validation["metric"],
             version,
             validation.get("splits_version"),
+            validation.get("partitions"),
         )
 
     def parameters(self, spark: SparkSession) -> DataFrame:
@@ -123,10 +131,8 @@ class Model:
 
     def field_importance(self, spark: SparkSession) -> DataFrame:
         """The input fields ranked by their share of the trees' gain; a category adds up its slots."""
-        slots, shares = Counter(), Counter()
-        for (name, _), share in zip(self.preparation.slots, self.trees.featureImportances.toArray()):
-            slots[name] += 1
-            shares[name] += float(share)
-        ranked = sorted((*MEASURES, *CATEGORIES), key=lambda name: (-shares[name], name))
-        rows = [(rank, name, float(shares[name]), slots[name]) for rank, name in enumerate(ranked, start=1)]
+        slots, gains = self.preparation.slots, self.trees.featureImportances.toArray()
+        shares = {name: float(gains[places.start : places.stop].sum()) for name, places in slots.items()}
+        ranked = sorted(slots, key=lambda name: (-shares[name], name))
+        rows = [(rank, name, shares[name], len(slots[name])) for rank, name in enumerate(ranked, start=1)]
         return small_frame(spark, rows, "importance_rank int, field_name string, importance double, slots int")

@@ -1,11 +1,12 @@
 """The feature preparation: from a complete census record to a label index and a normalised vector.
 
 It gives the same vectors as Spark ML's chain of StringIndexer, OneHotEncoder, VectorAssembler,
-VectorIndexer and Normalizer. Unlike that chain it is fitted in a single scan, applies as generated code,
-accepts a category with one value, and gives null for an unseen value instead of failing the job.
+VectorIndexer and Normalizer. Unlike that chain it never gathers a long vocabulary in one place, accepts a category
+with one value, and gives null for an unseen value instead of failing the job.
 """
 
 import dataclasses
+import itertools
 import json
 from collections import defaultdict
 from collections.abc import Sequence
@@ -15,55 +16,63 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.frames import computed_once, small_frame
+from tidemark.frames import broadcast_if_small, computed_once, small_frame
 from tidemark.functions.literals import all_of, constant_array
-from tidemark.operators.records import field_values
+from tidemark.functions.vectors import sparse_vector
+from tidemark.operators.records import field_values, index_categories
 from tidemark.schemas import CATEGORIES, CLASSES, MEASURES, MODEL_FIELDS
 from tidemark.sources import files, versions
+from tidemark.sources.workspace import materialized
 
 # A measure with at most this many distinct values is treated as categorical.
 MAX_LEVELS = 4
 
-# Every category value takes a slot in each vector, and the list of them travels with each task.
-MAX_VALUES = 100_000
+# This many of a category's most frequent values travel with each task. Any others are looked up by a join.
+FREQUENT_VALUES = 256
 
 _FILE_NAME = "preparation.json"
+_RARE_VALUES = "rare_values"
+_VOCABULARY = "field_name string, category string, category_no int, n bigint"
 
 
 @dataclass(frozen=True)
 class Preparation:
     """What was learned from the training records.
 
-    ``values`` lists, in the order of their codes, the values of the label, of each category and of each
-    categorical measure. ``counts`` holds how many records had each of them.
+    ``values`` lists, in the order of their codes, the values of the label and of each categorical measure, and the
+    frequent values of each category. ``counts`` holds how many records had each of them. The table ``rare`` has the
+    categories' other values, if there are any, and ``sizes`` tells how many values each field has in all.
     """
 
     values: dict[str, list]
     counts: dict[str, list[int]]
     classes: list[str]
+    sizes: dict[str, int]
+    rare: DataFrame | None = dataclasses.field(default=None, compare=False)
 
     @classmethod
     def fit(cls, complete: DataFrame, classes: Sequence[str] = CLASSES) -> Self:
         """Number texts by falling frequency, ties by code point, and a measure's levels with zero first."""
         counted = field_values(complete, MODEL_FIELDS).groupBy("field_name", "category", "number").count()
-        # One level too many proves a measure continuous. Spark applies this limit before it shuffles.
-        level = F.row_number().over(Window.partitionBy("field_name", "category").orderBy("number"))
-        rows = counted.withColumn("level", level).where(F.col("level") <= MAX_LEVELS + 1).take(MAX_VALUES + 1)
-        if len(rows) > MAX_VALUES:
-            raise ValueError(f"The categories have over {MAX_VALUES} values, too many to give each a feature slot")
-
+        # One value too many shows that there are more. Spark applies this limit before it shuffles.
+        rank = F.row_number().over(Window.partitionBy("field_name").orderBy(F.desc("count"), "category", "number"))
+        top = counted.select(rank.alias("rank"), "*").where(F.col("rank") <= max(FREQUENT_VALUES, MAX_LEVELS) + 1)
         seen = defaultdict(dict)
-        for row in rows:
+        for row in sorted(top.collect(), key=lambda row: row.rank):
             seen[row.field_name][row.number if row.field_name in MEASURES else row.category] = row["count"]
+
         values = {
             name: sorted(seen[name], key=lambda number: (number != 0, number))
             for name in MEASURES
             if len(seen[name]) <= MAX_LEVELS
         }
-        for name in (*CATEGORIES, "label"):
-            values[name] = [text for text, _ in sorted(seen[name].items(), key=lambda item: (-item[1], item[0]))]
+        values |= {name: list(seen[name])[:FREQUENT_VALUES] for name in CATEGORIES} | {"label": list(seen["label"])}
         counts = {name: [seen[name][value] for value in ordered] for name, ordered in values.items()}
-        return cls(values, counts, list(classes))
+        sizes, rare = {name: len(ordered) for name, ordered in values.items()}, None
+        if any(len(seen[name]) > FREQUENT_VALUES for name in CATEGORIES):
+            rare = materialized(index_categories(complete).where(F.col("category_no") >= FREQUENT_VALUES), "rare")
+            sizes |= dict(rare.groupBy("field_name").agg(F.max("category_no") + 1).collect())
+        return cls(values, counts, list(classes), sizes, rare)
 
     @property
     def labels(self) -> list[str]:
@@ -76,58 +85,68 @@ class Preparation:
         return sum(self.counts["label"])
 
     @property
-    def slots(self) -> list[tuple[str, str | None]]:
-        """The field of each place in the vector, and the category value it stands for, if any."""
-        one_hot = [(name, value) for name in CATEGORIES for value in self.values[name][:-1]]
-        return [(name, None) for name in MEASURES] + one_hot
+    def slots(self) -> dict[str, range]:
+        """Each field's places in the vector: one for a measure, and one for each category value but the last."""
+        widths = dict.fromkeys(MEASURES, 1) | {name: max(self.sizes[name] - 1, 0) for name in CATEGORIES}
+        bounds = itertools.pairwise(itertools.accumulate(widths.values(), initial=0))
+        return dict(zip(widths, itertools.starmap(range, bounds)))
+
+    def with_codes(self, records: DataFrame) -> DataFrame:
+        """Add ``<field>_code`` for the label and every categorical field; it is null for an unseen value."""
+        coded = computed_once(records, {f"{name}_code": self._frequent_code(name) for name in self.values})
+        for name in CATEGORIES:
+            if self.sizes[name] > len(self.values[name]):
+                coded = self._with_rare_codes(coded, name)
+        return coded
 
     def knows(self, name: str) -> Column:
-        """Whether a record's value in a categorical field was seen in fitting."""
-        return self._position(name) > 0
+        """Whether a record :meth:`with_codes` has a value in a categorical field that was seen in fitting."""
+        return _code(name).isNotNull()
 
     def knows_inputs(self) -> Column:
-        """Whether all of a record's categories and categorical measures were seen in fitting."""
+        """Whether all categories and categorical measures of a record :meth:`with_codes` were seen in fitting."""
         return all_of(self.knows(name) for name in self.values if name != "label")
 
     def transform(self, records: DataFrame) -> DataFrame:
+        """The records :meth:`with_codes` and :meth:`with_vectors`."""
+        return self.with_vectors(self.with_codes(records))
+
+    def with_vectors(self, coded: DataFrame) -> DataFrame:
         """Add the columns of every step. Spark computes only those that are used.
 
         ``indexed_label``; ``<category>_vec``, one 0/1 slot per value but the last; ``features``, the measures
         and those slots; ``indexed_features``, with categorical measures recoded; its ``l1_norm``; and
         ``norm_features``, divided by that norm unless it is 0. Whatever depends on an unseen value is null.
-        """
-        positions = {f"_{name}_position": self._position(name) for name in self.values}
 
-        def code(name: str) -> Column:
-            position = F.col(f"_{name}_position")
-            return F.when(position > 0, position - 1).cast("double")
+        Those arrays are for reports. Learners get ``norm_vector``, the sparse form of ``norm_features``, whose cost
+        does not grow with the vocabulary. It is all zeros for a record with an unseen value.
+        """
+        slots = self.slots
 
         def one_hot(name: str, mark: Column) -> Column:
-            position, slots = F.col(f"_{name}_position"), len(self.values[name]) - 1
-            others = F.array_repeat(F.lit(0.0), slots - 1)
-            return F.when(position > max(slots, 0), F.array_repeat(F.lit(0.0), slots)).when(
-                position > 0, F.array_insert(others, position, mark)
-            )
+            zeros, others = (F.array_repeat(F.lit(0.0), len(slots[name]) - taken) for taken in (0, 1))
+            is_last = _code(name) >= len(slots[name])
+            return F.when(is_last, zeros).when(~is_last, F.array_insert(others, _code(name) + 1, mark))
 
         raw = [F.col(name).cast("double") for name in MEASURES]
-        recoded = [code(name) if name in self.values else measure for name, measure in zip(MEASURES, raw)]
-        marks = [(code(name) < len(self.values[name]) - 1).cast("double") for name in CATEGORIES]
-        vectors = {f"{name}_vec": one_hot(name, F.lit(1.0)) for name in CATEGORIES}
+        recoded = [_code(name).cast("double") if name in self.values else value for name, value in zip(MEASURES, raw)]
+        marked = {name: _code(name) < len(slots[name]) for name in CATEGORIES}
+        norm = sum([*map(F.abs, recoded), *(mark.cast("double") for mark in marked.values())])
         divisor = F.when(F.col("l1_norm") == 0, 1.0).otherwise(F.col("l1_norm"))
-        normalised = F.concat(
-            F.array(*(measure / divisor for measure in recoded)), *(one_hot(name, 1 / divisor) for name in CATEGORIES)
-        )
-        normed = computed_once(computed_once(records, positions), {"l1_norm": sum([*map(F.abs, recoded), *marks])})
-        return (
-            normed.withColumns({"indexed_label": code("label"), **vectors})
-            .withColumns(
-                {
-                    "features": F.concat(F.array(*raw), *vectors),
-                    "indexed_features": F.concat(F.array(*recoded), *vectors),
-                    "norm_features": F.when(F.col("l1_norm").isNotNull(), normalised),
-                }
-            )
-            .drop(*positions)
+        scaled, known = F.array(*(measure / divisor for measure in recoded)), F.col("l1_norm").isNotNull()
+
+        vectors = {f"{name}_vec": one_hot(name, F.lit(1.0)) for name in CATEGORIES}
+        ones = F.array(*(F.when(marked[name], slots[name].start + _code(name)).otherwise(-1) for name in CATEGORIES))
+        places = F.concat(constant_array(range(len(MEASURES)), "int"), F.array_remove(ones, -1))
+        entries = F.concat(scaled, F.array_repeat(1 / divisor, F.size(places) - len(MEASURES)))
+        normed = computed_once(coded, {"l1_norm": norm})
+        return normed.withColumns({"indexed_label": _code("label").cast("double"), **vectors}).withColumns(
+            {
+                "features": F.concat(F.array(*raw), *vectors),
+                "indexed_features": F.concat(F.array(*recoded), *vectors),
+                "norm_features": F.when(known, F.concat(scaled, *(one_hot(name, 1 / divisor) for name in CATEGORIES))),
+                "norm_vector": sparse_vector(sum(map(len, slots.values())), places, entries, known),
+            }
         )
 
     def with_predicted_label(self, predicted: DataFrame) -> DataFrame:
@@ -135,18 +154,22 @@ class Preparation:
         label = F.get(constant_array(self.labels, "string"), F.col("prediction").cast("int"))
         return predicted.withColumns({"predicted_label": label, "matched": (label == F.col("label")).cast("double")})
 
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        """Every value of every category, with its code and the number of records that hold it."""
+        frequent = small_frame(spark, self._listed(CATEGORIES), _VOCABULARY)
+        return frequent if self.rare is None else frequent.unionByName(self.rare)
+
     def category_maps(self, spark: SparkSession) -> DataFrame:
         """Every value of every categorical slot, with its code and the number of records that hold it."""
-        frequency = {name: dict(zip(self.values[name], self.counts[name])) for name in self.values}
-        rows = []
-        for slot, (name, category) in enumerate(self.slots):
-            if category is None:
-                levels = frequency.get(name, {})
-            else:
-                levels = {0.0: self.row_count - frequency[name][category], 1.0: frequency[name][category]}
-            rows += [(slot, level, name, category, code, n) for code, (level, n) in enumerate(levels.items())]
-        schema = "slot int, slot_value double, field_name string, category string, code int, n bigint"
-        return small_frame(spark, rows, schema)
+        levels = small_frame(spark, self._listed(MEASURES), "field_name string, slot_value double, code int, n bigint")
+        absent_and_present = F.posexplode(F.array(self.row_count - F.col("n"), "n")).alias("code", "n")
+        marks = self.vocabulary(spark).select("field_name", "category", "category_no", absent_and_present)
+        both = levels.unionByName(marks.withColumn("slot_value", F.col("code")), allowMissingColumns=True)
+        bounds = ((name, places.start, places.stop) for name, places in self.slots.items())
+        fields = F.broadcast(small_frame(spark, bounds, "field_name string, start int, stop int"))
+        placed = both.join(fields, "field_name")
+        placed = placed.withColumn("slot", F.col("start") + F.coalesce("category_no", F.lit(0))).where("slot < stop")
+        return placed.select("slot", "slot_value", "field_name", "category", "code", "n")
 
     def save(self, spark: SparkSession, folder: str) -> int:
         """Save as the folder's newest version, which replaces older ones; returns its number."""
@@ -156,13 +179,36 @@ class Preparation:
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
         """A saved preparation, by default the newest. The folder may also be that of a saved model."""
         _, path = versions.locate(spark, folder, version)
-        return cls(**json.loads(files.read_text(spark, f"{path}/{_FILE_NAME}")))
+        saved, table = json.loads(files.read_text(spark, f"{path}/{_FILE_NAME}")), f"{path}/{_RARE_VALUES}"
+        saved.setdefault("sizes", {name: len(values) for name, values in saved["values"].items()})
+        return cls(**saved, rare=spark.read.schema(_VOCABULARY).parquet(table) if files.exists(spark, table) else None)
 
     def write_into(self, spark: SparkSession, path: str) -> None:
-        """Write the preparation's file into a version that is being saved."""
-        files.write_text(spark, f"{path}/{_FILE_NAME}", json.dumps(dataclasses.asdict(self), indent=1))
-
-    def _position(self, name: str) -> Column:
-        """A value's code plus 1, or 0 if it is unseen. Frequent texts come first, so the search is short."""
+        """Write the preparation's files into a version that is being saved."""
+        saved = {name: getattr(self, name) for name in ("values", "counts", "classes", "sizes")}
+        files.write_text(spark, f"{path}/{_FILE_NAME}", json.dumps(saved, indent=1))
+        if self.rare is not None:
+            self.rare.write.parquet(f"{path}/{_RARE_VALUES}")
+
+    def _listed(self, fields: Sequence[str]) -> list[tuple]:
+        """Field, value, code and count of those of ``values`` that belong to the fields."""
+        lists = ((name, values) for name, values in self.values.items() if name in fields)
+        return [(name, one, code, self.counts[name][code]) for name, values in lists for code, one in enumerate(values)]
+
+    def _frequent_code(self, name: str) -> Column:
+        """Frequent texts come first, so the search is short."""
         data_type = "double" if name in MEASURES else "string"
-        return F.array_position(constant_array(self.values[name], data_type), F.col(name).cast(data_type)).cast("int")
+        position = F.array_position(constant_array(self.values[name], data_type), F.col(name).cast(data_type))
+        return (F.nullif(position, F.lit(0)) - 1).cast("int")
+
+    def _with_rare_codes(self, coded: DataFrame, name: str) -> DataFrame:
+        """Records with a frequent value must not meet in one task, so their keys scatter and match nothing."""
+        rare = self.rare.where(F.col("field_name") == name).selectExpr("category AS _rare", "category_no AS _rare_code")
+        scatter = F.when(self.knows(name), F.hash(*MODEL_FIELDS).bitwiseOR(1)).otherwise(0)
+        is_value = F.struct(scatter, F.col(name)) == F.struct(F.lit(0), F.col("_rare"))
+        joined = coded.join(broadcast_if_small(rare), is_value, "left")
+        return joined.withColumn(f"{name}_code", F.coalesce(_code(name), "_rare_code")).drop(*rare.columns)
+
+
+def _code(name: str) -> Column:
+    return F.col(f"{name}_code")

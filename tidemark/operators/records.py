@@ -20,10 +20,14 @@ def is_finite(name: str) -> Column:
     return F.abs(F.col(name).cast("double")) < float("inf")
 
 
+def has_inputs() -> Column:
+    """Whether a record with trimmed texts has finite measures and filled categories."""
+    return F.coalesce(all_of([*map(is_finite, MEASURES), *(F.col(name) != "" for name in CATEGORIES)]), F.lit(False))
+
+
 def is_complete(classes: Sequence[str] = CLASSES) -> Column:
-    """Whether a record with trimmed texts has finite measures, filled categories and one of the classes."""
-    checks = [*map(is_finite, MEASURES), *(F.col(name) != "" for name in CATEGORIES), F.col("label").isin(*classes)]
-    return F.coalesce(all_of(checks), F.lit(False))
+    """Whether a record :func:`has_inputs` and one of the classes as its label."""
+    return has_inputs() & F.coalesce(F.col("label").isin(*classes), F.lit(False))
 
 
 def complete_records(records: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:

@@ -47,11 +47,11 @@ numbered AS (
 
 WELL_FORMED_LINES = f"""
 WITH {_CHECKED_LINES}
-SELECT line_no, {", ".join(f"try_cast({name} AS {_TYPES[name]}) AS {name}" for name in FIELDS)}
+SELECT file_id, line_no, {", ".join(f"try_cast({name} AS {_TYPES[name]}) AS {name}" for name in FIELDS)}
 FROM checked WHERE field_count = 15 AND bad_field IS NULL
 """
 
-CENSUS_CSV_LOAD = f"SELECT * EXCLUDE (line_no) FROM ({WELL_FORMED_LINES})"
+CENSUS_CSV_LOAD = f"SELECT * EXCLUDE (file_id, line_no) FROM ({WELL_FORMED_LINES})"
 
 CENSUS_CSV_REJECTS = f"""
 WITH {_CHECKED_LINES}

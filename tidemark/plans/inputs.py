@@ -1,5 +1,6 @@
 """The tables of a data folder, in the forms that the named queries start from."""
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,20 +54,23 @@ def train_on_census(
     return prepared
 
 
-def deployment_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where this application keeps the standard model for the census table as it now stands."""
-    return f"{run_folder(spark)}/models-{files.fingerprint(spark, table_path(data_dir, 'census'))}"
+def deployment_folder(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> str:
+    """Where this application keeps the model of these settings for the census table as it now stands."""
+    identity = (files.fingerprint(spark, table_path(data_dir, "census")), *dataclasses.astuple(settings))
+    return f"{run_folder(spark)}/models-{'-'.join(map(str, identity))}"
 
 
-def deployed_model(spark: SparkSession, data_dir: str, cross_validated: bool = False) -> Model:
-    """The standard model, loaded from where training saved it. It is trained first if that has not happened.
+def deployed_model(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD, cross_validated: bool = False
+) -> Model:
+    """The model of these settings, loaded from where training saved it. It is trained first if that has not happened.
 
     Cross-validating a single setting adds a score but does not change the trees, so it is done only on request.
     """
-    models = deployment_folder(spark, data_dir)
+    models = deployment_folder(spark, data_dir, settings)
     if versions.latest(spark, models):
         model = Model.load(spark, models)
         if model.grid or not cross_validated:
             return model
-    train_on_census(spark, data_dir, models, folds=FOLDS if cross_validated else 0)
+    train_on_census(spark, data_dir, models, [settings], folds=FOLDS if cross_validated else 0)
     return Model.load(spark, models)

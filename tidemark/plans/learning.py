@@ -1,23 +1,28 @@
 """Queries that train models on the census and evaluate them."""
 
-import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.frames import spread
 from tidemark.functions.splits import TEST, TRAIN, VALIDATE, random_split, stable_split
-from tidemark.jobs import training
+from tidemark.jobs import promotion, training
 from tidemark.learning import baselines, evaluation
-from tidemark.learning.boosting import STANDARD, TreeSettings
+from tidemark.learning.boosting import STANDARD, TreeSettings, settings_grid
 from tidemark.learning.model import Model
 from tidemark.learning.preparation import Preparation
-from tidemark.plans.inputs import complete_census, deployed_model, deployment_folder, train_on_census
+from tidemark.operators import lines, scoring
+from tidemark.plans.inputs import complete_census, deployed_model, deployment_folder, scoring_records, train_on_census
 from tidemark.sources.split_folders import one_split, read_splits
+from tidemark.sources.tables import read_table, write_new
 from tidemark.sources.workspace import new_folder
 
 # The standard settings and their cheaper rivals.
-GRID = tuple(dataclasses.replace(STANDARD, rounds=rounds, max_depth=depth) for rounds in (30, 120) for depth in (3, 5))
+GRID = settings_grid(rounds=(30, 120), max_depth=(3, 5))
+
+# The standard settings, last, and their rivals of the same size.
+CHALLENGE_GRID = settings_grid(max_bins=(32, 83), step_size=(0.1, 0.21), min_gain=(0.0, 0.0001))
 
 
 def _split(spark: SparkSession, data_dir: str, model: Model, split_key: int) -> DataFrame:
@@ -28,7 +33,7 @@ def _split(spark: SparkSession, data_dir: str, model: Model, split_key: int) ->
 
 def census_train_validate(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Cross-validate, train and deploy the model, then reload it and report its validation quality."""
-    models = deployment_folder(spark, data_dir)
+    models = deployment_folder(spark, data_dir, settings)
     return training.validate(spark, train_on_census(spark, data_dir, models, [settings]), models)
 
 
@@ -55,48 +60,65 @@ def gbt_grid_search(spark: SparkSession, data_dir: str, grid: Sequence[TreeSetti
     models = new_folder(spark, "grid-models")
     prepared = train_on_census(spark, data_dir, models, grid)
     held_out = one_split(read_splits(spark, prepared), VALIDATE)
-    return evaluation.grid_report(Model.load(spark, models), held_out)
+    return evaluation.grid_report(Model.load(spark, models), held_out).drop("max_bins", "step_size", "min_gain")
+
+
+def gbt_challenger_promote(
+    spark: SparkSession, data_dir: str, grid: Sequence[TreeSettings] = CHALLENGE_GRID, settings: TreeSettings = STANDARD
+) -> DataFrame:
+    """Pick the best rival of a grid, and promote it in a copy of the deployment if it wins on the scoring topic."""
+    incumbent, models = deployed_model(spark, data_dir, settings), new_folder(spark, "challenged")
+    incumbent.save(spark, models)
+    splits = (_split(spark, data_dir, incumbent, split_key) for split_key in (TRAIN, VALIDATE))
+    return promotion.challenge(*splits, scoring_records(spark, data_dir), models, grid)
+
+
+def census_csv_predict(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
+    """The deployed model's prediction for every delivered line, labelled or not, or why it has none."""
+    typed = lines.with_typed_fields(lines.data_lines(spread(read_table(spark, data_dir, "census_lines"))))
+    outcomes = scoring.line_outcomes(typed, deployed_model(spark, data_dir, settings), "file_id", "line_no")
+    return write_new(outcomes, new_folder(spark, "predicted"))
 
 
-def gbt_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_holdout_confusion(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """The deployed model's confusion matrix, accuracy and weighted F1 on the untouched test split."""
-    model = deployed_model(spark, data_dir)
+    model = deployed_model(spark, data_dir, settings)
     return evaluation.confusion_matrix(model, _split(spark, data_dir, model, TEST))
 
 
-def gbt_positive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_positive_sample(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Ten validation records of the rarer class, with their features and the deployed model's predictions."""
-    model = deployed_model(spark, data_dir)
+    model = deployed_model(spark, data_dir, settings)
     return evaluation.positive_sample(model, _split(spark, data_dir, model, VALIDATE))
 
 
-def gbt_validation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_validation_hits(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """The validation records that the deployed model gets right, and how sure it is of each."""
-    model = deployed_model(spark, data_dir)
+    model = deployed_model(spark, data_dir, settings)
     return evaluation.hits(model, _split(spark, data_dir, model, VALIDATE))
 
 
-def gbt_parameter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_parameter_report(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Settings and shape of the deployed model, as read from its folder."""
-    return deployed_model(spark, data_dir, cross_validated=True).parameters(spark)
+    return deployed_model(spark, data_dir, settings, cross_validated=True).parameters(spark)
 
 
-def gbt_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_loss_by_round(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """The deployed model's training and validation loss after each boosting round."""
-    model = deployed_model(spark, data_dir)
+    model = deployed_model(spark, data_dir, settings)
     return evaluation.loss_by_round(
         model, _split(spark, data_dir, model, TRAIN), _split(spark, data_dir, model, VALIDATE)
     )
 
 
-def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """The twelve input fields, ranked by how much the deployed model relies on them."""
-    return deployed_model(spark, data_dir).field_importance(spark)
+    return deployed_model(spark, data_dir, settings).field_importance(spark)
 
 
-def learner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_comparison(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """The deployed trees against a random forest and a logistic regression, on the same splits and vectors."""
-    model = deployed_model(spark, data_dir)
+    model = deployed_model(spark, data_dir, settings)
     return evaluation.compare_learners(
         model, _split(spark, data_dir, model, TRAIN), _split(spark, data_dir, model, VALIDATE)
     )

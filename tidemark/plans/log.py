@@ -8,13 +8,18 @@ from tidemark.jobs import archive, training
 from tidemark.learning.boosting import STANDARD, TreeSettings
 from tidemark.learning.preparation import Preparation
 from tidemark.operators import drift, envelopes, log_audit, nesting, scoring
-from tidemark.plans.inputs import complete_census, deployed_model, log_records, scoring_records
+from tidemark.operators.retention import Rule
+from tidemark.plans.inputs import SCORING_TOPIC, complete_census, deployed_model, log_records, scoring_records
+from tidemark.schemas import LOG_ENTRY
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import new_folder
 
 # Retraining learns from the messages before this time and is tried on the others.
 RETRAINING_CUTOFF = datetime.datetime(2025, 3, 31, tzinfo=datetime.UTC)
 
+# Entries before this time are old enough to be removed.
+RETENTION_CUTOFF = datetime.datetime(2025, 3, 31, tzinfo=datetime.UTC)
+
 
 def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the whole log as a table with text keys and values, event times and lags."""
@@ -41,6 +46,13 @@ def log_repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.repeated_messages(read_table(spark, data_dir, "log_records"))
 
 
+def log_expire_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of the log when the scoring topic drops old entries and the others keep each key's latest."""
+    log, rules = read_table(spark, data_dir, "log_records"), {SCORING_TOPIC: Rule.EXPIRE}
+    trimmed = archive.trim(log, new_folder(spark, "trimmed"), rules, Rule.COMPACT, RETENTION_CUTOFF)
+    return envelopes.decode(trimmed).select(*LOG_ENTRY, "log_time", "time_type", "msg_key", "msg_value")
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the different senders and messages that each topic sees per day."""
     return log_audit.distinct_per_day(read_table(spark, data_dir, "log_records"))
@@ -76,20 +88,20 @@ def measure_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.measure_drift(scoring_records(spark, data_dir), complete_census(spark, data_dir))
 
 
-def log_rescore_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_rescore_daily(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Score the whole log with the deployed model, and report its quality per topic and day."""
-    model = deployed_model(spark, data_dir)
+    model = deployed_model(spark, data_dir, settings)
     return scoring.daily_quality(log_records(spark, data_dir), model, read_table(spark, data_dir, "topics"))
 
 
-def hits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def hits_by_category(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """For which groups of people the deployed model hits or misses on the scoring topic."""
-    return scoring.hits_by_category(scoring_records(spark, data_dir), deployed_model(spark, data_dir))
+    return scoring.hits_by_category(scoring_records(spark, data_dir), deployed_model(spark, data_dir, settings))
 
 
-def nested_messages_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_messages_rescore(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """The predictions that the scoring job missed only because a message was wrapped more than once."""
-    scored = scoring.outcomes(nesting.mended(log_records(spark, data_dir)), deployed_model(spark, data_dir))
+    scored = scoring.outcomes(nesting.mended(log_records(spark, data_dir)), deployed_model(spark, data_dir, settings))
     return scoring.predictions(scored).drop("log_time")
 
 

@@ -56,6 +56,18 @@ FROM (
 )
 """
 
+LOG_EXPIRE_COMPACT = f"""
+WITH entries AS (
+    SELECT DISTINCT *, log_time < TIMESTAMPTZ '2025-03-31 00:00:00+00' AS is_old,
+        log_offset = max(log_offset) OVER (PARTITION BY topic, partition_no, msg_key) AS is_latest
+    FROM log_records
+)
+SELECT topic, partition_no, log_offset, log_time, time_type, {decoded("msg_key")} AS msg_key,
+    {decoded("msg_value")} AS msg_value
+FROM entries
+WHERE if({IS_SCORING_TOPIC}, NOT is_old, msg_key IS NULL OR is_latest AND NOT (is_old AND msg_value IS NULL))
+"""
+
 WINDOW_COUNTS_BACKFILL = f"""
 WITH {LOG_WITH_RECORDS}
 SELECT topic, msg_key, {WINDOW_EDGES}, count(*) AS n, count(*) FILTER (is_complete) AS n_complete,

@@ -14,20 +14,17 @@ from tidemark.frames import spread, stacked
 from tidemark.jobs import training
 from tidemark.jobs.chain import run_chain
 from tidemark.learning.baselines import CategoryBaseline
-from tidemark.learning.boosting import QUICK, STANDARD, TreeSettings
+from tidemark.learning.boosting import STANDARD, TreeSettings
 from tidemark.operators.windows import label_counts
 from tidemark.plans import inputs
 from tidemark.plans.inputs import SCORING_TOPIC, TEST_TOPIC
-from tidemark.sources.log import EARLIEST, LATEST, START_POSITIONS, FolderLog, KafkaLog, Log
+from tidemark.sources.log import EARLIEST, LATEST, START_POSITIONS, FolderLog
 from tidemark.sources.tables import read_table
-from tidemark.sources.workspace import new_folder, shared_folder
+from tidemark.sources.workspace import new_folder
 from tidemark.streaming import distinct, lifecycle, scoring, windows
-from tidemark.streaming.job import StreamJob, appending, run, running
+from tidemark.streaming.job import StreamJob, appending, running
 from tidemark.streaming.replay import Replay
 
-# The session setting that names the Kafka servers of the live log.
-BROKER_SETTING = "spark.tidemark.broker"
-
 # Subscribers first start at the first of these log times, and are down from the second on.
 SUBSCRIBER_CUTS = (
     datetime.datetime(2025, 3, 30, tzinfo=datetime.UTC),
@@ -44,13 +41,14 @@ def _replayed(
     make_job: Callable[..., StreamJob],
     topics: Sequence[str] | None = (SCORING_TOPIC,),
     restart: bool = False,
+    start: str = EARLIEST,
     **job_arguments,
 ) -> DataFrame:
     """The result of ``make_job(subscription, folder=..., **job_arguments)`` once it has been fed the whole log."""
     folder = new_folder(spark, "stream")
     log = FolderLog(spark, f"{folder}/log")
-    replay = Replay.in_time_order(inputs.log_records(spark, data_dir, topics), "log_time", log)
-    job = make_job(log.subscribe(topics, f"{folder}/job", EARLIEST), folder=f"{folder}/job", **job_arguments)
+    replay = Replay.in_time_order(inputs.log_records(spark, data_dir), "log_time", log)
+    job = make_job(log.subscribe(topics, f"{folder}/job", start), folder=f"{folder}/job", **job_arguments)
     (replay.feed_with_restart if restart else replay.feed)(job)
     return job.result()
 
@@ -84,16 +82,16 @@ def stream_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, scoring.feature_vectors_job, preparation=preparation).drop("topic")
 
 
-def stream_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_records(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """One durable prediction by the deployed model per scorable log entry, across a restart."""
-    model = inputs.deployed_model(spark, data_dir)
+    model = inputs.deployed_model(spark, data_dir, settings)
     predictions = _replayed(spark, data_dir, scoring.predictions_job, restart=True, model=model)
     return predictions.drop("topic", "log_time").withColumnRenamed("prediction", "inferred")
 
 
-def stream_score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_windows(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Running sums of the deployed model's predictions and hits per key and window, across a restart."""
-    model = inputs.deployed_model(spark, data_dir)
+    model = inputs.deployed_model(spark, data_dir, settings)
     return _replayed(spark, data_dir, scoring.window_hits_job, restart=True, scorer=model)
 
 
@@ -125,7 +123,7 @@ def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "subscribers")
     log = FolderLog(spark, f"{folder}/log")
-    replay = Replay.cut_at(inputs.scoring_records(spark, data_dir), F.col("log_time"), SUBSCRIBER_CUTS, log)
+    replay = Replay.cut_at(inputs.log_records(spark, data_dir), F.col("log_time"), SUBSCRIBER_CUTS, log)
 
     def subscribe() -> list[StreamJob]:
         jobs = []
@@ -161,16 +159,16 @@ def stream_lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.summarize(job.events())
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def stream_model_refresh(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
     """Window sums of a job that takes up a retrained model while it runs, with the versions behind each window.
 
-    Version 1 learns from the census and scores the first wave. Version 2 also learns from that wave, which gives it
+    Version 1 is the deployed model and scores the first wave. Version 2 also learns from that wave, which gives it
     another preparation too, and scores the rest.
     """
     folder = new_folder(spark, "refresh")
     log, models = FolderLog(spark, f"{folder}/log"), f"{folder}/models"
     replay = Replay.in_time_order(inputs.scoring_records(spark, data_dir), "log_time", log, waves=2)
-    inputs.train_on_census(spark, data_dir, models, [settings], folds=0)
+    inputs.deployed_model(spark, data_dir, settings).save(spark, models)
     records = log.subscribe([SCORING_TOPIC], f"{folder}/job", EARLIEST)
     service = scoring.service_job(records, models, f"{folder}/job", name="refreshed_hits")
     with running(service):
@@ -183,29 +181,15 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, settings: TreeSetti
     return service.result()
 
 
-def stream_score_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window sums of the scoring service when it joins a live topic at the latest offsets.
+def stream_score_live_broker(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
+    """Window sums of the scoring service, which joins the topic at its latest offsets before the archive arrives.
 
-    If the session names Kafka servers, the service runs on them until it is stopped. Otherwise a folder
-    stands in for the broker: the first wave of the archive is its backlog, and the others arrive live.
+    The command ``score kafka://...`` runs the same service on a broker without end.
     """
     # The service loads its models itself; this makes sure that there is one.
-    inputs.deployed_model(spark, data_dir)
-
-    def service_on(log: Log, folder: str) -> StreamJob:
-        records = log.subscribe([SCORING_TOPIC], folder, LATEST)
-        return scoring.service_job(records, inputs.deployment_folder(spark, data_dir), folder, name="live_hits")
-
-    if servers := spark.conf.get(BROKER_SETTING, None):
-        service = service_on(KafkaLog(spark, servers), f"{shared_folder(spark)}/tidemark-live")
-        run(service)
-    else:
-        log = FolderLog(spark, new_folder(spark, "live-log"))
-        replay = Replay.in_time_order(inputs.scoring_records(spark, data_dir), "log_time", log)
-        replay.release(up_to=0)
-        service = service_on(log, new_folder(spark, "live"))
-        replay.feed(service)
-    return service.result()
+    inputs.deployed_model(spark, data_dir, settings)
+    models = inputs.deployment_folder(spark, data_dir, settings)
+    return _replayed(spark, data_dir, scoring.service_job, start=LATEST, models=models, name="live_hits")
 
 
 def replay_to_window_hits(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD) -> DataFrame:
