@@ -18,7 +18,8 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     spoiled = {number: junk(draw, 100) for number in range(200, 240)}
     copies = {300: clean[0], 301: clean[1].replace(" ", "  ")}
     sharing = {400: prose(draw, 90), 401: prose(draw, 90)}
-    texts = clean | spoiled | copies | {number: f"{text}\n{passage}" for number, text in sharing.items()} | {402: passage}
+    ending_alike = {number: f"{text}\n{passage}" for number, text in sharing.items()} | {402: passage}
+    texts = clean | spoiled | copies | ending_alike
     rows = [(number, text, "en", ("a", "b", None)[number % 3]) for number, text in texts.items()]
     rows += [rows[2], *((None, text, None, None) for text in (*ODD_TEXTS, prose(draw, 20_000)))]
     labels = [(number, int(number in clean)) for number in [*clean, *spoiled][::2]]

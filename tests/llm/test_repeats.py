@@ -38,9 +38,9 @@ def test_passages_around_the_threshold_among_odd_rows(spark):
     source, common = words_of(prose(draw, 3000)), prose(draw, 50)
     borrowed = [" ".join(source[100 * number :][:length]) for number, length in enumerate(range(25, 50))]
     texts = [*ODD_TEXTS, " ".join(source), f"{prose(draw, 60_000)} {common}"]
-    texts += [f"{prose(draw, draw.randrange(30))}\n{passage}\t{prose(draw, draw.randrange(30))}" for passage in borrowed]
+    texts += [f"{prose(draw, draw.randrange(30))}\n{part}\t{prose(draw, draw.randrange(30))}" for part in borrowed]
     texts += [f"{prose(draw, number)} {common} {prose(draw, 30 - number)}" for number in range(31)]
-    texts += ["la " * 35, "lu " * 36, "x " + "to and fro " * 40 + "y", f"{prose(draw, 40)} and again " * 2, common.upper()]
+    texts += ["la " * 35, "lu " * 36, "x " + "to and fro " * 40 + "y", f"{prose(draw, 40)} again " * 2, common.upper()]
     rows = [*enumerate(texts), *[(1000, prose(draw, 60))] * 2, (1000, prose(draw, 60))]
     _assert_as_brute_force(spark, [*rows, (None, prose(draw, 60)), (None, f"{common} more")], Lengths())
 

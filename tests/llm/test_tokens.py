@@ -85,7 +85,8 @@ def test_stripes_are_read_side_by_side_and_skipped_by_their_metadata(spark, voca
     def rows_scanned(doc_id: int) -> int:
         lookup = session.read.orc(str(file)).where(F.col("doc_id") == doc_id)
         lookup.collect()
-        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert 0 < rows_scanned(2500) <= 1000
     # An odd id lies between the least and the greatest of a row group, so only the Bloom filter can rule it out.

@@ -36,7 +36,7 @@ def test_odd_urls_get_a_verdict(spark):
         ("https://example.com/en", "example.com", "/en", "com/", "allow"),
         ("https://example.com?/en/", "example.com", "", None, "block"),
         ("https://example.com:8080/", "example.com:8080", "/", None, "block"),
-        ("a?b://É.example.net/fr/\nhttp://example.com/", "É.example.net", "/fr/\nhttp://example.com/", "net/fr/", "block"),
+        ("a?b://É.net/fr/\nhttp://example.com/", "É.net", "/fr/\nhttp://example.com/", "net/fr/", "block"),
         (f"://net{long_path}", "net", long_path, "net/es/", "block"),
         *((url, "", "", None, "block") for url in (None, "", "example.com/en/", "://")),
     ]

@@ -138,7 +138,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         return pa.array([hashlib.sha256(b" ".join(text.as_py().split())).hexdigest() for text in texts], pa.string())
 
     cut = repeats.remove_repeats(_documents(spark, sf_dir).select("doc_id", "text"), REPEAT_LENGTHS)
-    return cut.select("doc_id", "findings.n_words", "findings.n_removed", digest(rows.text_bytes()).alias("kept_sha256"))
+    kept = digest(rows.text_bytes()).alias("kept_sha256")
+    return cut.select("doc_id", "findings.n_words", "findings.n_removed", kept)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
