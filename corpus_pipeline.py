@@ -3,11 +3,16 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null and repeated values are treated as the stage's operator describes, and
 no documents give no rows.
+
+``spark-submit corpus_pipeline.py DATA OUTPUT`` writes the sequences of a data folder to a new one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import build_session
 from tidemark.llm import mixing, queries, repeats, rows, simhash
 from tidemark.sources.workspace import materialized
 
@@ -60,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and write the sequences with a folder per length."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, options.data).write.partitionBy("length").parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
