@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import bound
 from tidemark.llm import robust, rows
 from tidemark.sources.workspace import materialized
 
@@ -17,6 +18,7 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 _SYMBOLS = "[#*$%&|<>]+"
 _WINDOW_WORDS = 8
+_SKETCHED_OFFSETS = (2, 5, 7)
 
 # The coordinates of a document, each with the least spread that counts as ordinary. Logarithms and square roots
 # bring sizes and rates near a normal shape. Most documents have rates of exactly 0, and without a least spread a
@@ -64,7 +66,7 @@ def text_statistics(text: Column) -> Column:
         )
         return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(STATISTICS, values)))
 
-    return _bound(rows.words_of(text), lambda words: _bound(worded_lines, lambda lines: counts(words, lines)))
+    return bound(rows.words_of(text), lambda words: bound(worded_lines, lambda lines: counts(words, lines)))
 
 
 def judge_documents(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -91,34 +93,37 @@ def judge_documents(documents: DataFrame, limits: Limits = Limits()) -> DataFram
     return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False)))
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _characters_matching(text: Column, pattern: str) -> Column:
     return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(pattern), 0)))
 
 
 def _repeated_words(words: Column) -> Column:
+    """Windows are told apart by a hash of a few of their words. Only those that share one are spelled out."""
+
+    def sketch(word: Column, first: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, first + offset) for offset in _SKETCHED_OFFSETS))
+
     def window(first: Column) -> Column:
         return F.concat_ws(" ", *(F.get(words, first + offset) for offset in range(_WINDOW_WORDS)))
 
-    def count(windows: Column) -> Column:
-        placed = F.sort_array(F.transform(windows, lambda text, first: F.struct(text.alias("text"), first.alias("at"))))
+    def count(sketches: Column) -> Column:
+        suspects = _with_twins(F.sequence(F.lit(0), F.size(sketches) - 1), lambda first: F.get(sketches, first))
         # Most texts repeat nothing, which is quicker to see than to sort them.
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _bound(_bound(placed, _repeating_starts), _covered_words)).otherwise(0)
+        has_suspects = F.size(F.array_distinct(sketches)) < F.size(sketches)
+        return F.when(has_suspects, bound(_with_twins(suspects, window), _covered_words)).otherwise(0)
+
+    n_windows = F.size(words) - _WINDOW_WORDS + 1
+    return F.when(n_windows > 1, bound(F.slice(F.transform(words, sketch), 1, n_windows), count)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window)
-    return F.when(F.size(words) > _WINDOW_WORDS, _bound(windows, count)).otherwise(0)
 
+def _with_twins(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """In ascending order, those of the starts whose key another one has too."""
 
-def _repeating_starts(sorted_windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        return window.text.isin(F.get(sorted_windows, place - 1).text, F.get(sorted_windows, place + 1).text)
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: one.key.isin(F.get(ordered, at - 1).key, F.get(ordered, at + 1).key))
 
-    return F.sort_array(F.filter(sorted_windows, has_twin).at)
+    keyed = F.transform(starts, lambda start: F.struct(key(start).alias("key"), start.alias("start")))
+    return F.sort_array(bound(F.sort_array(keyed), twins).start)
 
 
 def _covered_words(starts: Column) -> Column:

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import WHITE_SPACE
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A broadcast of this many rows of a few numbers takes some 50 MB.
@@ -33,8 +35,10 @@ def text_bytes() -> Column:
 
 
 def words_of(value: Column) -> Column:
-    """The words of a text: runs of anything but ASCII white space."""
-    return F.regexp_extract_all(value, F.lit(WORD), 0)
+    """The words of a text: runs of anything but ASCII white space. Splitting at one character needs no pattern."""
+    for space in WHITE_SPACE.replace(" ", ""):
+        value = F.replace(value, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(value, " "), "")
 
 
 def word_count(value: Column) -> Column:
