@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.frames import MAX_BROADCAST_BYTES
+from tidemark.frames import MAX_BROADCAST_BYTES, stacked
 from tidemark.sources.workspace import materialized
 
 # Points are rounded to this grid. Equal ones then merge, and their sums are exact in any order.
@@ -35,7 +35,7 @@ class Concentration:
 
     # The share of a group's points that the estimate rests on.
     support: float = 0.75
-    # The steps end when no group's log-determinant falls by more than this, or after ``max_steps``.
+    # An estimate is final once a step lowers its log-determinant by no more than this, or after ``max_steps``.
     tolerance: float = 0.01
     max_steps: int = 30
 
@@ -58,13 +58,15 @@ def with_distances(
     estimates = materialized(space.starts(points), "estimates")
     row_bytes = F.octet_length(F.to_json("group")) + 8 * len(estimates.columns) + 64
     hint = "broadcast" if (estimates.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else "merge"
+    steps = []
     for _ in range(settings.max_steps):
-        estimates = materialized(space.concentrated(points.join(estimates.hint(hint), "group")), "estimates")
-        if not estimates.where(F.col("log_det_before") - F.col("log_det") > settings.tolerance).count():
+        steps.append(materialized(space.concentrated(points.join(estimates.hint(hint), "group")), "estimates"))
+        estimates = steps[-1].where(F.col("log_det_before") - F.col("log_det") > settings.tolerance)
+        if estimates.isEmpty():
             break
 
-    best = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start")) == 1
-    estimates = materialized(estimates.withColumn("best", best).where("best"), "estimates")
+    best = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start", "log_det_before")) == 1
+    estimates = materialized(stacked(steps).withColumn("best", best).where("best"), "estimates")
     return located.join(estimates.hint(hint), "group", "left").select(*rows.columns, space.distance.alias("distance"))
 
 
@@ -84,7 +86,7 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
 
 
 class _Space:
-    """Expressions over points ``x0, x1, ...`` and estimates, with means ``m0, ...`` and Cholesky factor ``l0_0, ...``."""
+    """Expressions over points ``x0, ...`` and estimates, with means ``m0, ...`` and Cholesky factor ``l0_0, ...``."""
 
     def __init__(self, least_spreads: Sequence[float], support: float):
         self.axes = range(len(least_spreads))
@@ -97,7 +99,7 @@ class _Space:
         for row in self.axes:
             explained = _total(F.col(f"l{row}_{column}") * earlier for column, earlier in enumerate(whitened))
             whitened.append((F.col(f"x{row}") - F.col(f"m{row}") - explained) / F.col(f"l{row}_{row}"))
-        self.distance = _total(value * value for value in whitened)
+        self.distance = _total(F.pow(value, 2) for value in whitened)
 
     def starts(self, points: DataFrame) -> DataFrame:
         """Two estimates per group: its medians with the least spreads, and the mean and covariance of all of it."""
