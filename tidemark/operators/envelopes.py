@@ -3,6 +3,7 @@
 Everything here works row by row, on tables and streams alike, and no value makes it fail.
 """
 
+import functools
 import re
 from collections.abc import Mapping, Sequence
 
@@ -128,7 +129,13 @@ def _matched_or_parsed(log: DataFrame, captured: Sequence[str] = ()) -> DataFram
     matched = F.coalesce(F.element_at("_groups", -1) != "", F.lit(False))
     rows = computed_once(rows, {"_matched": matched, "_other": F.when(~matched, F.col("msg_value"))})
     rows = computed_once(rows, {"_json": strict_json.parsed_within_limits("_other")})
-    return computed_once(rows, {"_json": F.coalesce("_json", strict_json.abridged("_other", keeping="action"))})
+    return computed_once(rows, {"_json": F.coalesce("_json", _abridged_other())})
+
+
+@functools.cache
+def _abridged_other() -> Column:
+    """The expression is large, so it is built only once."""
+    return strict_json.abridged("_other", keeping="action")
 
 
 def _time_text() -> Column:

@@ -58,7 +58,9 @@ class UpsertTable:
     def as_sql(self) -> str:
         """A query for the present rows of a table that has some. It looks for the files only when it is run."""
         key = ", ".join(self._key)
-        stored = f"SELECT *, {_REVISION} AS revision, {_KIND} AS kind FROM parquet.`{self._folder}/[^_.]*/[0-9]*`"
+        # Only superseded files are ever removed, so one that vanishes under the query is no loss.
+        segments = f"parquet.`{self._folder}/[^_.]*/[0-9]*` WITH (ignoreMissingFiles = true)"
+        stored = f"SELECT *, {_REVISION} AS revision, {_KIND} AS kind FROM {segments}"
         base = f"max(if(kind = '{_SNAPSHOT}', revision, 0)) OVER (PARTITION BY {key})"
         dated = f"SELECT *, {base} AS base FROM ({stored})"
         columns = ", ".join(f"{self._merged.get(name, name)} AS {name}" for name in self.schema.names)
