@@ -24,7 +24,7 @@ def _labels(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "doc_id bigint, quality int"), "text")
 
 
-def test_unlabelled_texts_are_told_apart_and_odd_rows_get_a_score(spark):
+def test_unlabelled_texts_are_told_apart_and_odd_rows_get_a_score(spark, tmp_path):
     odd = [*enumerate(ODD_TEXTS, start=1000), (None, "no id"), ROWS[250], (2000, prose(_draw, 100_000))]
     given = with_clashing_columns(documents(spark, ROWS + odd), "score", "quality")
     odd_labels = [LABELS[1], (201, None), (202, 7), (None, 0), (204, 0), (204, 1), (1000, 1), (5000, 0)]
@@ -35,6 +35,8 @@ def test_unlabelled_texts_are_told_apart_and_odd_rows_get_a_score(spark):
     assert all((scores[number] >= 0.7) == (number % 4 > 0) for number in range(200, 300))
     assert scores[1000] == scores[1001] == scores[1002] and scores[2000] >= 0.7
 
+    reloaded = classifier.QualityModel.load(spark, str(tmp_path), model.save(spark, str(tmp_path)))
+    assert rows_of(reloaded.score(given).select("doc_id", "score")) == scored
     kept = model.keep_good(given, 0.7)
     assert kept.columns == given.columns and "Exchange" not in plan_of(kept)
     assert kept.count() == sum(score >= 0.7 for _, score in scored)

@@ -9,16 +9,18 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tidemark.frames import small_frame
 from tidemark.llm import linear, rows
 from tidemark.llm.arrays import run_starts
+from tidemark.sources import versions
 from tidemark.sources.workspace import materialized
 
 # A word's shape keeps its length and punctuation. Bytes beyond ASCII count as small letters.
@@ -72,6 +74,18 @@ class QualityModel:
         """The rows that score at least ``threshold``, unchanged."""
         return documents.where(self._scores(documents) >= threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> int:
+        """Save as the folder's newest version, which replaces older ones; returns its number."""
+        columns = {"ratios": [self.ratios], "coefficients": [self.coefficients], "intercept": [self.intercept]}
+        return versions.save(spark, folder, spark.createDataFrame(pa.table(columns)).write.parquet)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
+        """A saved model, by default the newest."""
+        _, path = versions.locate(spark, folder, version)
+        ratios, coefficients, intercept = (column[0] for column in spark.read.parquet(path).toArrow().columns)
+        return cls(ratios.values.to_numpy(), coefficients.values.to_numpy(), intercept.as_py())
+
     def log_odds(self, features: np.ndarray) -> float:
         """The log-odds of a text with these :func:`ngrams`."""
         return float(_scaled(features, self.ratios) @ self.coefficients[features]) + self.intercept

@@ -52,7 +52,8 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal the rows of a single small file over all cores. Any other scan is left as it is."""
-    spark, paths = configure(scan.sparkSession), scan.inputFiles()
+    # The list stays in the JVM, from where PySpark would fetch it path by path.
+    spark, paths = configure(scan.sparkSession), scan._jdf.inputFiles()
     is_one_task = len(paths) == 1 and files.size(spark, unquote(paths[0])) <= _ROW_GROUP_BYTES
     return scan.repartition(spark.sparkContext.defaultParallelism) if is_one_task else scan
 
