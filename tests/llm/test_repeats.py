@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests.comparing import assert_rows, records_of
+from tests.comparing import assert_rows, plan_of, records_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tidemark.llm.repeats import Lengths, remove_repeats
 
@@ -59,6 +59,17 @@ def test_what_is_left_keeps_its_layout(spark):
     assert_rows(cut.select("doc_id", "text"), enumerate(expected))
 
 
+def test_a_row_that_repeats_very_often_is_split_and_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    texts = session.range(0, 20_000, 1, 8).selectExpr("least(id, 5) AS doc_id", "'a b c ' || least(id, 5) AS text")
+    cut = remove_repeats(texts, Lengths(4, 1))
+    assert Counter(row.findings.n_removed for row in cut.collect()) == {0: 5, 4: 19_995}
+    assert "skew=true" in plan_of(cut) and "ReusedExchange" in plan_of(cut)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 

@@ -92,9 +92,9 @@ def remove_repeats(documents: DataFrame, lengths: Lengths = Lengths(), findings:
 
     # Marked like this, the call is not copied into a later filter on its findings, and so not made twice.
     found = cut.asNondeterministic()(rows.text_bytes(), single)
-    result = keyed.join(singles, DOCUMENT_KEY, "left").withColumn(findings, found).drop(single, *DOCUMENT_KEY)
+    result = keyed.join(rows.splittable(singles), DOCUMENT_KEY, "left").withColumn(findings, found)
     rest = F.coalesce(F.col(findings).rest.cast("string"), "text")
-    return result.withColumns({"text": rest, findings: F.col(findings).dropFields("rest")})
+    return result.withColumns({"text": rest, findings: F.col(findings).dropFields("rest")}).drop(single, *DOCUMENT_KEY)
 
 
 class _HashedText:
@@ -161,7 +161,7 @@ def _extensions(keyed: DataFrame, seeds: DataFrame, lengths: Lengths) -> DataFra
     # With all their columns, the documents are shuffled just as for the final cut, and Spark does that only once.
     others = F.struct(keyed.colRegex("`(?!text$).*`")).alias("others")
     columns = [*DOCUMENT_KEY, rows.text_bytes().alias("text"), wanted["single"], wanted["repeated"], others]
-    return keyed.join(wanted, DOCUMENT_KEY).select(columns).mapInArrow(extend, _SEEDS)
+    return keyed.join(rows.splittable(wanted), DOCUMENT_KEY).select(columns).mapInArrow(extend, _SEEDS)
 
 
 def _tallied(seeds: DataFrame) -> DataFrame:

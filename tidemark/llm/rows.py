@@ -61,6 +61,11 @@ def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFr
     return rows.withColumn(holder, record).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate behind a shuffle of its own. Only then can Spark split a frequent key of what it is joined to."""
+    return aggregate.hint("rebalance")
+
+
 def broadcast_if_few(numbers: DataFrame, count: int) -> DataFrame:
     """A table of ``count`` rows of a few numbers, marked for broadcasting if it is small and for a shuffle if not."""
     return F.broadcast(numbers) if count <= MAX_BROADCAST_ROWS else numbers.hint("merge")
