@@ -9,6 +9,8 @@ import hashlib
 import itertools
 import json
 import os
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
@@ -26,6 +28,7 @@ from tidemark.llm.arrays import bounds_of, cut_bytes, flat_bytes
 from tidemark.llm.piece_memory import PieceMemory, Tokenized
 
 _WORDS_PER_CALL = 256
+_IDLE_SECONDS = 20
 
 # How a byte-level vocabulary spells a space.
 _SPACE = "\u0120"
@@ -71,7 +74,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._with_spans = with_spans
-        self._memory = PieceMemory(self._tokenize, 3 if with_spans else 1)
+        self._memory = PieceMemory(3 if with_spans else 1)
         self.cuts_texts = _allows_cuts(json.loads(definition))
 
         # A word's last token has a suffix, or else its first token has the space.
@@ -92,7 +95,7 @@ class Encoder:
         piece_bounds = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, piece_bounds, pa.string())
 
-        fields, counts = self._memory.tokens(pieces)
+        fields, counts = self._memory.tokens(pieces, self._tokenize)
         bounds = bounds_of(counts)[np.searchsorted(piece_bounds, text_bounds)]
         if not self._with_spans:
             return Tokens(fields[:, 0], bounds)
@@ -129,7 +132,26 @@ class Encoder:
         return fields, bounds_of(list(map(len, encodings)))
 
 
-_worker_encoder: dict[tuple, Encoder] = {}
+class _WorkerEncoder:
+    """The one encoder that a Python worker keeps from task to task. Its memory is freed once it lies idle."""
+
+    def __init__(self):
+        self._held: dict[tuple, Encoder] = {}
+        self._release: threading.Timer | None = None
+
+    def get(self, key: tuple, make: Callable[[], Encoder]) -> Encoder:
+        if self._release:
+            self._release.cancel()
+        if (encoder := self._held.get(key)) is None:
+            self._held.clear()
+            encoder = self._held[key] = make()
+        self._release = threading.Timer(_IDLE_SECONDS, self._held.clear)
+        self._release.daemon = True
+        self._release.start()
+        return encoder
+
+
+_worker_encoder = _WorkerEncoder()
 
 
 @dataclass(frozen=True)
@@ -151,12 +173,9 @@ class Vocabulary:
         return cls(spark.sparkContext.broadcast(definition), digest, specials_as_text)
 
     def encoder(self, with_spans: bool = False) -> Encoder:
-        """This worker's encoder. It lives on from task to task, until another one is asked for."""
+        """This worker's encoder. It still knows the pieces of the tasks just before."""
         key = (self.digest, with_spans, self.specials_as_text)
-        if key not in _worker_encoder:
-            _worker_encoder.clear()
-            _worker_encoder[key] = Encoder(self.definition.value, with_spans, self.specials_as_text)
-        return _worker_encoder[key]
+        return _worker_encoder.get(key, lambda: Encoder(self.definition.value, with_spans, self.specials_as_text))
 
 
 def encodable_text() -> Column:

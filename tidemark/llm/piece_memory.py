@@ -23,15 +23,14 @@ POOL_FIELDS = 2**23
 class PieceMemory:
     """Each piece has one slot, which the latest piece takes. When the pool of tokens is full, all are forgotten."""
 
-    def __init__(self, tokenize: Callable[[list[str]], Tokenized], fields_per_token: int):
-        self._tokenize = tokenize
+    def __init__(self, fields_per_token: int):
         # A slot has a key, and then the place and the number of its tokens in the pool as two 32-bit halves.
         self._slots = np.zeros((2**SLOT_BITS, len(_MIXERS) + 1), np.uint64)
         self._pool = np.empty((POOL_FIELDS // fields_per_token, fields_per_token), np.uint32)
         self._used = 0
 
-    def tokens(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The fields of the pieces' tokens, end to end, and each piece's number of tokens."""
+    def tokens(self, pieces: pa.Array, tokenize: Callable[[list[str]], Tokenized]) -> tuple[np.ndarray, np.ndarray]:
+        """The fields of the pieces' tokens, end to end, and their number per piece. New pieces go to ``tokenize``."""
         keys, is_short = _keys(pieces)
         slots = ((keys @ _MIXERS) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
         held = self._slots.take(slots, axis=0)
@@ -40,7 +39,7 @@ class PieceMemory:
 
         missing = np.flatnonzero(~is_known)
         distinct = pieces.take(missing).dictionary_encode()
-        fields, firsts, counts = self._tokenize(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        fields, firsts, counts = tokenize(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         new_places = np.column_stack((firsts + self._used, counts)).astype(np.uint32).view(np.uint64)
         places[missing] = new_places[distinct.indices.to_numpy(), 0]
         if self._used + len(fields) <= len(self._pool):
