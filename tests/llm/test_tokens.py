@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.orc as orc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -105,7 +106,8 @@ def test_packing_cuts_each_document_by_the_binary_digits_of_its_length(spark, vo
     found = rows_of(packing.pack(given, f"{tmp_path}/packed", vocabulary, end_id=3, max_length=256))
     assert Counter(row[1:] for row in found) == expected
     assert len({row[0] for row in found}) == len(found)
-    assert {folder.name for folder in tmp_path.glob("packed/length=*")} == {f"length={2**power}" for power in range(9)}
+    in_files = [pq.read_table(file)["length"].to_pylist() for file in tmp_path.glob("packed/*.parquet")]
+    assert in_files and all(lengths == sorted(lengths) for lengths in in_files)
 
 
 def test_the_longest_sequence_must_be_a_power_of_two(spark, vocabulary, tmp_path):

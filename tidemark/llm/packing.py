@@ -27,7 +27,7 @@ _FILE_OPTIONS = {
 
 
 def pack(documents: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int, max_length: int = 1024) -> DataFrame:
-    """Encode every ``text``, append ``end_id``, and write the sequences to a new folder with a subfolder per length.
+    """Encode every ``text``, append ``end_id``, and write the sequences to a new folder, bucket by bucket.
 
     Returns them as :func:`read_sequences` does. Each id lies in exactly one sequence, however long the text. A null
     or empty text gives one sequence, of the end id alone. Every row is packed, also if its ``doc_id`` is null or
@@ -53,12 +53,13 @@ def pack(documents: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int,
 
     pieces = documents.select(F.col("doc_id").cast("bigint"), encodable_text()).mapInArrow(cut, _PIECES)
     sequences = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
-    sequences.write.options(**_FILE_OPTIONS).partitionBy("length").parquet(folder)
+    # A file per bucket and task would leave most files tiny, so a task's buckets follow each other in one file.
+    sequences.sortWithinPartitions("length", "sequence_id").write.options(**_FILE_OPTIONS).parquet(folder)
     return read_sequences(documents.sparkSession, folder)
 
 
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed sequences. A filter on ``length`` reads only that bucket.
+    """The packed sequences. A filter on ``length`` skips the pages of the other buckets.
 
     ``sequence_id`` is unique but has gaps. ``token_ids`` holds ``length`` little-endian unsigned 32-bit ids, which
     follow the first ``start`` of the ``doc_tokens`` ids of document ``doc_id``.
