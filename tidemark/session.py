@@ -33,6 +33,8 @@ LOCAL_SETTINGS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # A local disk lists this many folders sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 # These can be chosen only before a session starts. Tracing calls doubles the time it takes to build a plan.

@@ -145,8 +145,10 @@ class InsertOnceTable:
         is_near = F.abs(earliest[self._time_column] - known[self._time_column]) <= self._within
         is_same = all_of(earliest[name] == known[name] for name in self._key)
         new = earliest.join(known, is_same & is_near, "left_anti")
+        # Ranges of time give each task few hours to write, and split a busy hour over many tasks.
+        new = new.repartitionByRange(self._spark.sparkContext.defaultParallelism, time, *self._key)
         # If this stops between two hours, a repeated insert finds the rows of the first and adds the others.
-        with _written_parts(new.repartitionByRange(time, *self._key), self._folder, _hour(self._time_column)) as parts:
+        with _written_parts(new, self._folder, _hour(self._time_column)) as parts:
             for hour, written in parts.items():
                 files.move(self._spark, written, f"{self._folder}/{hour}/{uuid.uuid4().hex}")
 
