@@ -10,23 +10,27 @@ from typing import NamedTuple
 
 import numpy as np
 
-NO_SCORE = np.iinfo(np.int64).min
+MAX_SCORE = np.iinfo(np.int64).max
+MIN_SCORE = -MAX_SCORE
+NO_SCORE = MIN_SCORE - 1
 
 # Radii are widened by this share of the vectors' length, far more than rounding can take from a bound.
 _SLACK = 1e-9
 
-# Doubles hold every integer up to here.
-_EXACT_IN_DOUBLES = 2.0**52
+# Doubles and 64-bit integers hold every integer up to here, with room to spare.
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**62
 
 
 class _Ball(NamedTuple):
     centre: np.ndarray
     radius: float
+    # No member is longer than this.
+    reach: float
     members: np.ndarray
     halves: tuple["_Ball", ...]
 
     def bounds(self, queries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return queries @ self.centre + self.radius * lengths
+        return np.maximum(queries @ self.centre + self.radius * lengths, MIN_SCORE)
 
 
 class Leaders:
@@ -60,7 +64,6 @@ class BallTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int):
         self._ids, self._vectors, self._points = ids, vectors, vectors.astype(float)
-        self._longest = np.linalg.norm(self._points, axis=1).max()
         self._root = self._ball(np.arange(len(ids)), leaf_size)
 
     def search(self, queries: np.ndarray, k: int, floors: np.ndarray, own_ids: np.ndarray | None = None) -> Leaders:
@@ -71,8 +74,6 @@ class BallTree:
         """
         leaders, points = Leaders(floors, k), queries.astype(float)
         lengths = np.linalg.norm(points, axis=1)
-        in_doubles = lengths.max() * self._longest < _EXACT_IN_DOUBLES
-        left, right = (points, self._points) if in_doubles else (queries, self._vectors)
         arrival = itertools.count()
         waiting = [(0.0, next(arrival), self._root, np.arange(len(queries)), self._root.bounds(points, lengths))]
         while waiting:
@@ -84,7 +85,8 @@ class BallTree:
                 bounds = half.bounds(points[asking], lengths[asking])
                 heapq.heappush(waiting, (-bounds.max(), next(arrival), half, asking, bounds))
             if not ball.halves:
-                ids, scores = self._ids[ball.members], (left[asking] @ right[ball.members].T).astype(np.int64)
+                ids, greatest = self._ids[ball.members], lengths[asking] * ball.reach
+                scores = _inner_products(queries[asking], self._vectors[ball.members], greatest)
                 if own_ids is not None:
                     scores[own_ids[asking, None] == ids] = NO_SCORE
                 leaders.offer(asking, ids, scores)
@@ -100,4 +102,14 @@ class BallTree:
             opposite = points[np.linalg.norm(points - edge, axis=1).argmax()]
             along = members[np.argsort(points @ (opposite - edge), kind="stable")]
             halves = tuple(self._ball(half, leaf_size) for half in np.array_split(along, 2))
-        return _Ball(centre, distances.max() + _SLACK * self._longest, members, halves)
+        reach = np.linalg.norm(centre) + distances.max()
+        return _Ball(centre, distances.max() + _SLACK * reach, reach, members, halves)
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+    """Each query's scores, in the fastest arithmetic that is exact for the greatest one it might have."""
+    if greatest.max() < _EXACT_IN_DOUBLES:
+        return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
+    scores, wide = queries @ vectors.T, greatest >= _EXACT_IN_LONGS
+    scores[wide] = (queries[wide].astype(object) @ vectors.astype(object).T).clip(MIN_SCORE, MAX_SCORE)
+    return scores

@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, over shards that each hold a ball tree.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size; a task searches one shard for one block.
-Every query first searches a single shard. The kth score found there is shared with all other shards, whose trees
-skip the balls that cannot reach it and return only candidates that do.
+Every query goes through the shards in ever larger waves, beginning with a single one. Its kth score so far is shared
+with the shards of the next wave, whose trees skip the balls that cannot reach it and return only candidates that do.
+So a wave brings a query only a few times k candidates, however many shards it has.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidemark.llm.ball_tree import NO_SCORE, BallTree
+from tidemark.frames import empty_frame
+from tidemark.llm.ball_tree import MIN_SCORE, BallTree
 from tidemark.sources.workspace import materialized
 
 _FOUND = pa.schema(dict.fromkeys(["query", "query_id", "vec_id", "score"], pa.int64()))
-
-# Two vectors whose squared lengths are below this have an inner product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
+_LAST_ID = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,19 @@ class Sharding:
     vectors_per_shard: int = 32_768
     queries_per_block: int = 16_384
     leaf_size: int = 128
+    # A wave has this many times as many shards as all waves before it.
+    wave_growth: int = 15
+
+    def __post_init__(self):
+        if min(self.vectors_per_shard, self.queries_per_block, self.leaf_size, self.wave_growth) < 1:
+            raise ValueError(f"All numbers must be at least 1, not {self}")
+
+    def waves(self, n_shards: int) -> Iterator[range]:
+        """The shards of each wave, counted from a query's first one."""
+        turns = range(1)
+        while turns:
+            yield turns
+            turns = range(turns.stop, min(n_shards, turns.stop * (1 + self.wave_growth)))
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -51,9 +65,9 @@ def top_k(
     Both tables need ``vec_id`` and ``vector``, an array of integers; other columns are ignored. Ranks start at 1,
     and ties go to the smaller ``vec_id``. With ``skip_own``, rows that have the query's id are not its candidates.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector's length is 3e9 or more, so
-    that a score might overflow. Components that a shorter vector lacks count as 0. Repeated rows are separate
-    candidates and separate queries. If either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. Components that a shorter vector lacks count as 0,
+    and a score beyond 64 bits counts as plus or minus ``2**63 - 1``. Repeated rows are separate candidates and separate
+    queries. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -66,25 +80,28 @@ def top_k(
 
     def searched(visits: DataFrame, blocks: int) -> DataFrame:
         visits = visits.select("*", _dealt("block", blocks)).groupBy("shard", "block")
-        shards = stored.select("id", "vector", _dealt("shard", n_shards), _each("block", blocks))
+        shards = stored.select("id", "vector", _dealt("shard", n_shards), _each("block", range(blocks)))
         return visits.cogroup(shards.groupBy("shard", "block")).applyInArrow(search, from_arrow_schema(_FOUND))
 
-    first_visits = asking.select("*", _dealt("shard", n_shards), F.lit(None).cast("bigint").alias("floor"))
-    first = materialized(searched(first_visits, math.ceil(n_blocks / n_shards)), "first-shard")
-    floors = first.groupBy(F.col("query").alias("row")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    other_visits = asking.join(floors, "row", "left").select("*", _each("shard", n_shards))
-    others = searched(other_visits.where(F.col("shard") != _dealt("shard", n_shards)), n_blocks)
+    best = _best(empty_frame(queries.sparkSession, from_arrow_schema(_FOUND)), k)
+    for turns in sharding.waves(n_shards):
+        kth = best.where(F.col("rank") == k).selectExpr("query AS row", "score AS floor", "vec_id AS floor_id")
+        visits = asking.join(kth, "row", "left").select("*", _each("turn", turns))
+        visits = visits.withColumn("shard", (_dealt("shard", n_shards) + F.col("turn")) % n_shards).drop("turn")
+        found = searched(visits, math.ceil(n_blocks * len(turns) / n_shards))
+        best = materialized(_best(best.drop("rank").unionByName(found), k), "best-so-far")
+    return best.select("query_id", "rank", "vec_id", "score")
+
 
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    ranked = first.unionByName(others).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _numbered(vectors: DataFrame, purpose: str) -> DataFrame:
     """The rows that take part. They are dealt by their number, so equal ids and equal vectors spread evenly."""
     typed = vectors.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    usable = typed.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    usable = typed.where(F.col("id").isNotNull() & ~F.exists("vector", F.isnull))
     return materialized(usable.withColumn("row", F.monotonically_increasing_id()), purpose)
 
 
@@ -92,18 +109,19 @@ def _dealt(name: str, count: int) -> Column:
     return F.pmod(F.xxhash64("row", F.lit(name)), F.lit(count)).cast("int").alias(name)
 
 
-def _each(name: str, count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+def _each(name: str, numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))).alias(name)
 
 
 def _search_shard(visits: pa.Table, shard: pa.Table, k: int, skip_own: bool, leaf_size: int) -> pa.Table:
     if not len(visits) or not len(shard):
         return _FOUND.empty_table()
     width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (visits, shard))
-    query_ids, floors = visits["id"].to_numpy(), visits["floor"].fill_null(NO_SCORE + 1).to_numpy()
+    query_ids, floors = visits["id"].to_numpy(), visits["floor"].fill_null(MIN_SCORE).to_numpy()
     tree = BallTree(shard["id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
     leaders = tree.search(_matrix(visits["vector"], width), k, floors, query_ids if skip_own else None)
-    found = leaders.scores >= floors[:, None]
+    wins_tie = leaders.ids <= visits["floor_id"].fill_null(_LAST_ID).to_numpy()[:, None]
+    found = (leaders.scores > floors[:, None]) | ((leaders.scores == floors[:, None]) & wins_tie)
     query = np.nonzero(found)[0]
     columns = [visits["row"].take(query), query_ids[query], leaders.ids[found], leaders.scores[found]]
     return pa.table(columns, schema=_FOUND)
