@@ -39,6 +39,31 @@ def test_every_block_is_drawn_once_by_shards_of_equal_size():
     assert np.ptp([block for source, block in drawn[0] if source == 0]) > 1000
 
 
+def test_rows_are_dealt_to_the_shards_that_draw_their_blocks(spark):
+    tree = SplittingTree([200, 0, 1, 64, 65], blocks_per_shard=7, seed=2)
+    blocks = tree.schedule(spark).withColumn("shard", F.lit("extra"))
+    drawn = ((shard, sources.tolist(), numbers.tolist()) for shard, sources, numbers in tree.draws(range(tree.n_shards)))
+    expected = [(*pair, shard) for shard, sources, numbers in drawn for pair in zip(sources, numbers)]
+    assert_rows(tree.deal(blocks, F.col("source"), F.col("block"), "shard"), expected)
+
+
+def test_a_mix_of_thirty_trillion_words_is_dealt_to_its_shards_without_a_shuffle(spark):
+    recipe, words = Recipe({"web": 1}), 30 * 10**12
+    tree = SplittingTree([words // recipe.block_size_in(words)], recipe.blocks_per_shard, recipe.seed)
+    dealt = tree.deal(spark.range(words), (F.col("id") % 1).cast("int"), F.col("id") % tree.n_blocks, "shard")
+    assert tree.n_shards == recipe.max_shards
+    assert "BroadcastHashJoin" in dealt._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fewer_shards_hold_the_same_documents(spark):
+    draw = random.Random(2)
+    given = documents(spark, [(number, prose(draw, 20), "en", "ab"[number % 2]) for number in range(300)])
+    fine = Recipe({"a": 2, "b": 1}, scale=1.2, max_passes=2, block_size=20, blocks_per_shard=10)
+    many, few = (records_of(mix(given, recipe).documents) for recipe in (fine, dataclasses.replace(fine, max_shards=3)))
+    assert max(row["shard"] for row in few) <= 3 < 30 < max(row["shard"] for row in many)
+    assert Counter(row["doc_id"] for row in few) == Counter(row["doc_id"] for row in many)
+
+
 def test_sources_meet_their_targets_in_shuffled_shards_under_any_partitioning(spark):
     draw = random.Random(1)
     sources = draw.choices(["big", "small", None, "unlisted"], [12, 1, 5, 1], k=900)

@@ -45,12 +45,20 @@ class Recipe:
     block_size: int = 2**16
     blocks_per_shard: int = 64
     seed: int = 0
+    # A mix that would have many more shards than this gets larger blocks instead.
+    max_shards: int = 100_000
 
     def __post_init__(self):
         if len(self.weights) > MAX_SOURCES:
             raise ValueError(f"A recipe can weigh {MAX_SOURCES} sources at most")
         if not all(0 <= number < math.inf for number in (self.scale, self.max_passes, *self.weights.values())):
             raise ValueError("Weights, scale and passes must be finite and not negative")
+        if min(self.block_size, self.blocks_per_shard, self.max_shards) < 1:
+            raise ValueError("Block size, blocks per shard and shards must be at least 1")
+
+    def block_size_in(self, mix_size: Fraction) -> int:
+        """The size of a block in a mix of that size. It decides where documents go, but not which are taken."""
+        return max(self.block_size, math.ceil(mix_size / (self.max_shards * self.blocks_per_shard)))
 
     def targets(self, sizes: Mapping[Source, int]) -> dict[Source, Fraction]:
         """Each source's share by weight. What exceeds ``max_passes`` of a source is shared among the others."""
@@ -96,7 +104,7 @@ def mix(
     spark, names = documents.sparkSession, list(recipe.weights)
     size = rows.word_count(rows.text()) if size is None else F.coalesce(size, F.lit(0))
     identity = F.xxhash64("doc_id", "text") if identity is None else identity
-    name, number, position, cut, block = map(rows.private, ("name", "number", "position", "cut", "block"))
+    name, number, position, cut = map(rows.private, ("name", "number", "position", "cut"))
 
     numbers = F.broadcast(small_frame(spark, enumerate(names), f"{number} int, {name} string"))
     placed = documents.join(numbers, F.col("source").eqNullSafe(F.col(name))).drop(name)
@@ -108,8 +116,9 @@ def mix(
     targets = list(recipe.targets(dict(zip(names, sizes))).values())
     passes = [divmod(target, total or 1) for target, total in zip(targets, sizes)]
     ends = _ends_of_last_passes(measured, {place: float(rest) for place, (_, rest) in enumerate(passes) if rest})
+    block_size = recipe.block_size_in(sum(targets))
     cuts = [
-        _Cut(whole, ends.get(place, 0), max(1, math.ceil(total / recipe.block_size)))
+        _Cut(whole, ends.get(place, 0), max(1, math.ceil(total / block_size)))
         for place, ((whole, _), total) in enumerate(zip(passes, sizes))
     ]
     tree = SplittingTree([one.quota for one in cuts], recipe.blocks_per_shard, recipe.seed)
@@ -118,13 +127,11 @@ def mix(
     layouts = small_frame(spark, layouts, f"{number} int, {cut} struct<passes:int,end:long,blocks:long,width:long>")
     times = F.col(cut).passes + (F.col(position) < F.col(cut).end).cast("int")
     taken = placed.join(F.broadcast(layouts), number).where(times > 0)
-    taken = taken.withColumn(epoch, F.explode(F.sequence(F.lit(0), times - 1))).drop(shard)
-    in_pass = F.call_function("div", F.col(position), F.col(cut).width)
-    taken = taken.withColumn(block, F.col(epoch) * F.col(cut).blocks + in_pass)
+    taken = taken.withColumn(epoch, F.explode(F.sequence(F.lit(0), times - 1)))
+    block = F.col(epoch) * F.col(cut).blocks + F.call_function("div", F.col(position), F.col(cut).width)
 
-    schedule = rows.broadcast_if_few(tree.schedule(spark).toDF(number, block, shard), tree.n_blocks)
-    dealt = taken.join(schedule, [number, block]).repartitionById(tree.n_shards, shard)
-    shuffled = dealt.sortWithinPartitions(F.xxhash64(position, epoch)).drop(number, position, cut, block)
+    dealt = tree.deal(taken, F.col(number), block, shard).repartitionById(tree.n_shards, shard)
+    shuffled = dealt.sortWithinPartitions(F.xxhash64(position, epoch)).drop(number, position, cut)
     report = zip(names, sizes, map(float, targets), tree.quotas)
     return Mix(shuffled, small_frame(spark, report, "source string, source_size bigint, target double, blocks bigint"))
 

@@ -11,15 +11,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import ranges
+from tidemark.llm.rows import broadcast_if_few, private
 
 # NumPy draws from no larger urn.
 _MAX_BLOCKS = 10**9 - 1
 
 _SHARDS_PER_TASK = 2048
 
+# A page lists the shards of this many consecutive blocks. A dozen entries take as much room as a row of their own.
+_PAGE_BLOCKS, _ENTRIES_PER_ROW = 64, 12
+
 
 class SplittingTree:
     """The tree for these quotas. Sources are known by their place among them."""
@@ -32,6 +37,23 @@ class SplittingTree:
         random = np.random.default_rng(seed)
         self._permutations = np.array([_affine_permutation(max(quota, 1), random) for quota in quotas], np.int64)
 
+    def deal(self, rows: DataFrame, source: Column, block: Column, shard: str) -> DataFrame:
+        """Add the shard that draws each row's block, replacing a column of that name.
+
+        The schedule is looked up in pages. Up to ten million blocks are then broadcast, and the rows stay in place.
+        """
+
+        def page_of(number: Column) -> Column:
+            return F.call_function("div", number, F.lit(_PAGE_BLOCKS))
+
+        owner, page, shards = names = [private(name) for name in ("owner", "page", "shards")]
+        entries = F.sort_array(F.collect_list(F.struct("block", "shard"))).shard
+        pages = self.schedule(rows.sparkSession).groupBy("source", page_of(F.col("block"))).agg(entries).toDF(*names)
+        n_pages = sum(math.ceil(quota / _PAGE_BLOCKS) for quota in self.quotas)
+        pages = broadcast_if_few(pages, n_pages + self.n_blocks // _ENTRIES_PER_ROW)
+        paged = rows.join(pages, (source == F.col(owner)) & (page_of(block) == F.col(page)))
+        return paged.withColumn(shard, F.get(shards, (block % _PAGE_BLOCKS).cast("int"))).drop(*names)
+
     def schedule(self, spark: SparkSession) -> DataFrame:
         """A row for every ``block`` of every ``source``, with the ``shard`` that draws it."""
 
