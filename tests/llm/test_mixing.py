@@ -42,8 +42,7 @@ def test_every_block_is_drawn_once_by_shards_of_equal_size():
 def test_rows_are_dealt_to_the_shards_that_draw_their_blocks(spark):
     tree = SplittingTree([200, 0, 1, 64, 65], blocks_per_shard=7, seed=2)
     blocks = tree.schedule(spark).withColumn("shard", F.lit("extra"))
-    drawn = ((shard, sources.tolist(), numbers.tolist()) for shard, sources, numbers in tree.draws(range(tree.n_shards)))
-    expected = [(*pair, shard) for shard, sources, numbers in drawn for pair in zip(sources, numbers)]
+    expected = [(*map(int, pair), shard) for shard, *drawn in tree.draws(range(tree.n_shards)) for pair in zip(*drawn)]
     assert_rows(tree.deal(blocks, F.col("source"), F.col("block"), "shard"), expected)
 
 

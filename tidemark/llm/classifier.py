@@ -132,8 +132,7 @@ def train(documents: DataFrame, labels: DataFrame, settings: Training = Training
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(agreed.alias("good")).dropna()
     known = materialized(known, "labels")
     texts = documents.select("doc_id", rows.text_bytes().alias("text"))
-    examples = texts.join(rows.broadcast_if_few(known, known.count()), "doc_id").select("good", "text")
-    examples = materialized(examples, "labelled-texts")
+    examples = materialized(rows.join_selection(texts, known).select("good", "text"), "labelled-texts")
 
     counts = _document_counts(examples, settings.feature_bits)
     features, good = _sample(examples, settings)

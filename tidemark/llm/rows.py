@@ -1,5 +1,6 @@
 """Columns and tables that the corpus operators share."""
 
+import functools
 import uuid
 from collections.abc import Iterable
 
@@ -13,6 +14,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A broadcast of this many rows of a few numbers takes some 50 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A Bloom filter is a table of this many 64-bit words at most. A key sets three bits in one of them.
+_FILTER_WORDS = 1_000_000
+
 _PRIVATE_SUFFIX = uuid.uuid4().hex[:8]
 
 
@@ -69,3 +73,29 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 def broadcast_if_few(numbers: DataFrame, count: int) -> DataFrame:
     """A table of ``count`` rows of a few numbers, marked for broadcasting if it is small and for a shuffle if not."""
     return F.broadcast(numbers) if count <= MAX_BROADCAST_ROWS else numbers.hint("merge")
+
+
+def join_selection(documents: DataFrame, numbers: DataFrame) -> DataFrame:
+    """An inner join on ``doc_id`` with a table of a few numbers that names only some of the documents.
+
+    If that table is too large to broadcast, the documents are :func:`sifted` before they are shuffled.
+    """
+    count = numbers.count()
+    candidates = documents if count <= MAX_BROADCAST_ROWS else sifted(documents, numbers)
+    return candidates.join(broadcast_if_few(numbers, count), "doc_id")
+
+
+def sifted(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All documents with a wanted ``doc_id`` and some others, chosen by a broadcast Bloom filter of fixed size.
+
+    Of the others, about 1 % pass if five million are wanted, and a quarter if twenty million are.
+    """
+    hashed, one = F.xxhash64(F.col("doc_id").cast("string")), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    single_bits = (F.call_function("shiftleft", one, place) for place in places)
+    bits = functools.reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    word = F.shiftrightunsigned(hashed, 18) % _FILTER_WORDS
+    number, marks = private("word"), private("marks")
+    words = wanted.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(marks))
+    is_marked = (word == F.col(number)) & (bits.bitwiseAND(F.bitwise_not(marks)) == 0)
+    return documents.join(F.broadcast(words), is_marked, "left_semi")
