@@ -139,8 +139,8 @@ class InsertOnceTable:
         hours = rows.select(F.explode(nearby).alias("hour")).distinct().select(_hour("hour")).collect()
         if not hours:
             return
-        held = [folder for (hour,) in hours if files.exists(self._spark, folder := f"{self._folder}/{hour}")]
-        known = read_folders(self._spark, held, self._schema)
+        held = {folder for (hour,) in hours if files.exists(self._spark, folder := f"{self._folder}/{hour}")}
+        known = read_folders(self._spark, sorted(held), self._schema)
         earliest = rows.groupBy(self._key).agg(F.min_by(F.struct(rows.columns), time).alias("row")).select("row.*")
         is_near = F.abs(earliest[self._time_column] - known[self._time_column]) <= self._within
         is_same = all_of(earliest[name] == known[name] for name in self._key)
@@ -150,7 +150,9 @@ class InsertOnceTable:
         # If this stops between two hours, a repeated insert finds the rows of the first and adds the others.
         with _written_parts(new, self._folder, _hour(self._time_column)) as parts:
             for hour, written in parts.items():
-                files.move(self._spark, written, f"{self._folder}/{hour}/{uuid.uuid4().hex}")
+                # An hour's first rows become its folder, which spares making one.
+                folder = f"{self._folder}/{hour}"
+                files.move(self._spark, written, f"{folder}/{uuid.uuid4().hex}" if folder in held else folder)
 
 
 def _hour(time_column: str) -> Column:
