@@ -9,10 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_rows, rows_of
+from tests.samples import FEW_TREES
 from tidemark.functions.vectors import sparse_vector
 from tidemark.learning import boosting, sparse_boosting
 from tidemark.learning.binning import SAMPLED_EXAMPLES, Bins, Extent
 from tidemark.learning.boosting import TreeSettings
+from tidemark.plans import learning
 
 SHALLOW = TreeSettings(rounds=2, max_depth=2)
 
@@ -91,3 +94,12 @@ def test_examples_that_cannot_be_told_apart_give_single_leaves(sparse_session):
     alike = sparse_vector(3, F.array(F.lit(0)), F.array(F.lit(1.0)), F.lit(True))
     examples = boosting.Examples.of(_prepared(sparse_session, 20, 40).withColumn("norm_vector", alike)).rows
     assert boosting.fit_trees(examples, SHALLOW).totalNumNodes == SHALLOW.rounds
+
+
+def test_rivals_that_share_their_jobs_stand_as_if_fitted_alone(spark, sparse_session, odd_tables, deployed):
+    grid = [SHALLOW, TreeSettings(2, 2, max_bins=32, step_size=0.1), FEW_TREES]
+    expected = rows_of(learning.gbt_challenger_promote(spark, odd_tables, grid, FEW_TREES))
+    growing = mock.patch.object(sparse_boosting, "grow_trees", wraps=sparse_boosting.grow_trees)
+    with _without_dense_fits(), growing as grow_trees:
+        assert_rows(learning.gbt_challenger_promote(sparse_session, odd_tables, grid, FEW_TREES), expected)
+    assert grow_trees.call_count == 1

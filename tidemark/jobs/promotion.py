@@ -35,12 +35,11 @@ def challenge(
     if not rivals:
         raise ValueError("The grid has no settings but those of the deployed model")
     examples = boosting.Examples.of(incumbent.preparation.transform(training))
+    grown = boosting.fit_each(examples.rows, [(point, F.col("weight")) for point in rivals])
+    untested = dataclasses.replace(incumbent, grid=(), metric=None, partitions=examples.partitions)
 
-    def fit(settings: TreeSettings) -> Model:
-        trees = boosting.fit_trees(examples.rows, settings)
-        return dataclasses.replace(incumbent, trees=trees, grid=(), metric=None, partitions=examples.partitions)
-
-    fitted = dict(zip(rivals, boosting.side_by_side(spark, fit, rivals))) | {incumbent.settings: incumbent}
+    fitted = {point: dataclasses.replace(untested, trees=trees) for point, trees in zip(rivals, grown)}
+    fitted[incumbent.settings] = incumbent
     validation_f1 = {point: _quality(model, held_out).f1 for point, model in fitted.items()}
     challenger = max(rivals, key=validation_f1.get)
 
