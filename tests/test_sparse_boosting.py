@@ -103,3 +103,10 @@ def test_rivals_that_share_their_jobs_stand_as_if_fitted_alone(spark, sparse_ses
     with _without_dense_fits(), growing as grow_trees:
         assert_rows(learning.gbt_challenger_promote(sparse_session, odd_tables, grid, FEW_TREES), expected)
     assert grow_trees.call_count == 1
+
+
+def test_a_grid_that_shares_its_jobs_scores_as_if_fitted_alone(spark, sparse_session, odd_tables):
+    grid = boosting.settings_grid(rounds=(1, 2), max_depth=(1, 2))
+    expected = rows_of(learning.gbt_grid_search(spark, odd_tables, grid))
+    with _without_dense_fits():
+        assert_rows(learning.gbt_grid_search(sparse_session, odd_tables, grid), expected)
