@@ -4,6 +4,7 @@ import pickle
 from unittest import mock
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -110,3 +111,11 @@ def test_a_grid_that_shares_its_jobs_scores_as_if_fitted_alone(spark, sparse_ses
     expected = rows_of(learning.gbt_grid_search(spark, odd_tables, grid))
     with _without_dense_fits():
         assert_rows(learning.gbt_grid_search(sparse_session, odd_tables, grid), expected)
+
+
+def test_blocks_are_not_packed_anew_for_every_round(sparse_session):
+    examples = boosting.Examples.of(_prepared(sparse_session, 200, 40)).rows
+    with mock.patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as persist:
+        boosting.fit_trees(examples, SHALLOW)
+    levels = [call.args[1] for call in persist.call_args_list]
+    assert levels and all(level.deserialized and level.useDisk for level in levels)

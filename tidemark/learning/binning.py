@@ -132,7 +132,7 @@ class Bins:
             np.array(lane_of, np.int32),
             weights.astype(np.min_scalar_type(weights.max()), order="C"),
             (2 * examples["indexed_label"].to_numpy() - 1).astype(np.int8),
-            np.zeros(weights.shape),
+            np.zeros(weights.shape, np.int8),
         )
 
 

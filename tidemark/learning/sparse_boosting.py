@@ -78,7 +78,8 @@ def grow_trees(examples: DataFrame, fits: Sequence[Fit]) -> list[list[Tree]]:
 
         def held(blocks: RDD) -> RDD:
             cleanup.callback(blocks.unpersist)
-            return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            # Blocks are bytes already. At a serialised level, every round would compress them and every job unpack them.
+            return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
         current = unscored = held(common.blocks(examples, [fit.weight for fit in fits]).coalesce(cores))
         merges = 1 if unscored.getNumPartitions() <= _DIRECT_RESULTS else 2
@@ -234,7 +235,7 @@ def _in_own_bins(per_bin: np.ndarray, level: _Level) -> np.ndarray:
 
 def _advanced(steps: Mapping[int, list[_Step]], block: Block) -> Block:
     """The block with further trees added to the margins of some fits."""
-    margins = block.margins.copy()
+    margins = block.margins.astype(float)
     for no, further in steps.items():
         for step in further:
             margins[no] += np.take(list(step.leaves.values()), _leaf_places(block, no, step))
@@ -245,7 +246,7 @@ def _leaf_sums(steps: list[list[_Step]], units: list[float], blocks: Iterable[Bl
     """By fit and round, each leaf's examples and units of squared residual, which a saved tree also records."""
     sums = {}
     for block in blocks:
-        for no, (weights, margins) in enumerate(zip(block.weights, block.margins.copy())):
+        for no, (weights, margins) in enumerate(zip(block.weights, block.margins.astype(float))):
             for round_no, step in enumerate(steps[no]):
                 places, both = _leaf_places(block, no, step), (weights > 0).astype(complex)
                 both.imag = weights * np.rint(_residuals(block.signs, margins, not round_no) ** 2 / units[no])
