@@ -5,8 +5,9 @@ from unittest import mock
 
 import pytest
 from pyspark import RDD
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,3 +120,14 @@ def test_blocks_are_not_packed_anew_for_every_round(sparse_session):
         boosting.fit_trees(examples, SHALLOW)
     levels = [call.args[1] for call in persist.call_args_list]
     assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_folds_score_the_same_on_dense_vectors_and_wide_ones_stay_sparse(spark, monkeypatch):
+    examples = boosting.Examples.of(_prepared(spark, 500, 40)).rows
+    trees, scores = boosting.first_rounds(boosting.fit_trees(examples, SHALLOW), 1), []
+    with mock.patch.object(GBTClassificationModel, "transform", wraps=trees.transform) as transform:
+        scores.append(boosting.f1_score(trees, examples))
+        monkeypatch.setattr(boosting, "DENSE_SCORING_SLOTS", 39)
+        scores.append(boosting.f1_score(trees, examples))
+    assert [type(call.args[0].first().vector) for call in transform.call_args_list] == [DenseVector, SparseVector]
+    assert scores[0] == scores[1] > 0.5
