@@ -87,7 +87,7 @@ def retrain(
     """Fit a new preparation and trees on census records and labelled entries together; returns the version."""
     records = complete.select(*MODEL_FIELDS).unionByName(entries.select(*MODEL_FIELDS))
     preparation = Preparation.fit(records, classes)
-    model = Model.fit(preparation, preparation.transform(records), settings)
+    model = Model.fit(preparation, preparation.stored_vectors(preparation.transform(records)), settings)
     return dataclasses.replace(model, splits_version=splits_version).save(complete.sparkSession, models)
 
 
