@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, plan_of
-from tidemark.jobs import training
+from tidemark.jobs import census, training
 from tidemark.learning import boosting
 from tidemark.learning.boosting import TreeSettings
 from tidemark.learning.preparation import Preparation
 from tidemark.plans import inputs
+from tidemark.sources.split_folders import read_splits
 
 
 def _digests(prepared: DataFrame) -> DataFrame:
@@ -29,3 +30,11 @@ def test_retraining_learns_from_the_same_vectors_without_json(spark, odd_tables,
     [learned] = examples_of.call_args.args
     assert "from_json" not in plan_of(learned)
     assert_same(_digests(learned), _digests(Preparation.fit(complete).transform(complete)))
+
+
+def test_splits_are_written_without_json_and_read_back_with_vectors(spark, odd_tables, tmp_path):
+    complete = inputs.complete_census(spark, odd_tables)
+    with mock.patch.object(census, "write_splits", wraps=census.write_splits) as write_splits:
+        census.prepare(complete, str(tmp_path))
+    assert "from_json" not in plan_of(write_splits.call_args.args[0])
+    assert_same(_digests(read_splits(spark, str(tmp_path))), _digests(Preparation.fit(complete).transform(complete)))

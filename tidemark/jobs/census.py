@@ -53,7 +53,7 @@ def prepare(complete: DataFrame, output: str, classes: Sequence[str] = CLASSES,
     reporting.logger.info("Labels in index order: %s", ", ".join(preparation.labels))
     split_key = random_split(F.col("record_id"), seed).alias("split_key")
     coded = preparation.with_codes(complete.select("record_id", *FIELDS))
-    for_learners = ["indexed_label", "l1_norm", "norm_vector"]
+    for_learners = ["indexed_label", "l1_norm", preparation.vector_fields()]
     prepared = preparation.with_vectors(coded).select(*coded.columns, *for_learners, split_key)
     written = write_splits(prepared, output, partial(preparation.write_into, complete.sparkSession))
     return preparation.with_vectors(written)

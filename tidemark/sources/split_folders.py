@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.vectors import with_vector_types
 from tidemark.sources import versions
 from tidemark.sources.tables import read_folder
 
@@ -22,12 +23,14 @@ def write_splits(records: DataFrame, folder: str, write_beside: Callable[[str],
             write_beside(path)
 
     root = _root(spark, folder, versions.save(spark, folder, write))
-    return read_folder(spark, root, keyed.schema).withColumnRenamed("key", "split_key")
+    return read_folder(spark, root, with_vector_types(keyed.schema)).withColumnRenamed("key", "split_key")
 
 
 def read_splits(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
     """The records of all splits with their ``split_key``, by default from the newest version."""
-    return spark.read.parquet(_root(spark, folder, version)).withColumnRenamed("key", "split_key")
+    root = _root(spark, folder, version)
+    schema = with_vector_types(spark.read.parquet(root).schema)
+    return read_folder(spark, root, schema).withColumnRenamed("key", "split_key")
 
 
 def one_split(splits: DataFrame, split_key: int) -> DataFrame:
