@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, plan_of
+from tests.samples import FEW_TREES
 from tidemark.jobs import census, training
 from tidemark.learning import boosting
 from tidemark.learning.boosting import TreeSettings
 from tidemark.learning.preparation import Preparation
+from tidemark.operators import scoring
 from tidemark.plans import inputs
 from tidemark.sources.split_folders import read_splits
 
@@ -38,3 +40,14 @@ def test_splits_are_written_without_json_and_read_back_with_vectors(spark, odd_t
         census.prepare(complete, str(tmp_path))
     assert "from_json" not in plan_of(write_splits.call_args.args[0])
     assert_same(_digests(read_splits(spark, str(tmp_path))), _digests(Preparation.fit(complete).transform(complete)))
+
+
+def test_messages_get_the_same_chances_from_dense_vectors_without_json(spark, odd_tables, deployed, monkeypatch):
+    model = inputs.deployed_model(spark, odd_tables, FEW_TREES)
+    prepared = model.preparation.with_vectors(scoring.triage(inputs.log_records(spark, odd_tables), model.preparation))
+    columns = ("topic", "partition_no", "log_offset", F.col("probability").cast("string"), "prediction")
+    dense = model.predict(prepared).select(*columns)
+    monkeypatch.setattr(boosting, "DENSE_SCORING_SLOTS", 0)
+    sparse = model.predict(prepared).select(*columns)
+    assert "from_json" in plan_of(sparse) and "from_json" not in plan_of(dense)
+    assert_same(dense, sparse)

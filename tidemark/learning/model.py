@@ -74,7 +74,9 @@ class Model:
         They are null for a record that has no vector because one of its values is unseen.
         """
         has_vector = F.col("l1_norm").isNotNull()
-        predicted = self.trees.transform(prepared.withColumn("vector", F.col("norm_vector"))).select(
+        is_narrow = self.preparation.width <= boosting.DENSE_SCORING_SLOTS
+        vector = self.preparation.dense_vector() if is_narrow else F.col("norm_vector")
+        predicted = self.trees.transform(prepared.withColumn("vector", vector)).select(
             *prepared.columns,
             F.when(has_vector, vector_to_array(F.col("probability"))[1]).alias("probability"),
             F.when(has_vector, F.col("prediction")).alias("prediction"),
