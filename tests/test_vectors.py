@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, plan_of
 from tests.samples import FEW_TREES
+from tidemark.functions.splits import TRAIN, random_split
 from tidemark.jobs import census, training
 from tidemark.learning import boosting
 from tidemark.learning.boosting import TreeSettings
 from tidemark.learning.preparation import Preparation
 from tidemark.operators import scoring
-from tidemark.plans import inputs
+from tidemark.plans import inputs, learning
 from tidemark.sources.split_folders import read_splits
 
 
@@ -51,3 +52,13 @@ def test_messages_get_the_same_chances_from_dense_vectors_without_json(spark, od
     sparse = model.predict(prepared).select(*columns)
     assert "from_json" in plan_of(sparse) and "from_json" not in plan_of(dense)
     assert_same(dense, sparse)
+
+
+def test_rival_learners_get_the_same_vectors_without_json(spark, odd_tables, deployed):
+    with _watching_examples() as examples_of:
+        learning.learner_comparison(spark, odd_tables, FEW_TREES)
+    [learned] = examples_of.call_args.args
+    assert "from_json" not in plan_of(learned)
+    complete = inputs.complete_census(spark, odd_tables)
+    expected = Preparation.fit(complete).transform(complete.where(random_split(F.col("record_id")) == TRAIN))
+    assert_same(_digests(learned), _digests(expected))

@@ -121,7 +121,7 @@ def compare_learners(model: Model, training: DataFrame, held_out: DataFrame) ->
         ),
         "logistic_regression": LogisticRegression(**columns, maxIter=50, regParam=0.0001),
     }
-    examples = boosting.Examples.of(training).rows
+    examples = boosting.Examples.of(model.preparation.stored_vectors(training)).rows
     fitted = boosting.side_by_side(training.sparkSession, partial(_fit_and_reload, examples), list(rivals.values()))
     classifiers = {"boosted_trees": model.trees, **dict(zip(rivals, fitted))}
 
