@@ -18,6 +18,7 @@ from tidemark.plans.inputs import complete_census, deployed_model
 from tidemark.sources.log import EARLIEST, FolderLog
 from tidemark.streaming import distinct, lifecycle, scoring, windows
 from tidemark.streaming.job import StreamJob, appending, run, running
+from tidemark.streaming.replay import Replay
 
 
 class LiveLog:
@@ -194,3 +195,15 @@ def test_events_carry_the_same_id_across_a_restart_and_tell_of_a_failure(spark,
     summary = [("started", 2, 0, 0), ("progress", 1, 2, 0), ("terminated", 2, 0, 1)]
     assert_rows(lifecycle.summarize(job.events()), summary)
     assert len(job.events().inputFiles()) == 3
+
+
+def test_a_replay_writes_its_waves_without_sorting_the_log(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path))
+    rows = samples.frame(spark, "log_records", [log_row(offset, envelope("1")) for offset in range(9)])
+    replay = Replay(rows.coalesce(1), F.col("log_offset") % 3, log)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in written and "Sort" not in written
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    replay.release(up_to=1)
+    assert_rows(log.read().select("log_offset"), [(0,), (1,), (3,), (4,), (6,), (7,)])

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.frames import row_in_partition
+from tidemark.session import overridden
 from tidemark.sources import files
 from tidemark.sources.segments import AppendTable
 from tidemark.streaming.job import StreamJob, running
 
 WAVES = 3
 
+# A task writes to this many waves at once. With a single open file, it would first sort all its rows by wave.
+_OPEN_FILES = 5
+
 
 class Replay:
     """Lets the rows of a table arrive in a streamed table, wave by wave.
@@ -25,7 +29,8 @@ class Replay:
     def __init__(self, rows: DataFrame, wave: Column, target: AppendTable):
         self._target = target
         self._held_back = files.hidden_path(target.folder)
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._held_back)
+        with overridden(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._held_back)
         written = files.names(target.spark, self._held_back)
         self._waiting = deque(sorted(int(name.removeprefix("wave=")) for name in written))
 
