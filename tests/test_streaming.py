@@ -207,3 +207,15 @@ def test_a_replay_writes_its_waves_without_sorting_the_log(spark, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     replay.release(up_to=1)
     assert_rows(log.read().select("log_offset"), [(0,), (1,), (3,), (4,), (6,), (7,)])
+
+
+def test_a_wave_that_one_task_wrote_is_read_by_several(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    log, count = FolderLog(session, str(tmp_path)), 120_000
+    # Values that do not compress, made up for the test.
+    value = F.sha2(F.col("id").cast("string"), 512).cast("binary")
+    rows = session.range(0, count, 1, 1).select(F.col("id").alias("log_offset"), value.alias("msg_value"))
+    Replay(rows, F.lit(0), log).release()
+    per_task = [row["count"] for row in log.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == count and max(per_task) < count / 2

@@ -18,6 +18,9 @@ WAVES = 3
 # A task writes to this many waves at once. With a single open file, it would first sort all its rows by wave.
 _OPEN_FILES = 5
 
+# A row group is read by one task. A wave of an ordered table lies in few files, so large groups would leave cores idle.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 class Replay:
     """Lets the rows of a table arrive in a streamed table, wave by wave.
@@ -30,7 +33,8 @@ class Replay:
         self._target = target
         self._held_back = files.hidden_path(target.folder)
         with overridden(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
-            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._held_back)
+            writer = rows.withColumn("wave", wave).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("wave").parquet(self._held_back)
         written = files.names(target.spark, self._held_back)
         self._waiting = deque(sorted(int(name.removeprefix("wave=")) for name in written))
 
