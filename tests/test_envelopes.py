@@ -3,9 +3,12 @@
 import json
 import random
 import re
+from unittest import mock
+
+from pyspark.sql import functions as F
 
 from tests import plain, samples
-from tests.comparing import assert_rows, plan_of, records_of
+from tests.comparing import assert_rows, plan_of, records_of, rows_of
 from tests.samples import TIME, body, envelope, log_row, minutes, person
 from tidemark.operators import envelopes, nesting, scoring
 from tidemark.plans.inputs import deployed_model
@@ -89,6 +92,21 @@ def test_nested_envelopes_are_unwrapped_in_any_spelling(spark):
         assert unwrapped == expected[row["log_offset"]]
 
 
+def test_replayed_records_are_unwrapped_without_a_walk_over_their_tokens(spark):
+    thrice = envelope(envelope(envelope(SOUND, minutes(0)), minutes(1)), minutes(2))
+    with mock.patch.object(nesting, "outlined", return_value=F.lit(None)):
+        unwrapped = nesting.unwrap(_log(spark, [thrice])[1])
+    assert_rows(unwrapped.select("layers", "outer_time", "inner_time", "body"), [(3, minutes(2), minutes(0), SOUND)])
+
+    # Unpaired layers, an impossible day and random damage, all made up for the test.
+    unpaired = [envelopes.OPENING + thrice, thrice.removeprefix(envelopes.OPENING)]
+    no_day = envelope(envelope(envelope(thrice, "2025-02-30T08:15:00.250Z")))
+    _, log = _log(spark, [thrice, *unpaired, no_day, *_damaged(thrice, 1000)])
+    with mock.patch.object(nesting, "_replayed_core", return_value=F.lit(None)):
+        walked = rows_of(nesting.unwrap(log))
+    assert_rows(nesting.unwrap(log), walked)
+
+
 def test_a_forwarding_loop_of_thousands_of_layers_is_unwrapped(spark):
     value = SOUND
     for layer in range(3000):

@@ -4,6 +4,7 @@ A layer is a JSON object with an ``action`` and a valid ``time``. A forwarding l
 JSON parser follows, so they are taken off by their place in the text, and the body keeps its own spelling.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.frames import computed_once
 from tidemark.functions import strict_json
 from tidemark.functions.json_outline import Outline, outlined
+from tidemark.functions.literals import bound
 from tidemark.functions.times import envelope_time, envelope_time_text
 from tidemark.operators import envelopes
 from tidemark.operators.records import is_complete
@@ -22,8 +24,10 @@ def unwrap(log: DataFrame, *carried: str, classes: Sequence[str] = CLASSES) -> D
     """For each entry with two or more ``layers``: their first and last times, and the ``body`` inside them."""
     value = F.col("msg_value").cast("string")
     # Two layers end two times with Z", unless an escape hides that. Other values need no parsing.
-    candidates = envelopes.decode(log.where(value.like('%Z"%Z"%') | value.contains("\\u005")))
-    nested = computed_once(candidates, {"_core": outlined("msg_value", _core)}).where(F.col("_core.layers") >= 2)
+    has_two_times = F.substring_index(value, 'Z"', 2) != value
+    candidates = envelopes.decode(log.where(has_two_times | value.contains("\\u005")))
+    core = F.coalesce(_replayed_core(F.col("msg_value")), outlined("msg_value", _core))
+    nested = computed_once(candidates, {"_core": core}).where(F.col("_core.layers") >= 2)
     nested = computed_once(nested, {"_record": envelopes.census_members(strict_json.parsed("_core.body"))})
     return envelopes.once_per_entry(
         nested.withColumns({name: envelopes.census_field(F.col("_record"), name) for name in MODEL_FIELDS}),
@@ -43,6 +47,29 @@ def mended(log: DataFrame) -> DataFrame:
     return unwrap(log, "msg_key", "log_time", "time_type").withColumns(as_bytes).select(LOG.names)
 
 
+def _replayed_core(value: Column) -> Column:
+    """The :func:`_core` of a replayed record in layers as ingest writes them, without a walk; null for other texts."""
+    opening, before_time, closing = map(re.escape, (envelopes.OPENING, envelopes.BEFORE_TIME, envelopes.CLOSING))
+    tail = rf"{before_time}([\d:.TZ-]++){closing}"
+    pattern = rf"\A(?:{opening})++({envelopes.replayed_record_pattern()})(?:{tail})++\z"
+
+    def if_all_are_layers(body: Column, times: Column) -> Column:
+        is_paired = F.instr(value, body) - 1 == len(envelopes.OPENING) * F.size(times)
+        found = _found(F.size(times), F.try_element_at(times, F.lit(-1)), F.get(times, 0), body)
+        return F.when(is_paired & F.forall(times, lambda time: time.isNotNull()), found)
+
+    def around(body: Column) -> Column:
+        stamps = F.transform(F.regexp_extract_all(value, F.lit(tail)), envelope_time)
+        return F.when(body != "", bound(stamps, lambda times: if_all_are_layers(body, times)))
+
+    return bound(F.regexp_extract(value, pattern, 1), around)
+
+
+def _found(layers: Column, outer_time: Column, inner_time: Column, body: Column) -> Column:
+    times = outer_time.alias("outer_time"), inner_time.alias("inner_time")
+    return F.struct(layers.alias("layers"), *times, body.alias("body"))
+
+
 def _core(outline: Outline) -> Column:
     """The layers, times and body of a valid text, from one walk over its members from the outside in."""
 
@@ -68,7 +95,7 @@ def _core(outline: Outline) -> Column:
         F.sort_array(F.transform(wanted, sortable)).member,
         _progress(F.lit(0), F.lit(-1), F.size(outline.tokens), no_time, no_time),
         meet,
-        lambda last: last.withField("body", outline.text(last)),
+        lambda last: _found(last.layers, last.outer_time, last.inner_time, outline.text(last)),
     )
 
 
