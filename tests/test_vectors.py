@@ -62,3 +62,13 @@ def test_rival_learners_get_the_same_vectors_without_json(spark, odd_tables, dep
     complete = inputs.complete_census(spark, odd_tables)
     expected = Preparation.fit(complete).transform(complete.where(random_split(F.col("record_id")) == TRAIN))
     assert_same(_digests(learned), _digests(expected))
+
+
+def test_splits_are_written_without_sorting_their_vectors(spark, odd_tables, tmp_path):
+    complete = inputs.complete_census(spark, odd_tables)
+    splits = census.prepare(complete, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in written and "Sort" not in written
+    drawn = complete.select("record_id", random_split(F.col("record_id")).alias("split_key"))
+    assert_same(splits.select(drawn.columns), drawn)

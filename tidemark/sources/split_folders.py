@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.vectors import with_vector_types
+from tidemark.session import overridden
 from tidemark.sources import versions
 from tidemark.sources.tables import read_folder
 
+# More open files than there are splits. With fewer, a task would sort its records, vectors and all, by their split.
+_OPEN_FILES = 4
+
 
 def write_splits(records: DataFrame, folder: str, write_beside: Callable[[str], None] | None = None) -> DataFrame:
     """Write records by their ``split_key`` in one pass, replacing older splits, and return them as read back.
@@ -18,7 +22,8 @@ def write_splits(records: DataFrame, folder: str, write_beside: Callable[[str],
     spark, keyed = records.sparkSession, records.withColumnRenamed("split_key", "key")
 
     def write(path: str) -> None:
-        keyed.write.partitionBy("key").parquet(f"{path}/splits")
+        with overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            keyed.write.partitionBy("key").parquet(f"{path}/splits")
         if write_beside:
             write_beside(path)
 
